@@ -1,0 +1,21 @@
+"""Small helpers for putting DataFrames together."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping repeats. A column that a frame lacks is null."""
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of settings or job results. Through Arrow, they need no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
