@@ -19,7 +19,7 @@ from stockledger.operators.matching import join_listed
 from stockledger.operators.positions import HUB_STORE
 from stockledger.operators.reports import Scope, reported_products
 from stockledger.operators.timeline import (
-    CHANGES,
+    TOTALS,
     change_totals,
     report_changes,
     transfer_events,
@@ -38,7 +38,7 @@ from stockledger.sources.scratch import materialize
 # Tells corrections to pending stock from each other, and is null on the plain figures.
 _CORRECTION = ("other_receivers", "unlisted")
 _CELL = ("store_code", *_CORRECTION, "category", "sub_category")
-_ON_HAND = tuple(name for name in CHANGES if name.startswith("on_hand"))
+_ON_HAND = tuple(name for name in TOTALS if name.startswith("on_hand"))
 
 
 def user_store_reports(
@@ -79,7 +79,7 @@ def requested_store_reports(
         "sub_categories",
     )
     request_stores = materialize(
-        join_listed(asked, "request_id", "shown_stores", tables[STORES], "store_code").drop("shown_stores"),
+        join_listed(asked, "request_id", "shown_stores", tables[STORES], "store_code"),
         "request-stores",
     )
     first_day, last_day = request_stores.agg(F.min("txn_date"), F.max("txn_date")).first()
@@ -88,8 +88,8 @@ def requested_store_reports(
         schema = f"request_id bigint, store_name string, {', '.join(types)}"
         return literal_rows(requests.sparkSession, [], schema)
 
-    events = transfer_events(tables, last_day)
-    astray = materialize(events.where("size(other_receivers) > 0"), "astray-transfers")
+    events = materialize(transfer_events(tables, last_day), "transfer-events")
+    astray = events.where("size(other_receivers) > 0")
     corrected = _needed_corrections(request_stores, astray)
     pending = union_all([events.drop("other_receivers"), _corrections(astray, corrected)])
     changes = report_changes(tables, pending, first_day, last_day, hub, apart=_CORRECTION)
@@ -104,7 +104,8 @@ def requested_store_reports(
     return (
         _look_up(lookups, figures, dated_cell)
         .groupBy("request_id", "store_name")
-        .agg(*change_totals(), *(F.sum(f"day_{name}").alias(f"day_{name}") for name in _ON_HAND))
+        .agg(*_sums(*TOTALS, *(f"day_{name}" for name in _ON_HAND)))
+        .withColumns(_summed_measures())
         .withColumns(_derived_measures())
         .select("request_id", "store_name", *MEASURES)
     )
@@ -127,7 +128,8 @@ def _corrections(astray: DataFrame, needed: DataFrame) -> DataFrame:
     replayed = (
         astray.withColumnRenamed("pending_qty", "usual_qty")
         .join(cases, ["store_code", "other_receivers"])
-        .withColumn("received_qty", F.expr("if(array_contains(unlisted, booked_at), NULL, received_qty)"))
+        .withColumn("ignored", F.array_contains("unlisted", F.col("booked_at")))
+        .withColumn("received_qty", F.expr("if(ignored, NULL, received_qty)"))
     )
     return (
         with_pending_change(replayed, apart=["unlisted"])
@@ -139,11 +141,14 @@ def _corrections(astray: DataFrame, needed: DataFrame) -> DataFrame:
 def _running_figures(changes: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each wanted cell's totals through its date, and that date's own change of stock on hand."""
     cell_days = (
-        changes.groupBy(*_CELL, "txn_date")
-        .agg(*change_totals())
+        changes.groupBy(*_CELL, "kind", "txn_date")
+        .agg(*_sums("qty", *(f"{basis}_value" for basis in PRICE_COLUMNS)))
         .withColumn("category", F.explode(offered_keys("category")))
         .withColumn("sub_category", F.explode(offered_keys("sub_category")))
     )
+    cell = F.struct(*_CELL).alias("cell")
+    wanted_cells = wanted.select(cell).distinct()
+    cell_days = cell_days.select("*", cell).join(wanted_cells, "cell", "left_semi")
     history = so_far(by_day(_CELL))
     return (
         union_all([cell_days, wanted.withColumn("wanted", F.lit(True))])
@@ -153,18 +158,32 @@ def _running_figures(changes: DataFrame, wanted: DataFrame) -> DataFrame:
             *_CELL,
             "txn_date",
             "wanted",
-            *(F.sum(name).over(history).alias(name) for name in CHANGES),
+            *(F.sum(name).over(history).alias(name) for name in TOTALS),
             *(F.col(name).alias(f"day_{name}") for name in _ON_HAND),
         )
-        .where("wanted AND on_hand_stock_qty IS NOT NULL")
+        .where("wanted AND shown_changes > 0")
     )
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _summed_measures() -> dict[str, Column]:
+    """A measure without changes is 0, except that a value is null if no key has its price."""
+    measures = {name: quantity(F.zeroifnull(name)) for name in QUANTITY_MEASURES if name in TOTALS}
+    for basis in PRICE_COLUMNS:
+        for name in (f"on_hand_{basis}_value", f"pending_{basis}_value"):
+            measures[name] = F.expr(f"if({basis}_changes > 0, zeroifnull({name}), NULL)")
+    return measures
+
+
 def _derived_measures() -> dict[str, Column]:
     """Opening is on hand less the day's own change, and gross is on hand plus pending."""
-    measures = {name: quantity(name) for name in CHANGES if name in QUANTITY_MEASURES}
-    measures["opening_stock_qty"] = quantity("on_hand_stock_qty - zeroifnull(day_on_hand_stock_qty)")
-    measures["gross_stock_qty"] = quantity("on_hand_stock_qty + pending_stock_qty")
+    measures = {
+        "opening_stock_qty": quantity("on_hand_stock_qty - zeroifnull(day_on_hand_stock_qty)"),
+        "gross_stock_qty": quantity("on_hand_stock_qty + pending_stock_qty"),
+    }
     for basis in PRICE_COLUMNS:
         on_hand = f"on_hand_{basis}_value"
         measures[f"opening_{basis}_value"] = subtract_values(on_hand, f"zeroifnull(day_{on_hand})")

@@ -15,7 +15,7 @@ from stockledger.operators.reports import WHOLE_CHAIN, Scope
 
 
 class NotAuthorized(PermissionError):
-    """The caller is not an administrator."""
+    """The caller is unknown, or is not an administrator where one is needed."""
 
 
 def is_admin(users: DataFrame, user_id: str | None) -> bool:
@@ -29,6 +29,12 @@ def require_admin(users: DataFrame, caller_id: str | None) -> None:
         raise NotAuthorized(f"user {caller_id} is not an administrator")
 
 
+def require_user(users: DataFrame, caller_id: str | None) -> None:
+    """Refuse a caller who is not a user, and who would otherwise have no grants and so no limit."""
+    if users.where(F.col("user_id") == caller_id).isEmpty():
+        raise NotAuthorized(f"there is no user {caller_id}")
+
+
 def store_entitlements(users: DataFrame) -> DataFrame:
     """Each user's sorted ``allowed_stores``; null means all.
 
@@ -85,7 +91,8 @@ def report_requests(requests: DataFrame, entitlements: DataFrame) -> DataFrame:
     asked = requests.where("request_kind = 'report'").select(
         "request_id", "caller_id", "as_of_date", "store_codes", "categories", "sub_categories"
     )
-    return asked.distinct().join(entitlements.withColumnRenamed("user_id", "caller_id"), "caller_id")
+    callers = entitlements.withColumnRenamed("user_id", "caller_id")
+    return asked.distinct().join(callers, "caller_id")
 
 
 def effective_stores(requests: DataFrame, users: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def grant_requests(requests: DataFrame, kinds: tuple[GrantKind, ...] = GRANT_KIN
     items = F.coalesce(*(F.when(kind_of == k.request_kind, F.col(k.list_column)) for k in kinds))
     return (
         requests.where(kind_of.isin([kind.request_kind for kind in kinds]))
-        .select("request_id", "requested_at", "request_kind", "caller_id", "user_id", items.alias("items"))
+        .withColumn("items", items)
+        .select("request_id", "requested_at", "request_kind", "caller_id", "user_id", "items")
         .distinct()
     )
 
@@ -91,7 +92,8 @@ def judge_requests(
         .when((F.size("items") > 0) & ~F.col("known_user"), "unknown_user")
         .otherwise("accepted")
     )
-    return judged.withColumns({"bad_items": F.zeroifnull("count"), "outcome": outcome}).drop("count")
+    verdict = {"bad_items": F.zeroifnull("count"), "outcome": outcome}
+    return judged.withColumns(verdict).drop("count")
 
 
 def winning_requests(
@@ -124,7 +126,8 @@ def replace_grants(grants: DataFrame, winners: DataFrame, kind: GrantKind) -> Da
 
 
 def deleted_users(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """The ids that an administrator has asked to delete, even one who is deleted too."""
+    """The known users whom an administrator has asked to delete, even one who is deleted too."""
     callers = administrators(users).withColumnRenamed("user_id", "caller_id")
     deletions = requests.where("request_kind = 'delete_user'")
-    return deletions.join(callers, "caller_id", "left_semi").select("user_id").distinct()
+    named = deletions.join(callers, "caller_id", "left_semi").select("user_id").distinct()
+    return named.join(users, "user_id", "left_semi")

@@ -47,11 +47,11 @@ def admin_pick_lists(
 ) -> DataFrame:
     """Every store and every category, whatever the caller's own grants. Administrators only."""
     require_admin(users, caller_id)
-    categories = products.select("category").dropna().distinct()
+    categories = products.selectExpr("category AS code").dropna().distinct()
     entries = union_all(
         [
             stores.selectExpr("'store' AS list_name", "store_code AS code", "store_name AS label"),
-            categories.selectExpr("'category' AS list_name", "category AS code", "category AS label"),
+            categories.selectExpr("'category' AS list_name", "code", "code AS label"),
         ]
     )
     in_list = Window.partitionBy("list_name").orderBy("label", "code")

@@ -21,6 +21,8 @@ from stockledger.sources.extract import Tables
 from stockledger.sources.warehouse import Draft, Release, Warehouse
 
 ADMIN_TABLE = "admin_users"
+# Having no grants means having no limit, so who was deleted must be remembered.
+DELETED_TABLE = "deleted_users"
 
 
 def grant_tables(release: Release, users: DataFrame) -> dict[str, DataFrame]:
@@ -34,14 +36,15 @@ def grant_tables(release: Release, users: DataFrame) -> dict[str, DataFrame]:
 
 
 def with_stored_grants(users: DataFrame, release: Release) -> DataFrame:
-    """The user list with the grants and administrators of a warehouse in place of its own."""
-    current = users
+    """The user list with a warehouse's grants and administrators, and without its deleted users."""
+    current = users.join(_deleted_before(release), "user_id", "left_anti")
     for kind in GRANT_KINDS:
         if kind.table in release.schemas:
             items = F.collect_list(kind.item_column).alias("stored")
             stored = release.read(kind.table).groupBy("user_id").agg(items)
             current = current.join(stored, "user_id", "left")
-            current = current.withColumn(kind.list_column, F.coalesce("stored", F.array())).drop("stored")
+            current = current.withColumn(kind.list_column, F.coalesce("stored", F.array()))
+            current = current.drop("stored")
     if ADMIN_TABLE in release.schemas:
         admins = release.read(ADMIN_TABLE)
         current = with_match_flag(current.drop("is_admin"), "user_id", admins, "is_admin")
@@ -63,7 +66,8 @@ def set_grants(
     with warehouse.draft() as draft:
         stored = grant_tables(draft.base, users)
         winners = winning_requests(requests, with_stored_grants(users, draft.base), masters, kinds)
-        return _publish(draft, {k.table: replace_grants(stored[k.table], winners, k) for k in kinds})
+        changed = {kind.table: replace_grants(stored[kind.table], winners, kind) for kind in kinds}
+        return _publish(draft, changed)
 
 
 def delete_users(warehouse: Warehouse, requests: DataFrame, users: DataFrame) -> Release:
@@ -74,7 +78,8 @@ def delete_users(warehouse: Warehouse, requests: DataFrame, users: DataFrame) ->
             name: rows.join(deleted, "user_id", "left_anti")
             for name, rows in grant_tables(draft.base, users).items()
         }
-        return _publish(draft, remaining)
+        ever_deleted = _deleted_before(draft.base).unionByName(deleted).distinct()
+        return _publish(draft, {**remaining, DELETED_TABLE: ever_deleted})
 
 
 def stored_rights(release: Release) -> DataFrame:
@@ -86,6 +91,10 @@ def stored_rights(release: Release) -> DataFrame:
     )
 
 
+def _deleted_before(release: Release) -> DataFrame:
+    return release.read(DELETED_TABLE, "user_id string")
+
+
 def _publish(draft: Draft, tables: Mapping[str, DataFrame]) -> Release:
     spark = draft.base.warehouse.spark
     run_side_by_side(spark, lambda name: draft.replace(name, tables[name]), list(tables))

@@ -52,7 +52,9 @@ def dead_stock(ledger: DataFrame, prices: DataFrame, as_of: date, idle_days: int
         .agg(
             total_quantity("net_qty").alias("on_hand_qty"),
             F.min("txn_date").alias("first_date"),
-            F.expr("max(if(source_type = 'SALE' AND out_qty > 0, txn_date, NULL)) AS last_sale_date"),
+            F.expr("max(txn_date) FILTER (WHERE sold_qty IS NOT NULL AND out_qty > 0)").alias(
+                "last_sale_date"
+            ),
         )
     )
     unsold = F.isnull("last_sale_date") | (F.col("last_sale_date") < idle_since)

@@ -20,7 +20,8 @@ def stock_out_gaps(ledger: DataFrame, as_of: date, sales_days: int = 28) -> Data
     """
     sold = F.sum("sold_qty").alias("sold_qty")
     lot_days = movements(ledger, as_of).groupBy(*STOCK_KEY, "txn_date")
-    days = product_turns(with_lot_turns(lot_days.agg(F.sum("net_qty").alias("net_qty"), sold)), sold)
+    net = F.sum("net_qty").alias("net_qty")
+    days = product_turns(with_lot_turns(lot_days.agg(net, sold)), sold)
     calendar = Window.partitionBy(*STORE_PRODUCT).orderBy("day_no")
 
     def sold_until(days_back: int) -> Column:

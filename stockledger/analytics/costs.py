@@ -94,12 +94,13 @@ def moving_average_cost(tables: Tables, as_of: date) -> DataFrame:
     lines = union_all(
         [
             movements(stock_ledger(tables), as_of).select("barcode", "txn_date", "net_qty"),
-            purchases.select("barcode", "txn_date", "pur_qty", valued("pur_qty", "cpu").alias("spend")),
+            purchases.withColumn("spend", valued("pur_qty", "cpu")),
         ]
     )
     earlier_days = by_day(["barcode"]).rowsBetween(Window.unboundedPreceding, -1)
     held = quantity(F.greatest(F.sum("net_qty").over(earlier_days), F.lit(0)))
     day = F.struct("txn_date", "bought_qty", "held_qty", "spend")
+    no_averages = F.array().cast("array<double>")
     return (
         lines.groupBy("barcode", "txn_date")
         .agg(
@@ -111,7 +112,7 @@ def moving_average_cost(tables: Tables, as_of: date) -> DataFrame:
         .where("bought_qty IS NOT NULL")
         .groupBy("barcode")
         .agg(F.sort_array(F.collect_list(day)).alias("day"))
-        .withColumn("avg_cost", F.aggregate("day", F.array().cast("array<double>"), _blend_purchase))
+        .withColumn("avg_cost", F.aggregate("day", no_averages, _blend_purchase))
         .select("barcode", F.inline(F.arrays_zip("day", "avg_cost")))
         .select("barcode", "day.txn_date", "day.bought_qty", "day.held_qty", "avg_cost")
     )

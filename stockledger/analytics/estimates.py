@@ -23,19 +23,20 @@ def sales_breadth(sales: DataFrame) -> DataFrame:
     The lines are sketched once, per store and month; the totals merge those sketches.
     """
     counted = {"invoice_count": "invoice_no", "product_count": "barcode"}
-    level = F.element_at(F.lit(["store_month", "store", "month", "total"]), (F.grouping_id() + 1).cast("int"))
+    # Codes are hashed first because a sketch would skip the empty text.
+    sketches = (
+        F.hll_sketch_agg(F.xxhash64(code), SKETCH_BITS).alias(name)
+        for name, code in counted.items()
+    )
+    level = F.expr("array('store_month', 'store', 'month', 'total')[grouping_id()]")
     return (
         sales.groupBy("store_code", txn_month())
-        .agg(
-            F.count("*").alias("line_count"),
-            # Hashed first because a sketch would skip the empty text.
-            *(F.hll_sketch_agg(F.xxhash64(code), SKETCH_BITS).alias(code) for code in counted.values()),
-        )
+        .agg(F.count("*").alias("line_count"), *sketches)
         .cube("store_code", "month")
         .agg(
             level.alias("level_name"),
             F.sum("line_count").alias("line_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(code)).alias(name) for name, code in counted.items()),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
         .select("level_name", "store_code", "month", "line_count", *counted)
     )
@@ -85,4 +86,6 @@ def assortment_overlap(ledger: DataFrame, stores: DataFrame, as_of: date) -> Dat
     # Both counts come from the union's sample of hashes, so equal ranges give exactly 1.
     both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
     similarity = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
-    return pairs.select("store_a", "store_b", "products_a", "products_b", similarity.alias("similarity"))
+    return pairs.select(
+        "store_a", "store_b", "products_a", "products_b", similarity.alias("similarity")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import quantity, ratio, total_quantity
-from stockledger.functions.dates import days_inclusive, txn_month
+from stockledger.functions.dates import dated_through, days_inclusive, txn_month
 from stockledger.operators.balances import by_day, so_far, with_running_balance
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements
 from stockledger.sources.warehouse import Warehouse, in_parts
@@ -32,7 +32,7 @@ def stock_snapshots(ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
     snapshot until the key's next movement.
     """
     calendar = F.lit(sorted(set(dates)))
-    first_snapshot = F.coalesce(*(F.when(F.col("txn_date") <= day, day) for day in sorted(set(dates))))
+    first_snapshot = F.coalesce(*(F.when(dated_through(day), day) for day in sorted(dates)))
     periods = (
         movements(ledger, max(dates))
         .groupBy(*STOCK_KEY, first_snapshot.alias("txn_date"))

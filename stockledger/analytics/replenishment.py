@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.functions.amounts import quantity, ratio, total_quantity
+from stockledger.functions.amounts import quantity, ratio
 from stockledger.functions.dates import dated_in_last
 from stockledger.operators.balances import so_far
-from stockledger.operators.ledger import STORE_PRODUCT
-from stockledger.operators.positions import position_lines
+from stockledger.operators.ledger import STORE_PRODUCT, movements, stock_ledger
+from stockledger.operators.transfers import reconciled_transfers
 from stockledger.sources.extract import Tables
 
 
@@ -20,14 +20,13 @@ def days_of_cover(tables: Tables, as_of: date, sales_days: int = 28) -> DataFram
     """
     recently_sold = F.when(dated_in_last(sales_days, as_of), F.col("sold_qty"))
     available = F.expr("greatest(on_hand_qty + pending_qty, 0)")
+    held = movements(stock_ledger(tables), as_of).groupBy(*STORE_PRODUCT)
+    incoming = reconciled_transfers(tables, as_of).groupBy(*STORE_PRODUCT)
+    figures = ("on_hand_qty", "pending_qty", "sold_qty")
     return (
-        position_lines(tables, as_of)
-        .groupBy(*STORE_PRODUCT)
-        .agg(
-            total_quantity("net_qty").alias("on_hand_qty"),
-            total_quantity("pending_qty").alias("pending_qty"),
-            total_quantity(recently_sold).alias("sold_qty"),
-        )
+        held.agg(F.sum("net_qty").alias("on_hand_qty"), F.sum(recently_sold).alias("sold_qty"))
+        .join(incoming.agg(F.sum("pending_qty").alias("pending_qty")), list(STORE_PRODUCT), "full")
+        .select(*STORE_PRODUCT, *(quantity(F.zeroifnull(name)).alias(name) for name in figures))
         .withColumn("cover_days", ratio(available * sales_days, "sold_qty"))
     )
 
@@ -59,7 +58,8 @@ def rebalancing_plan(cover: DataFrame, stores: DataFrame) -> DataFrame:
         return F.sum(F.when(side, F.col("amount"))).over(in_turn)
 
     def store_at(side: Column) -> Column:
-        return F.last(F.when(side, F.col("store_code")), ignorenulls=True).over(so_far(from_far_end))
+        store = F.when(side, F.col("store_code"))
+        return F.last(store, ignorenulls=True).over(so_far(from_far_end))
 
     stretch = F.col("ends_at") - F.lead("ends_at", default=0).over(from_far_end)
     return (

@@ -64,7 +64,7 @@ def transfer_lead_times(tables: Tables, as_of: date | None = None) -> DataFrame:
         transfer_lines(tables, as_of)
         .withColumnRenamed("store_code", "delivery_to")
         .groupBy("challan_no", *ROUTE)
-        .agg(F.min("dispatch_date").alias("dispatch_date"), F.min("receipt_date").alias("receipt_date"))
+        .agg(*(F.min(name).alias(name) for name in ("dispatch_date", "receipt_date")))
         .where("dispatch_date IS NOT NULL")
         .withColumn("lead_days", F.when(days >= 0, days))
     )
@@ -79,7 +79,8 @@ def route_lead_times(tables: Tables, as_of: date) -> DataFrame:
     route = Window.partitionBy(*ROUTE)
 
     def percentile(percent: int) -> Column:
-        return F.expr(f"min(lead_days) FILTER (WHERE timed_so_far * 100 >= timed_in_all * {percent})")
+        reached = f"timed_so_far * 100 >= timed_in_all * {percent}"
+        return F.expr(f"min(lead_days) FILTER (WHERE {reached})")
 
     return (
         transfer_lead_times(tables, as_of)

@@ -46,7 +46,8 @@ def forecast_demand(ledger: DataFrame, products: DataFrame, as_of: date) -> Data
     points led to the following period's sales. Lines after ``as_of`` are never read. With no
     earlier period to learn from, the forecast repeats the last one.
     """
-    examples = _examples(ledger, as_of).join(products.select("barcode", "category"), "barcode", "left")
+    categories = products.select("barcode", "category")
+    examples = _examples(ledger, as_of).join(categories, "barcode", "left")
     examples = materialize(examples, "demand-examples")
     training, current = examples.where("vantage > 0"), examples.where("vantage = 0")
     if training.isEmpty():

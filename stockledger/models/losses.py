@@ -1,4 +1,4 @@
-"""Finding the stock counts and damage documents that lose far more than their store usually does."""
+"""Finding the stock counts and damage documents that lose far more than is usual at their store."""
 
 from datetime import date
 

@@ -89,7 +89,7 @@ def _examples(ledger: DataFrame, as_of: date) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("net_qty", "in_qty", "out_qty", "dispatched_qty")]
     days = (
         movements(ledger, as_of)
-        .withColumn("dispatched_qty", F.expr("if(source_type = 'DELIVERY_DISPATCH', out_qty, NULL)"))
+        .selectExpr("*", "if(source_type = 'DELIVERY_DISPATCH', out_qty, NULL) AS dispatched_qty")
         .groupBy(*STOCK_KEY, "txn_date")
         .agg(*sums)
     )

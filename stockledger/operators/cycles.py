@@ -17,13 +17,14 @@ from stockledger.operators.intervals import merge_intervals
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT
 
 
-def _turn(level: str, change: str) -> Column:
+def turn_of(level: str, change: str) -> Column:
+    """The turn of a day that closes at ``level`` after changing by ``change``."""
     return F.expr(f"int({level} > 0) - int({level} > {change})")
 
 
 def with_lot_turns(days: DataFrame) -> DataFrame:
     """Add ``running_balance`` and ``turn`` to rows that are netted per stock key and day."""
-    return with_running_balance(days).withColumn("turn", _turn("running_balance", "net_qty"))
+    return with_running_balance(days).withColumn("turn", turn_of("running_balance", "net_qty"))
 
 
 def product_turns(lot_days: DataFrame, *totals: Column) -> DataFrame:
@@ -37,7 +38,7 @@ def product_turns(lot_days: DataFrame, *totals: Column) -> DataFrame:
     )
     lots_in_stock = F.sum("lot_turns").over(so_far(by_day(STORE_PRODUCT)))
     return days.withColumn("lots_in_stock", lots_in_stock).withColumn(
-        "turn", _turn("lots_in_stock", "lot_turns")
+        "turn", turn_of("lots_in_stock", "lot_turns")
     )
 
 

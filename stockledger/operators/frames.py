@@ -18,4 +18,5 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     """A few rows of settings or job results. Through Arrow, they need no Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)

@@ -29,4 +29,4 @@ def join_listed(
         "offered_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     )
     matched = wanted.join(offered, F.expr("wanted <=> offered AND salt = offered_salt"))
-    return matched.drop("wanted", "offered", "salt", "offered_salt")
+    return matched.drop(listed, "wanted", "offered", "salt", "offered_salt")

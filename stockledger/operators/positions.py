@@ -1,7 +1,8 @@
 """The stock position: balances, goods in transit and lifetime sales side by side.
 
-Goods in transit are appended to the ledger as one more kind of line. A single aggregation then
-gives every figure, where joining them would read the ledger once for each.
+Each function reads the ledger once, whatever it adds to the figures. What depends on all lots of a
+product, namely its history and its days in stock, is worked out on subtotal rows. So a product's
+lots never gather in one task, however many it has.
 """
 
 from datetime import date
@@ -9,44 +10,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.functions.amounts import total_quantity
+from stockledger.functions.amounts import QUANTITY, total_quantity
 from stockledger.functions.predicates import Codes
-from stockledger.operators.balances import opening_balance
+from stockledger.operators.balances import by_day, opening_balance, so_far
+from stockledger.operators.cycles import days_in_stock, turn_of
 from stockledger.operators.frames import union_all
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements, stock_ledger
-from stockledger.operators.transfers import reconciled_transfers
+from stockledger.operators.transfers import pending_stock
 from stockledger.sources.extract import Tables
 
 # The store code of the central warehouse.
 HUB_STORE = "100010001"
 
+FIGURES = ("opening_stock_qty", "on_hand_stock_qty", "pending_stock_qty", "lt_sale_qty")
 
-def position_lines(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
-    """The movements through a day, plus one line on that day for each dispatch's pending goods."""
-    moves = movements(stock_ledger(tables), as_of, stores).select(
-        *STOCK_KEY, "txn_date", "net_qty", "sold_qty", "moved"
-    )
-    in_transit = reconciled_transfers(tables, as_of, stores).selectExpr(
-        *STOCK_KEY, f"DATE '{as_of}' AS txn_date", "pending_qty", "false AS moved"
-    )
-    return union_all([moves, in_transit])
-
-
-def position_days(lines: DataFrame) -> DataFrame:
-    """Position lines summed per stock key and day, under the same column names."""
-    sums = (F.sum(name).alias(name) for name in ("net_qty", "sold_qty", "pending_qty"))
-    return lines.groupBy(*STOCK_KEY, "txn_date").agg(*sums, has_moved())
-
-
-def position_totals(as_of: date) -> list[Column]:
-    """Aggregates over position lines or days: the four quantities, and whether anything moved."""
-    return [
-        opening_balance(as_of).alias("opening_stock_qty"),
-        total_quantity("net_qty").alias("on_hand_stock_qty"),
-        total_quantity("pending_qty").alias("pending_stock_qty"),
-        total_quantity("sold_qty").alias("lt_sale_qty"),
-        has_moved(),
-    ]
+# A lot that has moved stands alone. The others, such as lots still in transit, share a window with
+# their product's subtotal rows.
+_PEERS = (*STORE_PRODUCT, "moved_lot")
 
 
 def has_moved() -> Column:
@@ -54,31 +34,27 @@ def has_moved() -> Column:
     return F.expr("bool_or(moved) AS moved")
 
 
-def with_history(lots: DataFrame) -> DataFrame:
-    """Add ``has_history``: whether the store has moved any lot of the product.
-
-    ``lots`` has one row per stock key with its own ``moved`` flag. A lot that has moved needs no
-    other row. The rest, such as lots still in transit, read the answer from a subtotal row of their
-    product. So the ledger is not read again, and a product's lots never gather in one task.
-    """
-    figures = (F.max(name).alias(name) for name in lots.columns if name not in STOCK_KEY)
-    with_subtotals = lots.groupingSets([STOCK_KEY, STORE_PRODUCT], *STOCK_KEY).agg(*figures)
-    together = Window.partitionBy(*STORE_PRODUCT, F.expr("CASE WHEN moved THEN sal_barcode END"))
-    flagged = with_subtotals.withColumn("has_history", F.bool_or("moved").over(together))
-    return flagged.where("sal_barcode IS NOT NULL")
-
-
 def passes_gate(history: str, hub: str) -> Column:
     """The history gate: a product is hidden at a store until it has moved there, except the hub."""
     return F.col(history) | (F.col("store_code") == hub)
 
 
+def lot_figures(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
+    """The four figures of every key with a ledger line or a dispatch to it, and if it ``moved``."""
+    both = _balances(tables, as_of, stores).join(
+        _in_transit(tables, as_of, stores).drop("moved"), list(STOCK_KEY), "full"
+    )
+    figures = (f"zeroifnull({name}) AS {name}" for name in FIGURES)
+    return both.selectExpr(*STOCK_KEY, *figures, "moved IS TRUE AS moved")
+
+
 def stock_position(
     tables: Tables, as_of: date, stores: Codes = None, hub: str = HUB_STORE
 ) -> DataFrame:
-    """Opening, on-hand and pending stock of every key that has a ledger line or a dispatch to it."""
-    lots = position_lines(tables, as_of, stores).groupBy(*STOCK_KEY).agg(*position_totals(as_of))
-    return with_history(lots).select(
+    """Each key's opening, on-hand and pending stock, and whether it passes the history gate."""
+    rows = union_all([_balances(tables, as_of, stores), _in_transit(tables, as_of, stores)])
+    lots = _with_product_rows(rows).where("sal_barcode IS NOT NULL")
+    return lots.select(
         *STOCK_KEY,
         F.col("opening_stock_qty").alias("opening_qty"),
         F.col("on_hand_stock_qty").alias("on_hand_qty"),
@@ -86,3 +62,99 @@ def stock_position(
         "has_history",
         passes_gate("has_history", hub).alias("passes_gate"),
     )
+
+
+def aged_lots(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
+    """Each key's four figures, its product's ``has_history`` and its own ``stock_age_days``."""
+    days = _turning_days(tables, as_of, stores)
+    closing = (F.max(name).alias(name) for name in (*FIGURES, "moved") if name in days.columns)
+    lots = days.groupBy(*STOCK_KEY).agg(*closing, days_in_stock(as_of).alias("stock_age_days"))
+    rows = union_all([lots, _in_transit(tables, as_of, stores)])
+    age = F.max("stock_age_days").alias("stock_age_days")
+    return _with_product_rows(rows, age).where("sal_barcode IS NOT NULL")
+
+
+def aged_products(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
+    """Two kinds of row, to be summed per store and product. Both carry ``has_history``.
+
+    Each lot has a row with its four figures. Each product that was ever in stock has one more row,
+    without a lot or figures, that holds the product's ``stock_age_days``.
+    """
+    rows = union_all([_turning_days(tables, as_of, stores), _in_transit(tables, as_of, stores)])
+    peers = Window.partitionBy(*_PEERS)
+    is_first_turn = F.col("txn_date") == F.min("txn_date").over(peers)
+    return (
+        _with_product_rows(rows, F.sum("turn").alias("lot_turns"), per=("txn_date",))
+        .withColumn("lots_in_stock", F.sum("lot_turns").over(so_far(by_day(_PEERS))))
+        .withColumn("turn", turn_of("lots_in_stock", "lot_turns"))
+        .withColumn("stock_age_days", F.when(is_first_turn, days_in_stock(as_of).over(peers)))
+        .where("sal_barcode IS NOT NULL OR stock_age_days IS NOT NULL")
+    )
+
+
+def _balances(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
+    lines = movements(stock_ledger(tables), as_of, stores)
+    return lines.groupBy(*STOCK_KEY).agg(
+        opening_balance(as_of).alias("opening_stock_qty"),
+        total_quantity("net_qty").alias("on_hand_stock_qty"),
+        total_quantity("sold_qty").alias("lt_sale_qty"),
+        has_moved(),
+    )
+
+
+def _in_transit(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
+    pending = pending_stock(tables, as_of, stores)
+    return pending.selectExpr(*STOCK_KEY, "pending_stock AS pending_stock_qty", "false AS moved")
+
+
+def _turning_days(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
+    """Each key's turns and its last movement day, which alone carries the ledger's figures."""
+    history = so_far(by_day())
+    closing = {
+        "opening_stock_qty": f"balance - if(txn_date = DATE '{as_of}', net_qty, 0)",
+        "on_hand_stock_qty": "balance",
+        "lt_sale_qty": "sold_qty",
+    }
+    return (
+        movements(stock_ledger(tables), as_of, stores)
+        .groupBy(*STOCK_KEY, "txn_date")
+        .agg(F.sum("net_qty").alias("net_qty"), F.sum("sold_qty").alias("sold_qty"), has_moved())
+        .withColumns(
+            {
+                "balance": F.sum("net_qty").over(history),
+                "sold_qty": F.sum("sold_qty").over(history),
+                "moved": F.bool_or("moved").over(history),
+                "is_last": F.lead("txn_date").over(by_day()).isNull(),
+            }
+        )
+        .withColumn("turn", turn_of("balance", "net_qty"))
+        .where("turn <> 0 OR is_last")
+        .selectExpr(
+            *STOCK_KEY,
+            "if(turn <> 0, txn_date, NULL) AS txn_date",
+            "turn",
+            "moved",
+            *(
+                f"if(is_last, CAST({figure} AS {QUANTITY}), NULL) AS {name}"
+                for name, figure in closing.items()
+            ),
+        )
+    )
+
+
+def _with_product_rows(rows: DataFrame, *totals: Column, per: tuple[str, ...] = ()) -> DataFrame:
+    """Merge each lot's rows into one, add subtotal rows without a lot, and set ``has_history``.
+
+    There is a subtotal for each store, product and value of the ``per`` columns. A lot may have
+    each figure on one of its rows only.
+    """
+    figures = (
+        F.expr(f"if(sal_barcode IS NULL, NULL, zeroifnull(max({name}))) AS {name}")
+        for name in FIGURES
+    )
+    return (
+        rows.groupingSets([STOCK_KEY, (*STORE_PRODUCT, *per)], *STOCK_KEY, *per)
+        .agg(*figures, has_moved(), *totals)
+        .withColumn("moved_lot", F.expr("if(moved, sal_barcode, NULL)"))
+        .withColumn("has_history", F.bool_or("moved").over(Window.partitionBy(*_PEERS)))
+    )

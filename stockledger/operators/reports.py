@@ -7,20 +7,18 @@ gate. Each reads the ledger once, days in stock included, and joins the masters
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.predicates import Codes, contains_search, is_listed
-from stockledger.operators.cycles import days_in_stock, product_turns, with_lot_turns
-from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT
+from stockledger.operators.ledger import STORE_PRODUCT
 from stockledger.operators.positions import (
     HUB_STORE,
+    aged_lots,
+    aged_products,
     has_moved,
+    lot_figures,
     passes_gate,
-    position_days,
-    position_lines,
-    position_totals,
-    with_history,
 )
 from stockledger.operators.valuation import MEASURES, measure_totals, with_values
 from stockledger.sources.extract import Tables
@@ -62,25 +60,13 @@ def product_report(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) -> D
     Stores that share a name are summed together, and that total is shown once for every store of
     the name that the reader may see, requested or not, each time with that store's own age.
     """
-    # Each lot shrinks to a row per turn and one for all its other days. The measures are sums, so
-    # they can ride along on those rows while the turns become the product's age.
-    lot_steps = (
-        _lot_days(tables, as_of, scope)
-        .groupBy(*STOCK_KEY, F.expr(f"if(turn <> 0, txn_date, DATE '{as_of}') AS step_date"))
-        .agg(*position_totals(as_of), F.sum("turn").alias("turn"))
-        .withColumnRenamed("step_date", "txn_date")
-    )
-    totals = (*measure_totals(), has_moved())
-    products = (
-        product_turns(with_values(lot_steps, tables[PRICES]), *totals)
-        .groupBy(*STORE_PRODUCT)
-        .agg(*totals, days_in_stock(as_of).alias("age"))
-        .where(passes_gate("moved", scope.hub))
-    )
+    rows = aged_products(tables, as_of, scope.stores).where(_is_shown("has_history", scope))
     stores = _allowed_stores(tables, scope)
-    ages = F.expr("map_from_entries(collect_list(struct(store_code, age))) AS ages")
+    age = "if(stock_age_days IS NULL, NULL, struct(store_code, stock_age_days))"
+    ages = F.expr(f"map_from_entries(collect_list({age})) AS ages")
     return (
-        products.join(stores, "store_code")
+        with_values(rows, tables[PRICES])
+        .join(stores, "store_code")
         .groupBy("store_name", "barcode")
         .agg(*measure_totals(), ages)
         .join(stores, "store_name")
@@ -105,12 +91,7 @@ def lot_report(
     ``search`` keeps the lots whose product, lot or shelf code contains it. It comes after the
     history gate, because a lot that does not match may be what gives its product a history.
     """
-    lots = (
-        _lot_days(tables, as_of, scope)
-        .groupBy(*STOCK_KEY)
-        .agg(*position_totals(as_of), days_in_stock(as_of).alias("stock_age_days"))
-    )
-    shown = with_history(lots).where(passes_gate("has_history", scope.hub))
+    shown = aged_lots(tables, as_of, scope.stores).where(_is_shown("has_history", scope))
     return (
         with_masters(with_values(shown, tables[PRICES]), tables, scope)
         .where(contains_search(SEARCHED_CODES, search))
@@ -140,19 +121,18 @@ def category_rollup(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) ->
         .groupBy("barcode", "category", "sub_category")
         .agg(*measure_totals())
         .rollup("category", "sub_category")
-        .agg(F.expr(f"{level} AS level_name"), F.count("*").alias("product_count"), *measure_totals())
+        .agg(F.expr(f"{level} AS level_name"), F.expr("count(*) product_count"), *measure_totals())
         .select("level_name", "category", "sub_category", "product_count", *MEASURES)
     )
 
 
 def reported_products(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) -> DataFrame:
     """The 13 measures per store code and product that reports show, with the masters' columns."""
-    lots = _lines_in(tables, as_of, scope).groupBy(*STOCK_KEY).agg(*position_totals(as_of))
     products = (
-        with_values(lots, tables[PRICES])
+        with_values(lot_figures(tables, as_of, scope.stores), tables[PRICES])
         .groupBy(*STORE_PRODUCT)
         .agg(*measure_totals(), has_moved())
-        .where(passes_gate("moved", scope.hub))
+        .where(_is_shown("moved", scope))
     )
     return with_masters(products, tables, scope)
 
@@ -163,13 +143,8 @@ def with_masters(rows: DataFrame, tables: Tables, scope: Scope = WHOLE_CHAIN) ->
     return named.join(_products_in(tables, scope), "barcode")
 
 
-def _lines_in(tables: Tables, as_of: date, scope: Scope) -> DataFrame:
-    lines = position_lines(tables, as_of, scope.stores)
-    return lines.where(is_listed("store_code", scope.allowed_stores))
-
-
-def _lot_days(tables: Tables, as_of: date, scope: Scope) -> DataFrame:
-    return with_lot_turns(position_days(_lines_in(tables, as_of, scope)))
+def _is_shown(history: str, scope: Scope) -> Column:
+    return passes_gate(history, scope.hub) & is_listed("store_code", scope.allowed_stores)
 
 
 def _allowed_stores(tables: Tables, scope: Scope) -> DataFrame:

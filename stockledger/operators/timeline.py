@@ -9,28 +9,37 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.functions.amounts import QUANTITY, VALUE, quantity
+from stockledger.functions.amounts import QUANTITY, VALUE, quantity, valued
 from stockledger.operators.balances import by_day, so_far
 from stockledger.operators.frames import union_all
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements, stock_ledger
-from stockledger.operators.positions import HUB_STORE, has_moved, passes_gate
+from stockledger.operators.positions import HUB_STORE, passes_gate
 from stockledger.operators.transfers import DOCUMENT_LOT, TRANSFER_KEY, transfer_lines
 from stockledger.operators.valuation import PRICE_COLUMNS, with_prices
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import PRICES, PRODUCTS, STORES
 
-# The measures that change by their own lines. Opening and gross figures follow from them.
-_CHANGING_KINDS = ("on_hand", "pending")
-CHANGES = (
-    "lt_sale_qty",
-    *(f"{kind}_stock_qty" for kind in _CHANGING_KINDS),
-    *(f"{kind}_{basis}_value" for kind in _CHANGING_KINDS for basis in PRICE_COLUMNS),
-)
+# The kinds of change that each stock figure sums. Opening and gross figures follow from these.
+_KINDS = {"on_hand": "kind <> 'transit'", "pending": "kind = 'transit'"}
+
+# The totals of changes, as SQL aggregates. A report shows a row, or a value, only if it covers a
+# stock key, or one with that price. The counts tell whether it does.
+TOTALS = {
+    "lt_sale_qty": "-sum(qty) FILTER (WHERE kind = 'sale')",
+    **{f"{name}_stock_qty": f"sum(qty) FILTER (WHERE {kinds})" for name, kinds in _KINDS.items()},
+    **{
+        f"{name}_{basis}_value": f"sum({basis}_value) FILTER (WHERE {kinds})"
+        for name, kinds in _KINDS.items()
+        for basis in PRICE_COLUMNS
+    },
+    "shown_changes": "count(qty)",
+    **{f"{basis}_changes": f"count({basis}_value)" for basis in PRICE_COLUMNS},
+}
 
 
 def change_totals() -> list[Column]:
-    """Aggregates: the sums of the changes."""
-    return [F.expr(f"sum({name}) AS {name}") for name in CHANGES]
+    """Aggregates over :func:`report_changes`, which can in turn be summed over days and cells."""
+    return [F.expr(f"{total} AS {name}") for name, total in TOTALS.items()]
 
 
 def transfer_events(tables: Tables, through: date) -> DataFrame:
@@ -88,49 +97,39 @@ def report_changes(
     hub: str = HUB_STORE,
     apart: Sequence[str] = (),
 ) -> DataFrame:
-    """How the reported measures change per store, product and day, with the product's categories.
+    """The daily changes of reported stock: a ``kind``, ``qty``, ``cost_value`` and ``sal_value``.
 
     ``pending`` holds changes in the goods in transit. Its ``apart`` columns are kept in the result,
     and are null on ledger changes. History before ``first_day`` is summed into the day before it.
     Changes that the history gate hides are moved to the day it opens, or dropped if it never does.
-
-    A stock key has a row, if only of zeros, from the day on which it is first reported, and its
-    values are null without a price. Running sums are therefore null exactly where a report's are.
+    So a stock key has a change, if only of 0, on the day it is first reported and on none before.
     """
-    moves = movements(stock_ledger(tables), last_day).select(
-        *STOCK_KEY, "txn_date", "net_qty", "sold_qty", "moved"
-    )
-    in_transit = pending.where("pending_qty IS NOT NULL").selectExpr(
-        *STOCK_KEY, "txn_date", "pending_qty", "false AS moved", *apart
-    )
-    sums = {"on_hand_stock_qty": "net", "pending_stock_qty": "pending", "lt_sale_qty": "sold"}
+    moves = movements(stock_ledger(tables), last_day)
+    kind = "if(source_type = 'SALE', 'sale', 'other') AS kind"
+    lines = [
+        moves.selectExpr(*STOCK_KEY, "txn_date", kind, "net_qty AS qty"),
+        pending.withColumns({"kind": F.lit("transit"), "qty": F.col("pending_qty")}),
+    ]
     lot_days = (
-        union_all([moves, in_transit])
+        union_all(lines)
+        .where("qty IS NOT NULL")
         .withColumn("txn_date", F.greatest("txn_date", F.lit(first_day - timedelta(1))))
-        .groupBy(*STOCK_KEY, *apart, "txn_date")
-        .agg(
-            *(
-                F.expr(f"CAST(zeroifnull(sum({line}_qty)) AS {QUANTITY}) AS {name}")
-                for name, line in sums.items()
-            ),
-            has_moved(),
-        )
+        .groupBy(*STOCK_KEY, *apart, "kind", "txn_date")
+        .agg(quantity("sum(qty)").alias("qty"))
     )
-    values = (
-        f"{kind}_stock_qty * {price} AS {kind}_{basis}_value"
-        for kind in _CHANGING_KINDS
-        for basis, price in PRICE_COLUMNS.items()
+    to_hub = transfer_lines(tables, last_day, [hub]).withColumn("moved", F.lit(False))
+    shown = (
+        union_all([moves, to_hub])
+        .where(passes_gate("moved", hub))
+        .groupBy(*STORE_PRODUCT)
+        .agg(F.min("txn_date").alias("gate_opens"))
+        .join(tables[PRODUCTS].select("barcode", "category", "sub_category"), "barcode")
     )
-    gate_opens = F.min(F.when(passes_gate("moved", hub), F.col("txn_date")))
     return (
         with_prices(lot_days, tables[PRICES])
-        .selectExpr("*", *values)
-        .groupBy(*STORE_PRODUCT, *apart, "txn_date")
-        .agg(*change_totals(), has_moved())
-        .withColumn("gate_opens", gate_opens.over(Window.partitionBy(*STORE_PRODUCT)))
-        .where("gate_opens IS NOT NULL")
+        .join(shown, list(STORE_PRODUCT))
         .withColumn("txn_date", F.greatest("txn_date", "gate_opens"))
-        .join(tables[PRODUCTS].select("barcode", "category", "sub_category"), "barcode")
+        .withColumns({f"{basis}_value": valued("qty", p) for basis, p in PRICE_COLUMNS.items()})
     )
 
 

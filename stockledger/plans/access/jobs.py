@@ -37,7 +37,9 @@ def visible_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     return entitlements.visible_stores(source.users(), load_tables(source)[STORES])
 
 
-def visible_products(spark: SparkSession, source_dir: str, user_id: str = AREA_MANAGER) -> DataFrame:
+def visible_products(
+    spark: SparkSession, source_dir: str, user_id: str = AREA_MANAGER
+) -> DataFrame:
     """List the products that one user may see."""
     source = FolderSource(spark, source_dir)
     return entitlements.visible_products(source.users(), load_tables(source)[PRODUCTS], user_id)

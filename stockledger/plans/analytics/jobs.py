@@ -101,7 +101,8 @@ def days_of_cover(spark: SparkSession, source_dir: str, as_of: date = REPORT_DAT
 def rebalancing_plan(spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Propose transfers from stores with spare stock to stores that will run short."""
     tables = tables_of(spark, source_dir)
-    return replenishment.rebalancing_plan(replenishment.days_of_cover(tables, as_of), tables[STORES])
+    cover = replenishment.days_of_cover(tables, as_of)
+    return replenishment.rebalancing_plan(cover, tables[STORES])
 
 
 def sell_through(spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -13,7 +13,8 @@ WITH RECURSIVE purchases AS (
 averages AS (
     SELECT barcode, step, spend / bought_qty AS avg_cost FROM purchases WHERE step = 1
     UNION ALL
-    SELECT purchases.barcode, purchases.step, (held_qty * avg_cost + spend) / (held_qty + bought_qty)
+    SELECT purchases.barcode, purchases.step,
+           (held_qty * avg_cost + spend) / (held_qty + bought_qty)
     FROM averages
     JOIN purchases ON purchases.barcode = averages.barcode AND purchases.step = averages.step + 1
 )

@@ -13,7 +13,7 @@ progress AS (
            sum(sold) OVER (PARTITION BY barcode, sal_barcode ORDER BY txn_date) AS sold_so_far
     FROM ledger_to_date WHERE source_type = 'SALE'
 )
-SELECT lots.*, CASE WHEN bought_qty > 0 THEN sold_qty::DOUBLE / bought_qty::DOUBLE END AS sell_through,
+SELECT lots.*, if(bought_qty > 0, sold_qty::DOUBLE / bought_qty::DOUBLE, NULL) AS sell_through,
        min(txn_date) FILTER (bought_qty > 0 AND sold_so_far * 2 >= bought_qty) AS half_sold_date
 FROM lots LEFT JOIN progress USING (barcode, sal_barcode)
 GROUP BY ALL

@@ -13,7 +13,8 @@ master_faults AS (
     HAVING barcode IS NULL OR count(*) > 1
     UNION
     SELECT run_at
-    FROM erp_product_stock JOIN times ON entered_at <= run_at AND coalesce(removed_at > run_at, true)
+    FROM erp_product_stock
+    JOIN times ON entered_at <= run_at AND coalesce(removed_at > run_at, true)
     GROUP BY run_at, sal_barcode
     HAVING sal_barcode IS NULL OR count(barcode) = 0
 ),
@@ -36,6 +37,7 @@ outcomes AS (
            greatest(synced_at::DATE - overlap_days, DATE '2000-01-01') AS next_cutoff,
            masters_sound AND coalesce(latest_fault < next_cutoff, true) AS sound,
            if(sound, runs.run_at, synced_at)
-    FROM outcomes JOIN runs ON runs.schedule = outcomes.schedule AND runs.run_no = outcomes.run_no + 1
+    FROM outcomes
+    JOIN runs ON runs.schedule = outcomes.schedule AND runs.run_no = outcomes.run_no + 1
 )
 SELECT * FROM outcomes WHERE run_no > 0

@@ -94,7 +94,9 @@ def user_store_reports(
     return bulk_reports.user_store_reports(tables_of(spark, source_dir), users, as_of, hub)
 
 
-def requested_store_reports(spark: SparkSession, source_dir: str, hub: str = HUB_STORE) -> DataFrame:
+def requested_store_reports(
+    spark: SparkSession, source_dir: str, hub: str = HUB_STORE
+) -> DataFrame:
     """Answer every logged report request, each with its own date, filters and caller."""
     source, tables = FolderSource(spark, source_dir), tables_of(spark, source_dir)
     return bulk_reports.requested_store_reports(tables, source.requests(), source.users(), hub)

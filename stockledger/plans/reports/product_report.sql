@@ -1,7 +1,8 @@
 -- uses: valued_lots, product_stock_age, reader_grants, report_settings
 WITH seen_stores AS (
     SELECT store_master.*
-    FROM store_master JOIN reader_grants ON coalesce(list_contains(allowed_stores, store_code), true)
+    FROM store_master
+    JOIN reader_grants ON coalesce(list_contains(allowed_stores, store_code), true)
 ),
 totals AS (
     SELECT store_name, barcode, user_barcode, category, sub_category, item_name,

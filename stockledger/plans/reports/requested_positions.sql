@@ -18,7 +18,8 @@ lines AS (
     SELECT *, in_qty - out_qty AS net, 0 AS pending
     FROM asked JOIN stock_ledger USING (store_code) WHERE txn_date <= as_of_date
     UNION ALL BY NAME
-    SELECT *, 0 AS net, greatest(sent - received, 0) AS pending FROM transfers WHERE sent IS NOT NULL
+    SELECT *, 0 AS net, greatest(sent - received, 0) AS pending
+    FROM transfers WHERE sent IS NOT NULL
 )
 SELECT request_id, store_code, barcode, sal_barcode,
        sum(if(txn_date < as_of_date, net, 0))::DECIMAL(19, 4) AS opening_stock_qty,

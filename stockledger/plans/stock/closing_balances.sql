@@ -7,6 +7,7 @@ WITH calendar AS (
     GROUP BY store_code, barcode, sal_barcode, as_of
 )
 SELECT calendar.*,
-       sum(net_qty) OVER (PARTITION BY store_code, barcode, sal_barcode ORDER BY txn_date) AS closing,
+       sum(net_qty) OVER (PARTITION BY store_code, barcode, sal_barcode ORDER BY txn_date)
+           AS closing,
        closing - coalesce(net_qty, 0) AS day_before
 FROM calendar LEFT JOIN daily_net USING (store_code, barcode, sal_barcode, txn_date)

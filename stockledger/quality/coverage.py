@@ -46,7 +46,7 @@ def orphan_codes(tables: Tables) -> DataFrame:
 
 
 def unreported_stock(tables: Tables, as_of: date, hub: str = HUB_STORE) -> DataFrame:
-    """The stock keys that the reports silently leave out, each with the first reason that applies."""
+    """The stock keys that the reports silently leave out, each with the first reason for it."""
     position = stock_position(tables, as_of, hub=hub)
     for flag, master in (("known_store", STORES), ("known_product", PRODUCTS)):
         position = with_match_flag(position, master.key, tables[master].select(master.key), flag)

@@ -21,7 +21,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_if_any(rows: DataFrame, purpose: str) -> DataFrame | None:
-    """Like :func:`materialize`, but None if there were no rows. Loops use it to know when to end."""
+    """Like :func:`materialize`, but None if there were no rows, which tells a loop to end."""
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
     return stored if written.get["rows"] else None

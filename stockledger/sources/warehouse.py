@@ -159,7 +159,7 @@ class Draft:
         self._may_be_published = True
         if not self._files.create_text(f"releases/{release.number:010d}.json", json.dumps(listing)):
             self._may_be_published = False
-            raise PublishConflict(f"release {release.number} of {self._files.folder} already exists")
+            raise PublishConflict(f"{self._files.folder} already has a release {release.number}")
         return release
 
     def _write(

@@ -52,5 +52,5 @@ def start_refreshes(
             else:
                 refresh(FolderSource(spark, folder).at(taken_at), warehouse, taken_at, overlap_days)
 
-    notices = spark.readStream.schema(NOTICE_SCHEMA).option("mode", "FAILFAST").json(f"{inbox}/*.json")
+    notices = spark.readStream.json(f"{inbox}/*.json", NOTICE_SCHEMA, mode="FAILFAST")
     return start(notices.writeStream.foreachBatch(apply), warehouse.files.folder, every)

@@ -32,7 +32,8 @@ def start_grant_changes(
     """
     with Warehouse(users.sparkSession, folder).draft() as first:
         if _USER_GRANTS.name not in first.base.schemas:
-            first.replace(_USER_GRANTS.name, union_all(_listed(users, kind) for kind in GRANT_KINDS))
+            listed = union_all(_listed(users, kind) for kind in GRANT_KINDS)
+            first.replace(_USER_GRANTS.name, listed)
             first.publish()
 
     def apply(draft: Draft, batch: DataFrame) -> None:

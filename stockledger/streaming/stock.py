@@ -28,7 +28,8 @@ _DAILY_NET = TotalsTable("daily_net", net_by_day)
 def start_ledger(arrivals: FolderSource, folder: str, every: str | None = None) -> StreamingQuery:
     """Append every posted line to a ledger table exactly once, however late its date."""
     lines = stock_ledger(load_tables(arrivals))
-    return start(lines.writeStream.format("parquet").option("path", f"{folder}/ledger"), folder, every)
+    writer = lines.writeStream.format("parquet").option("path", f"{folder}/ledger")
+    return start(writer, folder, every)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
