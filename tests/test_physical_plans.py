@@ -9,7 +9,8 @@ from tests.support import Shop
 
 JOBS = ready_made_jobs()
 
-# The shuffles of each job when no table is small enough to broadcast.
+# The shuffles of each job when not even the stores are broadcast. Of a report's, four at most move
+# rows at the level of days or documents; the rest move masters or totals per stock key.
 SHUFFLES = {
     "stock_ledger": 0,
     "stock_qty": 1,
@@ -24,8 +25,8 @@ SHUFFLES = {
     "margin_at_last_cost": 4,
     "stock_position": 6,
     "store_report": 13,
-    "product_report": 17,
-    "lot_report": 13,
+    "product_report": 18,
+    "lot_report": 14,
 }
 
 
