@@ -1,4 +1,4 @@
-"""Store reports for every user, or for a whole log of requests, from one pass over the ledger.
+"""Store reports for every user, or for a whole log of requests, all at once.
 
 The ledger is first summed into cells of store, category and sub-category, with a null wildcard
 cell for "any". A reader then looks up only the few cells that their lists name, so the work grows
@@ -15,7 +15,7 @@ from stockledger.functions.amounts import QUANTITY, VALUE, add_values, quantity,
 from stockledger.functions.lists import narrowed, offered_keys, wanted_keys
 from stockledger.operators.balances import by_day, so_far
 from stockledger.operators.frames import literal_rows, union_all
-from stockledger.operators.matching import join_listed
+from stockledger.operators.matching import join_listed, look_up
 from stockledger.operators.positions import HUB_STORE
 from stockledger.operators.reports import Scope, reported_products
 from stockledger.operators.timeline import (
@@ -25,6 +25,7 @@ from stockledger.operators.timeline import (
     transfer_events,
     with_pending_change,
 )
+from stockledger.operators.transfers import TRANSFER_KEY
 from stockledger.operators.valuation import (
     MEASURES,
     PRICE_COLUMNS,
@@ -55,7 +56,7 @@ def user_store_reports(
     entitled = user_entitlements(users, tables[PRODUCTS])
     lookups = join_listed(entitled, "user_id", "allowed_stores", tables[STORES], "store_code")
     lookups = lookups.withColumn("category", F.explode(wanted_keys("allowed_categories")))
-    return _look_up(lookups, cells, cell).groupBy("user_id", "store_name").agg(*measure_totals())
+    return look_up(lookups, cells, cell).groupBy("user_id", "store_name").agg(*measure_totals())
 
 
 def requested_store_reports(
@@ -102,7 +103,7 @@ def requested_store_reports(
     dated_cell = (*_CELL, "txn_date")
     figures = _running_figures(changes, lookups.select(*dated_cell))
     return (
-        _look_up(lookups, figures, dated_cell)
+        look_up(lookups, figures, dated_cell)
         .groupBy("request_id", "store_name")
         .agg(*_sums(*TOTALS, *(f"day_{name}" for name in _ON_HAND)))
         .withColumns(_summed_measures())
@@ -112,11 +113,30 @@ def requested_store_reports(
 
 
 def _needed_corrections(request_stores: DataFrame, astray: DataFrame) -> DataFrame:
-    """For each request and store, the groups of other receivers that its store list cuts into."""
-    groups = astray.select("store_code", "other_receivers").distinct()
+    """For each request and store, the groups of other receivers that its store list cuts into.
+
+    No list matters before a group's first transfer, or once each of them is settled even if only
+    the destination's own receipts and the negative ones count.
+    """
+    groups = (
+        astray.where("booked_at = store_code OR received_qty < 0")
+        .groupBy(*TRANSFER_KEY, "other_receivers")
+        .agg(
+            F.min("txn_date").alias("first_day"),
+            F.max("txn_date").alias("last_day"),
+            F.expr("sum(sent_qty) > zeroifnull(sum(received_qty)) AS stays_open"),
+        )
+        .groupBy("store_code", "other_receivers")
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.bool_or("stays_open").alias("stays_open"),
+        )
+    )
     return (
         request_stores.where("store_codes IS NOT NULL")
         .join(groups, "store_code")
+        .where("txn_date >= first_day AND (stays_open OR txn_date < last_day)")
         .withColumn("unlisted", F.array_except("other_receivers", "store_codes"))
         .where("size(unlisted) > 0")
     )
@@ -146,9 +166,7 @@ def _running_figures(changes: DataFrame, wanted: DataFrame) -> DataFrame:
         .withColumn("category", F.explode(offered_keys("category")))
         .withColumn("sub_category", F.explode(offered_keys("sub_category")))
     )
-    cell = F.struct(*_CELL).alias("cell")
-    wanted_cells = wanted.select(cell).distinct()
-    cell_days = cell_days.select("*", cell).join(wanted_cells, "cell", "left_semi")
+    cell_days = look_up(cell_days, wanted.select(*_CELL).distinct(), _CELL, "left_semi")
     history = so_far(by_day(_CELL))
     return (
         union_all([cell_days, wanted.withColumn("wanted", F.lit(True))])
@@ -189,9 +207,3 @@ def _derived_measures() -> dict[str, Column]:
         measures[f"opening_{basis}_value"] = subtract_values(on_hand, f"zeroifnull(day_{on_hand})")
         measures[f"gross_{basis}_value"] = add_values(on_hand, f"pending_{basis}_value")
     return measures
-
-
-def _look_up(lookups: DataFrame, cells: DataFrame, cell: tuple[str, ...]) -> DataFrame:
-    """Join on the cell as one struct, in which nulls, and so wildcards, equal each other."""
-    keyed = [rows.withColumn("cell", F.struct(*cell)).drop(*cell) for rows in (lookups, cells)]
-    return keyed[0].join(keyed[1], "cell")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.lists import distinct_items, narrowed, null_if_empty
 from stockledger.functions.predicates import is_listed
-from stockledger.operators.matching import join_listed
+from stockledger.operators.matching import join_listed, look_up
 from stockledger.operators.reports import WHOLE_CHAIN, Scope
 
 
@@ -92,7 +92,7 @@ def report_requests(requests: DataFrame, entitlements: DataFrame) -> DataFrame:
         "request_id", "caller_id", "as_of_date", "store_codes", "categories", "sub_categories"
     )
     callers = entitlements.withColumnRenamed("user_id", "caller_id")
-    return asked.distinct().join(callers, "caller_id")
+    return look_up(asked.distinct(), callers, ["caller_id"])
 
 
 def effective_stores(requests: DataFrame, users: DataFrame) -> DataFrame:

@@ -125,6 +125,31 @@ def replace_grants(grants: DataFrame, winners: DataFrame, kind: GrantKind) -> Da
     return untouched.unionByName(replaced)
 
 
+def stale_grants(users: DataFrame, masters: Tables) -> DataFrame:
+    """Users with grants that their master no longer holds, and the ``effect`` on what they see.
+
+    It is ``none`` while a valid grant of that kind is left. Otherwise a user ``sees_no_store``, or,
+    easily overlooked, ``sees_all_categories``.
+    """
+
+    def audit(kind: GrantKind, if_all_stale: str) -> DataFrame:
+        known = masters[kind.master].select(kind.item_column).dropna().distinct()
+        stale = F.collect_set(F.when(~F.col("valid"), F.col(kind.item_column)))
+        return (
+            with_match_flag(grant_rows(users, kind), kind.item_column, known, "valid")
+            .groupBy("user_id", F.lit(kind.name).alias("grant_kind"))
+            .agg(
+                F.sort_array(stale).alias("stale_items"),
+                F.when(F.bool_or("valid"), "none").otherwise(if_all_stale).alias("effect"),
+            )
+            .where("size(stale_items) > 0")
+        )
+
+    return union_all(
+        [audit(STORE_GRANTS, "sees_no_store"), audit(CATEGORY_GRANTS, "sees_all_categories")]
+    )
+
+
 def deleted_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The known users whom an administrator has asked to delete, even one who is deleted too."""
     callers = administrators(users).withColumnRenamed("user_id", "caller_id")

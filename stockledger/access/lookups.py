@@ -13,14 +13,30 @@ from stockledger.access.entitlements import (
 )
 from stockledger.access.grants import GRANT_KINDS, grant_rows
 from stockledger.functions.lists import narrowed
+from stockledger.functions.predicates import is_listed
 from stockledger.operators.frames import union_all
 from stockledger.operators.matching import join_listed
 from stockledger.operators.ranking import with_position
+from stockledger.operators.reports import Scope
 
 USER_LIST_SCHEMA = "user_id string, email string, list_position bigint"
 PICK_LIST_SCHEMA = "list_name string, code string, label string, list_position bigint"
 
 
+def categories_in(products: DataFrame, scope: Scope) -> DataFrame:
+    """The sorted categories that one reader may choose from."""
+    seen = products.where(is_listed("category", scope.allowed_categories))
+    return seen.select("category").dropna().distinct().orderBy("category")
+
+
+def sub_categories_in(products: DataFrame, scope: Scope) -> DataFrame:
+    """The sorted sub-categories that one reader may choose from, under any chosen categories."""
+    seen = products.where(
+        is_listed("category", scope.allowed_categories) & is_listed("category", scope.categories)
+    )
+    return seen.select("sub_category").dropna().distinct().orderBy("sub_category")
+
+
 def user_categories(users: DataFrame, products: DataFrame) -> DataFrame:
     """The categories that each user may choose from, numbered in order."""
     entitled = user_entitlements(users, products)

@@ -5,16 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.access.entitlements import NotAuthorized
 from stockledger.access.grants import (
     GRANT_KINDS,
     GrantKind,
     administrators,
     deleted_users,
     grant_rows,
+    judge_requests,
     replace_grants,
     winning_requests,
 )
-from stockledger.operators.frames import union_all
+from stockledger.functions.predicates import Codes
+from stockledger.operators.frames import literal_rows, union_all
 from stockledger.operators.matching import with_match_flag
 from stockledger.session import run_side_by_side
 from stockledger.sources.extract import Tables
@@ -70,6 +73,31 @@ def set_grants(
         return _publish(draft, changed)
 
 
+def set_one_users_grants(
+    warehouse: Warehouse,
+    users: DataFrame,
+    masters: Tables,
+    kind: GrantKind,
+    *,
+    caller_id: str,
+    user_id: str,
+    items: Codes,
+) -> Release:
+    """Replace one user's grants now. Where a logged request would be skipped, this raises."""
+    schema = "request_id bigint, requested_at timestamp_ntz, request_kind string, caller_id string"
+    request = literal_rows(
+        warehouse.spark,
+        [(0, None, kind.request_kind, caller_id, user_id, items)],
+        f"{schema}, user_id string, {kind.list_column} array<string>",
+    )
+    known = with_stored_grants(users, warehouse.current())
+    outcome = judge_requests(request, known, masters, (kind,)).first().outcome
+    if outcome != "accepted":
+        refusal = NotAuthorized if outcome == "not_authorized" else ValueError
+        raise refusal(f"{caller_id} cannot set the {kind.name} grants of {user_id}: {outcome}")
+    return set_grants(warehouse, request, users, masters, (kind,))
+
+
 def delete_users(warehouse: Warehouse, requests: DataFrame, users: DataFrame) -> Release:
     """Publish all three tables without the users that a log of requests deletes."""
     with warehouse.draft() as draft:

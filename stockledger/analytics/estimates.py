@@ -11,8 +11,9 @@ from stockledger.operators.cycles import product_stock_age
 from stockledger.operators.ledger import STORE_PRODUCT
 from stockledger.operators.ranking import with_position
 
-# Sketches have 2^14 entries, for a standard error under 1 percent.
-SKETCH_BITS = 14
+# The sketches' sizes as powers of two. Both give a standard error under 1 percent.
+COUNT_SKETCH_BITS = 14
+RANGE_SKETCH_BITS = 12
 # An estimated quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,7 +26,7 @@ def sales_breadth(sales: DataFrame) -> DataFrame:
     counted = {"invoice_count": "invoice_no", "product_count": "barcode"}
     # Codes are hashed first because a sketch would skip the empty text.
     sketches = (
-        F.hll_sketch_agg(F.xxhash64(code), SKETCH_BITS).alias(name)
+        F.hll_sketch_agg(F.xxhash64(code), COUNT_SKETCH_BITS).alias(name)
         for name, code in counted.items()
     )
     level = F.expr("array('store_month', 'store', 'month', 'total')[grouping_id()]")
@@ -70,7 +71,7 @@ def assortment_overlap(ledger: DataFrame, stores: DataFrame, as_of: date) -> Dat
         .groupBy("store_code")
         .agg(
             F.count("*").alias("products"),
-            F.theta_sketch_agg(F.xxhash64("barcode"), SKETCH_BITS).alias("sketch"),
+            F.theta_sketch_agg(F.xxhash64("barcode"), RANGE_SKETCH_BITS).alias("sketch"),
         )
         .join(stores, "store_code", "left_semi")
     )
@@ -82,7 +83,7 @@ def assortment_overlap(ledger: DataFrame, stores: DataFrame, as_of: date) -> Dat
         return numbered.selectExpr(*renamed, f"{position} AS position")
 
     pairs = side("a", "position").join(side("b", "explode(sequence(0, position - 1))"), "position")
-    either = F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)
+    either = F.theta_union("sketch_a", "sketch_b", RANGE_SKETCH_BITS)
     # Both counts come from the union's sample of hashes, so equal ranges give exactly 1.
     both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
     similarity = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)

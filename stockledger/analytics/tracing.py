@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockledger.operators.frames import union_all
 from stockledger.operators.graphs import connected_components, nearest_origins
 from stockledger.operators.ledger import LOT, lines_as_of, posted_lines
+from stockledger.operators.matching import look_up
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import PURCHASES, RECEIPTS
 from stockledger.sources.scratch import materialize
@@ -48,9 +49,9 @@ def product_code_groups(products: DataFrame, price_rows: DataFrame) -> DataFrame
         "barcode", "'shelf' AS kind", "user_barcode AS code"
     )
     lots = (
-        price_rows.where("sal_barcode IS NOT NULL")
+        look_up(price_rows, products, ["barcode"], "left_semi")
+        .where("sal_barcode IS NOT NULL")
         .selectExpr("barcode", "'lot' AS kind", "sal_barcode AS code")
-        .join(products, "barcode", "left_semi")
     )
     uses = union_all([shelf_codes, lots]).distinct()
     shared = (
@@ -58,12 +59,12 @@ def product_code_groups(products: DataFrame, price_rows: DataFrame) -> DataFrame
         .agg(F.min("barcode").alias("least_barcode"), F.count("*").alias("barcodes"))
         .where("barcodes > 1")
     )
-    links = uses.join(shared, ["kind", "code"]).select("barcode", "least_barcode")
+    links = look_up(uses, shared, ["kind", "code"]).select("barcode", "least_barcode")
     roots = connected_components(links).toDF("barcode", "group_barcode")
     sizes = roots.groupBy("group_barcode").agg(F.count("*").alias("others"))
-    return (
-        products.join(roots, "barcode", "left")
-        .withColumn("group_barcode", F.coalesce("group_barcode", "barcode"))
-        .join(sizes, "group_barcode", "left")
-        .selectExpr("barcode", "group_barcode", "zeroifnull(others) + 1 AS group_size")
+    members = products.join(roots, "barcode", "left").selectExpr(
+        "barcode", "coalesce(group_barcode, barcode) AS group_barcode"
+    )
+    return look_up(members, sizes, ["group_barcode"], "left").selectExpr(
+        "barcode", "group_barcode", "zeroifnull(others) + 1 AS group_size"
     )

@@ -29,6 +29,7 @@ from stockledger.sources.database import DatabaseSource
 from stockledger.sources.extract import Source, Tables, load_tables
 from stockledger.sources.feeds import PRODUCTS, STORES
 from stockledger.sources.folder import FolderSource
+from stockledger.sources.scratch import scratch_space
 from stockledger.sources.warehouse import PublishConflict, Release, Warehouse
 from stockledger.streaming import extracts, grants, stock
 
@@ -55,8 +56,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockledger").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        args.command(spark or build_session(), args)
+        with scratch_space(spark):
+            args.command(spark, args)
     except UsageError as error:
         parser.error(str(error))
     except (constraints.DataQualityError, NotAuthorized, PublishConflict) as error:

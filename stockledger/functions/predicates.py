@@ -21,12 +21,14 @@ def is_listed(column: str, codes: Codes) -> Column:
     return F.col(column).isin([code for code in codes if code is not None])
 
 
-def status_is_not(statuses: Sequence[str]) -> Column:
-    """Whether ``status`` is none of the upper-case ``statuses``.
+def compared_status() -> Column:
+    """A line's ``status`` as rules see it: in upper case, without surrounding spaces. Tabs stay."""
+    return F.upper(F.trim("status"))
 
-    Case and surrounding spaces are ignored, tabs are not, and a null status passes.
-    """
-    return F.isnull("status") | ~F.upper(F.trim("status")).isin(*statuses)
+
+def status_is_not(statuses: Sequence[str]) -> Column:
+    """Whether a line's status is none of the given ones. A null status passes."""
+    return F.isnull("status") | ~compared_status().isin(list(statuses))
 
 
 def contains_search(columns: Iterable[str], search: str | None) -> Column:

@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +74,13 @@ def with_outcomes(risks: DataFrame, ledger: DataFrame, as_of: date) -> DataFrame
 
 
 def _fitted_risk(training: DataFrame) -> Column:
-    """The fitted model as a column expression.
+    """The fitted model as a plain column expression.
 
-    Scoring with the model object would ship its training summary, and with that the session, to
-    the executors. That fails once the session has observed any metrics, as a refresh does.
+    With so few features, reweighted least squares needs far fewer passes over the examples than a
+    gradient method does.
     """
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors)
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.operators.frames import union_all
+from stockledger.operators.matching import look_up
 from stockledger.sources.scratch import materialize, materialize_if_any
 
 
@@ -35,14 +36,14 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's least neighbour."""
     onward = _least_roots(edges).withColumnRenamed("node", "root")
-    moved = edges.join(onward, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
-    return moved.distinct()
+    moved = look_up(edges, onward, ["root"], "left")
+    return moved.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and all its lesser neighbours, on the least of them."""
     return (
-        edges.join(_least_roots(edges), "node")
+        look_up(edges, _least_roots(edges), ["node"])
         .selectExpr("if(root = least, node, root) AS node", "least AS root")
         .distinct()
     )

@@ -1,5 +1,7 @@
 """Joins that look codes up in a master."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,23 @@ from stockledger.functions.lists import offered_keys, wanted_keys
 SALTS = 32
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which any share may have the same key, to a table that is unique in it.
+
+    Spark broadcasts the table if it finds it small. If not, it splits a hot key's rows over many
+    tasks, but only where both sides come straight from a shuffle, and a table that was just grouped
+    by its key is normally joined without one. A null-safe join always shuffles both sides. It also
+    lets a null key match a null key, if the table has one.
+    """
+    theirs = {name: f"found_{name}" for name in key}
+    same = " AND ".join(f"{name} <=> {found}" for name, found in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
+
+
 def with_match_flag(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
-    """Add a flag that says whether ``column`` is in ``known``, one column of distinct codes."""
+    """Add a flag that says whether ``column`` is one of the distinct, non-null ``known``."""
     marked = known.toDF(column).withColumn(flag, F.lit(True))
-    return rows.join(marked, column, "left").withColumn(flag, F.isnotnull(flag))
+    return look_up(rows, marked, [column], "left").withColumn(flag, F.isnotnull(flag))
 
 
 def join_listed(

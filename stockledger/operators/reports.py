@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.predicates import Codes, contains_search, is_listed
-from stockledger.operators.ledger import STORE_PRODUCT
+from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT
+from stockledger.operators.matching import look_up
 from stockledger.operators.positions import (
     HUB_STORE,
     aged_lots,
@@ -126,6 +127,12 @@ def category_rollup(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) ->
     )
 
 
+def stock_valuation(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
+    """Prices and the 13 measures of every stock key, before masters and history gate hide any."""
+    lots = with_values(lot_figures(tables, as_of, stores), tables[PRICES])
+    return lots.select(*STOCK_KEY, "cpu", "mrp", *MEASURES)
+
+
 def reported_products(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) -> DataFrame:
     """The 13 measures per store code and product that reports show, with the masters' columns."""
     products = (
@@ -140,7 +147,7 @@ def reported_products(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) -
 def with_masters(rows: DataFrame, tables: Tables, scope: Scope = WHOLE_CHAIN) -> DataFrame:
     """Add the store's name and the product's details. Unknown and hidden codes drop out."""
     named = rows.join(_allowed_stores(tables, scope), "store_code")
-    return named.join(_products_in(tables, scope), "barcode")
+    return look_up(named, _products_in(tables, scope), ["barcode"])
 
 
 def _is_shown(history: str, scope: Scope) -> Column:

@@ -1,6 +1,6 @@
 """The report measures as daily changes, from which a report for any day is a running sum.
 
-This answers for many dates in one pass what :mod:`stockledger.operators.reports` answers for one.
+This answers for many dates at once what :mod:`stockledger.operators.reports` answers for one.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from stockledger.functions.amounts import QUANTITY, VALUE, quantity, valued
 from stockledger.operators.balances import by_day, so_far
 from stockledger.operators.frames import union_all
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements, stock_ledger
+from stockledger.operators.matching import look_up
 from stockledger.operators.positions import HUB_STORE, passes_gate
 from stockledger.operators.transfers import DOCUMENT_LOT, TRANSFER_KEY, transfer_lines
 from stockledger.operators.valuation import PRICE_COLUMNS, with_prices
@@ -126,8 +127,7 @@ def report_changes(
         .join(tables[PRODUCTS].select("barcode", "category", "sub_category"), "barcode")
     )
     return (
-        with_prices(lot_days, tables[PRICES])
-        .join(shown, list(STORE_PRODUCT))
+        look_up(with_prices(lot_days, tables[PRICES]), shown, STORE_PRODUCT)
         .withColumn("txn_date", F.greatest("txn_date", "gate_opens"))
         .withColumns({f"{basis}_value": valued("qty", p) for basis, p in PRICE_COLUMNS.items()})
     )

@@ -7,7 +7,8 @@ lines play no part, and a missing price gives a null value, never 0.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.amounts import QUANTITY
+from stockledger.functions.amounts import add_values, quantity
+from stockledger.operators.matching import look_up
 
 STOCK_KINDS = ("opening", "on_hand", "pending", "gross")
 PRICE_COLUMNS = {"cost": "cpu", "sal": "mrp"}
@@ -19,12 +20,12 @@ MEASURES = (*QUANTITY_MEASURES, *VALUE_MEASURES)
 
 def with_prices(lots: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``cpu`` and ``mrp``, looked up by lot alone, whatever product the price list names."""
-    return lots.join(prices.select("sal_barcode", "cpu", "mrp"), "sal_barcode", "left")
+    return look_up(lots, prices.select("sal_barcode", "cpu", "mrp"), ["sal_barcode"], "left")
 
 
 def with_values(lots: DataFrame, prices: DataFrame) -> DataFrame:
     """Complete the 13 measures on rows with opening, on-hand, pending and sold quantities."""
-    gross = F.expr(f"CAST(on_hand_stock_qty + pending_stock_qty AS {QUANTITY})")
+    gross = quantity("on_hand_stock_qty + pending_stock_qty")
     values = (
         f"{kind}_stock_qty * {price} AS {kind}_{basis}_value"
         for basis, price in PRICE_COLUMNS.items()
@@ -34,8 +35,18 @@ def with_values(lots: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def measure_totals() -> list[Column]:
-    """Aggregates: the sums of the 13 measures. A value is null if no lot has that price."""
+    """Aggregates: the sums of the 13 measures. A value is null if no lot has that price.
+
+    Sums of wide decimals are the dearest step of a report, so the gross figures are not summed but
+    added up from the totals on hand and pending.
+    """
+
+    def total(name: str) -> Column:
+        if not name.startswith("gross"):
+            return F.sum(name)
+        return add_values(*(F.sum(name.replace("gross", kind)) for kind in ("on_hand", "pending")))
+
     return [
-        *(F.expr(f"CAST(sum({name}) AS {QUANTITY}) AS {name}") for name in QUANTITY_MEASURES),
-        *(F.expr(f"sum({name}) AS {name}") for name in VALUE_MEASURES),
+        *(quantity(total(name)).alias(name) for name in QUANTITY_MEASURES),
+        *(total(name).alias(name) for name in VALUE_MEASURES),
     ]

@@ -51,6 +51,12 @@ def unknown_grants(spark: SparkSession, source_dir: str) -> DataFrame:
     return grants.unknown_grants(source.requests(), load_tables(source))
 
 
+def stale_grants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find grants that the masters no longer hold, and users whom that has freed of all limits."""
+    source = FolderSource(spark, source_dir)
+    return grants.stale_grants(source.users(), load_tables(source))
+
+
 def grant_request_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge every grant request by its caller's rights, the masters and the user list."""
     source = FolderSource(spark, source_dir)

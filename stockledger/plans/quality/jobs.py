@@ -9,8 +9,9 @@ from stockledger.operators.positions import HUB_STORE
 from stockledger.plans.defaults import MAY_CLOSE, MONTHLY_RUNS, REPORT_DATE
 from stockledger.plans.inputs import tables_of, warehouse_at
 from stockledger.plans.loading.jobs import run_schedule
-from stockledger.quality import constraints, coverage, lateness
+from stockledger.quality import ambiguity, constraints, coverage, lateness
 from stockledger.refresh.layout import published_tables
+from stockledger.sources.feeds import PRICES
 from stockledger.sources.folder import FolderSource
 
 
@@ -42,6 +43,17 @@ def unreported_stock(
     return coverage.unreported_stock(tables_of(spark, source_dir), as_of, hub)
 
 
+def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show every status in use, how much it is on, and whether it lets stock move."""
+    return ambiguity.status_summary(tables_of(spark, source_dir))
+
+
+def price_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the lots whose rows in the price list disagree, with the prices that reports use."""
+    masters = constraints.unchecked_masters(FolderSource(spark, source_dir))
+    return ambiguity.price_conflicts(masters[PRICES])
+
+
 def overlap_sizing(
     spark: SparkSession, source_dir: str, overlaps: Sequence[int] = lateness.CANDIDATE_OVERLAPS
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockledger.access import bulk_reports
 from stockledger.access.entitlements import scope_for_user
 from stockledger.functions.amounts import QUANTITY
+from stockledger.functions.predicates import Codes
 from stockledger.operators import reports, timeline
 from stockledger.operators.positions import HUB_STORE
 from stockledger.operators.reports import WHOLE_CHAIN, Scope
@@ -102,6 +103,13 @@ def requested_store_reports(
     return bulk_reports.requested_store_reports(tables, source.requests(), source.users(), hub)
 
 
+def stock_valuation(
+    spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE, stores: Codes = None
+) -> DataFrame:
+    """Value every stock key for the books, including those that the reports leave out."""
+    return reports.stock_valuation(tables_of(spark, source_dir), as_of, stores)
+
+
 def category_rollup(
     spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE, scope: Scope = WHOLE_CHAIN
 ) -> DataFrame:

@@ -19,6 +19,9 @@ from stockledger.sources.feeds import Fact, Feed
 HISTORY_COLUMNS = ("entered_at", "removed_at")
 HISTORY_SCHEMA = "entered_at timestamp_ntz, removed_at timestamp_ntz"
 
+# By default a stream would skip a file whose time is a week older than the newest one it has seen.
+STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
 USERS_TABLE = "app_user"
 USERS_SCHEMA = (
     "user_id string, email string, is_admin boolean, store_codes array<string>, "
@@ -63,7 +66,7 @@ class FolderSource:
 
     def streaming(self, **options: str) -> Self:
         """The same source as streams of arriving files, with options of Spark's file source."""
-        return replace(self, stream_options=options)
+        return replace(self, stream_options={**STREAM_OPTIONS, **options})
 
     def rows(self, feed: Feed) -> DataFrame:
         """A whole feed under its source column names."""

@@ -1,15 +1,38 @@
 """Intermediate tables on shared storage, where they outlive the executors that wrote them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.sources.files import SharedFolder
+
+_open_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of the jobs in a block at its end. Use their results inside it.
+
+    Outside such a block scratch tables stay, because a result may read them at any later time.
+    """
+    space = SharedFolder(spark, _shared_root(spark)).new_subfolder("stockledger-")
+    token = _open_space.set(space.location)
+    try:
+        yield
+    finally:
+        _open_space.reset(token)
+        space.remove()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under the folder that the cluster names in ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    root = _open_space.get() or _shared_root(spark).rstrip("/")
+    return f"{root}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

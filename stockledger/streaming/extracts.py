@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockledger.refresh.bookmarks import DEFAULT_OVERLAP_DAYS
 from stockledger.refresh.job import refresh, refreshed_at
 from stockledger.sources.files import SharedFolder
-from stockledger.sources.folder import FolderSource
+from stockledger.sources.folder import STREAM_OPTIONS, FolderSource
 from stockledger.sources.warehouse import Warehouse
 from stockledger.streaming.sinks import start
 
@@ -52,5 +52,6 @@ def start_refreshes(
             else:
                 refresh(FolderSource(spark, folder).at(taken_at), warehouse, taken_at, overlap_days)
 
-    notices = spark.readStream.json(f"{inbox}/*.json", NOTICE_SCHEMA, mode="FAILFAST")
+    reader = spark.readStream.options(**STREAM_OPTIONS)
+    notices = reader.json(f"{inbox}/*.json", NOTICE_SCHEMA, mode="FAILFAST")
     return start(notices.writeStream.foreachBatch(apply), warehouse.files.folder, every)

@@ -1,9 +1,19 @@
 """Entitlements and changes to grants."""
 
+from functools import partial
+
 import pytest
 
 from stockledger.access import entitlements, grants, lookups
-from stockledger.access.tables import delete_users, set_grants, stored_rights, with_stored_grants
+from stockledger.access.tables import (
+    delete_users,
+    set_grants,
+    set_one_users_grants,
+    stored_rights,
+    with_stored_grants,
+)
+from stockledger.operators.frames import literal_rows
+from stockledger.operators.reports import Scope
 from stockledger.plans.access import jobs
 from stockledger.sources.extract import load_tables
 from stockledger.sources.folder import FolderSource
@@ -71,3 +81,26 @@ def test_administrators_lists_are_refused_to_others(spark, source, caller):
     with pytest.raises(entitlements.NotAuthorized):
         lookups.list_users(source.users(), caller)
     assert jobs.admin_pick_lists(spark, source.folder, caller).isEmpty()
+
+
+def test_a_single_change_raises_where_a_logged_one_is_skipped(spark, source, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    change = partial(
+        set_one_users_grants, warehouse, source.users(), load_tables(source), grants.STORE_GRANTS
+    )
+    with pytest.raises(entitlements.NotAuthorized):
+        change(caller_id="clerk", user_id="clerk", items=None)
+    with pytest.raises(ValueError, match="unknown_item"):
+        change(caller_id="admin", user_id="clerk", items=["S1", None])
+    assert warehouse.current().number == 0
+    release = change(caller_id="admin", user_id="free", items=["S2"])
+    assert ("free", "S2") in rows(release.read(grants.STORE_GRANTS.table))
+
+
+def test_one_readers_choices_follow_their_grants_and_their_chosen_categories(spark):
+    shelves = [("Toys", "Cars"), ("Toys", None), ("Home", "Cups"), ("Pets", "Toys"), (None, "Odd")]
+    products = literal_rows(spark, shelves * 2, "category string, sub_category string")
+    scope = Scope(categories=["Toys", "Pets"], allowed_categories=["Toys", "Home"])
+    assert lookups.categories_in(products, scope).collect() == [("Home",), ("Toys",)]
+    assert lookups.sub_categories_in(products, scope).collect() == [("Cars",)]
+    assert lookups.sub_categories_in(products, Scope()).count() == 4

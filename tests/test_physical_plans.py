@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockledger.operators.matching import look_up
 from stockledger.plans.catalog import ready_made_jobs
 from tests.support import Shop
 
@@ -24,9 +26,9 @@ SHUFFLES = {
     "product_stock_age": 4,
     "margin_at_last_cost": 4,
     "stock_position": 6,
-    "store_report": 13,
-    "product_report": 18,
-    "lot_report": 14,
+    "store_report": 15,
+    "product_report": 19,
+    "lot_report": 16,
 }
 
 
@@ -66,3 +68,16 @@ def test_date_and_stores_reach_the_scan_and_prices_are_not_read(plan_of):
 @pytest.mark.parametrize("name", ["list_users", "abc_classes", "visible_stores"])
 def test_whole_table_orders_and_wildcards_need_no_single_task_or_pairing(plan_of, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(name))
+
+
+def test_a_hot_key_is_split_when_its_table_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    lines = session.range(90_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS code")
+    folded = session.range(90_000).groupBy(F.expr("id DIV 2 AS code")).count()
+    joined = look_up(lines.withColumn("text", F.expr("md5(string(id))")), folded, ["code"], "left")
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockledger.sources.scratch import scratch_folder
+from stockledger.sources.scratch import materialize, scratch_folder, scratch_space
 from stockledger.sources.warehouse import PublishConflict, Warehouse, in_parts
 from tests.support import rows
 
@@ -65,3 +66,11 @@ def test_scratch_space_is_the_clusters_shared_folder():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "ranges")
+
+
+def test_a_scratch_space_takes_only_its_own_tables_with_it(spark):
+    kept = materialize(spark.range(2), "kept")
+    with scratch_space(spark):
+        files = materialize(spark.range(2), "passing").inputFiles()
+    assert files and not any(Path(urlparse(name).path).exists() for name in files)
+    assert kept.count() == 2
