@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockledger.access.entitlements import report_requests, user_entitlements
 from stockledger.functions.amounts import QUANTITY, VALUE, add_values, quantity, subtract_values
 from stockledger.functions.lists import narrowed, offered_keys, wanted_keys
-from stockledger.operators.balances import by_day, so_far
+from stockledger.functions.windows import by_day, so_far
 from stockledger.operators.frames import literal_rows, union_all
 from stockledger.operators.matching import join_listed, look_up
 from stockledger.operators.positions import HUB_STORE
@@ -33,7 +33,7 @@ from stockledger.operators.valuation import (
     measure_totals,
 )
 from stockledger.sources.extract import Tables
-from stockledger.sources.feeds import PRODUCTS, STORES
+from stockledger.sources.feeds import FIRST_BUSINESS_DAY, PRODUCTS, STORES
 from stockledger.sources.scratch import materialize
 
 # Tells corrections to pending stock from each other, and is null on the plain figures.
@@ -71,7 +71,7 @@ def requested_store_reports(
     into correction cells, which those requests look up as well.
     """
     asked = report_requests(requests, user_entitlements(users, tables[PRODUCTS]))
-    asked = asked.where("as_of_date IS NOT NULL").select(
+    asked = asked.where(F.col("as_of_date") >= FIRST_BUSINESS_DAY).select(
         "request_id",
         F.col("as_of_date").alias("txn_date"),
         "store_codes",

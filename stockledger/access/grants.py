@@ -38,10 +38,10 @@ def administrators(users: DataFrame) -> DataFrame:
     return users.where("is_admin").select("user_id")
 
 
-def grant_rows(holders: DataFrame, kind: GrantKind) -> DataFrame:
+def grant_rows(users: DataFrame, kind: GrantKind) -> DataFrame:
     """A grant table: one row for each user and distinct non-null item of their list."""
     item = F.explode(distinct_items(kind.list_column)).alias(kind.item_column)
-    return holders.select("user_id", item)
+    return users.select("user_id", item)
 
 
 def grant_requests(requests: DataFrame, kinds: tuple[GrantKind, ...] = GRANT_KINDS) -> DataFrame:
@@ -117,12 +117,15 @@ def latest_requests(requests: DataFrame) -> DataFrame:
     return latest.select("user_id", "request_kind", "last.*")
 
 
-def replace_grants(grants: DataFrame, winners: DataFrame, kind: GrantKind) -> DataFrame:
-    """A grant table after the winning requests. A null or empty list clears a user's grants."""
-    changes = winners.where(F.col("request_kind") == kind.request_kind)
-    untouched = grants.join(changes, "user_id", "left_anti")
-    replaced = grant_rows(changes.withColumnRenamed("items", kind.list_column), kind)
-    return untouched.unionByName(replaced)
+def replace_grants(users: DataFrame, winners: DataFrame, kind: GrantKind) -> DataFrame:
+    """The users with the lists of their winning requests. A null or empty list clears theirs."""
+    granted = F.coalesce(distinct_items("items"), F.array()).alias("granted")
+    changes = winners.where(F.col("request_kind") == kind.request_kind).select("user_id", granted)
+    return (
+        users.join(changes, "user_id", "left")
+        .withColumn(kind.list_column, F.coalesce("granted", kind.list_column))
+        .drop("granted")
+    )
 
 
 def stale_grants(users: DataFrame, masters: Tables) -> DataFrame:
@@ -151,8 +154,7 @@ def stale_grants(users: DataFrame, masters: Tables) -> DataFrame:
 
 
 def deleted_users(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """The known users whom an administrator has asked to delete, even one who is deleted too."""
+    """The ids that an administrator has asked to delete, even one who is deleted too."""
     callers = administrators(users).withColumnRenamed("user_id", "caller_id")
-    deletions = requests.where("request_kind = 'delete_user'")
-    named = deletions.join(callers, "caller_id", "left_semi").select("user_id").distinct()
-    return named.join(users, "user_id", "left_semi")
+    deletions = requests.where("request_kind = 'delete_user' AND user_id IS NOT NULL")
+    return deletions.join(callers, "caller_id", "left_semi").select("user_id").distinct()

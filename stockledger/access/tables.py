@@ -1,6 +1,9 @@
-"""The three stored grant tables: stores per user, categories per user, and administrators."""
+"""Users' grants as stored in a warehouse.
 
-from collections.abc import Mapping
+The ``accounts`` table is the record: one row per user, as in the user list, which only supplies the
+starting grants of users that the warehouse has not seen yet. Three flat tables are published with
+it for readers: stores per user, categories per user, and administrators.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,35 +26,13 @@ from stockledger.session import run_side_by_side
 from stockledger.sources.extract import Tables
 from stockledger.sources.warehouse import Draft, Release, Warehouse
 
+ACCOUNTS_TABLE = "accounts"
 ADMIN_TABLE = "admin_users"
-# Having no grants means having no limit, so who was deleted must be remembered.
-DELETED_TABLE = "deleted_users"
-
-
-def grant_tables(release: Release, users: DataFrame) -> dict[str, DataFrame]:
-    """The three tables by name. Until one is first stored, it comes from the user list."""
-    listed = {kind.table: grant_rows(users, kind) for kind in GRANT_KINDS}
-    listed[ADMIN_TABLE] = administrators(users)
-    return {
-        name: release.read(name) if name in release.schemas else rows
-        for name, rows in listed.items()
-    }
 
 
 def with_stored_grants(users: DataFrame, release: Release) -> DataFrame:
-    """The user list with a warehouse's grants and administrators, and without its deleted users."""
-    current = users.join(_deleted_before(release), "user_id", "left_anti")
-    for kind in GRANT_KINDS:
-        if kind.table in release.schemas:
-            items = F.collect_list(kind.item_column).alias("stored")
-            stored = release.read(kind.table).groupBy("user_id").agg(items)
-            current = current.join(stored, "user_id", "left")
-            current = current.withColumn(kind.list_column, F.coalesce("stored", F.array()))
-            current = current.drop("stored")
-    if ADMIN_TABLE in release.schemas:
-        admins = release.read(ADMIN_TABLE)
-        current = with_match_flag(current.drop("is_admin"), "user_id", admins, "is_admin")
-    return current.select(*users.columns)
+    """The user list with the grants that a warehouse holds, and without its deleted users."""
+    return _active(_accounts(users, release))
 
 
 def set_grants(
@@ -67,10 +48,12 @@ def set_grants(
     same log again changes nothing.
     """
     with warehouse.draft() as draft:
-        stored = grant_tables(draft.base, users)
-        winners = winning_requests(requests, with_stored_grants(users, draft.base), masters, kinds)
-        changed = {kind.table: replace_grants(stored[kind.table], winners, kind) for kind in kinds}
-        return _publish(draft, changed)
+        accounts = _accounts(users, draft.base)
+        active = _active(accounts)
+        for kind in kinds:
+            winners = winning_requests(requests, active, masters, (kind,))
+            accounts = replace_grants(accounts, winners, kind)
+        return _publish(draft, accounts)
 
 
 def set_one_users_grants(
@@ -99,19 +82,20 @@ def set_one_users_grants(
 
 
 def delete_users(warehouse: Warehouse, requests: DataFrame, users: DataFrame) -> Release:
-    """Publish all three tables without the users that a log of requests deletes."""
+    """Publish the three grant tables without the users that a log of requests deletes.
+
+    Their accounts are marked rather than removed, or the user list would bring them back.
+    """
     with warehouse.draft() as draft:
-        deleted = deleted_users(requests, with_stored_grants(users, draft.base))
-        remaining = {
-            name: rows.join(deleted, "user_id", "left_anti")
-            for name, rows in grant_tables(draft.base, users).items()
-        }
-        ever_deleted = _deleted_before(draft.base).unionByName(deleted).distinct()
-        return _publish(draft, {**remaining, DELETED_TABLE: ever_deleted})
+        accounts = _accounts(users, draft.base)
+        named = deleted_users(requests, _active(accounts))
+        marked = with_match_flag(accounts, "user_id", named, "named")
+        marked = marked.withColumn("deleted", F.expr("deleted OR named")).drop("named")
+        return _publish(draft, marked)
 
 
 def stored_rights(release: Release) -> DataFrame:
-    """The three stored tables stacked. An administrator's row has the empty text as ``granted``."""
+    """The three grant tables stacked. An administrator's row has the empty text as ``granted``."""
     granted = {**{kind.table: kind.item_column for kind in GRANT_KINDS}, ADMIN_TABLE: "''"}
     return union_all(
         release.read(name).selectExpr(f"'{name}' AS table_name", "user_id", f"{item} AS granted")
@@ -119,11 +103,24 @@ def stored_rights(release: Release) -> DataFrame:
     )
 
 
-def _deleted_before(release: Release) -> DataFrame:
-    return release.read(DELETED_TABLE, "user_id string")
+def _accounts(users: DataFrame, release: Release) -> DataFrame:
+    """An account for every listed user. Whoever has left the list loses theirs."""
+    listed = users.withColumn("deleted", F.lit(False))
+    if ACCOUNTS_TABLE not in release.schemas:
+        return listed
+    stored = release.read(ACCOUNTS_TABLE).drop("email")
+    known = users.select("user_id", "email").join(stored, "user_id")
+    return known.unionByName(listed.join(stored, "user_id", "left_anti"))
+
+
+def _active(accounts: DataFrame) -> DataFrame:
+    return accounts.where("NOT deleted").drop("deleted")
 
 
-def _publish(draft: Draft, tables: Mapping[str, DataFrame]) -> Release:
-    spark = draft.base.warehouse.spark
-    run_side_by_side(spark, lambda name: draft.replace(name, tables[name]), list(tables))
+def _publish(draft: Draft, accounts: DataFrame) -> Release:
+    draft.replace(ACCOUNTS_TABLE, accounts)
+    active = _active(draft.preview().read(ACCOUNTS_TABLE))
+    tables = {kind.table: grant_rows(active, kind) for kind in GRANT_KINDS}
+    tables[ADMIN_TABLE] = administrators(active)
+    run_side_by_side(active.sparkSession, lambda name: draft.replace(name, tables[name]), [*tables])
     return draft.publish()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import quantity
 from stockledger.functions.dates import days_inclusive
-from stockledger.operators.balances import by_day, running_balance, so_far
+from stockledger.functions.windows import so_far
+from stockledger.operators.balances import daily_net, key_by_day, with_running_balance
 from stockledger.operators.cycles import product_turns, with_lot_turns
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements
 
@@ -49,11 +50,11 @@ def stock_out_gaps(ledger: DataFrame, as_of: date, sales_days: int = 28) -> Data
 
 def negative_stock_spells(ledger: DataFrame, as_of: date) -> DataFrame:
     """Unbroken runs of days that closed below zero, which point to missing or late receipts."""
-    holds_until = F.coalesce(F.date_sub(F.lead("txn_date").over(by_day()), 1), F.lit(as_of))
+    holds_until = F.coalesce(F.date_sub(F.lead("txn_date").over(key_by_day()), 1), F.lit(as_of))
     # The days of one spell have the same number of sound days before them.
-    spell = F.count_if(F.col("running_balance") >= 0).over(so_far(by_day()))
+    spell = F.count_if(F.col("running_balance") >= 0).over(so_far(key_by_day()))
     return (
-        running_balance(ledger, as_of)
+        with_running_balance(daily_net(ledger, as_of))
         .withColumns({"holds_until": holds_until, "spell": spell})
         .where("running_balance < 0")
         .groupBy(*STOCK_KEY, "spell")

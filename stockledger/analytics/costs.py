@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.analytics.sales import line_revenue
@@ -14,7 +14,7 @@ from stockledger.functions.amounts import (
     valued,
 )
 from stockledger.functions.dates import txn_month
-from stockledger.operators.balances import by_day
+from stockledger.functions.windows import by_day, earlier
 from stockledger.operators.frames import union_all
 from stockledger.operators.intervals import join_as_of
 from stockledger.operators.ledger import lines_as_of, movements, posted_lines, stock_ledger
@@ -97,7 +97,7 @@ def moving_average_cost(tables: Tables, as_of: date) -> DataFrame:
             purchases.withColumn("spend", valued("pur_qty", "cpu")),
         ]
     )
-    earlier_days = by_day(["barcode"]).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = earlier(by_day(["barcode"]))
     held = quantity(F.greatest(F.sum("net_qty").over(earlier_days), F.lit(0)))
     day = F.struct("txn_date", "bought_qty", "held_qty", "spend")
     no_averages = F.array().cast("array<double>")

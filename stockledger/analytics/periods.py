@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import quantity, ratio, total_quantity
 from stockledger.functions.dates import dated_through, days_inclusive, txn_month
-from stockledger.operators.balances import by_day, so_far, with_running_balance
+from stockledger.functions.windows import so_far
+from stockledger.operators.balances import key_by_day, with_running_balance
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements
 from stockledger.sources.warehouse import Warehouse, in_parts
 
@@ -39,7 +40,7 @@ def stock_snapshots(ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
         .agg(F.sum("net_qty").alias("net_qty"))
     )
     position = F.array_position(calendar, F.col("txn_date")).cast("int")
-    next_position = F.coalesce(F.lead("position").over(by_day()), F.size(calendar) + 1)
+    next_position = F.coalesce(F.lead("position").over(key_by_day()), F.size(calendar) + 1)
     return (
         with_running_balance(periods.withColumn("position", position))
         .withColumn("snapshots", next_position - F.col("position"))

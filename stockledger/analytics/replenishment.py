@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import quantity, ratio
 from stockledger.functions.dates import dated_in_last
-from stockledger.operators.balances import so_far
+from stockledger.functions.windows import so_far
 from stockledger.operators.ledger import STORE_PRODUCT, movements, stock_ledger
 from stockledger.operators.transfers import reconciled_transfers
 from stockledger.sources.extract import Tables

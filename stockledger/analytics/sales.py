@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import ratio, total_quantity, total_value, valued
-from stockledger.operators.balances import by_day, so_far
+from stockledger.functions.windows import by_day, so_far
 from stockledger.operators.ledger import LOT, movements, stock_ledger
 from stockledger.operators.ranking import with_running_totals
 from stockledger.sources.extract import Tables

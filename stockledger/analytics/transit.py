@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import ratio, total_quantity, valued
-from stockledger.operators.balances import so_far
+from stockledger.functions.windows import so_far
 from stockledger.operators.ledger import LOT
 from stockledger.operators.transfers import reconciled_transfers, transfer_lines, transfer_totals
 from stockledger.operators.valuation import with_prices

@@ -13,7 +13,7 @@ def wall_clock(moment: datetime) -> Column:
 
 def dated_through(as_of: date) -> Column:
     """Whether a line is dated on or before a day. Undated lines are not."""
-    return F.expr(f"txn_date <= DATE '{as_of:%Y-%m-%d}'")
+    return F.expr(f"txn_date <= DATE '{as_of.isoformat()}'")
 
 
 def dated_in_last(days: int, as_of: date) -> Column:

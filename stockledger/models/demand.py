@@ -18,6 +18,7 @@ from stockledger.models.history import (
     next_period,
     past_total,
     period,
+    varying,
 )
 from stockledger.operators.ledger import STORE_PRODUCT, movements
 from stockledger.sources.scratch import materialize
@@ -43,19 +44,20 @@ def forecast_demand(ledger: DataFrame, products: DataFrame, as_of: date) -> Data
     """Forecast the net sales of every store and product that had a sale line in the last period.
 
     One ridge regression for the whole chain learns how sales, stock and category at earlier vantage
-    points led to the following period's sales. Lines after ``as_of`` are never read. With no
-    earlier period to learn from, the forecast repeats the last one.
+    points led to the following period's sales. Lines after ``as_of`` are never read. With nothing
+    to learn from, the forecast repeats the last one.
     """
     categories = products.select("barcode", "category")
     examples = _examples(ledger, as_of).join(categories, "barcode", "left")
     examples = materialize(examples, "demand-examples")
     training, current = examples.where("vantage > 0"), examples.where("vantage = 0")
-    if training.isEmpty():
+    features = varying(training, list(FEATURES))
+    if not features:
         scored = current.withColumn("prediction", F.col("sold_last_period"))
     else:
         stages = [
             FeatureHasher(inputCols=["category"], outputCol="category_flags", numFeatures=64),
-            VectorAssembler(inputCols=[*FEATURES, "category_flags"], outputCol="features"),
+            VectorAssembler(inputCols=[*features, "category_flags"], outputCol="features"),
             LinearRegression(solver="normal", regParam=0.01),
         ]
         scored = Pipeline(stages=stages).fit(training).transform(current)

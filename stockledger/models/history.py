@@ -5,7 +5,9 @@ latest. From vantage point ``v``, the end of period ``v``, periods ``v`` and up
 period ``v - 1`` is the outcome. Vantage 0 has no outcome yet and is the one to score.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +56,16 @@ def log_scaled(amount: str) -> Column:
     return F.expr(f"log1p(greatest(double({amount}), 0D))")
 
 
+def varying(examples: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The columns that take more than one value.
+
+    A short history leaves some features constant. They teach nothing, yet rounding errors would
+    give them arbitrary weights, which go wrong as soon as the feature moves.
+    """
+    differs = (f"max({name}) - min({name}) > 1e-9" for name in columns)
+    return list(compress(columns, examples.selectExpr(*differs).first()))
+
+
 def next_period(ledger: DataFrame, as_of: date) -> DataFrame:
     """The movements in the four weeks after the forecast date, for checking a forecast."""
     return movements(ledger, as_of + timedelta(PERIOD_DAYS)).where(F.col("txn_date") > as_of)

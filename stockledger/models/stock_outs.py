@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.amounts import total_quantity
+from stockledger.functions.amounts import quantity
 from stockledger.models.history import (
     PERIOD_DAYS,
     days_since,
@@ -16,6 +16,7 @@ from stockledger.models.history import (
     next_period,
     past_total,
     period,
+    varying,
 )
 from stockledger.operators.balances import with_running_balance
 from stockledger.operators.ledger import STOCK_KEY, movements
@@ -47,15 +48,16 @@ def predict_stock_outs(ledger: DataFrame, as_of: date) -> DataFrame:
     """Give every key in stock its ``risk`` of closing a day at or below 0 in the next period.
 
     A logistic regression learns from the keys that were in stock at earlier vantage points, and
-    whether they then ran out. Lines after ``as_of`` are never read. If history shows only one of
-    the two outcomes, every key gets the same smoothed rate.
+    whether they then ran out. Lines after ``as_of`` are never read. With nothing to learn from,
+    such as only one of the two outcomes, every key gets the same smoothed rate.
     """
     examples = materialize(_examples(ledger, as_of), "stock-out-examples")
     training, current = examples.where("vantage > 0"), examples.where("vantage = 0")
-    cases, ran_out = training.selectExpr("count(*)", "count_if(label = 1)").first()
-    if 0 < ran_out < cases:
-        risk = _fitted_risk(training)
+    informative = varying(training, [*FEATURES, "label"])
+    if "label" in informative and len(informative) > 1:
+        risk = _fitted_risk(training, [name for name in informative if name != "label"])
     else:
+        cases, ran_out = training.selectExpr("count(*)", "count_if(label = 1)").first()
         risk = F.lit((ran_out + 1) / (cases + 2))
     return current.select(*STOCK_KEY, "stock_qty", risk.alias("risk"))
 
@@ -73,15 +75,16 @@ def with_outcomes(risks: DataFrame, ledger: DataFrame, as_of: date) -> DataFrame
     )
 
 
-def _fitted_risk(training: DataFrame) -> Column:
+def _fitted_risk(training: DataFrame, features: list[str]) -> Column:
     """The fitted model as a plain column expression.
 
     With so few features, reweighted least squares needs far fewer passes over the examples than a
     gradient method does.
     """
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
     model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(vectors)
-    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    terms = (F.col(name) * weight for name, weight in weights)
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
@@ -89,6 +92,8 @@ def _examples(ledger: DataFrame, as_of: date) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("net_qty", "in_qty", "out_qty", "dispatched_qty")]
     days = (
         movements(ledger, as_of)
+        # Only the balance must be exact, and sums of doubles are much cheaper.
+        .withColumns({name: F.col(name).cast("double") for name in ("in_qty", "out_qty")})
         .selectExpr("*", "if(source_type = 'DELIVERY_DISPATCH', out_qty, NULL) AS dispatched_qty")
         .groupBy(*STOCK_KEY, "txn_date")
         .agg(*sums)
@@ -108,7 +113,7 @@ def _examples(ledger: DataFrame, as_of: date) -> DataFrame:
         from_each_vantage(periods, as_of)
         .groupBy(*STOCK_KEY, "vantage")
         .agg(
-            total_quantity("if(ago >= 0, net_qty, NULL)").alias("stock_qty"),
+            quantity("sum(net_qty) FILTER (WHERE ago >= 0)").alias("stock_qty"),
             F.expr("double(bool_or(ago = -1 AND empty_days > 0)) AS label"),
             *(log_scaled(amount).alias(name) for name, amount in FEATURES.items()),
         )

@@ -4,25 +4,29 @@ Lines are always summed before they are shuffled, and netted per day before any
 therefore holds at most one row per calendar day, however many lines its key has.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import quantity, total_quantity
 from stockledger.functions.predicates import Codes
+from stockledger.functions.windows import by_day, so_far
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements
 
 
-def by_day(keys: Sequence[str] = STOCK_KEY) -> WindowSpec:
-    """Each key's rows in date order."""
-    return Window.partitionBy(*keys).orderBy("txn_date")
+def gather_keys(days: DataFrame) -> DataFrame:
+    """Bring each stock key's days together, ready for windows over :func:`key_by_day`.
 
+    Codes begin alike, which makes them slow to sort by. The added ``key_hash`` goes first and
+    settles most comparisons.
+    """
+    return days.repartition(*STOCK_KEY).withColumn("key_hash", F.xxhash64(*STOCK_KEY))
 
-def so_far(order: WindowSpec) -> WindowSpec:
-    """The rows up to and including the current one."""
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def key_by_day() -> WindowSpec:
+    """Each gathered stock key's rows in date order."""
+    return by_day(["key_hash", *STOCK_KEY])
 
 
 def opening_balance(as_of: date) -> Column:
@@ -65,24 +69,18 @@ def net_by_day(moves: DataFrame) -> DataFrame:
     return moves.groupBy(*STOCK_KEY, "txn_date").agg(total_quantity("net_qty").alias("net_qty"))
 
 
-def with_running_balance(days: DataFrame, keys: Sequence[str] = STOCK_KEY) -> DataFrame:
-    """Add each day's closing ``running_balance`` to rows that are netted per key and day."""
-    balance = F.sum("net_qty").over(so_far(by_day(keys)))
-    return days.withColumn("running_balance", quantity(balance))
-
-
-def with_neighbours(balances: DataFrame) -> DataFrame:
-    """Add the balance of the previous movement day, and the date and balance of the next."""
-    order = by_day()
-    return balances.withColumns(
-        {
-            "prev_balance": F.lag("running_balance").over(order),
-            "next_txn_date": F.lead("txn_date").over(order),
-            "next_balance": F.lead("running_balance").over(order),
-        }
-    )
+def with_running_balance(days: DataFrame) -> DataFrame:
+    """Gather rows that are netted per key and day, and add each day's ``running_balance``."""
+    balance = F.sum("net_qty").over(so_far(key_by_day()))
+    return gather_keys(days).withColumn("running_balance", quantity(balance))
 
 
 def running_balance(ledger: DataFrame, as_of: date, stores: Codes = None) -> DataFrame:
-    """Net movement and closing balance for each key and movement day."""
-    return with_running_balance(daily_net(ledger, as_of, stores))
+    """Each key's net movement and closing balance per movement day, with the neighbouring days'."""
+    neighbours = {
+        "prev_balance": F.lag("running_balance").over(key_by_day()),
+        "next_txn_date": F.lead("txn_date").over(key_by_day()),
+        "next_balance": F.lead("running_balance").over(key_by_day()),
+    }
+    days = with_running_balance(daily_net(ledger, as_of, stores))
+    return days.withColumns(neighbours).drop("key_hash")

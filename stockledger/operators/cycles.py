@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.dates import days_inclusive
 from stockledger.functions.predicates import Codes
-from stockledger.operators.balances import by_day, daily_net, so_far, with_running_balance
+from stockledger.functions.windows import by_day, so_far
+from stockledger.operators.balances import daily_net, key_by_day, with_running_balance
 from stockledger.operators.intervals import merge_intervals
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT
 
@@ -54,7 +55,7 @@ def days_in_stock(as_of: date) -> Column:
 def turning_points(days: DataFrame) -> DataFrame:
     """The days on which a lot comes into stock or runs out, each with its ``next_turn_date``."""
     turns = with_lot_turns(days).where("turn <> 0")
-    return turns.withColumn("next_turn_date", F.lead("txn_date").over(by_day()))
+    return turns.withColumn("next_turn_date", F.lead("txn_date").over(key_by_day()))
 
 
 def stock_cycles(ledger: DataFrame, as_of: date, stores: Codes = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.operators.balances import so_far
+from stockledger.functions.windows import earlier, so_far
 from stockledger.operators.frames import union_all
 
 
@@ -20,7 +20,7 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end:
         F.max(end).alias(end), F.count("*").alias("interval_count")
     )
     order = Window.partitionBy(*keys).orderBy(start)
-    covered_until = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    covered_until = F.max(end).over(earlier(order))
     return (
         starts.withColumn("after_gap", F.datediff(start, covered_until) > 1)
         .withColumn("island_id", F.count_if("after_gap").over(so_far(order)) + 1)

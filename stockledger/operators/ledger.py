@@ -35,6 +35,7 @@ class Posting:
     void_statuses: tuple[str, ...] = ()
 
 
+# The ledger's rules: each feed's name, direction and store, and the statuses that void its lines.
 POSTINGS = {
     feeds.PURCHASES: Posting("PURCHASE", in_qty="pur_qty", void_statuses=("REJECTED", "PENDING")),
     # Goods that were booked in are in stock, whatever the receipt's status says.

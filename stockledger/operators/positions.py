@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import QUANTITY, total_quantity
 from stockledger.functions.predicates import Codes
-from stockledger.operators.balances import by_day, opening_balance, so_far
+from stockledger.functions.windows import by_day, so_far
+from stockledger.operators.balances import gather_keys, key_by_day, opening_balance
 from stockledger.operators.cycles import days_in_stock, turn_of
 from stockledger.operators.frames import union_all
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements, stock_ledger
@@ -109,22 +110,25 @@ def _in_transit(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
 
 def _turning_days(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
     """Each key's turns and its last movement day, which alone carries the ledger's figures."""
-    history = so_far(by_day())
+    history = so_far(key_by_day())
     closing = {
         "opening_stock_qty": f"balance - if(txn_date = DATE '{as_of}', net_qty, 0)",
         "on_hand_stock_qty": "balance",
         "lt_sale_qty": "sold_qty",
     }
-    return (
+    days = (
         movements(stock_ledger(tables), as_of, stores)
         .groupBy(*STOCK_KEY, "txn_date")
         .agg(F.sum("net_qty").alias("net_qty"), F.sum("sold_qty").alias("sold_qty"), has_moved())
+    )
+    return (
+        gather_keys(days)
         .withColumns(
             {
                 "balance": F.sum("net_qty").over(history),
                 "sold_qty": F.sum("sold_qty").over(history),
                 "moved": F.bool_or("moved").over(history),
-                "is_last": F.lead("txn_date").over(by_day()).isNull(),
+                "is_last": F.lead("txn_date").over(key_by_day()).isNull(),
             }
         )
         .withColumn("turn", turn_of("balance", "net_qty"))

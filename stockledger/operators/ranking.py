@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.operators.balances import so_far
+from stockledger.functions.windows import earlier, so_far
 from stockledger.operators.frames import union_all
 from stockledger.sources.scratch import materialize
 
@@ -27,7 +27,6 @@ def with_running_totals(
     )
     # These two windows see one row per range, not the table.
     ranges = Window.partitionBy("is_row").orderBy("range_id")
-    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
         ranged.groupBy("range_id")
@@ -35,7 +34,7 @@ def with_running_totals(
         .select(
             "range_id",
             "is_row",
-            *(F.sum(name).over(earlier).alias(name) for name in addends),
+            *(F.sum(name).over(earlier(ranges)).alias(name) for name in addends),
             *(F.sum(name).over(every).alias(f"{name}_overall") for name in addends),
         )
     )

@@ -62,6 +62,8 @@ def product_report(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) -> D
     the name that the reader may see, requested or not, each time with that store's own age.
     """
     rows = aged_products(tables, as_of, scope.stores).where(_is_shown("has_history", scope))
+    # Age rows have no lot and nothing to price. A null key would send them all to one task.
+    rows = rows.withColumn("sal_barcode", F.coalesce("sal_barcode", "barcode"))
     stores = _allowed_stores(tables, scope)
     age = "if(stock_age_days IS NULL, NULL, struct(store_code, stock_age_days))"
     ages = F.expr(f"map_from_entries(collect_list({age})) AS ages")

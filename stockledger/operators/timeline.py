@@ -4,37 +4,35 @@ This answers for many dates at once what :mod:`stockledger.operators.reports` an
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import QUANTITY, VALUE, quantity, valued
-from stockledger.operators.balances import by_day, so_far
+from stockledger.functions.windows import by_day, so_far
 from stockledger.operators.frames import union_all
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements, stock_ledger
 from stockledger.operators.matching import look_up
 from stockledger.operators.positions import HUB_STORE, passes_gate
 from stockledger.operators.transfers import DOCUMENT_LOT, TRANSFER_KEY, transfer_lines
-from stockledger.operators.valuation import PRICE_COLUMNS, with_prices
+from stockledger.operators.valuation import with_prices
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import PRICES, PRODUCTS, STORES
 
-# The kinds of change that each stock figure sums. Opening and gross figures follow from these.
-_KINDS = {"on_hand": "kind <> 'transit'", "pending": "kind = 'transit'"}
-
-# The totals of changes, as SQL aggregates. A report shows a row, or a value, only if it covers a
-# stock key, or one with that price. The counts tell whether it does.
+# The totals of changes, as SQL aggregates. Opening and gross figures follow from them.
 TOTALS = {
     "lt_sale_qty": "-sum(qty) FILTER (WHERE kind = 'sale')",
-    **{f"{name}_stock_qty": f"sum(qty) FILTER (WHERE {kinds})" for name, kinds in _KINDS.items()},
-    **{
-        f"{name}_{basis}_value": f"sum({basis}_value) FILTER (WHERE {kinds})"
-        for name, kinds in _KINDS.items()
-        for basis in PRICE_COLUMNS
-    },
+    "on_hand_stock_qty": "sum(qty) FILTER (WHERE kind <> 'transit')",
+    "on_hand_cost_value": "sum(cost_value) FILTER (WHERE kind <> 'transit')",
+    "on_hand_sal_value": "sum(sal_value) FILTER (WHERE kind <> 'transit')",
+    "pending_stock_qty": "sum(qty) FILTER (WHERE kind = 'transit')",
+    "pending_cost_value": "sum(cost_value) FILTER (WHERE kind = 'transit')",
+    "pending_sal_value": "sum(sal_value) FILTER (WHERE kind = 'transit')",
+    # A report has a row only if it covers a stock key, and a value only if such a key has a price.
     "shown_changes": "count(qty)",
-    **{f"{basis}_changes": f"count({basis}_value)" for basis in PRICE_COLUMNS},
+    "cost_changes": "count(cost_value)",
+    "sal_changes": "count(sal_value)",
 }
 
 
@@ -114,7 +112,7 @@ def report_changes(
     lot_days = (
         union_all(lines)
         .where("qty IS NOT NULL")
-        .withColumn("txn_date", F.greatest("txn_date", F.lit(first_day - timedelta(1))))
+        .withColumn("txn_date", F.greatest("txn_date", F.date_sub(F.lit(first_day), 1)))
         .groupBy(*STOCK_KEY, *apart, "kind", "txn_date")
         .agg(quantity("sum(qty)").alias("qty"))
     )
@@ -129,7 +127,7 @@ def report_changes(
     return (
         look_up(with_prices(lot_days, tables[PRICES]), shown, STORE_PRODUCT)
         .withColumn("txn_date", F.greatest("txn_date", "gate_opens"))
-        .withColumns({f"{basis}_value": valued("qty", p) for basis, p in PRICE_COLUMNS.items()})
+        .withColumns({"cost_value": valued("qty", "cpu"), "sal_value": valued("qty", "mrp")})
     )
 
 

@@ -56,8 +56,7 @@ def running_balance(
     spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE, stores: Codes = None
 ) -> DataFrame:
     """Give each movement day's closing balance, with the movement days before and after it."""
-    days = balances.running_balance(ledger_of(spark, source_dir), as_of, stores)
-    return balances.with_neighbours(days)
+    return balances.running_balance(ledger_of(spark, source_dir), as_of, stores)
 
 
 def transfer_reconciliation(

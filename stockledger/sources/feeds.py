@@ -105,6 +105,7 @@ _LOT = (_code("barcode"), _code("sal_barcode"))
 _STORE_LOT = (_code("store_code"), *_LOT)
 _ROUTE_LOT = (_code("delivery_from", "store_code"), _code("delivery_to"), *_LOT)
 
+# The table, column and bookmark names that the source system and the warehouse use.
 STORES = Master("store", (_code("store_code"), _code("store_name")), key="store_code")
 PRODUCTS = Master(
     "product_file",

@@ -14,6 +14,7 @@ from stockledger.sources.warehouse import Draft, Release, Warehouse
 # which bounds what readers have to combine.
 MAX_APPENDED_BATCHES = 50
 
+Apply = Callable[[Draft, DataFrame], None]
 Reduce = Callable[[DataFrame], DataFrame]
 
 
@@ -24,7 +25,7 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 
 
 def publish_batches(
-    rows: DataFrame, folder: str, apply: Callable[[Draft, DataFrame], None], every: str | None
+    rows: DataFrame, folder: str, apply: Apply, every: str | None = None
 ) -> StreamingQuery:
     """Start a stream that applies each batch of new or updated rows to the warehouse in ``folder``.
 
@@ -90,6 +91,21 @@ class KeyedTable:
         return latest.drop("newest")
 
 
+def derive_from_totals(totals: TotalsTable, derive: Reduce, result: KeyedTable) -> Apply:
+    """A batch step that adds to ``totals``, and derives ``result`` anew for the keys it touched."""
+
+    def apply(draft: Draft, lines: DataFrame) -> None:
+        added = totals.add(draft, lines)
+        if totals.name in draft.base.schemas:
+            touched = added.select(*result.key).distinct()
+            result.upsert(draft, derive(totals.read(draft.preview(), touched)), touched)
+        else:
+            # The first batch, often the whole backlog, has nothing stored to be merged with.
+            result.upsert(draft, derive(added))
+
+    return apply
+
+
 def _append(draft: Draft, table: str, rows: DataFrame, reduce: Reduce) -> DataFrame:
     if len(draft.base.folders.get(table, ())) >= MAX_APPENDED_BATCHES:
         draft.replace(table, reduce(draft.base.read(table)))

@@ -13,8 +13,13 @@ from stockledger.operators.transfers import DOCUMENT_LOT, reconcile, transfer_li
 from stockledger.sources.extract import load_tables
 from stockledger.sources.feeds import SALES
 from stockledger.sources.folder import FolderSource, is_current
-from stockledger.sources.warehouse import Draft
-from stockledger.streaming.sinks import KeyedTable, TotalsTable, publish_batches, start
+from stockledger.streaming.sinks import (
+    KeyedTable,
+    TotalsTable,
+    derive_from_totals,
+    publish_batches,
+    start,
+)
 
 BALANCES = KeyedTable("stock_balances", STOCK_KEY)
 DAILY_SALES = KeyedTable("daily_sales", ("store_code", "txn_date"))
@@ -70,11 +75,10 @@ def start_transfer_matching(
     all transfers are kept. Each batch matches again only the documents and lots that it names.
     """
 
-    def apply(draft: Draft, lines: DataFrame) -> None:
-        touched = _TRANSFER_TOTALS.add(draft, lines).select(*DOCUMENT_LOT).distinct()
-        matched = reconcile(_TRANSFER_TOTALS.read(draft.preview(), touched))
-        OPEN_TRANSFERS.upsert(draft, matched.where("pending_qty > 0"), touched)
+    def still_open(totals: DataFrame) -> DataFrame:
+        return reconcile(totals).where("pending_qty > 0")
 
+    apply = derive_from_totals(_TRANSFER_TOTALS, still_open, OPEN_TRANSFERS)
     return publish_batches(transfer_lines(load_tables(arrivals)), folder, apply, every)
 
 
@@ -86,11 +90,6 @@ def start_stock_out_alerts(
     A backdated line shifts all later balances of its key, and may add, move or disprove alerts. So
     each batch derives the alerts of the keys it touches anew, from their stored daily movements.
     """
-
-    def apply(draft: Draft, lines: DataFrame) -> None:
-        touched = _DAILY_NET.add(draft, lines).select(*STOCK_KEY).distinct()
-        alerts = stock_outs(_DAILY_NET.read(draft.preview(), touched))
-        STOCK_OUT_ALERTS.upsert(draft, alerts, touched)
-
+    apply = derive_from_totals(_DAILY_NET, stock_outs, STOCK_OUT_ALERTS)
     lines = movements(stock_ledger(load_tables(arrivals))).select(*STOCK_KEY, "txn_date", "net_qty")
     return publish_batches(lines, folder, apply, every)

@@ -71,11 +71,19 @@ def test_changes_build_on_the_stored_tables_and_may_be_repeated(spark, source, t
     assert rows(with_stored_grants(users, again).drop("email")) == [
         ("admin", True, ["S1"], ["Toys"]),
         ("clerk", False, ["S2"], []),
-        ("free", False, [], []),
+        ("free", False, [None], []),
         ("stale", False, ["S9"], ["Gone"]),
     ]
 
 
+def test_a_new_user_starts_with_their_listed_grants_and_not_without_limits(spark, source, tmp_path):
+    earlier_users = source.users().where("user_id IN ('admin', 'free')")
+    release = delete_users(Warehouse(spark, tmp_path), source.requests(), earlier_users)
+    later_users = source.users().where("user_id IN ('admin', 'clerk')")
+    current = with_stored_grants(later_users, release)
+    assert rows(current, "user_id", "store_codes") == [("admin", ["S1"]), ("clerk", ["S1"])]
+
+
 @pytest.mark.parametrize("caller", ["clerk", "nobody", None])
 def test_administrators_lists_are_refused_to_others(spark, source, caller):
     with pytest.raises(entitlements.NotAuthorized):

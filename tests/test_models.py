@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from stockledger.models import demand, lead_times, stock_outs
 from stockledger.operators.ledger import stock_ledger
 from stockledger.plans.defaults import LAST_QUARTER_END, REPORT_DATE
+from stockledger.plans.definitions import sql_definition
 from stockledger.plans.inputs import tables_of
 from stockledger.plans.models import jobs
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import FACTS, PRODUCTS
 from tests.chains import messy_chain
-from tests.support import Shop, june, rows
+from tests.support import Shop, assert_matches_sql, june, rows
 
 MODELS = [
     jobs.demand_forecast,
@@ -33,19 +34,50 @@ def logged(quantities):
 
 
 def test_demand_forecast_beats_the_last_period_and_the_best_constant(spark, sample):
-    result = jobs.demand_forecast(spark, sample).toPandas()
+    forecast = jobs.demand_forecast(spark, sample)
+    result = forecast.toPandas()
     actual = logged(result.actual_qty)
     error = ((logged(result.forecast_qty) - actual) ** 2).mean()
     assert len(result) >= 200 and (result.forecast_qty >= 0).all()
     assert error <= 0.85 * ((logged(result.recent_qty) - actual) ** 2).mean()
     assert error <= 0.85 * actual.var(ddof=0)
+    sales = f"""
+        SELECT store_code, barcode, sum(sold) FILTER (txn_date <= '2025-06-30') AS recent_qty,
+               sum(if(txn_date > '2025-06-30', sold, 0)) AS actual_qty
+        FROM ({sql_definition("sale_lines")}) WHERE txn_date BETWEEN '2025-06-03' AND '2025-07-28'
+        GROUP BY ALL HAVING recent_qty IS NOT NULL
+    """
+    assert_matches_sql(forecast.drop("forecast_qty"), sales, sample)
 
 
 def test_keys_that_ran_out_had_the_higher_risk(spark, sample):
-    result = jobs.stock_out_risk(spark, sample).toPandas()
+    risks = jobs.stock_out_risk(spark, sample)
+    result = risks.toPandas()
     out, lasted = result.risk[result.ran_out].to_numpy(), result.risk[~result.ran_out].to_numpy()
     assert len(result) >= 1000 and result.risk.between(0, 1).all()
     assert numpy.greater.outer(out, lasted).mean() >= 0.8
+    outcomes = f"""
+        SELECT store_code, barcode, sal_barcode,
+               sum(in_qty - out_qty) FILTER (txn_date <= '2025-06-30') AS stock_qty,
+               bool_or(closing <= 0 AND txn_date BETWEEN '2025-07-01' AND '2025-07-28') AS ran_out
+        FROM (SELECT *, sum(in_qty - out_qty) OVER (
+                  PARTITION BY store_code, barcode, sal_barcode ORDER BY txn_date) AS closing
+              FROM ({sql_definition("stock_ledger")}))
+        GROUP BY ALL HAVING stock_qty > 0
+    """
+    assert_matches_sql(risks.drop("risk"), outcomes, sample)
+
+
+def test_risk_is_learned_from_a_history_that_separates_perfectly(spark, tmp_path):
+    shop = Shop(tmp_path)
+    # Single units always go within a period, and the one large lot never does, at any age.
+    for day in (-96, -68, -40, -12):
+        shop.purchase(day, "S", f"GONE{day}", 1).sale(day + 20, "S", f"GONE{day}", 1)
+    shop.purchase(-40, "S", "FULL-A", 500).purchase(18, "S", "LOW-A", 1).sale(58, "S", "LOW-A", 1)
+    result = jobs.stock_out_risk(spark, shop.sale(59, "S", "FULL-A", 500).write())
+    full, low = rows(result, "barcode", "ran_out", "risk")
+    assert (full[1], low[1]) == (False, True)
+    assert 0 <= full[2] < 0.5 < low[2] <= 1
 
 
 def test_lead_times_beat_the_chain_mean(spark, sample):
