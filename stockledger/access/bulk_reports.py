@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.access.entitlements import report_requests, user_entitlements
+from stockledger.frames import literal_rows, union_all
 from stockledger.functions.amounts import QUANTITY, VALUE, add_values, quantity, subtract_values
 from stockledger.functions.lists import narrowed, offered_keys, wanted_keys
 from stockledger.functions.windows import by_day, so_far
-from stockledger.operators.frames import literal_rows, union_all
 from stockledger.operators.matching import join_listed, look_up
 from stockledger.operators.positions import HUB_STORE
 from stockledger.operators.reports import Scope, reported_products
@@ -39,7 +39,7 @@ from stockledger.sources.scratch import materialize
 # Tells corrections to pending stock from each other, and is null on the plain figures.
 _CORRECTION = ("other_receivers", "unlisted")
 _CELL = ("store_code", *_CORRECTION, "category", "sub_category")
-_ON_HAND = tuple(name for name in TOTALS if name.startswith("on_hand"))
+_DAY_CHANGES = {"day_qty": "qty", "day_cost_value": "cost_value", "day_sal_value": "sal_value"}
 
 
 def user_store_reports(
@@ -105,7 +105,7 @@ def requested_store_reports(
     return (
         look_up(lookups, figures, dated_cell)
         .groupBy("request_id", "store_name")
-        .agg(*_sums(*TOTALS, *(f"day_{name}" for name in _ON_HAND)))
+        .agg(*_sums(*TOTALS, *_DAY_CHANGES))
         .withColumns(_summed_measures())
         .withColumns(_derived_measures())
         .select("request_id", "store_name", *MEASURES)
@@ -159,27 +159,32 @@ def _corrections(astray: DataFrame, needed: DataFrame) -> DataFrame:
 
 
 def _running_figures(changes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each wanted cell's totals through its date, and that date's own change of stock on hand."""
+    """Each wanted cell's totals through its date, and that date's own change of stock on hand.
+
+    Changes are first summed per cell and day, a table that no longer grows with the ledger. Each
+    of those sums then goes to the first date on which its cell is wanted.
+    """
     cell_days = (
-        changes.groupBy(*_CELL, "kind", "txn_date")
-        .agg(*_sums("qty", *(f"{basis}_value" for basis in PRICE_COLUMNS)))
+        changes.groupBy(*_CELL, "kind", F.col("txn_date").alias("changed_on"))
+        .agg(*_sums("qty", "cost_value", "sal_value"))
         .withColumn("category", F.explode(offered_keys("category")))
         .withColumn("sub_category", F.explode(offered_keys("sub_category")))
     )
-    cell_days = look_up(cell_days, wanted.select(*_CELL).distinct(), _CELL, "left_semi")
+    dates = wanted.distinct().withColumn("previous_date", F.lag("txn_date").over(by_day(_CELL)))
+    since_previous = look_up(cell_days, dates, _CELL).where(
+        "changed_on <= txn_date AND (previous_date IS NULL OR changed_on > previous_date)"
+    )
+    on_the_day = (
+        F.expr(f"sum({change}) FILTER (WHERE kind <> 'transit' AND changed_on = txn_date) {name}")
+        for name, change in _DAY_CHANGES.items()
+    )
     history = so_far(by_day(_CELL))
     return (
-        union_all([cell_days, wanted.withColumn("wanted", F.lit(True))])
+        union_all([since_previous, dates])
         .groupBy(*_CELL, "txn_date")
-        .agg(*change_totals(), F.bool_or("wanted").alias("wanted"))
-        .select(
-            *_CELL,
-            "txn_date",
-            "wanted",
-            *(F.sum(name).over(history).alias(name) for name in TOTALS),
-            *(F.col(name).alias(f"day_{name}") for name in _ON_HAND),
-        )
-        .where("wanted AND shown_changes > 0")
+        .agg(*change_totals(), *on_the_day)
+        .withColumns({name: F.sum(name).over(history) for name in TOTALS})
+        .where("shown_changes > 0")
     )
 
 
@@ -199,11 +204,11 @@ def _summed_measures() -> dict[str, Column]:
 def _derived_measures() -> dict[str, Column]:
     """Opening is on hand less the day's own change, and gross is on hand plus pending."""
     measures = {
-        "opening_stock_qty": quantity("on_hand_stock_qty - zeroifnull(day_on_hand_stock_qty)"),
+        "opening_stock_qty": quantity("on_hand_stock_qty - zeroifnull(day_qty)"),
         "gross_stock_qty": quantity("on_hand_stock_qty + pending_stock_qty"),
     }
     for basis in PRICE_COLUMNS:
-        on_hand = f"on_hand_{basis}_value"
-        measures[f"opening_{basis}_value"] = subtract_values(on_hand, f"zeroifnull(day_{on_hand})")
+        on_hand, day = f"on_hand_{basis}_value", f"zeroifnull(day_{basis}_value)"
+        measures[f"opening_{basis}_value"] = subtract_values(on_hand, day)
         measures[f"gross_{basis}_value"] = add_values(on_hand, f"pending_{basis}_value")
     return measures

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.functions.lists import distinct_items
-from stockledger.operators.frames import union_all
 from stockledger.operators.matching import with_match_flag
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import PRODUCTS, STORES, Master

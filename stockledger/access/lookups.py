@@ -12,9 +12,9 @@ from stockledger.access.entitlements import (
     user_entitlements,
 )
 from stockledger.access.grants import GRANT_KINDS, grant_rows
+from stockledger.frames import union_all
 from stockledger.functions.lists import narrowed
 from stockledger.functions.predicates import is_listed
-from stockledger.operators.frames import union_all
 from stockledger.operators.matching import join_listed
 from stockledger.operators.ranking import with_position
 from stockledger.operators.reports import Scope

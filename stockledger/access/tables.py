@@ -19,8 +19,8 @@ from stockledger.access.grants import (
     replace_grants,
     winning_requests,
 )
+from stockledger.frames import literal_rows, union_all
 from stockledger.functions.predicates import Codes
-from stockledger.operators.frames import literal_rows, union_all
 from stockledger.operators.matching import with_match_flag
 from stockledger.session import run_side_by_side
 from stockledger.sources.extract import Tables

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.analytics.sales import line_revenue
+from stockledger.frames import union_all
 from stockledger.functions.amounts import (
     quantity,
     subtract_values,
@@ -15,7 +16,6 @@ from stockledger.functions.amounts import (
 )
 from stockledger.functions.dates import txn_month
 from stockledger.functions.windows import by_day, earlier
-from stockledger.operators.frames import union_all
 from stockledger.operators.intervals import join_as_of
 from stockledger.operators.ledger import lines_as_of, movements, posted_lines, stock_ledger
 from stockledger.operators.valuation import with_prices

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.operators.frames import union_all
+from stockledger.frames import union_all
 from stockledger.operators.graphs import connected_components, nearest_origins
 from stockledger.operators.ledger import LOT, lines_as_of, posted_lines
 from stockledger.operators.matching import look_up

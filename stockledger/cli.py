@@ -25,7 +25,7 @@ from stockledger.refresh.bookmarks import DEFAULT_OVERLAP_DAYS, MAX_OVERLAP_DAYS
 from stockledger.refresh.job import refresh
 from stockledger.refresh.layout import published_tables
 from stockledger.session import build_session
-from stockledger.sources.database import DatabaseSource
+from stockledger.sources.database import DatabaseSource, export_table
 from stockledger.sources.extract import Source, Tables, load_tables
 from stockledger.sources.feeds import PRODUCTS, STORES
 from stockledger.sources.folder import FolderSource
@@ -170,8 +170,16 @@ def _scoped_tables(
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
-    if args.output:
-        rows.write.format(args.format).option("header", True).save(args.output)
+    if args.export:
+        settings, table = args.export
+        export_table(rows, table, **json.loads(Path(settings).read_text()))
+    elif args.output and args.format == "csv":
+        # As text, lists can be written and decimals have no exponent. Spaces in codes must stay.
+        as_text = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        as_text.write.csv(args.output, header=True, escape='"', **untrimmed)
+    elif args.output:
+        rows.write.save(args.output, args.format)
     else:
         rows.show(args.show, truncate=40)
 
@@ -250,7 +258,9 @@ def _scope_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:
-    add = parser.add_argument
+    add = parser.add_mutually_exclusive_group().add_argument
     add("--output", help="write the whole result to this new folder")
+    add("--export", nargs=2, metavar=("JSON", "TABLE"), help="or load it into a new database table")
+    add = parser.add_argument
     add("--format", choices=["parquet", "csv", "json", "orc"], default="parquet")
     add("--show", type=int, default=50, metavar="ROWS", help="rows to print without --output")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from stockledger.frames import union_all
 from stockledger.functions.amounts import AMOUNT
-from stockledger.operators.frames import union_all
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import FACTS, Fact
 

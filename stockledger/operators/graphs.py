@@ -6,12 +6,12 @@ most. The loops run until nothing changes; paths may have any length.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.operators.frames import union_all
+from stockledger.frames import union_all
 from stockledger.operators.matching import look_up
-from stockledger.sources.scratch import materialize, materialize_if_any
+from stockledger.sources.scratch import materialize, materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,20 +59,23 @@ def _are_stars(edges: DataFrame) -> bool:
 def nearest_origins(origins: DataFrame, links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Breadth-first search in many graphs at once, told apart by the ``graph`` columns.
 
-    ``origins`` holds distinct ``node`` values, and ``links`` lead from ``node`` to ``next_node``.
-    Both are read at every step, so they should be stored tables. Returns each reachable ``node``
-    with its least ``hops`` and the ``origin`` at that distance, the least one on ties.
+    ``origins`` holds ``node`` values, and ``links`` lead from ``node`` to ``next_node``. Returns
+    each reachable ``node`` with its least ``hops`` and the ``origin`` at that distance, the least
+    one on ties. Once a node is reached, the links into it are replaced by one row with its origin,
+    so every step reads fewer links than the one before. A node's distinct links share a task.
     """
     key = [*graph, "node"]
-    frontier = reached = origins.selectExpr(*key, "0L AS hops", "node AS origin")
+    least_origin = F.min("origin").over(Window.partitionBy(*graph, "next_node"))
+    offers = union_all([links, origins.selectExpr(*graph, "node AS next_node", "node AS origin")])
+    levels = []
     while True:
-        step = (
-            frontier.join(links, key)
-            .groupBy(*graph, F.col("next_node").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
-            .join(reached, key, "left_anti")
+        settled = offers.withColumn("origin", least_origin).selectExpr(
+            *graph, "if(origin IS NULL, node, NULL) AS node", "next_node", "origin"
         )
-        frontier = materialize_if_any(step, "frontier")
-        if frontier is None:
-            return reached
-        reached = union_all([reached, frontier])
+        step, counts = materialize_counting(settled.distinct(), "search", "origin", "node")
+        newly_reached, links_left = counts
+        frontier = step.where("origin IS NOT NULL").selectExpr(*graph, "next_node node", "origin")
+        levels.append(frontier.selectExpr(*key, f"{len(levels)}L AS hops", "origin"))
+        if not newly_reached or not links_left:
+            return union_all(levels)
+        offers = step.where("origin IS NULL").drop("origin").join(frontier, key, "left")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.functions.windows import earlier, so_far
-from stockledger.operators.frames import union_all
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from stockledger.frames import union_all
 from stockledger.functions.amounts import AMOUNT
 from stockledger.functions.dates import dated_through
 from stockledger.functions.predicates import Codes, is_listed, status_is_not
-from stockledger.operators.frames import union_all
 from stockledger.sources import feeds
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import FACTS, Fact

@@ -12,7 +12,7 @@ SALTS = 32
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, of which any share may have the same key, to a table that is unique in it.
+    """Join rows, of which any share may have the same key, to a table with few rows per key.
 
     Spark broadcasts the table if it finds it small. If not, it splits a hot key's rows over many
     tasks, but only where both sides come straight from a shuffle, and a table that was just grouped

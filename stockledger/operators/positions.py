@@ -10,13 +10,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.functions.amounts import QUANTITY, total_quantity
 from stockledger.functions.predicates import Codes
 from stockledger.functions.windows import by_day, so_far
 from stockledger.operators.balances import gather_keys, key_by_day, opening_balance
 from stockledger.operators.cycles import days_in_stock, turn_of
-from stockledger.operators.frames import union_all
-from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements, stock_ledger
+from stockledger.operators.ledger import (
+    STOCK_KEY,
+    STORE_PRODUCT,
+    lines_as_of,
+    movements,
+    stock_ledger,
+)
 from stockledger.operators.transfers import pending_stock
 from stockledger.sources.extract import Tables
 
@@ -40,11 +46,10 @@ def passes_gate(history: str, hub: str) -> Column:
     return F.col(history) | (F.col("store_code") == hub)
 
 
-def lot_figures(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
+def lot_figures(ledger: DataFrame, pending: DataFrame, as_of: date) -> DataFrame:
     """The four figures of every key with a ledger line or a dispatch to it, and if it ``moved``."""
-    both = _balances(tables, as_of, stores).join(
-        _in_transit(tables, as_of, stores).drop("moved"), list(STOCK_KEY), "full"
-    )
+    in_transit = _in_transit(pending).drop("moved")
+    both = _balances(ledger, as_of).join(in_transit, list(STOCK_KEY), "full")
     figures = (f"zeroifnull({name}) AS {name}" for name in FIGURES)
     return both.selectExpr(*STOCK_KEY, *figures, "moved IS TRUE AS moved")
 
@@ -53,7 +58,8 @@ def stock_position(
     tables: Tables, as_of: date, stores: Codes = None, hub: str = HUB_STORE
 ) -> DataFrame:
     """Each key's opening, on-hand and pending stock, and whether it passes the history gate."""
-    rows = union_all([_balances(tables, as_of, stores), _in_transit(tables, as_of, stores)])
+    ledger = lines_as_of(stock_ledger(tables), None, stores)
+    rows = union_all([_balances(ledger, as_of), _in_transit(pending_stock(tables, as_of, stores))])
     lots = _with_product_rows(rows).where("sal_barcode IS NOT NULL")
     return lots.select(
         *STOCK_KEY,
@@ -65,23 +71,23 @@ def stock_position(
     )
 
 
-def aged_lots(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
+def aged_lots(ledger: DataFrame, pending: DataFrame, as_of: date) -> DataFrame:
     """Each key's four figures, its product's ``has_history`` and its own ``stock_age_days``."""
-    days = _turning_days(tables, as_of, stores)
+    days = _turning_days(ledger, as_of)
     closing = (F.max(name).alias(name) for name in (*FIGURES, "moved") if name in days.columns)
     lots = days.groupBy(*STOCK_KEY).agg(*closing, days_in_stock(as_of).alias("stock_age_days"))
-    rows = union_all([lots, _in_transit(tables, as_of, stores)])
+    rows = union_all([lots, _in_transit(pending)])
     age = F.max("stock_age_days").alias("stock_age_days")
     return _with_product_rows(rows, age).where("sal_barcode IS NOT NULL")
 
 
-def aged_products(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
+def aged_products(ledger: DataFrame, pending: DataFrame, as_of: date) -> DataFrame:
     """Two kinds of row, to be summed per store and product. Both carry ``has_history``.
 
     Each lot has a row with its four figures. Each product that was ever in stock has one more row,
     without a lot or figures, that holds the product's ``stock_age_days``.
     """
-    rows = union_all([_turning_days(tables, as_of, stores), _in_transit(tables, as_of, stores)])
+    rows = union_all([_turning_days(ledger, as_of), _in_transit(pending)])
     peers = Window.partitionBy(*_PEERS)
     is_first_turn = F.col("txn_date") == F.min("txn_date").over(peers)
     return (
@@ -93,8 +99,8 @@ def aged_products(tables: Tables, as_of: date, stores: Codes = None) -> DataFram
     )
 
 
-def _balances(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
-    lines = movements(stock_ledger(tables), as_of, stores)
+def _balances(ledger: DataFrame, as_of: date) -> DataFrame:
+    lines = movements(ledger, as_of)
     return lines.groupBy(*STOCK_KEY).agg(
         opening_balance(as_of).alias("opening_stock_qty"),
         total_quantity("net_qty").alias("on_hand_stock_qty"),
@@ -103,12 +109,11 @@ def _balances(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
     )
 
 
-def _in_transit(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
-    pending = pending_stock(tables, as_of, stores)
+def _in_transit(pending: DataFrame) -> DataFrame:
     return pending.selectExpr(*STOCK_KEY, "pending_stock AS pending_stock_qty", "false AS moved")
 
 
-def _turning_days(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
+def _turning_days(ledger: DataFrame, as_of: date) -> DataFrame:
     """Each key's turns and its last movement day, which alone carries the ledger's figures."""
     history = so_far(key_by_day())
     closing = {
@@ -117,7 +122,7 @@ def _turning_days(tables: Tables, as_of: date, stores: Codes) -> DataFrame:
         "lt_sale_qty": "sold_qty",
     }
     days = (
-        movements(stock_ledger(tables), as_of, stores)
+        movements(ledger, as_of)
         .groupBy(*STOCK_KEY, "txn_date")
         .agg(F.sum("net_qty").alias("net_qty"), F.sum("sold_qty").alias("sold_qty"), has_moved())
     )

@@ -7,11 +7,11 @@ gate. Each reads the ledger once, days in stock included, and joins the masters
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.predicates import Codes, contains_search, is_listed
-from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT
+from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, stock_ledger
 from stockledger.operators.matching import look_up
 from stockledger.operators.positions import (
     HUB_STORE,
@@ -21,6 +21,7 @@ from stockledger.operators.positions import (
     lot_figures,
     passes_gate,
 )
+from stockledger.operators.transfers import pending_stock
 from stockledger.operators.valuation import MEASURES, measure_totals, with_values
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import PRICES, PRODUCTS, STORES
@@ -61,7 +62,8 @@ def product_report(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) -> D
     Stores that share a name are summed together, and that total is shown once for every store of
     the name that the reader may see, requested or not, each time with that store's own age.
     """
-    rows = aged_products(tables, as_of, scope.stores).where(_is_shown("has_history", scope))
+    rows = aged_products(*_stock_in(tables, as_of, scope), as_of)
+    rows = rows.where(passes_gate("has_history", scope.hub))
     # Age rows have no lot and nothing to price. A null key would send them all to one task.
     rows = rows.withColumn("sal_barcode", F.coalesce("sal_barcode", "barcode"))
     stores = _allowed_stores(tables, scope)
@@ -94,9 +96,10 @@ def lot_report(
     ``search`` keeps the lots whose product, lot or shelf code contains it. It comes after the
     history gate, because a lot that does not match may be what gives its product a history.
     """
-    shown = aged_lots(tables, as_of, scope.stores).where(_is_shown("has_history", scope))
+    lots = aged_lots(*_stock_in(tables, as_of, scope), as_of)
+    shown = lots.where(passes_gate("has_history", scope.hub))
     return (
-        with_masters(with_values(shown, tables[PRICES]), tables, scope)
+        _with_masters(with_values(shown, tables[PRICES]), tables, scope)
         .where(contains_search(SEARCHED_CODES, search))
         .selectExpr(
             f"DATE '{as_of}' AS report_date",
@@ -131,29 +134,33 @@ def category_rollup(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) ->
 
 def stock_valuation(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
     """Prices and the 13 measures of every stock key, before masters and history gate hide any."""
-    lots = with_values(lot_figures(tables, as_of, stores), tables[PRICES])
-    return lots.select(*STOCK_KEY, "cpu", "mrp", *MEASURES)
+    lots = lot_figures(*_stock_in(tables, as_of, Scope(stores)), as_of)
+    return with_values(lots, tables[PRICES]).select(*STOCK_KEY, "cpu", "mrp", *MEASURES)
 
 
 def reported_products(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) -> DataFrame:
     """The 13 measures per store code and product that reports show, with the masters' columns."""
+    lots = lot_figures(*_stock_in(tables, as_of, scope), as_of)
     products = (
-        with_values(lot_figures(tables, as_of, scope.stores), tables[PRICES])
+        with_values(lots, tables[PRICES])
         .groupBy(*STORE_PRODUCT)
         .agg(*measure_totals(), has_moved())
-        .where(_is_shown("moved", scope))
+        .where(passes_gate("moved", scope.hub))
     )
-    return with_masters(products, tables, scope)
+    return _with_masters(products, tables, scope)
 
 
-def with_masters(rows: DataFrame, tables: Tables, scope: Scope = WHOLE_CHAIN) -> DataFrame:
+def _with_masters(rows: DataFrame, tables: Tables, scope: Scope) -> DataFrame:
     """Add the store's name and the product's details. Unknown and hidden codes drop out."""
     named = rows.join(_allowed_stores(tables, scope), "store_code")
     return look_up(named, _products_in(tables, scope), ["barcode"])
 
 
-def _is_shown(history: str, scope: Scope) -> Column:
-    return passes_gate(history, scope.hub) & is_listed("store_code", scope.allowed_stores)
+def _stock_in(tables: Tables, as_of: date, scope: Scope) -> tuple[DataFrame, DataFrame]:
+    """The ledger and the pending stock of the stores in scope."""
+    allowed = is_listed("store_code", scope.allowed_stores)
+    ledger = stock_ledger(tables).where(is_listed("store_code", scope.stores) & allowed)
+    return ledger, pending_stock(tables, as_of, scope.stores).where(allowed)
 
 
 def _allowed_stores(tables: Tables, scope: Scope) -> DataFrame:

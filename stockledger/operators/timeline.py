@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.functions.amounts import QUANTITY, VALUE, quantity, valued
 from stockledger.functions.windows import by_day, so_far
-from stockledger.operators.frames import union_all
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements, stock_ledger
 from stockledger.operators.matching import look_up
 from stockledger.operators.positions import HUB_STORE, passes_gate

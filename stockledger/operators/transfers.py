@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.functions.amounts import quantity, total_quantity
 from stockledger.functions.predicates import Codes
-from stockledger.operators.frames import union_all
 from stockledger.operators.ledger import LOT, STOCK_KEY, lines_as_of, posted_lines
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import DISPATCHES, RECEIPTS

@@ -1,31 +1,39 @@
 """The ledger, the stock figures and the reports as named relations for SQL users."""
 
+from collections.abc import Iterable
 from datetime import date
 
-from stockledger.operators import balances, reports, transfers
+from stockledger.operators import balances, cycles, reports, transfers
 from stockledger.operators.ledger import stock_ledger
 from stockledger.operators.reports import WHOLE_CHAIN, Scope
 from stockledger.sources.extract import Tables
 
 
 def register_views(
-    tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN, search: str | None = None
-) -> list[str]:
-    """Define the relations as temporary views of the session, and return their names.
+    tables: Tables,
+    as_of: date,
+    scope: Scope = WHOLE_CHAIN,
+    search: str | None = None,
+    names: Iterable[str] | None = None,
+) -> None:
+    """Define all the relations, or the named ones, as temporary views of the session.
 
     ``stock_ledger`` holds every line. The stock figures follow the date and the requested stores,
-    and the reports the whole scope. Nothing is computed until a view is queried, and a query's own
-    filters and columns are pushed into the view.
+    and the reports the whole scope. Nothing is computed until a view is queried.
     """
     ledger = stock_ledger(tables)
+    asked = (as_of, scope.stores)
     relations = {
-        "stock_ledger": ledger,
-        "stock_qty": balances.stock_qty(ledger, as_of, scope.stores),
-        "pending_stock": transfers.pending_stock(tables, as_of, scope.stores),
-        "lot_report": reports.lot_report(tables, as_of, scope, search),
-        "product_report": reports.product_report(tables, as_of, scope),
-        "store_report": reports.store_report(tables, as_of, scope),
+        "stock_ledger": lambda: ledger,
+        "stock_qty": lambda: balances.stock_qty(ledger, *asked),
+        "opening_onhand": lambda: balances.opening_onhand(ledger, *asked),
+        "pending_stock": lambda: transfers.pending_stock(tables, *asked),
+        "stock_cycles": lambda: cycles.stock_cycles(ledger, *asked),
+        "lot_stock_period": lambda: cycles.lot_stock_period(cycles.stock_cycles(ledger, *asked)),
+        "product_stock_age": lambda: cycles.product_stock_age(ledger, *asked),
+        "lot_report": lambda: reports.lot_report(tables, as_of, scope, search),
+        "product_report": lambda: reports.product_report(tables, as_of, scope),
+        "store_report": lambda: reports.store_report(tables, as_of, scope),
     }
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
-    return list(relations)
+    for name in relations if names is None else names:
+        relations[name]().createOrReplaceTempView(name)

@@ -9,7 +9,7 @@ from stockledger.access import entitlements, grants, lookups
 from stockledger.access.entitlements import NotAuthorized
 from stockledger.access.grants import CATEGORY_GRANTS, STORE_GRANTS, GrantKind
 from stockledger.access.tables import delete_users, set_grants, stored_rights
-from stockledger.operators.frames import literal_rows
+from stockledger.frames import literal_rows
 from stockledger.plans.defaults import ADMINISTRATOR, AREA_MANAGER
 from stockledger.plans.inputs import warehouse_at
 from stockledger.sources.extract import load_tables

@@ -11,9 +11,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.operators import reports
 from stockledger.operators.documents import document_lines
-from stockledger.operators.frames import union_all
 from stockledger.plans.defaults import APRIL_CLOSE, MAY_CLOSE, MONTHLY_RUNS, TEN_DAILY_RUNS
 from stockledger.plans.inputs import tables_of, warehouse_at
 from stockledger.quality.constraints import DataQualityError

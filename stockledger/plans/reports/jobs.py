@@ -135,7 +135,6 @@ def report_sql_views(
     scope: Scope = WHOLE_CHAIN,
 ) -> DataFrame:
     """Offer the ledger, stock figures and reports as SQL views, and query their control totals."""
-    register_views(tables_of(spark, source_dir), as_of, scope)
     totalled = {
         "stock_ledger": ("in_qty - out_qty", "txn_date <= :as_of"),
         "stock_qty": ("stock_qty", "true"),
@@ -144,6 +143,7 @@ def report_sql_views(
         "product_report": ("on_hand_stock_qty", "true"),
         "store_report": ("on_hand_stock_qty", "true"),
     }
+    register_views(tables_of(spark, source_dir), as_of, scope, names=totalled)
     query = " UNION ALL ".join(
         f"SELECT '{view}' AS relation_name, count(*) AS row_count, "
         f"CAST(zeroifnull(sum({qty})) AS {QUANTITY}) AS qty_total FROM {view} WHERE {rows}"

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.functions.amounts import total_quantity
 from stockledger.functions.predicates import compared_status, status_is_not
-from stockledger.operators.frames import union_all
 from stockledger.operators.ledger import POSTINGS
 from stockledger.sources.extract import Tables
 

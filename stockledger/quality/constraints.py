@@ -6,7 +6,7 @@ Every check returns its findings as a DataFrame, and has a ``require_`` form tha
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.operators.frames import union_all
+from stockledger.frames import union_all
 from stockledger.sources.extract import Source, Tables, conform, extract_fact, extract_master
 from stockledger.sources.feeds import FACTS, MASTERS, Fact, Feed, Master
 

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.functions.amounts import total_quantity
-from stockledger.operators.frames import union_all
 from stockledger.operators.ledger import STOCK_KEY, movements, stock_ledger
 from stockledger.operators.matching import with_match_flag
 from stockledger.operators.positions import HUB_STORE, stock_position

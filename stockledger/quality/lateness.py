@@ -6,9 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import literal_rows, union_all
 from stockledger.functions.amounts import quantity, total_quantity
 from stockledger.operators.documents import document_lines
-from stockledger.operators.frames import literal_rows, union_all
 from stockledger.operators.ledger import STOCK_KEY, movements, stock_ledger
 from stockledger.sources.extract import Source, Tables, extract_fact, load_tables
 from stockledger.sources.feeds import FACTS

@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of wide decimals are small to shuffle but dear to sum, so small partitions pay off.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One report generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No line is ever too late, so streams keep state for every key. This keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

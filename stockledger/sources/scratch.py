@@ -43,11 +43,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_if_any(rows: DataFrame, purpose: str) -> DataFrame | None:
-    """Like :func:`materialize`, but None if there were no rows, which tells a loop to end."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
-    return stored if written.get["rows"] else None
+def materialize_counting(
+    rows: DataFrame, purpose: str, *columns: str
+) -> tuple[DataFrame, list[int]]:
+    """Like :func:`materialize`, and count the non-null values of some columns on the way."""
+    counts = Observation()
+    stored = materialize(rows.observe(counts, *(F.count(c).alias(c) for c in columns)), purpose)
+    return stored, [counts.get[column] for column in columns]
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from stockledger.operators.frames import literal_rows
+from stockledger.frames import literal_rows
 from stockledger.sources.files import SharedFolder
 
 # The column that says which part of a table, such as a month, a row is stored in.

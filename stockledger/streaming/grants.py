@@ -12,8 +12,8 @@ from stockledger.access.grants import (
     latest_requests,
     winning_requests,
 )
+from stockledger.frames import union_all
 from stockledger.functions.lists import distinct_items
-from stockledger.operators.frames import union_all
 from stockledger.sources.extract import Tables
 from stockledger.sources.warehouse import Draft, Release, Warehouse
 from stockledger.streaming.sinks import TotalsTable, publish_batches

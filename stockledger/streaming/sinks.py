@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stockledger.operators.frames import union_all
+from stockledger.frames import union_all
 from stockledger.sources.warehouse import Draft, Release, Warehouse
 
 # A batch writes only what it changes. After this many batches a table is rewritten in one piece,

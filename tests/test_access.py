@@ -12,7 +12,7 @@ from stockledger.access.tables import (
     stored_rights,
     with_stored_grants,
 )
-from stockledger.operators.frames import literal_rows
+from stockledger.frames import literal_rows
 from stockledger.operators.reports import Scope
 from stockledger.plans.access import jobs
 from stockledger.sources.extract import load_tables

@@ -1,5 +1,7 @@
 """The command line, from a source folder to a written report."""
 
+import csv
+
 import pytest
 
 from stockledger.cli import main
@@ -9,7 +11,8 @@ from tests.support import Shop, at, rows
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
     shop = Shop(tmp_path_factory.mktemp("source"))
-    shop.store("S1", "One").store("S2", "Two").product("P", "Toys")
+    shop.store("S1", "One").store("S2", "Two").price("P-A", 1, 2)
+    shop.product("P", "Toys", item_name='12" bear, red ')
     shop.purchase(1, "S1", "P-A", 5).purchase(1, "S2", "P-A", 7).sale(20, "S1", "P-A", None)
     shop.user("admin", admin=True).user("clerk", ["S1"]).user("leaver", ["S1"])
     shop.request("set_stores", "admin", "clerk", store_codes=["S2"])
@@ -38,6 +41,14 @@ def test_a_report_follows_the_published_grants(spark, run, tmp_path):
     assert run(command, "--user", "leaver") == 1
 
 
+def test_csv_output_is_plain_enough_for_a_spreadsheet(run, tmp_path):
+    command = "report lot --warehouse {warehouse} --stores S1 --search p_a --format csv --output"
+    assert run(command, tmp_path / "out") == 0
+    (written,) = (tmp_path / "out").glob("*.csv")
+    (row,) = csv.DictReader(written.read_text().splitlines())
+    assert (row["item_name"], row["pending_cost_value"]) == ('12" bear, red ', "0.00000000")
+
+
 def test_sql_sees_the_views(run, capsys):
     query = "SELECT sum(stock_qty) AS total FROM stock_qty"
     assert run("sql --warehouse {warehouse} --as-of 2025-06-10", query) == 0

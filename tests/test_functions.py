@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from stockledger.frames import literal_rows
 from stockledger.functions import amounts, dates, lists, predicates
-from stockledger.operators.frames import literal_rows
 
 
 def evaluate(spark, expression, schema, values):

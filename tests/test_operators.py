@@ -7,8 +7,8 @@ from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stockledger.frames import literal_rows
 from stockledger.operators.cycles import product_stock_age
-from stockledger.operators.frames import literal_rows
 from stockledger.operators.graphs import connected_components, nearest_origins
 from stockledger.operators.intervals import join_as_of, merge_intervals
 from stockledger.operators.ranking import with_running_totals

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockledger.operators.matching import look_up
+from stockledger.operators.reports import Scope
 from stockledger.plans.catalog import ready_made_jobs
 from tests.support import Shop
 
@@ -65,6 +66,12 @@ def test_date_and_stores_reach_the_scan_and_prices_are_not_read(plan_of):
     assert "cpu" not in read and "mrp" not in read
 
 
+@pytest.mark.parametrize("name", ["store_report", "product_report", "lot_report"])
+def test_store_grants_reach_the_scan(plan_of, name):
+    (scan,) = sale_scans(plan_of(name, scope=Scope(allowed_stores=["S1", "S2"])))
+    assert "In(store_code" in scan.split("PushedFilters")[1]
+
+
 @pytest.mark.parametrize("name", ["list_users", "abc_classes", "visible_stores"])
 def test_whole_table_orders_and_wildcards_need_no_single_task_or_pairing(plan_of, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(name))

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from stockledger.operators.frames import literal_rows
+from stockledger.frames import literal_rows
 from stockledger.quality import constraints
 from stockledger.quality.constraints import DataQualityError
 from stockledger.refresh import bookmarks
