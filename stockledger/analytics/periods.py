@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.functions.amounts import quantity, ratio, total_quantity
 from stockledger.functions.dates import dated_through, days_inclusive, txn_month
 from stockledger.functions.windows import so_far
 from stockledger.operators.balances import key_by_day, with_running_balance
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements
-from stockledger.sources.warehouse import Warehouse, in_parts
+from stockledger.sources.warehouse import Release, Warehouse, in_parts
 
 SNAPSHOT_TABLE = "stock_snapshots"
 
@@ -65,6 +66,23 @@ def write_snapshots(warehouse: Warehouse, ledger: DataFrame, dates: Sequence[dat
         return draft.publish().read(SNAPSHOT_TABLE)
 
 
+def rolled_forward_stock(release: Release, ledger: DataFrame, as_of: date) -> DataFrame:
+    """The non-zero balances on any day, from the latest stored snapshot and the lines since.
+
+    This spares summing the whole history. A snapshot knows nothing of lines that were backdated
+    past it later, so write those from a refresh's cutoff on again after the refresh.
+    """
+    lines = movements(ledger, as_of)
+    earlier = [day for day in release.parts(SNAPSHOT_TABLE) if day <= as_of.isoformat()]
+    if earlier:
+        start = max(earlier)
+        snapshot = release.read(SNAPSHOT_TABLE, parts=lambda part: part == start)
+        since = lines.where(F.col("txn_date") > date.fromisoformat(start))
+        lines = union_all([snapshot.withColumnRenamed("stock_qty", "net_qty"), since])
+    balances = lines.groupBy(*STOCK_KEY).agg(total_quantity("net_qty").alias("stock_qty"))
+    return balances.where("stock_qty <> 0")
+
+
 def monthly_stock_statement(ledger: DataFrame, as_of: date) -> DataFrame:
     """Roll each store's stock of a product forward through the months in which it has lines.
 

@@ -21,8 +21,13 @@ from stockledger.operators.positions import HUB_STORE
 from stockledger.operators.views import register_views
 from stockledger.plans.catalog import ready_made_jobs
 from stockledger.quality import constraints
-from stockledger.refresh.bookmarks import DEFAULT_OVERLAP_DAYS, MAX_OVERLAP_DAYS, MIN_OVERLAP_DAYS
-from stockledger.refresh.job import refresh
+from stockledger.refresh.bookmarks import (
+    DEFAULT_OVERLAP_DAYS,
+    MAX_OVERLAP_DAYS,
+    MIN_OVERLAP_DAYS,
+    read_sync_log,
+)
+from stockledger.refresh.job import refresh, refreshed_at
 from stockledger.refresh.layout import published_tables
 from stockledger.session import build_session
 from stockledger.sources.database import DatabaseSource, export_table
@@ -44,6 +49,13 @@ LINE_STREAMS = {
     "transfers": stock.start_transfer_matching,
     "stock-outs": stock.start_stock_out_alerts,
 }
+LIVE_TABLES = {
+    "balances": stock.BALANCES.read,
+    "daily-sales": stock.DAILY_SALES.read,
+    "transfers": stock.OPEN_TRANSFERS.read,
+    "stock-outs": stock.STOCK_OUT_ALERTS.read,
+    "grants": grants.read_grants,
+}
 
 
 class UsageError(Exception):
@@ -79,6 +91,16 @@ def run_refresh(spark: SparkSession, args: Arguments) -> None:
         print(f"{feed.table}: {rows} rows{since}")
 
 
+def run_status(spark: SparkSession, args: Arguments) -> None:
+    """Show when a warehouse was last refreshed, its bookmarks, and its unused folders."""
+    warehouse = Warehouse(spark, args.warehouse)
+    release = warehouse.current()
+    print(f"Release {release.number}, last refreshed: {refreshed_at(release) or 'never'}")
+    read_sync_log(release).orderBy("table_name").show(truncate=False)
+    for folder in warehouse.unused_folders():
+        print(f"unused: {folder}")
+
+
 def run_check(spark: SparkSession, args: Arguments) -> None:
     """Fail if a full load of a source would break a key or leave a required value empty."""
     source = _source(spark, args)
@@ -131,6 +153,14 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def run_live(spark: SparkSession, args: Arguments) -> None:
+    """Read the table that a stream keeps."""
+    if args.job == "ledger":
+        _deliver(stock.read_ledger(spark, args.folder), args)
+    else:
+        _deliver(LIVE_TABLES[args.job](Warehouse(spark, args.folder).current()), args)
+
+
 def run_job(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job straight on a source folder."""
     job = ready_made_jobs()[args.job]
@@ -206,6 +236,9 @@ def _parser() -> argparse.ArgumentParser:
         help="how far before the last run to read again (default: %(default)s)",
     )
 
+    add = command("status", run_status).add_argument
+    add("--warehouse", required=True, help="the warehouse folder")
+
     command("check", run_check, _source_options)
 
     add = command("report", run_report, _scope_options, _output_options).add_argument
@@ -224,6 +257,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--every", help="keep running at this interval, such as '30 minutes'")
     add("--batch-files", type=int, default=10_000, help="the most files per feed in one batch")
 
+    add = command("live", run_live, _output_options).add_argument
+    add("job", choices=["ledger", *LIVE_TABLES])
+    add("--folder", required=True, help="the stream's folder")
+
     add = command("run", run_job, _output_options).add_argument
     add("job", choices=ready_made_jobs(), metavar="JOB", help="one of: %(choices)s")
     add("--source", required=True, help="the source folder")

@@ -75,6 +75,20 @@ def month_end_snapshots(
     return periods.write_snapshots(warehouse, ledger, month_ends(as_of, months))
 
 
+def rolled_forward_stock(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: date = REPORT_DATE,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Give a day's stock from the previous month end's snapshot, storing that if it is missing."""
+    ledger, warehouse = ledger_of(spark, source_dir), warehouse_at(spark, warehouse_dir)
+    (month_before,) = month_ends(as_of.replace(day=1), 1)
+    if month_before.isoformat() not in warehouse.current().parts(periods.SNAPSHOT_TABLE):
+        periods.write_snapshots(warehouse, ledger, [month_before])
+    return periods.rolled_forward_stock(warehouse.current(), ledger, as_of)
+
+
 def monthly_stock_statement(
     spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:

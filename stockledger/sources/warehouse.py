@@ -43,6 +43,10 @@ class Release:
     folders: Mapping[str, Mapping[str, str]]  # table -> part -> folder
     note: Mapping[str, Any]  # how far the publishing jobs have got
 
+    def parts(self, table: str) -> list[str]:
+        """The parts that a table is stored in; none if it was never published."""
+        return list(self.folders.get(table, ()))
+
     def read(
         self, table: str, schema: str | None = None, parts: PartFilter = lambda part: True
     ) -> DataFrame:

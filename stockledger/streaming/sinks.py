@@ -107,6 +107,6 @@ def derive_from_totals(totals: TotalsTable, derive: Reduce, result: KeyedTable)
 
 
 def _append(draft: Draft, table: str, rows: DataFrame, reduce: Reduce) -> DataFrame:
-    if len(draft.base.folders.get(table, ())) >= MAX_APPENDED_BATCHES:
+    if len(draft.base.parts(table)) >= MAX_APPENDED_BATCHES:
         draft.replace(table, reduce(draft.base.read(table)))
     return draft.append(table, rows)

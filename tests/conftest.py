@@ -16,7 +16,7 @@ def spark():
     )
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",  # a failed task is tried again, as on a cluster
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.artifact.isolation.enabled": "false",

@@ -66,9 +66,15 @@ def test_any_job_runs_by_name(run, capsys):
     assert "7.0000" in printed and "5.0000" not in printed
 
 
-def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
-    assert run("stream ledger --arrivals {source} --folder", tmp_path) == 0
-    assert spark.read.parquet(str(tmp_path / "ledger")).count() == 2
+def test_status_shows_the_last_good_run(run, capsys):
+    assert run("status --warehouse {warehouse}") == 0
+    assert f"last refreshed: {at(10)}" in capsys.readouterr().out
+
+
+def test_a_stream_catches_up_and_stops(run, tmp_path, capsys):
+    assert run("stream balances --arrivals {source} --folder", tmp_path) == 0
+    assert run("live balances --folder", tmp_path) == 0
+    assert "7.0000" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,8 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from stockledger.frames import literal_rows
 from stockledger.quality import constraints
@@ -12,7 +14,7 @@ from stockledger.refresh.job import refresh, stage_window
 from stockledger.refresh.layout import by_month, published_tables
 from stockledger.refresh.loads import load_facts, replace_master
 from stockledger.sources.extract import conform
-from stockledger.sources.feeds import ADJUSTMENTS, DAMAGE, SALES, STORES
+from stockledger.sources.feeds import ADJUSTMENTS, DAMAGE, PRODUCTS, SALES, STORES
 from stockledger.sources.folder import FolderSource
 from stockledger.sources.warehouse import Warehouse
 from tests.support import Shop, at, june, rows
@@ -91,6 +93,26 @@ def test_a_fault_changes_nothing_and_leaves_no_files(runs, source, warehouse, da
     assert warehouse.files.matching("*/*") == files
 
 
+def test_tasks_that_fail_halfway_neither_lose_nor_double_rows(spark, tmp_path):
+    @F.udf("boolean")
+    def survives(barcode):
+        if barcode == "P450" and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of an executor")
+        return True
+
+    class FlakySource(FolderSource):
+        def rows(self, feed):
+            whole = super().rows(feed)
+            return whole.where(survives("barcode")) if feed in (PRODUCTS, SALES) else whole
+
+    shop = Shop(tmp_path / "source")
+    for number in range(500):
+        shop.product(f"P{number}").sale(1, "S", f"P{number}", 1)
+    outcome = refresh(FlakySource(spark, shop.write()), Warehouse(spark, tmp_path / "w"), FIRST_RUN)
+    for feed in (PRODUCTS, SALES):
+        assert outcome.rows_staged[feed] == published_tables(outcome.release)[feed].count() == 500
+
+
 def test_stored_lines_without_a_date_outlive_every_window(spark, tmp_path):
     source = FolderSource(spark, Shop(tmp_path / "source").count(None, "S", "P-A", 9).write())
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))

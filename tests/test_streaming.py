@@ -1,5 +1,8 @@
 """Streaming jobs across late arrivals, restarts and repeated batches."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -78,6 +81,22 @@ def test_late_sales_revise_their_day(shop, deliver):
     ]
 
 
+def test_a_scheduled_stream_keeps_picking_up_files_even_if_they_look_old(spark, shop, folder):
+    arrivals = FolderSource(spark, shop.sale(1, "S", "P-A", 1).write()).streaming()
+    copied = Path(Shop(shop.path.parent / "archive").sale(2, "S", "P-A", 2).write())
+    (old_file,) = copied.glob("erp_sale.parquet/*")
+    os.utime(old_file, (1e9, 1e9))
+    query = stock.start_ledger(arrivals, folder, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        os.link(old_file, shop.path / old_file.relative_to(copied))
+        query.processAllAvailable()
+        query.processAllAvailable()  # the first call may return on a trigger already under way
+    finally:
+        query.stop()
+    assert rows(stock.read_ledger(spark, folder), "out_qty") == [(1,), (2,)]
+
+
 def test_transfers_close_and_reopen_in_any_order_of_arrival(shop, deliver):
     def still_open():
         release = deliver(stock.start_transfer_matching)
