@@ -1,4 +1,4 @@
-"""Joins that look codes up in a master."""
+"""Joins that look codes up in a master, and stay even when one code is on most rows."""
 
 from collections.abc import Sequence
 

@@ -1,8 +1,8 @@
 """The stock position: balances, goods in transit and lifetime sales side by side.
 
 Each function reads the ledger once, whatever it adds to the figures. What depends on all lots of a
-product, namely its history and its days in stock, is worked out on subtotal rows. So a product's
-lots never gather in one task, however many it has.
+product, namely its history and its days in stock, is worked out on subtotal rows. However many lots
+a product has, only those that have yet to move at a store meet in one task.
 """
 
 from datetime import date

@@ -11,12 +11,14 @@ from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockledger.frames import literal_rows
 from stockledger.sources.files import SharedFolder
 
 # The column that says which part of a table, such as a month, a row is stored in.
 PART = "part"
+SALTS_PER_PART = 4
 
 PartFilter = Callable[[str], bool]
 
@@ -28,9 +30,11 @@ class PublishConflict(RuntimeError):
 def in_parts(rows: DataFrame, part: Column) -> DataFrame:
     """Label rows for :meth:`Draft.replace_parts` and gather them into files of a useful size.
 
-    Rebalancing merges small parts into one task and splits a large part over many.
+    Rebalancing merges small parts into one task and splits a large part over many. Parts are too
+    few to fall evenly on the tasks in between those sizes, so each is salted as well.
     """
-    return rows.withColumn(PART, part).hint("rebalance", PART)
+    labelled = rows.withColumns({PART: part, "salt": F.expr(f"pmod(hash(*), {SALTS_PER_PART})")})
+    return labelled.hint("rebalance", PART, "salt").drop("salt")
 
 
 @dataclass(frozen=True)
