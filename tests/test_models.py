@@ -83,10 +83,21 @@ def test_risk_is_learned_from_a_history_that_separates_perfectly(spark, tmp_path
 def test_lead_times_beat_the_chain_mean(spark, sample):
     known = lead_times.transfer_lead_times(tables_of(spark, sample), LAST_QUARTER_END)
     mean = known.agg(F.avg("lead_days")).first()[0]
-    result = jobs.transfer_lead_time_model(spark, sample).toPandas().dropna(subset="actual_days")
+    predicted = jobs.transfer_lead_time_model(spark, sample)
+    result = predicted.toPandas().dropna(subset="actual_days")
     error = (result.predicted_days - result.actual_days).abs().mean(skipna=False)
     assert len(result) >= 300
     assert error <= 0.9 * (mean - result.actual_days).abs().mean()
+    transfers = f"""
+        SELECT * EXCLUDE (received), if(received >= dispatch_date, received - dispatch_date, NULL)
+                   AS actual_days
+        FROM (SELECT doc_no AS challan_no, store_code AS delivery_from, delivery_to,
+                     min(txn_date) FILTER (table_name = 'store_delivery_details') AS dispatch_date,
+                     min(txn_date) FILTER (table_name = 'store_delivery_receive') AS received
+              FROM ({sql_definition("posted_lines")}) GROUP BY ALL)
+        WHERE dispatch_date > '2025-03-31'
+    """
+    assert_matches_sql(predicted.drop("predicted_days"), transfers, sample)
 
 
 def test_an_unseen_route_borrows_and_later_receipts_teach_nothing(spark, tmp_path):
@@ -106,7 +117,8 @@ def test_an_unseen_route_borrows_and_later_receipts_teach_nothing(spark, tmp_pat
 
 
 def test_segments_are_tight_and_ordered(spark, sample):
-    result = jobs.product_segments(spark, sample).toPandas()
+    segments = jobs.product_segments(spark, sample)
+    result = segments.toPandas()
     points = logged(result[["sold_qty", "store_count", "day_count"]])
     points = (points - points.mean()) / points.std(ddof=0)
     centers = points.groupby(result.segment).mean().to_numpy()
@@ -114,6 +126,12 @@ def test_segments_are_tight_and_ordered(spark, sample):
     assert len(centers) == 5 and (numpy.diff(centers.sum(axis=1)) > 0).all()
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.95
     assert distances[result.index, result.segment].sum() <= 0.3 * (points**2).to_numpy().sum()
+    profiles = f"""
+        SELECT barcode, sum(sold) AS sold_qty, count(DISTINCT store_code) AS store_count,
+               count(DISTINCT txn_date) AS day_count
+        FROM ({sql_definition("sale_lines")}) WHERE txn_date <= '2025-06-30' GROUP BY barcode
+    """
+    assert_matches_sql(segments.drop("segment"), profiles, sample)
 
 
 def test_a_loss_is_judged_by_its_own_stores_habits(spark, tmp_path):
