@@ -18,3 +18,8 @@ def so_far(order: WindowSpec) -> WindowSpec:
 def earlier(order: WindowSpec) -> WindowSpec:
     """The rows before the current one."""
     return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def whole(order: WindowSpec) -> WindowSpec:
+    """All rows of the partition."""
+    return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockledger.frames import union_all
 from stockledger.functions.amounts import QUANTITY, total_quantity
 from stockledger.functions.predicates import Codes
-from stockledger.functions.windows import by_day, so_far
+from stockledger.functions.windows import by_day, so_far, whole
 from stockledger.operators.balances import gather_keys, key_by_day, opening_balance
 from stockledger.operators.cycles import days_in_stock, turn_of
 from stockledger.operators.ledger import (
@@ -161,9 +161,11 @@ def _with_product_rows(rows: DataFrame, *totals: Column, per: tuple[str, ...] =
         F.expr(f"if(sal_barcode IS NULL, NULL, zeroifnull(max({name}))) AS {name}")
         for name in FIGURES
     )
+    # The order means nothing here, but spares a later window over ``per`` a sort of its own.
+    peers = whole(Window.partitionBy(*_PEERS).orderBy(*per))
     return (
         rows.groupingSets([STOCK_KEY, (*STORE_PRODUCT, *per)], *STOCK_KEY, *per)
         .agg(*figures, has_moved(), *totals)
         .withColumn("moved_lot", F.expr("if(moved, sal_barcode, NULL)"))
-        .withColumn("has_history", F.bool_or("moved").over(Window.partitionBy(*_PEERS)))
+        .withColumn("has_history", F.bool_or("moved").over(peers))
     )

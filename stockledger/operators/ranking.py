@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.frames import union_all
-from stockledger.functions.windows import earlier, so_far
+from stockledger.functions.windows import earlier, so_far, whole
 from stockledger.sources.scratch import materialize
 
 
@@ -27,7 +27,6 @@ def with_running_totals(
     )
     # These two windows see one row per range, not the table.
     ranges = Window.partitionBy("is_row").orderBy("range_id")
-    every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
         ranged.groupBy("range_id")
         .agg(*(F.sum(name).alias(name) for name in addends), F.min(F.lit(False)).alias("is_row"))
@@ -35,7 +34,7 @@ def with_running_totals(
             "range_id",
             "is_row",
             *(F.sum(name).over(earlier(ranges)).alias(name) for name in addends),
-            *(F.sum(name).over(every).alias(f"{name}_overall") for name in addends),
+            *(F.sum(name).over(whole(ranges)).alias(f"{name}_overall") for name in addends),
         )
     )
     in_range = so_far(Window.partitionBy("range_id").orderBy("is_row", *order))
