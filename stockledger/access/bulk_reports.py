@@ -134,8 +134,7 @@ def _needed_corrections(request_stores: DataFrame, astray: DataFrame) -> DataFra
         )
     )
     return (
-        request_stores.where("store_codes IS NOT NULL")
-        .join(groups, "store_code")
+        look_up(request_stores.where("store_codes IS NOT NULL"), groups, ["store_code"])
         .where("txn_date >= first_day AND (stays_open OR txn_date < last_day)")
         .withColumn("unlisted", F.array_except("other_receivers", "store_codes"))
         .where("size(unlisted) > 0")

@@ -50,9 +50,9 @@ def user_entitlements(users: DataFrame, products: DataFrame) -> DataFrame:
     Only categories that some product still has count. A user whose categories have all left the
     catalog therefore has none, and sees every product.
     """
+    granted = users.select("user_id", F.explode("categories").alias("category"))
     categories = (
-        users.select("user_id", F.explode("categories").alias("category"))
-        .join(products.select("category").distinct(), "category", "left_semi")
+        look_up(granted, products.select("category").dropna().distinct(), ["category"], "left_semi")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_set("category")).alias("allowed_categories"))
     )

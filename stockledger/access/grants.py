@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockledger.frames import union_all
 from stockledger.functions.lists import distinct_items
-from stockledger.operators.matching import with_match_flag
+from stockledger.operators.matching import look_up, with_match_flag
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import PRODUCTS, STORES, Master
 
@@ -67,7 +67,7 @@ def unknown_grants(
         for kind in kinds
     )
     items = grant_requests(requests, kinds).withColumn("item", F.explode("items"))
-    unknown = items.join(known, ["request_kind", "item"], "left_anti")
+    unknown = look_up(items, known.dropna(), ["request_kind", "item"], "left_anti")
     return unknown.select("request_id", "request_kind", "item")
 
 

@@ -9,6 +9,7 @@ from stockledger.functions.amounts import quantity, ratio
 from stockledger.functions.dates import dated_in_last
 from stockledger.functions.windows import so_far
 from stockledger.operators.ledger import STORE_PRODUCT, movements, stock_ledger
+from stockledger.operators.matching import look_up
 from stockledger.operators.transfers import reconciled_transfers
 from stockledger.sources.extract import Tables
 
@@ -41,7 +42,7 @@ def rebalancing_plan(cover: DataFrame, stores: DataFrame) -> DataFrame:
     """
     target = "greatest(sold_qty, 0)"
     parties = (
-        cover.join(stores, "store_code", "left_semi")
+        look_up(cover, stores, ["store_code"], "left_semi")
         .withColumn("gives", F.expr(f"on_hand_qty > {target}"))
         .withColumn(
             "amount",

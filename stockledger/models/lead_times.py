@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.analytics.transit import ROUTE, transfer_lead_times
+from stockledger.operators.matching import look_up
 from stockledger.sources.extract import Tables
 from stockledger.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def predict_lead_times(tables: Tables, trained_through: date) -> DataFrame:
     estimates = [f"median_{rank}" for rank in range(len(LEVELS))]
     for level, estimate in zip(LEVELS, estimates, strict=True):
         trusted = F.when(F.sum("count") >= MIN_TRANSFERS, median).alias(estimate)
-        transfers = transfers.join(counts.groupBy(*level).agg(trusted), list(level), "left")
+        transfers = look_up(transfers, counts.groupBy(*level).agg(trusted), level, "left")
     return transfers.select(
         "challan_no",
         *ROUTE,

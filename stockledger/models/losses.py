@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import ratio, total_quantity, total_value, valued
 from stockledger.operators.ledger import lines_as_of, stock_ledger
+from stockledger.operators.matching import look_up
 from stockledger.operators.valuation import with_prices
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import ADJUSTMENTS, DAMAGE, PRICES
@@ -47,7 +48,7 @@ def shrinkage_anomalies(tables: Tables, as_of: date, threshold: float = 5.0) ->
     flagged = F.greatest("qty_score", "value_score") >= threshold
     reason = F.when(flagged, F.expr("if(qty_score >= value_score, 'many_units', 'high_value')"))
     return (
-        documents.join(_store_norms(lines), _STORE_KIND)
+        look_up(documents, _store_norms(lines), _STORE_KIND)
         .select(
             *_STORE_KIND,
             F.col("challan_no").alias("doc_no"),
@@ -88,7 +89,7 @@ def _store_norms(lines: DataFrame) -> DataFrame:
         for moment, power in (("mean", 1), ("square", 2))
     }
     stores = (
-        lines.join(limits, "source_type")
+        look_up(lines, limits, ["source_type"])
         .groupBy(*_STORE_KIND)
         .agg(F.count("*").alias("lines"), *(F.expr(f"sum({x}) AS {m}") for m, x in moments.items()))
     )

@@ -70,8 +70,7 @@ def product_report(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) -> D
     age = "if(stock_age_days IS NULL, NULL, struct(store_code, stock_age_days))"
     ages = F.expr(f"map_from_entries(collect_list({age})) AS ages")
     return (
-        with_values(rows, tables[PRICES])
-        .join(stores, "store_code")
+        look_up(with_values(rows, tables[PRICES]), stores, ["store_code"])
         .groupBy("store_name", "barcode")
         .agg(*measure_totals(), ages)
         .join(stores, "store_name")
@@ -152,7 +151,7 @@ def reported_products(tables: Tables, as_of: date, scope: Scope = WHOLE_CHAIN) -
 
 def _with_masters(rows: DataFrame, tables: Tables, scope: Scope) -> DataFrame:
     """Add the store's name and the product's details. Unknown and hidden codes drop out."""
-    named = rows.join(_allowed_stores(tables, scope), "store_code")
+    named = look_up(rows, _allowed_stores(tables, scope), ["store_code"])
     return look_up(named, _products_in(tables, scope), ["barcode"])
 
 

@@ -27,9 +27,9 @@ SHUFFLES = {
     "product_stock_age": 4,
     "margin_at_last_cost": 4,
     "stock_position": 6,
-    "store_report": 15,
-    "product_report": 19,
-    "lot_report": 16,
+    "store_report": 16,
+    "product_report": 20,
+    "lot_report": 17,
 }
 
 
