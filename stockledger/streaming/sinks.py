@@ -30,21 +30,23 @@ def publish_batches(
     """Start a stream that applies each batch of new or updated rows to the warehouse in ``folder``.
 
     The batch's number is published together with its changes, so a batch that Spark runs again
-    after a crash is recognised and changes nothing.
+    after a crash is recognised and changes nothing. Numbers only mean something within one
+    checkpoint, so the stream refuses tables that were built under another.
     """
     warehouse = Warehouse(rows.sparkSession, folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with warehouse.draft() as draft:
             published = draft.base.note.get("batch_id", -1)
-            if batch_id < published:
-                raise RuntimeError(f"the checkpoint in {folder} is older than the tables there")
+            if batch_id < published or draft.base.note.get("stream_id", stream_id) != stream_id:
+                raise RuntimeError(f"the checkpoint in {folder} does not match the tables there")
             if batch_id == published:
                 # The batch must still be computed, or the stream's own state would not advance.
                 batch.write.format("noop").mode("append").save()
                 return
             apply(draft, batch)
-            draft.publish(batch_id=batch_id)
+            draft.publish(stream_id=stream_id, batch_id=batch_id)
 
     return start(rows.writeStream.outputMode("update").foreachBatch(publish), folder, every)
 

@@ -1,6 +1,7 @@
 """Streaming jobs across late arrivals, restarts and repeated batches."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -71,6 +72,15 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(shop, deliver, monkeypatch, p
     ]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, shop, deliver, folder):
+    shop.dispatch(1, "W", "S", "P-A", 5)
+    deliver(stock.start_transfer_matching)
+    copy = shutil.copytree(folder, f"{folder}-copy", ignore=shutil.ignore_patterns("checkpoint"))
+    arrivals = FolderSource(spark, shop.receipt(2, "W", "S", "P-A", 5).write()).streaming()
+    with pytest.raises(StreamingQueryException, match="does not match the tables"):
+        stock.start_transfer_matching(arrivals, copy).awaitTermination()
+
+
 def test_late_sales_revise_their_day(shop, deliver):
     shop.sale(1, "S", "P-A", 2, mrp=3, entered_at=at(31)).sale(2, "S", "P-A", 1, mrp=None)
     deliver(stock.start_daily_sales)
@@ -156,6 +166,7 @@ def test_extracts_apply_in_time_order_and_a_bad_one_does_not_end_the_stream(spar
         extracts.start_refreshes(inbox, warehouse).awaitTermination()
         return warehouse.current()
 
+    assert announce().number == 0
     release = announce(9, 5, 1)
     assert (release.number, refreshed_at(release)) == (2, at(9, 23))
     assert rows(daily_totals(release)) == [("sale", june(1), 1, 1), ("sale", june(9), 1, 2)]
