@@ -1,7 +1,6 @@
 """Intermediate tables on shared storage, where they outlive the executors that wrote them."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -52,12 +51,24 @@ def materialize_counting(
     return stored, [counts.get[column] for column in columns]
 
 
+def materialize_result(
+    spark: SparkSession, purpose: str, job: Callable[[], DataFrame]
+) -> DataFrame:
+    """Store the result of a job in a scratch table, and remove the tables it made on the way."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_space(spark):
+        rows = job()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder or, without one, a folder in Spark's own warehouse."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stockledger-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/scratch"

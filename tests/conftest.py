@@ -9,7 +9,7 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # The tests are many short queries, so the JVM should compile quickly rather than well.
     os.environ.setdefault(
         "_JAVA_OPTIONS", "-Xmx8g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -17,6 +17,7 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*, 2]",  # a failed task is tried again, as on a cluster
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.artifact.isolation.enabled": "false",
@@ -32,4 +33,6 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
