@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from stockledger.llm.batches import map_texts, offsets_of
+from stockledger.llm.batches import byte_lengths, flat_bytes, map_texts, offsets_of
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the published byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A replay has a fixed cost for each merge, and a larger block has fewer distinct words per byte.
-REPLAY_BYTES = 12 << 20
+REPLAY_BYTES = 8 << 20
 
 _NO_TOKEN = -1
 
@@ -42,13 +42,12 @@ _NO_TOKEN = -1
 class BytePairCodec:
     """A vocabulary that BPE training produced. A token's id is its rank, from 0 without gaps."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         tokens = sorted(ranks, key=ranks.get)
         if [ranks[token] for token in tokens] != list(range(len(tokens))):
             raise ValueError("ranks must run from 0 without gaps or repeats")
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("every single byte must have a rank")
-        self._pattern = pattern
         self._tokens = pa.array(tokens, pa.large_binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = sorted(
@@ -62,23 +61,25 @@ class BytePairCodec:
         self._pair_keys, self._pair_ranks = table[:, 0].copy(), table[:, 1].astype(np.int32)
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Self:
+    def load(cls, path: str | None = None) -> Self:
         """Read lines of a base64 token and its rank; by default from ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE)
         entries = (line.split() for line in file.read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text. Special tokens' strings are ordinary text."""
-        split = regex.compile(self._pattern).findall
+        runs, text_ends = _cut_at_spaces(texts)
+        runs = runs.dictionary_encode()
+        split = regex.compile(SPLIT_PATTERN).findall
         numbers = defaultdict(itertools.count().__next__)
-        occurrences, text_ends = array("i"), [0]
-        for text in texts:
-            occurrences.extend(map(numbers.__getitem__, split(text.as_py())))
-            text_ends.append(len(occurrences))
-        encoded = self._replay([word.encode() for word in numbers])
-        in_order = encoded.take(np.frombuffer(occurrences, np.int32))
-        return pa.ListArray.from_arrays(in_order.offsets.take(text_ends), in_order.values)
+        words, run_ends = array("i"), array("i", [0])
+        for run in runs.dictionary.to_numpy(zero_copy_only=False):
+            words.extend(map(numbers.__getitem__, split(run)))
+            run_ends.append(len(words))
+        word_ids = self._replay([word.encode() for word in numbers])
+        run_ids = _concatenate(word_ids, np.asarray(words), np.asarray(run_ends))
+        return _concatenate(run_ids, runs.indices, text_ends)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids. An id outside the vocabulary raises ``IndexError``."""
@@ -155,6 +156,28 @@ class _PairIndex:
             yield rank, np.concatenate(self._positions.pop(rank))
 
 
+def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into runs, and say with which run each text starts.
+
+    The split pattern always starts a word at a space beside a visible character. Most runs between
+    such spaces are repeats, and the pattern, which is slow, need only see each once.
+    """
+    data, bounds = flat_bytes(texts), offsets_of(byte_lengths(texts))
+    visible = (data > 0x20) & (data < 0x7F)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    cut[bounds] = True
+    offsets = np.flatnonzero(cut)
+    buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers), offsets.searchsorted(bounds)
+
+
+def _concatenate(lists: pa.Array, chosen: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Take the ``chosen`` lists, and join those between each two bounds into one."""
+    taken = lists.take(chosen)
+    return pa.ListArray.from_arrays(taken.offsets.take(bounds), taken.values)
+
+
 def _without_overlaps(lefts: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of occurrences that share a token, as in ``aaaa``, every second one from the left."""
     chained = after[lefts[:-1]] == lefts[1:]
