@@ -15,7 +15,7 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+OTHER_WHITE_SPACE = r"[\x09-\x0D]"
 
 # A narrow table of up to so many rows, a few tens of megabytes, may be sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
@@ -33,9 +33,12 @@ def or_empty(column: str) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
-def split_words(text: Column, separators: str = WHITE_SPACE) -> Column:
-    """The non-empty stretches of a text between matches of a pattern."""
-    return F.array_remove(F.split(text, separators), "")
+def split_words(text: Column, separators: str = OTHER_WHITE_SPACE) -> Column:
+    """The non-empty stretches of a text between spaces and matches of a pattern.
+
+    Splitting at one fixed character is several times quicker than splitting at a pattern.
+    """
+    return F.array_remove(F.split(F.regexp_replace(text, separators, " "), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -28,8 +28,8 @@ from stockledger.llm.corpus import (
 from stockledger.operators.matching import look_up
 from stockledger.sources.scratch import materialize_result
 
-# Every ASCII character that is neither a letter nor a digit.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# With the space, every ASCII character that is neither a letter nor a digit.
+SEPARATORS = r"[\p{Punct}\p{Cntrl}]"
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 

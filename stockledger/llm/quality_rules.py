@@ -12,6 +12,7 @@ days or sources can be combined, and the result never depends on how the rows we
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,15 +102,13 @@ def measure(docs: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
     """
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
-    with_symbols = F.greatest(*(text.contains(symbol) for symbol in SYMBOLS))
-    symbols = F.when(with_symbols, F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))).otherwise(0)
 
     def counts(parts: Column) -> Column:
         words, worded = parts["words"], parts["lines"]
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": symbols,
+            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
             "n_dup_lines": F.size(worded) - F.size(F.array_distinct(worded)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(worded),
@@ -145,7 +144,28 @@ def _repeated_words(words: Column) -> Column:
 
     entries = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), entry_at)
     covered = let(let(F.sort_array(entries), repeated_starts), cover)
-    return F.when(F.size(words) > REPEAT_WINDOW, covered).otherwise(0)
+    return F.when((F.size(words) > REPEAT_WINDOW) & _may_repeat(words), covered).otherwise(0)
+
+
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows share a checksum. Most texts have none, and are spared the sort.
+
+    Checksums of single words are combined into those of two, four and eight.
+    """
+
+    def doubled(checksums: Column, width: int) -> Column:
+        def combined(sums: Column) -> Column:
+            return F.transform(
+                sums, lambda left, i: left.bitwiseXOR(F.shiftleft(F.get(sums, i + width), 4 * width))
+            )
+
+        return let(checksums, combined)
+
+    singles = F.transform(words, lambda word: F.crc32(word.cast("binary")))
+    checksums = reduce(doubled, (1, 2, 4), singles)
+    # The windows that would run past the end are null, which adds one distinct value.
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
+    return F.size(F.array_distinct(checksums)) <= n_windows
 
 
 def sketch(measured: DataFrame) -> DataFrame:
