@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 BLOCK_BYTES = 1 << 20
+_OBJECT_BYTES = 256
 
 
 def map_texts(
@@ -67,6 +68,19 @@ def in_blocks(
         yield pa.concat_batches(held)
 
 
+def in_bundles(items: Iterable, size: Callable[..., int], block_bytes: int) -> Iterator[list]:
+    """Gather items into lists of about ``block_bytes``, allowing for the objects around them."""
+    bundle, filled = [], 0
+    for item in items:
+        bundle.append(item)
+        filled += size(item) + _OBJECT_BYTES
+        if filled >= block_bytes:
+            yield bundle
+            bundle, filled = [], 0
+    if bundle:
+        yield bundle
+
+
 def byte_lengths(strings: pa.Array) -> np.ndarray:
     """The size in bytes of each value of a string array without nulls."""
     return pc.binary_length(strings).to_numpy().astype(np.int64)

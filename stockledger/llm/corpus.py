@@ -68,11 +68,11 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.join(gone, F.expr("kept.doc_id <=> gone.doc_id") & same_text, "left_anti")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """The ``doc_id``, ``text`` and 0/1 ``label`` of at most ``per_class`` ids of each class.
+def sample_labels(labels: DataFrame, per_class: int) -> DataFrame:
+    """The ``doc_id`` and 0/1 ``label`` of at most ``per_class`` documents of each class, stored.
 
-    The ids are chosen by their hash, so the sample does not depend on partitioning. Null labels,
-    and ids whose labels contradict each other, are left out.
+    They are chosen by the hash of their id, so the sample does not depend on partitioning. Null ids
+    and labels, and ids whose labels contradict each other, are left out.
     """
     agreed = (
         labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
@@ -85,10 +85,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
         agreed.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for label in (0, 1)
     )
-    chosen = negative.unionByName(positive)
-    if 2 * per_class <= MAX_BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    return docs.select("doc_id", "text").join(chosen, "doc_id")
+    return store(negative.unionByName(positive), "label-sample")
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:

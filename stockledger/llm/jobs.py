@@ -3,8 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm import byte_pairs, decontamination, quality_rules
-from stockledger.llm.corpus import read_table
+from stockledger.llm import (
+    byte_pairs,
+    decontamination,
+    html_content,
+    jaccard_join,
+    languages,
+    line_templates,
+    quality_ranking,
+    quality_rules,
+    toxicity,
+)
+from stockledger.llm.corpus import in_fold, read_table
+
+# From these scores on, a document is called good or toxic. Both give it the benefit of the doubt.
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.7
 
 
 def token_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -42,3 +56,69 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "kept",
         F.array_join("reasons", ",").alias("reasons"),
     )
+
+
+def texts_without_boilerplate(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs across documents."""
+    return line_templates.remove_boilerplate(read_table(spark, corpus_dir, "documents"))
+
+
+def near_copy_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The first document that each is linked to through 90 % of their three-word shingles."""
+    close_copies = jaccard_join.Similarity(shingle_words=3, percent=90)
+    docs = read_table(spark, corpus_dir, "documents")
+    classes = jaccard_join.similarity_classes(docs, close_copies)
+    return classes.select("doc_id", "n_shingles", "component_id", "copy_of")
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's quality, learned from preferences among four fifths of the labels.
+
+    ``kept`` cuts off the weakest documents, as large a share as the training labels call poor.
+    """
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(0, 5)
+    labels = _labels(spark, corpus_dir, "quality").where(~held_out)
+    ranker = quality_ranking.fit_ranker(docs, quality_ranking.preferences_from_labels(labels))
+    [poor_share] = labels.agg(F.avg((F.col("label") == 0).cast("int"))).first()
+    scored = quality_ranking.score_quality(docs, ranker)
+    return quality_ranking.cut_at_quantile(scored, poor_share or 0).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+        "strength",
+        "kept",
+    )
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from two thirds of the labels."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(1, 3)
+    lexicon = toxicity.learn_lexicon(docs, _labels(spark, corpus_dir, "toxic").where(~held_out))
+    return toxicity.score_toxicity(docs, lexicon).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("terms").alias("n_terms"),
+    )
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's main language and its number of spans, learned from four fifths of them."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(0, 5)
+    identified = languages.identify_languages(docs, languages.train_languages(docs.where(~held_out)))
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The main text of each page, with weights learned from the pages that mark their article."""
+    pages = read_table(spark, corpus_dir, "pages")
+    weights = html_content.learn_weights(html_content.label_by_markup(pages))
+    return html_content.extract_main_text(pages, weights)
+
+
+def _labels(spark: SparkSession, corpus_dir: str, column: str) -> DataFrame:
+    return read_table(spark, corpus_dir, "labels").select("doc_id", F.col(column).alias("label"))
