@@ -128,7 +128,8 @@ def _assemble(turns: pa.RecordBatch, trained: pa.Array, first_piece: int) -> pa.
 
     characters = offsets_of(np.column_stack([pc.utf8_length(s) for s in segments]).ravel())
     masked = pc.is_in(turns["role"], trained).to_numpy(zero_copy_only=False)
-    edges = [characters[text_segment + side : -1 : width][masked] for side in (0, 1)]
+    origins = np.repeat(characters[starts * width], np.diff(bounds))
+    edges = [(characters[text_segment + side : -1 : width] - origins)[masked] for side in (0, 1)]
     spans = pa.StructArray.from_arrays(edges, ["start", "end"])
     return pa.record_batch(
         {

@@ -78,7 +78,7 @@ class Folder:
 
 def _fold_character(character: str, plain: dict[str, str]) -> tuple[int, str]:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return _INVISIBLE, " "
     compatible = unicodedata.normalize("NFKC", character)
     usual = (compatible if len(compatible) == 1 else character).lower()

@@ -56,6 +56,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes such as "has-sidebar" describe what an element holds or is about, not what it is.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# No character has so high a number, and Python refuses to parse very long ones.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
@@ -126,7 +128,8 @@ class _Reader:
         if self._stack[-1].element == "head" and not raw.isspace():
             self.end("head")
         if not self._stack[-1].is_skipped:
-            self.tokens.append(Token("", html.unescape(raw), self._stack[-1]))
+            decoded = html.unescape(_HUGE_REFERENCE.sub("\ufffd", raw))
+            self.tokens.append(Token("", decoded, self._stack[-1]))
 
     def start(self, name: str, attributes: str) -> None:
         if self._stack[-1].element == "head" and name not in _HEAD_CONTENT:

@@ -53,6 +53,7 @@ class LanguageModel:
         words = self.alphabet.read(text)
         per_letter = sum(self.gram_scores.take(buckets, axis=0) for buckets in words.grams)
         scores = np.add.reduceat(per_letter, words.first_grams) / MAX_ORDER
+        scores[~self.written_in.any(axis=1)[words.scripts]] = 0
         return words.starts, words.ends, words.scripts, scores
 
     def identify(self, texts: pa.Array, penalty: float) -> list:
@@ -61,7 +62,7 @@ class LanguageModel:
             return [[UNDETERMINED] * len(texts), [0.0] * len(texts), [[]] * len(texts)]
         lettered = (text if any(map(str.isalpha, text)) else "" for text in texts.to_pylist())
         starts, ends, scripts, scores = zip(*map(self.word_scores, lettered), strict=True)
-        # A script that no language is written in rules none of them out.
+        # A script that no language is written in favours none of them and rules none out.
         is_known = self.written_in.any(axis=1)
         candidates = (self.written_in | ~is_known[:, None]).T.take(np.concatenate(scripts), axis=1)
         evidence = np.where(candidates, np.concatenate(scores).T, -np.inf)
@@ -173,7 +174,7 @@ def identify_languages(
 
     Spans are half-open ranges of code points. The score is the main language's share of the letters,
     times its probability on them. A text that is null or has no letter is ``und``, with score 0 and
-    no spans; one in unknown scripts gets the nearest language and score 0. Languages that tie go by
+    no spans; one in unknown scripts gets the first language and score 0. Languages that tie go by
     name. Repeated rows stay repeated, other columns are not read, and an empty table stays empty.
     """
     return map_texts(
