@@ -8,34 +8,33 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.amounts import quantity, total_quantity
+from stockledger.functions.amounts import quantity
 from stockledger.models.history import (
-    LOOKBACK_PERIODS,
     PERIOD_DAYS,
-    days_since,
-    from_each_vantage,
+    History,
+    days_back,
     log_scaled,
     next_period,
-    past_total,
     period,
     varying,
 )
 from stockledger.operators.ledger import STORE_PRODUCT, movements
 from stockledger.sources.scratch import materialize
 
-_DAYS_CARRIED = days_since("min", "first_date")
+_PAST = History(STORE_PRODUCT)
+_DAYS_CARRIED = _PAST.days_since("max", "first_line")
 
 # Each of these is put on a log scale, as is the quantity to be predicted.
 FEATURES = {
-    "sold_last_period": past_total("sold_qty", 1),
-    "sold_last_quarter": past_total("sold_qty", 3),
-    "sold_last_half_year": past_total("sold_qty", LOOKBACK_PERIODS),
-    "sold_per_period": f"{past_total('sold_qty')} / ({_DAYS_CARRIED} / {PERIOD_DAYS} + 0.5)",
-    "sale_lines": past_total("sale_lines", 1),
-    "stock": past_total("net_qty"),
-    "sellable": f"least({past_total('net_qty')}, {past_total('sold_qty', 3)} / 3)",
-    "arrived": past_total("in_qty", 1),
-    "days_unsold": days_since("max", "last_sale_date"),
+    "sold_last_period": "sold_qty",
+    "sold_last_quarter": _PAST.total("sold_qty", 3),
+    "sold_last_half_year": _PAST.total("sold_qty", 6),
+    "sold_per_period": f"{_PAST.total('sold_qty')} / ({_DAYS_CARRIED} / {PERIOD_DAYS} + 0.5)",
+    "sales": "sale_lines",
+    "stock": _PAST.total("net_qty"),
+    "sellable": f"least({_PAST.total('net_qty')}, {_PAST.total('sold_qty', 3)} / 3D)",
+    "arrived": "in_qty",
+    "days_unsold": _PAST.days_since("min", "last_sale"),
     "days_carried": _DAYS_CARRIED,
 }
 
@@ -43,14 +42,14 @@ FEATURES = {
 def forecast_demand(ledger: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Forecast the net sales of every store and product that had a sale line in the last period.
 
-    One ridge regression for the whole chain learns how sales, stock and category at earlier vantage
-    points led to the following period's sales. Lines after ``as_of`` are never read. With nothing
+    One ridge regression for the whole chain learns how sales, stock and category in every earlier
+    period led to the following period's sales. Lines after ``as_of`` are never read. With nothing
     to learn from, the forecast repeats the last one.
     """
     categories = products.select("barcode", "category")
-    examples = _examples(ledger, as_of).join(categories, "barcode", "left")
+    examples = demand_examples(ledger, as_of).join(categories, "barcode", "left")
     examples = materialize(examples, "demand-examples")
-    training, current = examples.where("vantage > 0"), examples.where("vantage = 0")
+    training, current = examples.where("period > 0"), examples.where("period = 0")
     features = varying(training, list(FEATURES))
     if not features:
         scored = current.withColumn("prediction", F.col("sold_last_period"))
@@ -77,24 +76,22 @@ def with_actual_sales(forecast: DataFrame, ledger: DataFrame, as_of: date) -> Da
     )
 
 
-def _examples(ledger: DataFrame, as_of: date) -> DataFrame:
+def demand_examples(ledger: DataFrame, as_of: date) -> DataFrame:
+    """The features of every store, product and period with a sale, and the next one's ``label``."""
     periods = (
         movements(ledger, as_of)
         .groupBy(*STORE_PRODUCT, period(as_of))
         .agg(
             *(F.sum(name).alias(name) for name in ("sold_qty", "net_qty", "in_qty")),
             F.count("sold_qty").alias("sale_lines"),
-            F.min("txn_date").alias("first_date"),
-            F.expr("max(if(source_type = 'SALE', txn_date, NULL)) AS last_sale_date"),
+            F.expr(f"max({days_back(as_of)}) AS first_line"),
+            F.expr(f"min(if(source_type = 'SALE', {days_back(as_of)}, NULL)) AS last_sale"),
         )
     )
-    return (
-        from_each_vantage(periods, as_of)
-        .groupBy(*STORE_PRODUCT, "vantage")
-        .agg(
-            total_quantity("if(ago = 0, sold_qty, NULL)").alias("recent_qty"),
-            log_scaled("sum(sold_qty) FILTER (WHERE ago = -1)").alias("label"),
-            *(log_scaled(amount).alias(name) for name, amount in FEATURES.items()),
-        )
-        .where("sale_lines > 0")
-    )
+    return periods.select(
+        *STORE_PRODUCT,
+        "period",
+        quantity("sold_qty").alias("recent_qty"),
+        log_scaled(_PAST.outcome("sold_qty")).alias("label"),
+        *(log_scaled(amount).alias(name) for name, amount in FEATURES.items()),
+    ).where("sales > 0")

@@ -1,11 +1,13 @@
-"""Turning a ledger into training examples by looking at it from several past dates.
+"""Turning a ledger into training examples by looking at it from the end of every past period.
 
 Time is cut into four-week periods that count back from the forecast date, period 0 being the
-latest. From vantage point ``v``, the end of period ``v``, periods ``v`` and up are the past, and
-period ``v - 1`` is the outcome. Vantage 0 has no outcome yet and is the one to score.
+latest. Seen from the end of period ``p``, periods ``p`` and up are the past, and period ``p - 1`` is
+the outcome. Period 0 has no outcome yet and is the one to score. Features are window sums over a
+key's period totals, so the whole history costs one row per key and period.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import compress
 
@@ -15,40 +17,56 @@ from pyspark.sql import functions as F
 from stockledger.operators.ledger import movements
 
 PERIOD_DAYS = 28
-TRAINING_VANTAGES = 6
-# No feature tells apart periods further back than this from its vantage point.
-LOOKBACK_PERIODS = 6
 
 
-def period(as_of: date) -> Column:
-    """The period of a line. All history too old to be told apart falls into one."""
-    oldest = TRAINING_VANTAGES + LOOKBACK_PERIODS
-    days_back = f"datediff(DATE '{as_of}', txn_date)"
-    return F.expr(f"least(int({days_back} DIV {PERIOD_DAYS}), {oldest}) AS period")
-
-
-def from_each_vantage(periods: DataFrame, as_of: date) -> DataFrame:
-    """Repeat period totals for the vantage points that use them.
-
-    Adds ``vantage``, ``vantage_date`` and ``ago``: 0 for the latest period, -1 for the outcome.
-    """
-    vantages = f"sequence(0, least(period + 1, {TRAINING_VANTAGES}))"
-    return periods.selectExpr("*", f"explode({vantages}) AS vantage").selectExpr(
-        "*",
-        "period - vantage AS ago",
-        f"date_sub(DATE '{as_of}', vantage * {PERIOD_DAYS}) AS vantage_date",
-    )
-
+def days_back(as_of: date) -> str:
+    """SQL: how many days a line lies before the forecast date."""
+    return f"datediff(DATE '{as_of}', txn_date)"
 
-def past_total(column: str, periods: int | None = None) -> str:
-    """SQL aggregate: the sum over the latest periods before the vantage point, or over all."""
-    span = "ago >= 0" if periods is None else f"ago BETWEEN 0 AND {periods - 1}"
-    return f"double(zeroifnull(sum({column}) FILTER (WHERE {span})))"
 
-
-def days_since(aggregate: str, column: str) -> str:
-    """SQL aggregate: the days from the ``min`` or ``max`` past date to the vantage point."""
-    return f"datediff(max(vantage_date), {aggregate}({column}) FILTER (WHERE ago >= 0))"
+def period(as_of: date) -> Column:
+    """The period of a line."""
+    return F.expr(f"int({days_back(as_of)} DIV {PERIOD_DAYS}) AS period")
+
+
+@dataclass(frozen=True)
+class History:
+    """SQL window expressions over totals that have at most one row per ``key`` and period."""
+
+    key: Sequence[str]
+
+    def total(self, column: str, periods: int | None = None) -> str:
+        """The sum over the latest periods, the row's own included, or over all."""
+        return f"zeroifnull(sum({column}) {self._past(periods)})"
+
+    def days_since(self, aggregate: str, column: str) -> str:
+        """The days to the period's end from the ``max`` or ``min`` of some past ``days_back``."""
+        return f"({aggregate}({column}) {self._past()} - period * {PERIOD_DAYS})"
+
+    def outcome(self, column: str) -> str:
+        """The total of the following period."""
+        following = f"lead(period) {self._over()} = period - 1"
+        return f"zeroifnull(if({following}, lead({column}) {self._over()}, NULL))"
+
+    def with_quiet_periods(self, totals: DataFrame) -> DataFrame:
+        """Add a row of nulls for each period without lines since a key's first."""
+        own = [name for name in totals.columns if name not in (*self.key, "period")]
+        return (
+            totals.selectExpr("*", f"lead(period, 1, -1) {self._over()} AS next_active")
+            .selectExpr("*", "explode(sequence(period, next_active + 1, -1)) AS filled")
+            .selectExpr(
+                *self.key,
+                *(f"if(filled = period, {name}, NULL) AS {name}" for name in own),
+                "filled AS period",
+            )
+        )
+
+    def _past(self, periods: int | None = None) -> str:
+        reach = "UNBOUNDED" if periods is None else periods - 1
+        return self._over(f"RANGE BETWEEN {reach} PRECEDING AND CURRENT ROW")
+
+    def _over(self, frame: str = "") -> str:
+        return f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY period DESC {frame})"
 
 
 def log_scaled(amount: str) -> Column:

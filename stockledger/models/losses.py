@@ -24,7 +24,9 @@ _STORE_KIND = ["store_code", "source_type"]
 _LOSSES = ("qty", "value")
 
 
-def shrinkage_anomalies(tables: Tables, as_of: date, threshold: float = 5.0) -> DataFrame:
+def shrinkage_anomalies(
+    tables: Tables, as_of: date | None = None, threshold: float = 5.0
+) -> DataFrame:
     """Score every count and damage document against what its store normally loses per line.
 
     A score is the number of standard deviations by which a document's lost units, or their cost,
@@ -62,7 +64,7 @@ def shrinkage_anomalies(tables: Tables, as_of: date, threshold: float = 5.0) ->
     )
 
 
-def _loss_lines(tables: Tables, as_of: date) -> DataFrame:
+def _loss_lines(tables: Tables, as_of: date | None) -> DataFrame:
     """What each line lost. A lot that the price list lacks is costed at the line's own price."""
     ledger = stock_ledger(tables, [DAMAGE, ADJUSTMENTS], keep=["challan_no", "cpu AS line_cpu"])
     lost = "greatest(out_qty, 0)"

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from stockledger.functions.amounts import quantity
 from stockledger.models.history import (
     PERIOD_DAYS,
-    days_since,
-    from_each_vantage,
+    History,
+    days_back,
     log_scaled,
     next_period,
-    past_total,
     period,
     varying,
 )
@@ -22,37 +21,38 @@ from stockledger.operators.balances import with_running_balance
 from stockledger.operators.ledger import STOCK_KEY, movements
 from stockledger.sources.scratch import materialize
 
-_STOCK = past_total("net_qty")
-_DAYS_CARRIED = days_since("min", "first_date")
-_OUT_PER_PERIOD = f"{past_total('out_qty')} / ({_DAYS_CARRIED} / {PERIOD_DAYS} + 0.5)"
+_PAST = History(STOCK_KEY)
+_STOCK = _PAST.total("net_qty")
+_DAYS_CARRIED = _PAST.days_since("max", "first_line")
+_OUT_PER_PERIOD = f"{_PAST.total('out_qty')} / ({_DAYS_CARRIED} / {PERIOD_DAYS} + 0.5)"
 
 # Each of these is put on a log scale. A "drain" is an outflow as a multiple of the stock.
 FEATURES = {
     "stock": _STOCK,
-    "out_last_period": past_total("out_qty", 1),
-    "out_last_quarter": past_total("out_qty", 3),
-    "out_ever": past_total("out_qty"),
-    "dispatched_ever": past_total("dispatched_qty"),
-    "arrived": past_total("in_qty", 1),
-    "drain_last_period": f"try_divide({past_total('out_qty', 1)}, {_STOCK})",
-    "drain_last_quarter": f"try_divide({past_total('out_qty', 3)}, {_STOCK})",
+    "out_last_period": "out_qty",
+    "out_last_quarter": _PAST.total("out_qty", 3),
+    "out_ever": _PAST.total("out_qty"),
+    "dispatched_ever": _PAST.total("dispatched_qty"),
+    "arrived": "in_qty",
+    "drain_last_period": f"try_divide(out_qty, {_STOCK})",
+    "drain_last_quarter": f"try_divide({_PAST.total('out_qty', 3)}, {_STOCK})",
     "drain_per_period": f"try_divide({_OUT_PER_PERIOD}, {_STOCK})",
-    "times_empty": past_total("empty_days"),
+    "times_empty": _PAST.total("empty_days"),
     "days_carried": _DAYS_CARRIED,
-    "days_since_out": f"coalesce({days_since('max', 'last_out_date')}, {_DAYS_CARRIED})",
-    "days_since_in": f"coalesce({days_since('max', 'last_in_date')}, {_DAYS_CARRIED})",
+    "days_since_out": f"coalesce({_PAST.days_since('min', 'last_out')}, {_DAYS_CARRIED})",
+    "days_since_in": f"coalesce({_PAST.days_since('min', 'last_in')}, {_DAYS_CARRIED})",
 }
 
 
 def predict_stock_outs(ledger: DataFrame, as_of: date) -> DataFrame:
     """Give every key in stock its ``risk`` of closing a day at or below 0 in the next period.
 
-    A logistic regression learns from the keys that were in stock at earlier vantage points, and
+    A logistic regression learns from the keys that were in stock after each earlier period, and
     whether they then ran out. Lines after ``as_of`` are never read. With nothing to learn from,
     such as only one of the two outcomes, every key gets the same smoothed rate.
     """
-    examples = materialize(_examples(ledger, as_of), "stock-out-examples")
-    training, current = examples.where("vantage > 0"), examples.where("vantage = 0")
+    examples = materialize(stock_out_examples(ledger, as_of), "stock-out-examples")
+    training, current = examples.where("period > 0"), examples.where("period = 0")
     informative = varying(training, [*FEATURES, "label"])
     if "label" in informative and len(informative) > 1:
         risk = _fitted_risk(training, [name for name in informative if name != "label"])
@@ -88,7 +88,8 @@ def _fitted_risk(training: DataFrame, features: list[str]) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def _examples(ledger: DataFrame, as_of: date) -> DataFrame:
+def stock_out_examples(ledger: DataFrame, as_of: date) -> DataFrame:
+    """The features of every key and period that ends in stock, and if it ran out next, ``label``."""
     sums = [F.sum(name).alias(name) for name in ("net_qty", "in_qty", "out_qty", "dispatched_qty")]
     days = (
         movements(ledger, as_of)
@@ -104,17 +105,18 @@ def _examples(ledger: DataFrame, as_of: date) -> DataFrame:
         .agg(
             *sums,
             F.expr("count_if(running_balance <= 0) AS empty_days"),
-            F.min("txn_date").alias("first_date"),
-            F.expr("max(if(out_qty > 0, txn_date, NULL)) AS last_out_date"),
-            F.expr("max(if(in_qty > 0, txn_date, NULL)) AS last_in_date"),
+            F.expr(f"max({days_back(as_of)}) AS first_line"),
+            F.expr(f"min(if(out_qty > 0, {days_back(as_of)}, NULL)) AS last_out"),
+            F.expr(f"min(if(in_qty > 0, {days_back(as_of)}, NULL)) AS last_in"),
         )
     )
     return (
-        from_each_vantage(periods, as_of)
-        .groupBy(*STOCK_KEY, "vantage")
-        .agg(
-            quantity("sum(net_qty) FILTER (WHERE ago >= 0)").alias("stock_qty"),
-            F.expr("double(bool_or(ago = -1 AND empty_days > 0)) AS label"),
+        _PAST.with_quiet_periods(periods)
+        .select(
+            *STOCK_KEY,
+            "period",
+            quantity(_STOCK).alias("stock_qty"),
+            F.expr(f"double({_PAST.outcome('empty_days')} > 0) AS label"),
             *(log_scaled(amount).alias(name) for name, amount in FEATURES.items()),
         )
         .where("stock_qty > 0")

@@ -36,7 +36,7 @@ def product_segments(spark: SparkSession, source_dir: str, as_of: date = REPORT_
 
 
 def shrinkage_anomalies(
-    spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, source_dir: str, as_of: date | None = None
 ) -> DataFrame:
-    """Flag the stock counts and damage documents that an auditor should look into."""
+    """Flag the stock counts and damage documents, of any date, that an auditor should look into."""
     return losses.shrinkage_anomalies(tables_of(spark, source_dir), as_of)

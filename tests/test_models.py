@@ -80,6 +80,17 @@ def test_risk_is_learned_from_a_history_that_separates_perfectly(spark, tmp_path
     assert 0 <= full[2] < 0.5 < low[2] <= 1
 
 
+def test_outcomes_from_over_a_year_back_are_trained_on(spark, tmp_path):
+    shop = Shop(tmp_path).purchase(-400, "S", "P-A", 9).sale(-399, "S", "P-A", 1)
+    shop.sale(-380, "S", "P-A", 3).sale(-320, "S", "P-A", 5)
+    ledger = stock_ledger(tables_of(spark, shop.write()))
+    sales = demand.demand_examples(ledger, REPORT_DATE)
+    unlogged = (f"round(expm1({name}))" for name in ("sold_last_quarter", "label"))
+    assert rows(sales.selectExpr("period", *unlogged)) == [(12, 8, 0), (14, 4, 0), (15, 1, 3)]
+    in_stock = stock_outs.stock_out_examples(ledger, REPORT_DATE)
+    assert rows(in_stock, "period", "stock_qty", "label") == [(13, 5, 1), (14, 5, 0), (15, 8, 0)]
+
+
 def test_lead_times_beat_the_chain_mean(spark, sample):
     known = lead_times.transfer_lead_times(tables_of(spark, sample), LAST_QUARTER_END)
     mean = known.agg(F.avg("lead_days")).first()[0]
@@ -144,8 +155,9 @@ def test_a_loss_is_judged_by_its_own_stores_habits(spark, tmp_path):
     shop.damage(2, "kiosk", "CUP-A", 30, doc="crate").damage(2, "depot", "CUP-A", 30, doc="usual")
     shop.damage(2, "kiosk", "RING-A", 1, doc="ring").damage(2, "kiosk", "X-A", 1, cpu=None)
     shop.count(2, "kiosk", "CUP-A", -20, doc=None).count(2, "kiosk", "CUP-A", 20, doc=None)
+    shop.damage(55, "kiosk", "CUP-A", 30, doc="july")
     flagged = jobs.shrinkage_anomalies(spark, shop.write()).where("flagged")
-    assert [row[0] for row in rows(flagged, "doc_no")] == [None, "crate", "ring"]
+    assert [row[0] for row in rows(flagged, "doc_no")] == [None, "crate", "july", "ring"]
 
 
 @pytest.mark.parametrize(
