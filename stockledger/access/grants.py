@@ -23,6 +23,11 @@ class GrantKind:
     item_column: str  # in the master and in the grant table
     table: str
 
+    @property
+    def stamp_column(self) -> str:
+        """Where an account keeps the time and id of the request that last set this list."""
+        return f"{self.name}_request"
+
 
 STORE_GRANTS = GrantKind(
     "store", "set_stores", "store_codes", STORES, "store_code", "user_store_access"
@@ -117,15 +122,23 @@ def latest_requests(requests: DataFrame) -> DataFrame:
     return latest.select("user_id", "request_kind", "last.*")
 
 
-def replace_grants(users: DataFrame, winners: DataFrame, kind: GrantKind) -> DataFrame:
-    """The users with the lists of their winning requests. A null or empty list clears theirs."""
-    granted = F.coalesce(distinct_items("items"), F.array()).alias("granted")
-    changes = winners.where(F.col("request_kind") == kind.request_kind).select("user_id", granted)
-    return (
-        users.join(changes, "user_id", "left")
-        .withColumn(kind.list_column, F.coalesce("granted", kind.list_column))
-        .drop("granted")
+def replace_grants(accounts: DataFrame, winners: DataFrame, kind: GrantKind) -> DataFrame:
+    """The accounts with the lists of their winning requests. A null or empty list clears theirs.
+
+    A request replaces only a list that an earlier one set. Otherwise a log that is applied again,
+    after the author of its latest request has been deleted, would bring an older list back.
+    """
+    changes = winners.where(F.col("request_kind") == kind.request_kind).select(
+        "user_id",
+        F.coalesce(distinct_items("items"), F.array()).alias("granted"),
+        F.struct("requested_at", "request_id").alias("stamp"),
     )
+    is_later = F.expr(f"coalesce(stamp > {kind.stamp_column}, stamp IS NOT NULL)")
+    replaced = {
+        kind.list_column: F.when(is_later, F.col("granted")).otherwise(F.col(kind.list_column)),
+        kind.stamp_column: F.greatest("stamp", kind.stamp_column),
+    }
+    return accounts.join(changes, "user_id", "left").withColumns(replaced).drop("granted", "stamp")
 
 
 def stale_grants(users: DataFrame, masters: Tables) -> DataFrame:

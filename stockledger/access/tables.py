@@ -1,10 +1,13 @@
 """Users' grants as stored in a warehouse.
 
 The ``accounts`` table is the record: one row per user, as in the user list, which only supplies the
-starting grants of users that the warehouse has not seen yet. Three flat tables are published with
-it for readers: stores per user, categories per user, and administrators.
+starting grants of users that the warehouse has not seen yet. It remembers which request set each
+list. Three flat tables are published with it for readers: stores per user, categories per user, and
+administrators.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,12 @@ from stockledger.sources.warehouse import Draft, Release, Warehouse
 ACCOUNTS_TABLE = "accounts"
 ADMIN_TABLE = "admin_users"
 
+_STAMPS = [kind.stamp_column for kind in GRANT_KINDS]
+
+
+class GrantRefused(ValueError):
+    """A change of grants names something unknown, or a later one has been applied."""
+
 
 def with_stored_grants(users: DataFrame, release: Release) -> DataFrame:
     """The user list with the grants that a warehouse holds, and without its deleted users."""
@@ -65,18 +74,29 @@ def set_one_users_grants(
     caller_id: str,
     user_id: str,
     items: Codes,
+    requested_at: datetime | None = None,
 ) -> Release:
-    """Replace one user's grants now. Where a logged request would be skipped, this raises."""
+    """Replace one user's grants. Where a logged request would be skipped, this raises.
+
+    The change is dated now unless told otherwise, so no older log can undo it.
+    """
+    requested_at = requested_at or datetime.now()
+    release = warehouse.current()
+    # Of two single changes in the same instant, the one that is published later wins.
+    request_id = release.number
     schema = "request_id bigint, requested_at timestamp_ntz, request_kind string, caller_id string"
     request = literal_rows(
         warehouse.spark,
-        [(0, None, kind.request_kind, caller_id, user_id, items)],
+        [(request_id, requested_at, kind.request_kind, caller_id, user_id, items)],
         f"{schema}, user_id string, {kind.list_column} array<string>",
     )
-    known = with_stored_grants(users, warehouse.current())
-    outcome = judge_requests(request, known, masters, (kind,)).first().outcome
+    accounts = _accounts(users, release)
+    outcome = judge_requests(request, _active(accounts), masters, (kind,)).first().outcome
+    is_older = f"struct(requested_at, request_id) <= {kind.stamp_column}"
+    if outcome == "accepted" and not request.join(accounts, "user_id").where(is_older).isEmpty():
+        outcome = "superseded"
     if outcome != "accepted":
-        refusal = NotAuthorized if outcome == "not_authorized" else ValueError
+        refusal = NotAuthorized if outcome == "not_authorized" else GrantRefused
         raise refusal(f"{caller_id} cannot set the {kind.name} grants of {user_id}: {outcome}")
     return set_grants(warehouse, request, users, masters, (kind,))
 
@@ -105,16 +125,17 @@ def stored_rights(release: Release) -> DataFrame:
 
 def _accounts(users: DataFrame, release: Release) -> DataFrame:
     """An account for every listed user. Whoever has left the list loses theirs."""
-    listed = users.withColumn("deleted", F.lit(False))
+    never = F.lit(None).cast("struct<requested_at: timestamp_ntz, request_id: bigint>")
+    listed = users.withColumns({"deleted": F.lit(False), **dict.fromkeys(_STAMPS, never)})
     if ACCOUNTS_TABLE not in release.schemas:
         return listed
     stored = release.read(ACCOUNTS_TABLE).drop("email")
     known = users.select("user_id", "email").join(stored, "user_id")
-    return known.unionByName(listed.join(stored, "user_id", "left_anti"))
+    return union_all([known, listed.join(stored, "user_id", "left_anti")])
 
 
 def _active(accounts: DataFrame) -> DataFrame:
-    return accounts.where("NOT deleted").drop("deleted")
+    return accounts.where("NOT deleted").drop("deleted", *_STAMPS)
 
 
 def _publish(draft: Draft, accounts: DataFrame) -> Release:

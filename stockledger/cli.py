@@ -14,8 +14,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockledger.access import lookups
 from stockledger.access.entitlements import NotAuthorized, require_user, scope_for_user
-from stockledger.access.tables import delete_users, set_grants, stored_rights, with_stored_grants
+from stockledger.access.grants import CATEGORY_GRANTS, STORE_GRANTS
+from stockledger.access.tables import (
+    GrantRefused,
+    delete_users,
+    set_grants,
+    set_one_users_grants,
+    stored_rights,
+    with_stored_grants,
+)
 from stockledger.operators import reports
 from stockledger.operators.positions import HUB_STORE
 from stockledger.operators.views import register_views
@@ -56,6 +65,8 @@ LIVE_TABLES = {
     "stock-outs": stock.STOCK_OUT_ALERTS.read,
     "grants": grants.read_grants,
 }
+GRANTS = {"stores": STORE_GRANTS, "categories": CATEGORY_GRANTS}
+CHOICES = {"categories": lookups.categories_in, "sub-categories": lookups.sub_categories_in}
 
 
 class UsageError(Exception):
@@ -74,7 +85,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             args.command(spark, args)
     except UsageError as error:
         parser.error(str(error))
-    except (constraints.DataQualityError, NotAuthorized, PublishConflict) as error:
+    except (constraints.DataQualityError, NotAuthorized, GrantRefused, PublishConflict) as error:
         log.error("Stopped: %s", error)
         return 1
     return 0
@@ -138,6 +149,21 @@ def run_grants(spark: SparkSession, args: Arguments) -> None:
     _deliver(stored_rights(delete_users(warehouse, accounts.requests(), accounts.users())), args)
 
 
+def run_grant(spark: SparkSession, args: Arguments) -> None:
+    """Replace one user's stores or categories now. Naming none lifts that limit."""
+    users, warehouse = FolderSource(spark, args.accounts).users(), Warehouse(spark, args.warehouse)
+    masters = published_tables(_loaded_release(warehouse))
+    change = {"caller_id": args.caller, "user_id": args.user, "items": args.to}
+    set_one_users_grants(warehouse, users, masters, GRANTS[args.kind], **change)
+    print(f"{args.user} may see these {args.kind}: {', '.join(args.to) or 'all'}")
+
+
+def run_choices(spark: SparkSession, args: Arguments) -> None:
+    """List the categories or sub-categories that a user may filter a report by."""
+    tables, scope = _scoped_tables(spark, args)
+    _deliver(CHOICES[args.kind](tables[PRODUCTS], scope), args)
+
+
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Work off arriving files into live tables, resuming where the last start ended."""
     still = FolderSource(spark, args.arrivals)
@@ -168,6 +194,8 @@ def run_job(spark: SparkSession, args: Arguments) -> None:
     options = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise UsageError(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    if args.user_id is not None:
+        require_user(FolderSource(spark, args.source).users(), args.user_id)
     _deliver(job(spark, args.source, **options), args)
 
 
@@ -250,6 +278,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--accounts", required=True, help="the folder with the users and their requests")
     add("--warehouse", required=True, help="the warehouse folder")
 
+    add = command("grant", run_grant).add_argument
+    add("kind", choices=GRANTS)
+    add("--accounts", required=True, help="the folder with the users")
+    add("--warehouse", required=True, help="the warehouse folder")
+    add("--caller", required=True, help="the administrator who makes the change")
+    add("--user", required=True, help="whose grants to replace")
+    add("--to", required=True, nargs="*", metavar="NAME", help="the new list")
+
+    add = command("choices", run_choices, _scope_options, _output_options).add_argument
+    add("kind", choices=CHOICES)
+
     add = command("stream", run_stream).add_argument
     add("job", choices=[*LINE_STREAMS, "grants", "refresh"])
     add("--arrivals", required=True, help="a growing source folder; for refresh, a notice folder")

@@ -18,7 +18,7 @@ from stockledger.plans.access import jobs
 from stockledger.sources.extract import load_tables
 from stockledger.sources.folder import FolderSource
 from stockledger.sources.warehouse import Warehouse
-from tests.support import Shop, rows
+from tests.support import Shop, at, rows
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +112,23 @@ def test_one_readers_choices_follow_their_grants_and_their_chosen_categories(spa
     assert lookups.categories_in(products, scope).collect() == [("Home",), ("Toys",)]
     assert lookups.sub_categories_in(products, scope).collect() == [("Cars",)]
     assert lookups.sub_categories_in(products, Scope()).count() == 4
+
+
+def test_replaying_a_log_after_its_latest_author_is_deleted_lifts_no_limit(spark, tmp_path):
+    shop = Shop(tmp_path / "source").store("S1", "One").store("S2", "Two").product("P", "Toys")
+    shop.user("a", admin=True).user("b", admin=True).user("u", ["S1"], ["Home"])
+    shop.request("set_stores", "b", "u", day=31).request("set_categories", "b", "u", day=31)
+    shop.request("set_stores", "a", "u", day=32, store_codes=["S2"])
+    shop.request("set_categories", "a", "u", day=32, categories=["Toys"])
+    source = FolderSource(spark, shop.request("delete_user", "b", "a", day=33).write())
+    warehouse, requests, users = Warehouse(spark, tmp_path / "w"), source.requests(), source.users()
+    for _ in range(2):
+        set_grants(warehouse, requests, users, load_tables(source))
+        assert rows(stored_rights(delete_users(warehouse, requests, users))) == [
+            ("admin_users", "b", ""),
+            ("user_category_access", "u", "Toys"),
+            ("user_store_access", "u", "S2"),
+        ]
+    change = partial(set_one_users_grants, warehouse, users, load_tables(source), grants.STORE_GRANTS)
+    with pytest.raises(ValueError, match="superseded"):
+        change(caller_id="b", user_id="u", items=[], requested_at=at(31))

@@ -16,7 +16,8 @@ def source(tmp_path_factory):
     shop.purchase(1, "S1", "P-A", 5).purchase(1, "S2", "P-A", 7).sale(20, "S1", "P-A", None)
     shop.user("admin", admin=True).user("clerk", ["S1"]).user("leaver", ["S1"])
     shop.request("set_stores", "admin", "clerk", store_codes=["S2"])
-    shop.request("delete_user", "admin", "leaver")
+    shop.user("temp").request("set_categories", "admin", "temp", categories=["Toys"])
+    shop.product("Q", "Home", "Cups").request("delete_user", "admin", "leaver")
     return shop.write()
 
 
@@ -41,6 +42,22 @@ def test_a_report_follows_the_published_grants(spark, run, tmp_path):
     assert run(command, "--user", "leaver") == 1
 
 
+def test_an_unknown_user_gets_no_report(run):
+    assert run("run user_product_report --source {source} --user nobody") == 1
+
+
+def test_a_single_grant_outlasts_a_replay_of_the_log_and_limits_the_choices(run, capsys):
+    folders = "--accounts {source} --warehouse {warehouse}"
+    assert run(f"grant categories {folders} --caller clerk --user temp --to Home") == 1
+    assert run(f"grant categories {folders} --caller admin --user temp --to Hme") == 1
+    assert run(f"grant categories {folders} --caller admin --user temp --to Home") == 0
+    assert run(f"grants {folders}") == 0
+    capsys.readouterr()
+    assert run(f"choices categories {folders} --user temp") == 0
+    printed = capsys.readouterr().out
+    assert "Home" in printed and "Toys" not in printed
+
+
 def test_csv_output_is_plain_enough_for_a_spreadsheet(run, tmp_path):
     command = "report lot --warehouse {warehouse} --stores S1 --search p_a --format csv --output"
     assert run(command, tmp_path / "out") == 0
