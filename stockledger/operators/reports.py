@@ -2,6 +2,7 @@
 
 A report shows the stock keys whose store and product are in the masters and that pass the history
 gate. Each reads the ledger once, days in stock included, and joins the masters only to totals.
+Every figure belongs to one product, so filters on products apply before the first shuffle.
 """
 
 from dataclasses import dataclass
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.predicates import Codes, contains_search, is_listed
-from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, stock_ledger
-from stockledger.operators.matching import look_up
+from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, lines_as_of, stock_ledger
+from stockledger.operators.matching import look_up, with_match_flag
 from stockledger.operators.positions import (
     HUB_STORE,
     aged_lots,
@@ -24,7 +25,8 @@ from stockledger.operators.positions import (
 from stockledger.operators.transfers import pending_stock
 from stockledger.operators.valuation import MEASURES, measure_totals, with_values
 from stockledger.sources.extract import Tables
-from stockledger.sources.feeds import PRICES, PRODUCTS, STORES
+from stockledger.sources.feeds import PRICES, PRODUCTS, STORES, Feed
+from stockledger.sources.scratch import materialize
 
 PRODUCT_DETAILS = ("user_barcode", "category", "sub_category", "item_name")
 SEARCHED_CODES = ("barcode", "sal_barcode", "user_barcode")
@@ -92,10 +94,10 @@ def lot_report(
 ) -> DataFrame:
     """Prices, the 13 measures and days in stock per stock key, sorted.
 
-    ``search`` keeps the lots whose product, lot or shelf code contains it. It comes after the
-    history gate, because a lot that does not match may be what gives its product a history.
+    ``search`` keeps the lots whose product, lot or shelf code contains it. All lots of a
+    product with a match are worked out, because one that does not match may give it its history.
     """
-    lots = aged_lots(*_stock_in(tables, as_of, scope), as_of)
+    lots = aged_lots(*_stock_in(tables, as_of, scope, search), as_of)
     shown = lots.where(passes_gate("has_history", scope.hub))
     return (
         _with_masters(with_values(shown, tables[PRICES]), tables, scope)
@@ -155,11 +157,39 @@ def _with_masters(rows: DataFrame, tables: Tables, scope: Scope) -> DataFrame:
     return look_up(named, _products_in(tables, scope), ["barcode"])
 
 
-def _stock_in(tables: Tables, as_of: date, scope: Scope) -> tuple[DataFrame, DataFrame]:
-    """The ledger and the pending stock of the stores in scope."""
-    allowed = is_listed("store_code", scope.allowed_stores)
-    ledger = stock_ledger(tables).where(is_listed("store_code", scope.stores) & allowed)
-    return ledger, pending_stock(tables, as_of, scope.stores).where(allowed)
+def _stock_in(
+    tables: Tables, as_of: date, scope: Scope, search: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ledger and the pending stock of the stores and products in scope."""
+    wanted = _wanted_barcodes(tables, as_of, scope, search)
+
+    def of_wanted(feed: Feed) -> DataFrame:
+        return tables[feed] if wanted is None else tables[feed].join(wanted, "barcode", "left_semi")
+
+    facts, allowed = Tables(of_wanted), is_listed("store_code", scope.allowed_stores)
+    ledger = stock_ledger(facts).where(is_listed("store_code", scope.stores) & allowed)
+    return ledger, pending_stock(facts, as_of, scope.stores).where(allowed)
+
+
+def _wanted_barcodes(
+    tables: Tables, as_of: date, scope: Scope, search: str | None
+) -> DataFrame | None:
+    """The products that a report can show, or None if nothing limits them.
+
+    They are stored, so that Spark knows their true size when it decides whether to broadcast them.
+    Lots are searched in the ledger, since the price list may lack them.
+    """
+    limits = (scope.categories, scope.allowed_categories, scope.sub_categories)
+    if not search and all(limit is None for limit in limits):
+        return None
+    products = _products_in(tables, scope)
+    if search:
+        lines = lines_as_of(stock_ledger(tables), as_of, scope.stores)
+        by_lot = lines.where(contains_search(["sal_barcode"], search)).select("barcode").distinct()
+        products = with_match_flag(products, "barcode", by_lot, "lot_matches").where(
+            F.col("lot_matches") | contains_search(["barcode", "user_barcode"], search)
+        )
+    return materialize(products.select("barcode"), "wanted-products")
 
 
 def _allowed_stores(tables: Tables, scope: Scope) -> DataFrame:

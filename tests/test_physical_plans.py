@@ -72,6 +72,22 @@ def test_store_grants_reach_the_scan(plan_of, name):
     assert "In(store_code" in scan.split("PushedFilters")[1]
 
 
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("store_report", {"scope": Scope(sub_categories=["Plush"])}),
+        ("product_report", {"scope": Scope(allowed_categories=["Toys"])}),
+        ("lot_report_search", {}),
+    ],
+)
+def test_product_filters_apply_before_the_first_shuffle(spark, data_dir, name, options):
+    result = JOBS[name](spark, str(data_dir / "sf0.001"), **options)
+    plan = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    (scan,) = (k for k, line in enumerate(plan) if "FileScan" in line and "sqty" in line)
+    above = (re.search("Exchange|BroadcastHashJoin.*LeftSemi", line) for line in plan[scan::-1])
+    assert "barcode" in next(found for found in above if found)[0]
+
+
 @pytest.mark.parametrize("name", ["list_users", "abc_classes", "visible_stores"])
 def test_whole_table_orders_and_wildcards_need_no_single_task_or_pairing(plan_of, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(name))
