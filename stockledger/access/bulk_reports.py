@@ -91,7 +91,7 @@ def requested_store_reports(
 
     events = materialize(transfer_events(tables, last_day), "transfer-events")
     astray = events.where("size(other_receivers) > 0")
-    corrected = _needed_corrections(request_stores, astray)
+    corrected = _needed_corrections(request_stores, astray, first_day)
     pending = union_all([events.drop("other_receivers"), _corrections(astray, corrected)])
     changes = report_changes(tables, pending, first_day, last_day, hub, apart=_CORRECTION)
 
@@ -112,11 +112,12 @@ def requested_store_reports(
     )
 
 
-def _needed_corrections(request_stores: DataFrame, astray: DataFrame) -> DataFrame:
+def _needed_corrections(request_stores: DataFrame, astray: DataFrame, first_day: date) -> DataFrame:
     """For each request and store, the groups of other receivers that its store list cuts into.
 
     No list matters before a group's first transfer, or once each of them is settled even if only
-    the destination's own receipts and the negative ones count.
+    the destination's own receipts and the negative ones count. Groups that were settled before any
+    requested day are dropped, and the others meet each distinct list once, however often it is used.
     """
     groups = (
         astray.where("booked_at = store_code OR received_qty < 0")
@@ -126,6 +127,7 @@ def _needed_corrections(request_stores: DataFrame, astray: DataFrame) -> DataFra
             F.max("txn_date").alias("last_day"),
             F.expr("sum(sent_qty) > zeroifnull(sum(received_qty)) AS stays_open"),
         )
+        .where(F.col("stays_open") | (F.col("last_day") > first_day))
         .groupBy("store_code", "other_receivers")
         .agg(
             F.min("first_day").alias("first_day"),
@@ -133,12 +135,16 @@ def _needed_corrections(request_stores: DataFrame, astray: DataFrame) -> DataFra
             F.bool_or("stays_open").alias("stays_open"),
         )
     )
-    return (
-        look_up(request_stores.where("store_codes IS NOT NULL"), groups, ["store_code"])
-        .where("txn_date >= first_day AND (stays_open OR txn_date < last_day)")
+    listing = ["store_code", "store_codes"]
+    lists = request_stores.select(*listing).dropna().distinct()
+    cut_into = (
+        look_up(lists, groups, ["store_code"])
         .withColumn("unlisted", F.array_except("other_receivers", "store_codes"))
         .where("size(unlisted) > 0")
     )
+    return look_up(request_stores, cut_into, listing).where(
+        "txn_date >= first_day AND (stays_open OR txn_date < last_day)"
+    )
 
 
 def _corrections(astray: DataFrame, needed: DataFrame) -> DataFrame:
@@ -160,30 +166,27 @@ def _corrections(astray: DataFrame, needed: DataFrame) -> DataFrame:
 def _running_figures(changes: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each wanted cell's totals through its date, and that date's own change of stock on hand.
 
-    Changes are first summed per cell and day, a table that no longer grows with the ledger. Each
-    of those sums then goes to the first date on which its cell is wanted.
+    Changes are first summed per cell and day, a table that no longer grows with the ledger. The
+    wanted dates join it as rows without a change, so one running sum per cell answers them all.
     """
     cell_days = (
-        changes.groupBy(*_CELL, "kind", F.col("txn_date").alias("changed_on"))
+        changes.groupBy(*_CELL, "kind", "txn_date")
         .agg(*_sums("qty", "cost_value", "sal_value"))
         .withColumn("category", F.explode(offered_keys("category")))
         .withColumn("sub_category", F.explode(offered_keys("sub_category")))
     )
-    dates = wanted.distinct().withColumn("previous_date", F.lag("txn_date").over(by_day(_CELL)))
-    since_previous = look_up(cell_days, dates, _CELL).where(
-        "changed_on <= txn_date AND (previous_date IS NULL OR changed_on > previous_date)"
-    )
     on_the_day = (
-        F.expr(f"sum({change}) FILTER (WHERE kind <> 'transit' AND changed_on = txn_date) {name}")
+        F.expr(f"sum({change}) FILTER (WHERE kind <> 'transit') AS {name}")
         for name, change in _DAY_CHANGES.items()
     )
+    of_wanted_cells = look_up(cell_days, wanted.select(*_CELL).distinct(), _CELL, "left_semi")
     history = so_far(by_day(_CELL))
     return (
-        union_all([since_previous, dates])
+        union_all([of_wanted_cells, wanted.withColumn("is_wanted", F.lit(True))])
         .groupBy(*_CELL, "txn_date")
-        .agg(*change_totals(), *on_the_day)
+        .agg(*change_totals(), *on_the_day, F.bool_or("is_wanted").alias("is_wanted"))
         .withColumns({name: F.sum(name).over(history) for name in TOTALS})
-        .where("shown_changes > 0")
+        .where("is_wanted AND shown_changes > 0")
     )
 
 
