@@ -1,20 +1,23 @@
 """Stock over accounting periods: snapshots, monthly statements and turnover."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.frames import union_all
 from stockledger.functions.amounts import quantity, ratio, total_quantity
-from stockledger.functions.dates import dated_through, days_inclusive, txn_month
+from stockledger.functions.dates import dated_through, days_inclusive, txn_month, wall_clock
 from stockledger.functions.windows import so_far
 from stockledger.operators.balances import key_by_day, with_running_balance
-from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements
+from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements, stock_ledger
+from stockledger.sources.extract import load_tables
+from stockledger.sources.folder import HISTORY_COLUMNS, FolderSource, is_current, is_visible_at
 from stockledger.sources.warehouse import Release, Warehouse, in_parts
 
 SNAPSHOT_TABLE = "stock_snapshots"
+_BEFORE_ANY_CHANGE = datetime(1900, 1, 1)
 
 STATEMENT_COLUMNS = {
     "PURCHASE": "purchase_qty",
@@ -54,31 +57,53 @@ def stock_snapshots(ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def write_snapshots(warehouse: Warehouse, ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Store the snapshots of some dates, and return the whole snapshot table.
+def ledger_history(source: FolderSource) -> DataFrame:
+    """Every ledger line that a source ever held, with when it was entered and removed."""
+    return stock_ledger(load_tables(source.with_history(), HISTORY_COLUMNS), keep=HISTORY_COLUMNS)
 
-    Writing a date again replaces that date only, also if it no longer has any stock.
+
+def write_snapshots(warehouse: Warehouse, history: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Store the snapshots of some dates from a :func:`ledger_history`; return the whole table.
+
+    Each is stored with the time of the latest change it knows, by the source's own clock. Writing a
+    date again replaces that date only, also if it no longer has any stock.
     """
-    written = {day.isoformat() for day in dates}
-    rows = in_parts(stock_snapshots(ledger, dates), F.col("snapshot_date").cast("string"))
+    known_at = history.agg(F.max(F.greatest(*HISTORY_COLUMNS))).first()[0] or _BEFORE_ANY_CHANGE
+    written = dict.fromkeys((day.isoformat() for day in dates), known_at.isoformat())
+    snapshots = stock_snapshots(history.where(is_visible_at(known_at)), dates)
+    rows = in_parts(snapshots, F.col("snapshot_date").cast("string"), STOCK_KEY)
     with warehouse.draft() as draft:
         draft.replace_parts(SNAPSHOT_TABLE, rows, lambda part: part in written)
-        return draft.publish().read(SNAPSHOT_TABLE)
+        times = {**snapshot_times(draft.base), **written}
+        return draft.publish(snapshots_known_at=times).read(SNAPSHOT_TABLE)
+
 
+def snapshot_times(release: Release) -> Mapping[str, str]:
+    """The date of each stored snapshot and the time of the latest change in it, as ISO text."""
+    return release.note.get("snapshots_known_at", {})
 
-def rolled_forward_stock(release: Release, ledger: DataFrame, as_of: date) -> DataFrame:
-    """The non-zero balances on any day, from the latest stored snapshot and the lines since.
 
-    This spares summing the whole history. A snapshot knows nothing of lines that were backdated
-    past it later, so write those from a refresh's cutoff on again after the refresh.
+def rolled_forward_stock(release: Release, history: DataFrame, as_of: date) -> DataFrame:
+    """The non-zero balances on any day, from the latest stored snapshot and what it lacks.
+
+    That is the current lines dated after it, and the older ones that were entered since it was
+    taken, less those that it counted and that have been removed. No other line is summed.
     """
-    lines = movements(ledger, as_of)
-    earlier = [day for day in release.parts(SNAPSHOT_TABLE) if day <= as_of.isoformat()]
+    lines = movements(history, as_of)
+    earlier = [day for day in snapshot_times(release) if day <= as_of.isoformat()]
     if earlier:
         start = max(earlier)
+        day = date.fromisoformat(start)
+        known_at = datetime.fromisoformat(snapshot_times(release)[start])
+        lacking = is_current() & (~dated_through(day) | (F.col("entered_at") > wall_clock(known_at)))
+        withdrawn = ~is_current() & dated_through(day) & is_visible_at(known_at)
+        changes = lines.where(lacking | withdrawn).withColumn(
+            "net_qty", F.expr("if(removed_at IS NULL, net_qty, -net_qty)")
+        )
         snapshot = release.read(SNAPSHOT_TABLE, parts=lambda part: part == start)
-        since = lines.where(F.col("txn_date") > date.fromisoformat(start))
-        lines = union_all([snapshot.withColumnRenamed("stock_qty", "net_qty"), since])
+        lines = union_all([snapshot.withColumnRenamed("stock_qty", "net_qty"), changes])
+    else:
+        lines = lines.where(is_current())
     balances = lines.groupBy(*STOCK_KEY).agg(total_quantity("net_qty").alias("stock_qty"))
     return balances.where("stock_qty <> 0")
 

@@ -71,8 +71,9 @@ def month_end_snapshots(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store the closing stock of the latest month ends, and return the snapshot table."""
-    ledger, warehouse = ledger_of(spark, source_dir), warehouse_at(spark, warehouse_dir)
-    return periods.write_snapshots(warehouse, ledger, month_ends(as_of, months))
+    history = periods.ledger_history(FolderSource(spark, source_dir))
+    warehouse = warehouse_at(spark, warehouse_dir)
+    return periods.write_snapshots(warehouse, history, month_ends(as_of, months))
 
 
 def rolled_forward_stock(
@@ -82,11 +83,12 @@ def rolled_forward_stock(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Give a day's stock from the previous month end's snapshot, storing that if it is missing."""
-    ledger, warehouse = ledger_of(spark, source_dir), warehouse_at(spark, warehouse_dir)
+    history = periods.ledger_history(FolderSource(spark, source_dir))
+    warehouse = warehouse_at(spark, warehouse_dir)
     (month_before,) = month_ends(as_of.replace(day=1), 1)
-    if month_before.isoformat() not in warehouse.current().parts(periods.SNAPSHOT_TABLE):
-        periods.write_snapshots(warehouse, ledger, [month_before])
-    return periods.rolled_forward_stock(warehouse.current(), ledger, as_of)
+    if month_before.isoformat() not in periods.snapshot_times(warehouse.current()):
+        periods.write_snapshots(warehouse, history, [month_before])
+    return periods.rolled_forward_stock(warehouse.current(), history, as_of)
 
 
 def monthly_stock_statement(

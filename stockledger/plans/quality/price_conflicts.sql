@@ -8,4 +8,4 @@ FROM (
     WINDOW lot AS (PARTITION BY sal_barcode)
 )
 GROUP BY sal_barcode, cpu, mrp
-HAVING greatest(barcode_count, count(DISTINCT sal_cpu), count(DISTINCT sal_price)) > 1
+HAVING count(DISTINCT (barcode, sal_cpu, sal_price)) > 1

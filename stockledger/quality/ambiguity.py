@@ -26,7 +26,7 @@ def status_summary(tables: Tables) -> DataFrame:
 
 
 def price_conflicts(price_rows: DataFrame) -> DataFrame:
-    """Lots that the price list holds under several barcodes, costs or retail prices.
+    """Lots whose rows in the price list differ in barcode, cost or retail price, even by a null.
 
     ``cpu`` and ``mrp`` are the maxima that stock is valued at. ``mixes_rows`` is true where no one
     source row has that pair of prices.
@@ -40,6 +40,8 @@ def price_conflicts(price_rows: DataFrame) -> DataFrame:
             *(F.min(price).alias(f"lowest_{price}") for price in ("cpu", "mrp")),
             *(F.max(price).alias(price) for price in ("cpu", "mrp")),
             F.expr("NOT max(struct(cpu, mrp)).mrp <=> max(mrp) AS mixes_rows"),
+            F.expr("min(struct(barcode, cpu, mrp)) < max(struct(barcode, cpu, mrp)) AS differs"),
         )
-        .where("barcode_count > 1 OR lowest_cpu < cpu OR lowest_mrp < mrp")
+        .where("differs")
+        .drop("differs")
     )

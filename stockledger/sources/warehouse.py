@@ -6,7 +6,7 @@ so they never see half a job, and no published file is ever changed.
 """
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -27,14 +27,15 @@ class PublishConflict(RuntimeError):
     """Another job published while this one was running."""
 
 
-def in_parts(rows: DataFrame, part: Column) -> DataFrame:
+def in_parts(rows: DataFrame, part: Column, order: Sequence[str] = ()) -> DataFrame:
     """Label rows for :meth:`Draft.replace_parts` and gather them into files of a useful size.
 
     Rebalancing merges small parts into one task and splits a large part over many. Parts are too
-    few to fall evenly on the tasks in between those sizes, so each is salted as well.
+    few to fall evenly on the tasks in between those sizes, so each is salted as well. Files are
+    sorted by ``order``, so that filters on those columns can skip most of their pages.
     """
     labelled = rows.withColumns({PART: part, "salt": F.expr(f"pmod(hash(*), {SALTS_PER_PART})")})
-    return labelled.hint("rebalance", PART, "salt").drop("salt")
+    return labelled.hint("rebalance", PART, "salt").drop("salt").sortWithinPartitions(PART, *order)
 
 
 @dataclass(frozen=True)

@@ -2,11 +2,11 @@
 
 import pytest
 
-from stockledger.analytics.periods import write_snapshots
+from stockledger.analytics.periods import ledger_history, write_snapshots
 from stockledger.plans.analytics import jobs
-from stockledger.plans.inputs import ledger_of
+from stockledger.sources.folder import FolderSource
 from stockledger.sources.warehouse import Warehouse
-from tests.support import Shop, june, rows
+from tests.support import Shop, at, june, rows
 
 
 @pytest.fixture
@@ -61,7 +61,25 @@ def test_stock_that_no_inflow_covers_counts_as_oldest(spark, shop):
 
 def test_writing_a_snapshot_again_replaces_only_that_date(spark, shop, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    ledger = ledger_of(spark, shop.purchase(-5, "S", "P-A", 4).write())
+    ledger = ledger_history(FolderSource(spark, shop.purchase(-5, "S", "P-A", 4).write()))
     assert write_snapshots(warehouse, ledger, [june(0), june(30)]).count() == 2
-    sold_out = ledger_of(spark, shop.sale(-1, "S", "P-A", 4).write())
+    sold_out = ledger_history(FolderSource(spark, shop.sale(-1, "S", "P-A", 4).write()))
     assert rows(write_snapshots(warehouse, sold_out, [june(30)])) == [(june(0), "S", "P", "P-A", 4)]
+
+
+def test_a_reused_snapshot_is_corrected_for_backdated_inserts_edits_and_deletes(spark, tmp_path):
+    def source(name, changed_at):
+        shop = Shop(tmp_path / name).purchase(-9, "S", "P-A", 10).purchase(-9, "S", "Q-A", 10)
+        shop.sale(-8, "S", "Q-A", 5, removed_at=at(-7)).sale(-5, "S", "Q-A", 1, removed_at=changed_at)
+        return shop.purchase(-5, "S", "R-A", 3, removed_at=changed_at)
+
+    def stock(shop):
+        rolled = jobs.rolled_forward_stock(spark, shop.write(), warehouse_dir=str(tmp_path / "w"))
+        return rows(rolled, "barcode", "stock_qty")
+
+    assert stock(source("then", None)) == [("P", 10), ("Q", 9), ("R", 3)]
+    now = source("now", at(2)).sale(-1, "S", "P-A", 4, entered_at=at(2))
+    now.sale(-5, "S", "Q-A", 2, entered_at=at(2)).sale(9, "S", "Q-A", 1)
+    now.sale(-5, "S", "P-A", 7, entered_at=at(2), removed_at=at(3))
+    assert stock(now) == [("P", 6), ("Q", 7)]
+    assert Warehouse(spark, tmp_path / "w").current().number == 1

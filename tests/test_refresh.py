@@ -117,7 +117,7 @@ def test_stored_lines_without_a_date_outlive_every_window(spark, tmp_path):
     source = FolderSource(spark, Shop(tmp_path / "source").count(None, "S", "P-A", 9).write())
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     with warehouse.draft() as draft:
-        undated = by_month(conform(source.rows(ADJUSTMENTS), ADJUSTMENTS))
+        undated = by_month(conform(source.rows(ADJUSTMENTS), ADJUSTMENTS), ADJUSTMENTS)
         draft.replace_parts(ADJUSTMENTS.table, undated, lambda part: True)
         draft.publish()
     with warehouse.draft() as draft:
@@ -168,3 +168,14 @@ def test_checks_can_stop_their_caller(source):
         constraints.require_no_violations(source)
     with pytest.raises(DataQualityError, match="^store "):
         constraints.require_master_integrity(constraints.unchecked_masters(source))
+
+
+def test_published_files_are_sorted_by_store_and_lot(spark, tmp_path):
+    shop = Shop(tmp_path / "source")
+    for n in range(200):
+        shop.sale(1 + n % 9, f"S{n * 7 % 5}", f"P{n * 3 % 8}-A", n)
+    source = FolderSource(spark, shop.write())
+    release = refresh(source, Warehouse(spark, tmp_path / "warehouse"), FIRST_RUN).release
+    for file in published_tables(release)[SALES].inputFiles():
+        keys = spark.read.parquet(file).select("store_code", "sal_barcode").collect()
+        assert keys == sorted(keys)
