@@ -1,7 +1,8 @@
 """Refreshing the warehouse from source extracts as they are finished.
 
 Half an extract would delete good lines, so the stream does not follow the extracts' data files. It
-follows notices, each written only once its extract is complete.
+follows notices, each written only once its extract is complete. A notice names the extract before
+it and waits for that one, so the order in which notices arrive does not matter.
 """
 
 import json
@@ -9,7 +10,7 @@ import logging
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockledger.refresh.bookmarks import DEFAULT_OVERLAP_DAYS
@@ -21,13 +22,22 @@ from stockledger.streaming.sinks import start
 
 log = logging.getLogger(__name__)
 
-NOTICE_SCHEMA = "taken_at timestamp_ntz, folder string"
+NOTICE_SCHEMA = "taken_at timestamp_ntz, folder string, follows timestamp_ntz"
 
 
-def announce_extract(spark: SparkSession, inbox: str, folder: str, taken_at: datetime) -> None:
-    """Give notice that a source folder holds all rows that were visible at ``taken_at``."""
-    notice = json.dumps({"taken_at": taken_at.isoformat(), "folder": folder})
-    SharedFolder(spark, inbox).create_text(f"{taken_at:%Y%m%dT%H%M%S}-{uuid4().hex}.json", notice)
+def announce_extract(
+    spark: SparkSession, inbox: str, folder: str, taken_at: datetime, follows: datetime | None
+) -> None:
+    """Give notice that a source folder holds all rows that were visible at ``taken_at``.
+
+    ``follows`` is the time of the extract before it. None waits for nothing: use it for the first
+    extract, or to give up on one that was lost.
+    """
+    if follows is not None and follows >= taken_at:
+        raise ValueError(f"the extract of {taken_at} cannot follow that of {follows}")
+    notice = {"taken_at": taken_at, "folder": folder, "follows": follows}
+    name = f"{_name_prefix(taken_at)}-{uuid4().hex}.json"
+    SharedFolder(spark, inbox).create_text(name, json.dumps(notice, default=datetime.isoformat))
 
 
 def start_refreshes(
@@ -36,22 +46,38 @@ def start_refreshes(
     every: str | None = None,
     overlap_days: int = DEFAULT_OVERLAP_DAYS,
 ) -> StreamingQuery:
-    """Apply each announced extract as one refresh, in time order.
+    """Apply each announced extract as one refresh, once the one before it is applied or has failed.
 
     An extract that is no newer than the warehouse is skipped, which makes repeated notices and
-    repeated batches harmless. One that fails its checks changes nothing, and the stream goes on.
+    repeated batches harmless. One that fails its checks changes nothing, and the stream goes on; it
+    is tried again on each arrival until a later one has been applied.
     """
     spark = warehouse.spark
 
-    def apply(notices: DataFrame, _batch_id: int) -> None:
-        # A notice is two values. The rows of its extract are read and written by the executors.
-        for taken_at, folder in sorted(notices.distinct().collect()):
-            latest = refreshed_at(warehouse.current())
-            if latest is not None and taken_at <= latest:
-                log.info("Skipped the extract of %s: the warehouse is as of %s", taken_at, latest)
-            else:
-                refresh(FolderSource(spark, folder).at(taken_at), warehouse, taken_at, overlap_days)
+    def apply(_arrived: DataFrame, _batch_id: int) -> None:
+        # An arrival may free notices that earlier batches left waiting, so the inbox is consulted.
+        reached = refreshed_at(warehouse.current())
+        for taken_at, folder, follows in _notices_from(spark, inbox, reached):
+            if reached is not None and taken_at <= reached:
+                continue
+            if follows is not None and (reached is None or reached < follows):
+                log.warning("The extract of %s waits for that of %s", taken_at, follows)
+                continue
+            refresh(FolderSource(spark, folder).at(taken_at), warehouse, taken_at, overlap_days)
+            reached = taken_at
 
     reader = spark.readStream.options(**STREAM_OPTIONS)
     notices = reader.json(f"{inbox}/*.json", NOTICE_SCHEMA, mode="FAILFAST")
     return start(notices.writeStream.foreachBatch(apply), warehouse.files.folder, every)
+
+
+def _notices_from(spark: SparkSession, inbox: str, moment: datetime | None) -> list[Row]:
+    """The notices from about a given time on, in order. Older ones are told by name and not read."""
+    files, first = SharedFolder(spark, inbox), _name_prefix(moment) if moment else ""
+    paths = [files.location(name) for name in files.matching("*.json") if name >= first]
+    notices = spark.read.json(paths, NOTICE_SCHEMA, mode="FAILFAST").collect() if paths else []
+    return sorted(notices, key=lambda notice: (notice.taken_at, notice.folder))
+
+
+def _name_prefix(taken_at: datetime) -> str:
+    return f"{taken_at:%Y%m%dT%H%M%S}"

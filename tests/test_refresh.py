@@ -63,6 +63,12 @@ def test_the_window_carries_changes_from_its_cutoff_day_on_and_no_earlier(runs):
     ]
 
 
+def test_a_clock_that_runs_backwards_is_refused(source, warehouse, runs):
+    before = warehouse.current()
+    outcome = refresh(source.at(at(10)), warehouse, at(10))
+    assert "cannot go back" in outcome.error and warehouse.current() == before
+
+
 def test_masters_are_replaced_and_an_empty_extract_empties_its_window(runs):
     before, after = (published_tables(run.release) for run in runs)
     assert rows(after[STORES]) == [("S", "New")]

@@ -159,10 +159,11 @@ def test_the_latest_grant_request_wins_whenever_it_arrives(spark, shop, deliver)
 def test_extracts_apply_in_time_order_and_a_bad_one_does_not_end_the_stream(spark, shop, folder):
     shop.sale(1, "S", "P-A", 1).sale(5, "S", "P-A", None, removed_at=at(6)).sale(9, "S", "P-A", 2)
     source_dir, inbox, warehouse = shop.write(), f"{folder}-inbox", Warehouse(spark, folder)
+    follows = {1: None, 5: at(1, 23), 9: at(5, 23)}
 
     def announce(*days):
         for day in days:
-            extracts.announce_extract(spark, inbox, source_dir, at(day, 23))
+            extracts.announce_extract(spark, inbox, source_dir, at(day, 23), follows[day])
         extracts.start_refreshes(inbox, warehouse).awaitTermination()
         return warehouse.current()
 
@@ -171,3 +172,15 @@ def test_extracts_apply_in_time_order_and_a_bad_one_does_not_end_the_stream(spar
     assert (release.number, refreshed_at(release)) == (2, at(9, 23))
     assert rows(daily_totals(release)) == [("sale", june(1), 1, 1), ("sale", june(9), 1, 2)]
     assert announce(9, 1) == release
+
+
+def test_an_extract_waits_for_the_one_before_it_across_a_stop(spark, shop, folder):
+    # Run in order, the second refresh starts too late to see the backdated sale.
+    shop.sale(-35, "S", "P-A", 1).sale(-90, "S", "P-A", 2, entered_at=at(-10))
+    source_dir, inbox, warehouse = shop.write(), f"{folder}-inbox", Warehouse(spark, folder)
+    april, may = at(-31, 23), at(0, 23)
+    for taken_at, follows, reached in ((may, april, None), (april, None, may)):
+        extracts.announce_extract(spark, inbox, source_dir, taken_at, follows)
+        extracts.start_refreshes(inbox, warehouse).awaitTermination()
+        assert refreshed_at(warehouse.current()) == reached
+    assert rows(daily_totals(warehouse.current())) == [("sale", june(-35), 1, 1)]
