@@ -230,7 +230,7 @@ def _scoped_tables(
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.export:
         settings, table = args.export
-        export_table(rows, table, **json.loads(Path(settings).read_text()))
+        export_table(rows, table, replace=args.replace, **json.loads(Path(settings).read_text()))
     elif args.output and args.format == "csv":
         # As text, lists can be written and decimals have no exponent. Spaces in codes must stay.
         as_text = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
@@ -338,5 +338,6 @@ def _output_options(parser: argparse.ArgumentParser) -> None:
     add("--output", help="write the whole result to this new folder")
     add("--export", nargs=2, metavar=("JSON", "TABLE"), help="or load it into a new database table")
     add = parser.add_argument
+    add("--replace", action="store_true", help="let --export empty and refill an existing table")
     add("--format", choices=["parquet", "csv", "json", "orc"], default="parquet")
     add("--show", type=int, default=50, metavar="ROWS", help="rows to print without --output")

@@ -60,6 +60,10 @@ class Master(Feed):
     key: str
     may_repeat: bool = False  # whether the source may rightly hold several rows per key
 
+    @property
+    def source_key(self) -> str:
+        return next(field.source_name for field in self.fields if field.name == self.key)
+
 
 @dataclass(frozen=True)
 class Fact(Feed):
