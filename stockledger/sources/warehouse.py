@@ -131,12 +131,11 @@ class Draft:
         """Replace a table whole, even with no rows."""
         self._folders[table] = {"all": self._write(table, rows)}
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table as a new part, and return them as stored."""
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table as a new part."""
         part = f"added_{self.base.number + 1}"
         folder = self._write(table, rows, subfolder=f"{table}_added")
         self._folders[table] = {**self._folders.get(table, {}), part: folder}
-        return self.preview().read(table, parts=lambda other: other == part)
 
     def replace_parts(self, table: str, rows: DataFrame, replaced: PartFilter) -> None:
         """Replace some parts of a table with rows that were labelled by :func:`in_parts`.

@@ -58,14 +58,13 @@ class TotalsTable:
     name: str
     combine: Reduce
 
-    def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Add a batch's rows, and return them combined and stored."""
-        return _append(draft, self.name, self.combine(rows), self.combine)
+    def add(self, draft: Draft, rows: DataFrame) -> None:
+        """Add a batch's rows."""
+        _append(draft, self.name, self.combine(rows), self.combine)
 
-    def read(self, release: Release, keys: DataFrame | None = None) -> DataFrame:
-        """The combined results, of some keys or of all. Other keys' rows are not combined."""
-        rows = release.read(self.name)
-        return self.combine(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+    def read(self, release: Release) -> DataFrame:
+        """The combined results."""
+        return self.combine(release.read(self.name))
 
 
 @dataclass(frozen=True)
@@ -93,22 +92,24 @@ class KeyedTable:
         return latest.drop("newest")
 
 
-def derive_from_totals(totals: TotalsTable, derive: Reduce, result: KeyedTable) -> Apply:
-    """A batch step that adds to ``totals``, and derives ``result`` anew for the keys it touched."""
+def derive_into(result: KeyedTable, derive: Reduce) -> Apply:
+    """A batch step for a stream that gives the whole state of each key it touches, as one row.
+
+    The rows of those keys in ``result`` are derived anew. Nothing stored is read for that, so the
+    cost of a batch follows the batch, not the history.
+    """
 
-    def apply(draft: Draft, lines: DataFrame) -> None:
-        added = totals.add(draft, lines)
-        if totals.name in draft.base.schemas:
-            touched = added.select(*result.key).distinct()
-            result.upsert(draft, derive(totals.read(draft.preview(), touched)), touched)
-        else:
-            # The first batch, often the whole backlog, has nothing stored to be merged with.
-            result.upsert(draft, derive(added))
+    def apply(draft: Draft, states: DataFrame) -> None:
+        states.persist()
+        try:
+            result.upsert(draft, derive(states), touched=states.select(*result.key))
+        finally:
+            states.unpersist()
 
     return apply
 
 
-def _append(draft: Draft, table: str, rows: DataFrame, reduce: Reduce) -> DataFrame:
+def _append(draft: Draft, table: str, rows: DataFrame, reduce: Reduce) -> None:
     if len(draft.base.parts(table)) >= MAX_APPENDED_BATCHES:
         draft.replace(table, reduce(draft.base.read(table)))
-    return draft.append(table, rows)
+    draft.append(table, rows)

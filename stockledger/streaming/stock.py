@@ -5,30 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockledger.analytics.sales import daily_sales
-from stockledger.functions.amounts import total_quantity
-from stockledger.operators.balances import net_by_day
+from stockledger.functions.amounts import quantity, total_quantity
 from stockledger.operators.cycles import stock_outs
 from stockledger.operators.ledger import LEDGER_SCHEMA, STOCK_KEY, movements, stock_ledger
-from stockledger.operators.transfers import DOCUMENT_LOT, reconcile, transfer_lines, transfer_totals
+from stockledger.operators.transfers import DOCUMENT_LOT, TRANSFER_KEY, transfer_lines
 from stockledger.sources.extract import load_tables
 from stockledger.sources.feeds import SALES
 from stockledger.sources.folder import FolderSource, is_current
-from stockledger.streaming.sinks import (
-    KeyedTable,
-    TotalsTable,
-    derive_from_totals,
-    publish_batches,
-    start,
-)
+from stockledger.streaming.day_totals import day_rows, track_days
+from stockledger.streaming.sinks import KeyedTable, derive_into, publish_batches, start
 
 BALANCES = KeyedTable("stock_balances", STOCK_KEY)
 DAILY_SALES = KeyedTable("daily_sales", ("store_code", "txn_date"))
 OPEN_TRANSFERS = KeyedTable("open_transfers", DOCUMENT_LOT)
 STOCK_OUT_ALERTS = KeyedTable("stock_out_alerts", STOCK_KEY)
 
-_TRANSFER_TOTALS = TotalsTable("transfer_totals", transfer_totals)
-_DAILY_NET = TotalsTable("daily_net", net_by_day)
-
 
 def start_ledger(arrivals: FolderSource, folder: str, every: str | None = None) -> StreamingQuery:
     """Append every posted line to a ledger table exactly once, however late its date."""
@@ -71,15 +62,33 @@ def start_transfer_matching(
 ) -> StreamingQuery:
     """Keep ``OPEN_TRANSFERS``: the dispatches that have not been fully received.
 
-    A receipt may come before its dispatch, and a correction may reopen a transfer, so the totals of
-    all transfers are kept. Each batch matches again only the documents and lots that it names.
+    A receipt may come before its dispatch, and a correction may reopen a transfer, so Spark's state
+    store keeps every document's lot: what was received of it, and its few dispatch lines.
     """
 
-    def still_open(totals: DataFrame) -> DataFrame:
-        return reconcile(totals).where("pending_qty > 0")
+    def still_open(states: DataFrame) -> DataFrame:
+        return (
+            states.select("*", F.inline("dispatches"))
+            .groupBy(*TRANSFER_KEY)
+            .agg(
+                F.min("dispatch_date").alias("first_dispatch_date"),
+                total_quantity("sent_qty").alias("sent_qty"),
+                F.max("received_qty").alias("received_qty"),
+            )
+            .withColumn("pending_qty", quantity("sent_qty - received_qty"))
+            .where("pending_qty > 0")
+        )
 
-    apply = derive_from_totals(_TRANSFER_TOTALS, still_open, OPEN_TRANSFERS)
-    return publish_batches(transfer_lines(load_tables(arrivals)), folder, apply, every)
+    dispatch = F.when(F.isnotnull("sent_qty"), F.struct("store_code", "dispatch_date", "sent_qty"))
+    states = (
+        transfer_lines(load_tables(arrivals))
+        .groupBy(*DOCUMENT_LOT)
+        .agg(
+            total_quantity("received_qty").alias("received_qty"),
+            F.collect_list(dispatch).alias("dispatches"),
+        )
+    )
+    return publish_batches(states, folder, derive_into(OPEN_TRANSFERS, still_open), every)
 
 
 def start_stock_out_alerts(
@@ -88,8 +97,8 @@ def start_stock_out_alerts(
     """Keep ``STOCK_OUT_ALERTS``: every day on which a store ran out of a lot.
 
     A backdated line shifts all later balances of its key, and may add, move or disprove alerts. So
-    each batch derives the alerts of the keys it touches anew, from their stored daily movements.
+    each batch derives the alerts of the keys it touches anew, from the daily movements in their state.
     """
-    apply = derive_from_totals(_DAILY_NET, stock_outs, STOCK_OUT_ALERTS)
-    lines = movements(stock_ledger(load_tables(arrivals))).select(*STOCK_KEY, "txn_date", "net_qty")
-    return publish_batches(lines, folder, apply, every)
+    states = track_days(movements(stock_ledger(load_tables(arrivals))))
+    apply = derive_into(STOCK_OUT_ALERTS, lambda touched: stock_outs(day_rows(touched)))
+    return publish_batches(states, folder, apply, every)

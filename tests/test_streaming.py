@@ -12,7 +12,7 @@ from stockledger.refresh.job import refreshed_at
 from stockledger.refresh.totals import daily_totals
 from stockledger.sources.extract import load_tables
 from stockledger.sources.folder import FolderSource
-from stockledger.sources.warehouse import Draft, Warehouse
+from stockledger.sources.warehouse import Draft, Release, Warehouse
 from stockledger.streaming import extracts, grants, sinks, stock
 from tests.chains import messy_chain
 from tests.support import Shop, assert_matches_sql, at, june, rows
@@ -138,6 +138,25 @@ def test_backdated_lines_move_and_withdraw_alerts_also_across_a_rewrite(shop, de
     assert alerts() == [untouched]
 
 
+@pytest.mark.parametrize("job", [stock.start_transfer_matching, stock.start_stock_out_alerts])
+def test_a_small_batch_touches_one_key_and_reads_no_stored_table(spark, shop, folder, job, monkeypatch):
+    def catch_up():
+        query = job(FolderSource(spark, shop.write()).streaming(), folder)
+        query.awaitTermination()
+        return query.lastProgress
+
+    for n in range(300):
+        shop.dispatch(1, "W", "S", f"P{n}-A", 5)
+    catch_up()
+    shop.dispatch(2, "W", "S", "P0-A", 1)
+    read, opened = Release.read, []
+    monkeypatch.setattr(Release, "read", lambda *a, **k: opened.append(a[1]) or read(*a, **k))
+    progress = catch_up()
+    (state,) = progress["stateOperators"]
+    assert (progress["numInputRows"], state["numRowsUpdated"], state["numRowsTotal"]) == (1, 1, 300)
+    assert opened == []
+
+
 def test_the_latest_grant_request_wins_whenever_it_arrives(spark, shop, deliver):
     def job(arrivals, folder):
         still = FolderSource(arrivals.spark, arrivals.folder)
