@@ -90,8 +90,8 @@ def flat_bytes(strings: pa.Array) -> np.ndarray:
     """The bytes of all values of a string array, one after another and without a copy."""
     wide = strings.cast(pa.large_binary())
     _, offsets, data = wide.buffers()
-    bounds = np.frombuffer(offsets, np.int64)
-    return np.frombuffer(data or b"", np.uint8)[bounds[wide.offset] : bounds[wide.offset + len(wide)]]
+    start, stop = np.frombuffer(offsets, np.int64)[[wide.offset, wide.offset + len(wide)]]
+    return np.frombuffer(data or b"", np.uint8)[start:stop]
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

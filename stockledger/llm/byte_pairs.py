@@ -130,7 +130,7 @@ class BytePairCodec:
 
 
 class _PairIndex:
-    """From each pair of tokens, named by the rank of its merge, to the positions where it occurs."""
+    """From each pair of tokens, named by the rank of its merge, to where it occurs."""
 
     def __init__(self):
         self._positions: dict[int, list[np.ndarray]] = {}
@@ -169,7 +169,8 @@ def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[bounds] = True
     offsets = np.flatnonzero(cut)
     buffers = pa.py_buffer(offsets), pa.py_buffer(data)
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers), offsets.searchsorted(bounds)
+    runs = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+    return runs, offsets.searchsorted(bounds)
 
 
 def _concatenate(lists: pa.Array, chosen: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

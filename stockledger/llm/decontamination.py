@@ -1,4 +1,4 @@
-"""Finding benchmark passages in a corpus with a positional inverted index. DataFrame functions only.
+"""Finding benchmark passages with a positional inverted index. DataFrame functions only.
 
 The index is a stored table of postings: which term stands at which position of which document.
 Each task writes the postings of its own documents sorted by term, so building it takes no shuffle
@@ -68,7 +68,8 @@ class PositionalIndex:
         )
         if only_terms_of is not None:
             wanted = _vocabulary(only_terms_of).withColumn("wanted", F.lit(True))
-            table = table.join(wanted, "term", "left").where("wanted OR term IS NULL").drop("wanted")
+            marked = table.join(wanted, "term", "left")
+            table = marked.where("wanted OR term IS NULL").drop("wanted")
         return cls(store(table.sortWithinPartitions("term"), "postings"))
 
     def postings(self) -> DataFrame:
@@ -160,7 +161,7 @@ def _vocabulary(phrases: DataFrame) -> DataFrame:
 
 
 def windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each ``item_id`` with every run of so many of its words, as a ``phrase`` id and its ``terms``.
+    """Each ``item_id`` with every run of so many words, as a ``phrase`` id and its ``terms``.
 
     A shorter item is one window, and an item without words has none.
     """
@@ -179,7 +180,7 @@ def windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """Where windows of benchmark items occur: ``doc_id``, ``item_id``, word positions, ``exact``."""
+    """Where benchmark windows occur: ``doc_id``, ``item_id``, word positions, ``exact``."""
     phrases = windows(benchmark, window_words)
     index = PositionalIndex.build(docs, only_terms_of=phrases)
     matches = index.search(phrases, slop).join(index.documents(), "row")
@@ -228,8 +229,8 @@ def measure_contamination(
     """The :func:`contamination` of every row of ``docs``, through an index that is removed again.
 
     Null and empty texts have no words. Rows that repeat or lack a ``doc_id`` are each judged by
-    their own text. An item without an id hits words but is not listed, and a repeated item is listed
-    once. Other columns are not read. No documents give no rows, and no items give no hits.
+    their own text. An item without an id hits words but is not listed, and a repeated item is
+    listed once. Other columns are not read. No documents give no rows, and no items give no hits.
     """
 
     def job() -> DataFrame:

@@ -43,19 +43,18 @@ class Folder:
     """Maps a text to lower-case words between single spaces, with look-alikes made plain.
 
     Digits become letters only in a word that has a letter, and signs only before a letter or digit,
-    so ``455`` and ``stop!`` stay what they are. Invisible characters vanish. Accents stay, since they
-    tell words apart.
+    so ``455`` and ``stop!`` stay what they are. Invisible characters vanish. Accents stay, since
+    they tell words apart.
     """
 
     def __init__(self):
         # Both cases of a letter fold alike, so that folding never depends on capitals.
         plain = {like.lower(): letter for letter, likes in HOMOGLYPHS.items() for like in likes}
-        kinds, folded = zip(*(_fold_character(chr(c), plain) for c in range(_TABLE_SIZE)), strict=True)
+        entries = [_fold_character(chr(point), plain) for point in range(_TABLE_SIZE)]
+        shifts = [ord(folded) - point for point, (_, folded) in enumerate(entries)]
         # Higher planes hold ideographs, which read the last entry and stay as they are.
-        self._kinds = np.array([*kinds, _LETTER], np.uint8)
-        self._shifts = np.append(np.array(list(map(ord, folded))) - np.arange(_TABLE_SIZE), 0).astype(
-            np.int32
-        )
+        self._kinds = np.array([*(kind for kind, _ in entries), _LETTER], np.uint8)
+        self._shifts = np.array([*shifts, 0], np.int32)
 
     def fold(self, text: str) -> str:
         """The folded words, with a space before and after each."""

@@ -1,10 +1,10 @@
 """Extracting the main text of web pages as a maximum-scoring subsequence.
 
-After Pasternack and Roth, "Extracting Article Text from the Web" (2009). Every word of a page scores
-above zero and every tag below, and one linear scan finds the contiguous region with the best total.
-If labelled pages have a kind of token inside their content with probability ``p``, such a word
-scores ``-log(1 - p)`` and such a tag ``log(p)``. So the words of link lists earn next to nothing,
-paragraph breaks cost next to nothing, and the tags around an article are dear to cross.
+After Pasternack and Roth, "Extracting Article Text from the Web" (2009). Every word of a page
+scores above zero and every tag below, and one linear scan finds the contiguous region with the best
+total. If labelled pages have a kind of token inside their content with probability ``p``, such a
+word scores ``-log(1 - p)`` and such a tag ``log(p)``. So the words of link lists earn next to
+nothing, paragraph breaks cost next to nothing, and the tags around an article are dear to cross.
 """
 
 import math
@@ -161,8 +161,8 @@ def extract_main_text(
     """The ``keep`` columns, the main ``text`` of each row's whole ``html``, and its ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by a newline. A page that is null, empty or all furniture has an empty text. Repeated rows
-    stay repeated, other columns are not read, and an empty table gives an empty result.
+    joined by a newline. A page that is null, empty or all furniture has an empty text. Repeated
+    rows stay repeated, other columns are not read, and an empty table gives an empty result.
     """
     extracted = map_texts(
         pages, lambda block: [weights.main_texts(block.to_pylist())], "text string", keep, "html"

@@ -62,7 +62,7 @@ _NAME_WORD = re.compile(r"[a-z]+")
 
 
 class Context(NamedTuple):
-    """What the open elements say about a place in a page. ``container`` is the nearest named one."""
+    """What the open elements say about a place. ``container`` is the nearest named one."""
 
     element: str = ""
     block: str = ""

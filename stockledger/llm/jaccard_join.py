@@ -8,8 +8,8 @@ open only the groups that pass. Spark runs it in five steps, none of which can l
    has is similar to none, and leaves the join. So do all but one of a set's exact copies.
 2. The tokens of each remaining set are ordered by their number of sets, rarest first.
 3. Sets are sorted by a min-hash signature and cut into groups of bounded size.
-4. The matrix is sparse, a table of (token, group). Two similar sets must share one of the rarest few
-   tokens of each, so only those are entered, and frequent shingles join nothing.
+4. The matrix is sparse, a table of (token, group). Two similar sets must share one of the rarest
+   few tokens of each, so only those are entered, and frequent shingles join nothing.
 5. Groups that meet there are compared, by the bound and then exactly (:mod:`.token_groups`).
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
@@ -170,9 +170,9 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _ranked_sets(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct sets that may have a link, as :class:`Member` columns and a ``signature``.
 
-    A set shares at least ``percent`` of its tokens with any partner, so their rarest common token is
-    among its first ``n_indexed``. With a partner that is no smaller it shares more, and that token
-    is among its first ``n_probes``.
+    A set shares at least ``percent`` of its tokens with any partner, so their rarest common token
+    is among its first ``n_indexed``. With a partner that is no smaller it shares more, and that
+    token is among its first ``n_probes``.
     """
     sets = store(
         profiles.where("shingles IS NOT NULL AND doc_id IS NOT NULL")
@@ -224,8 +224,8 @@ def _spokes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ).join(crowds, "hub_set", "left_semi")
     trials = look_up(keyed, crowds, ["key"]).select("set_id", "hub_set").distinct()
     paired = look_up(trials.join(sets.drop("typicality"), "set_id"), hubs, ["hub_set"])
-    percent = similarity.percent
-    linked = f"{100 + percent}L * size(array_intersect(shared, core)) >= {percent} * (size + hub_size)"
+    overlap = F.size(F.array_intersect("shared", "core")).cast("bigint")
+    linked = (100 + similarity.percent) * overlap >= similarity.percent * F.expr("size + hub_size")
     best = F.max_by("hub", F.struct("typicality", "hub")).alias("hub")
     return store(paired.where(linked).groupBy("set_id", "doc_id").agg(best), "spokes")
 
@@ -273,8 +273,9 @@ def _group_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
     )
     families = matrix.select("token", "family").distinct()
     foreign = look_up(probes, families, ["token"]).where("own_family <> family")
-    sizes_fit = f"smallest <= other_largest AND 100 * largest >= {similarity.percent} * other_smallest"
-    met = look_up(foreign, matrix, ["token", "family"]).where(sizes_fit)
+    met = look_up(foreign, matrix, ["token", "family"]).where(
+        f"smallest <= other_largest AND 100 * largest >= {similarity.percent} * other_smallest"
+    )
     pairs = met.selectExpr("least(group, other) AS group", "greatest(group, other) AS other")
     return store(pairs.distinct(), "group-pairs")
 

@@ -28,7 +28,7 @@ def token_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word passages of which benchmark items."""
     measured = decontamination.measure_contamination(
         read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark")
     )
@@ -107,8 +107,8 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's main language and its number of spans, learned from four fifths of them."""
     docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(0, 5)
-    identified = languages.identify_languages(docs, languages.train_languages(docs.where(~held_out)))
-    return identified.select(
+    model = languages.train_languages(docs.where(~held_out))
+    return languages.identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
     )
 

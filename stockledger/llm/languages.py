@@ -94,7 +94,7 @@ class LanguageModel:
 
 
 def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """Viterbi for many texts at once: the best label of each word, where a switch costs ``penalty``.
+    """Viterbi for many texts at once: the best labels where a switch costs ``penalty``.
 
     ``scores`` has a row per label and a column per word, and texts lie between the ``bounds``. They
     are sorted by length and advanced together, so that a step is a few operations on a slice.
@@ -153,7 +153,8 @@ def train_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE)
                 np.add.at(totals[lang][N_BUCKETS:], words.scripts, words.ends - words.starts)
         for lang, counts in totals.items():
             slots = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(slots)), "slot": slots, "n": counts[slots]})
+            langs = pa.repeat(lang, len(slots))
+            yield pa.record_batch({"lang": langs, "slot": slots, "n": counts[slots]})
 
     partial = sample.mapInArrow(count, "lang string, slot bigint, n bigint")
     summed = partial.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
@@ -172,10 +173,11 @@ def identify_languages(
 ) -> DataFrame:
     """The ``doc_id``, ``lang_pred``, ``score`` and ``spans`` of each row, from its ``text`` alone.
 
-    Spans are half-open ranges of code points. The score is the main language's share of the letters,
-    times its probability on them. A text that is null or has no letter is ``und``, with score 0 and
-    no spans; one in unknown scripts gets the first language and score 0. Languages that tie go by
-    name. Repeated rows stay repeated, other columns are not read, and an empty table stays empty.
+    Spans are half-open ranges of code points. The score is the main language's share of the
+    letters, times its probability on them. A text that is null or has no letter is ``und``, with
+    score 0 and no spans; one in unknown scripts gets the first language and score 0. Languages that
+    tie go by name. Repeated rows stay repeated, other columns are not read, and an empty table
+    stays empty.
     """
     return map_texts(
         docs,

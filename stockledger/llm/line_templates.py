@@ -1,8 +1,8 @@
 """Removing boilerplate lines, including those with variable fields, through a template tree.
 
-The tree is that of log parsers (He et al., "Drain", 2017) and has a fixed depth: a line is routed by
-its number of tokens and then by its first few tokens, of which those with a digit share a wildcard
-branch. The lines of a leaf then form templates such as ``Posted by <*> on <*>``.
+The tree is that of log parsers (He et al., "Drain", 2017) and has a fixed depth: a line is routed
+by its number of tokens and then by its first few tokens, of which those with a digit share a
+wildcard branch. The lines of a leaf then form templates such as ``Posted by <*> on <*>``.
 
 A log parser merges a leaf's lines one by one, which needs the leaf in one task and depends on their
 order. Here the documents vote instead: a token is constant if about as many documents have it at
@@ -57,8 +57,8 @@ def remove_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 def without_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The rows with all their columns and the remaining ``text``, but for those it leaves blank."""
     emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
-    cleaned = _cleaned(docs, tree).where(~emptied)
-    return cleaned.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
+    rewritten = F.col("doc").withField("text", F.col("text")).alias("doc")
+    return _cleaned(docs, tree).where(~emptied).select(rewritten).select("doc.*")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:

@@ -10,7 +10,7 @@ days or sources can be combined, and the result never depends on how the rows we
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -153,16 +153,13 @@ def _may_repeat(words: Column) -> Column:
     Checksums of single words are combined into those of two, four and eight.
     """
 
-    def doubled(checksums: Column, width: int) -> Column:
-        def combined(sums: Column) -> Column:
-            return F.transform(
-                sums, lambda left, i: left.bitwiseXOR(F.shiftleft(F.get(sums, i + width), 4 * width))
-            )
-
-        return let(checksums, combined)
+    def doubled(width: int) -> Callable[[Column], Column]:
+        return lambda sums: F.transform(
+            sums, lambda left, i: left.bitwiseXOR(F.shiftleft(F.get(sums, i + width), 4 * width))
+        )
 
     singles = F.transform(words, lambda word: F.crc32(word.cast("binary")))
-    checksums = reduce(doubled, (1, 2, 4), singles)
+    checksums = reduce(let, map(doubled, (1, 2, 4)), singles)
     # The windows that would run past the end are null, which adds one distinct value.
     n_windows = F.size(words) - REPEAT_WINDOW + 1
     return F.size(F.array_distinct(checksums)) <= n_windows

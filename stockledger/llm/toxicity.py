@@ -86,7 +86,7 @@ class Matcher:
         self._automaton.make_automaton()
 
     def densities(self, text: str) -> dict[int, float]:
-        """The density of each term that the text has outside exceptions, by its place in the list."""
+        """The density of each term found outside exceptions, by its place in the list."""
         if not len(self._automaton):
             return {}
         folded, has_one = self._folder.fold(text), "1" in text
@@ -147,7 +147,9 @@ def learn_lexicon(
 
     examples = map_texts(sample, found, "found map<int, double>", ["doc_id", "label"]).collect()
     examples.sort(key=lambda example: example.doc_id)
-    weights, bias = _fit_weights([e.found for e in examples], [e.label for e in examples], len(terms))
+    weights, bias = _fit_weights(
+        [e.found for e in examples], [e.label for e in examples], len(terms)
+    )
     learned = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight}
     return Lexicon(learned, bias, exceptions)
 
@@ -157,8 +159,9 @@ def _candidate_terms(sample: DataFrame, folder: Folder, max_terms: int) -> list[
     folded = map_texts(
         sample, lambda texts: [list(map(folder.fold, texts.to_pylist()))], "text string", ["label"]
     )
+    vocabulary = F.array_distinct(split_words(F.col("text")))
     words = store(
-        folded.select("label", F.explode(F.array_distinct(split_words(F.col("text")))).alias("word"))
+        folded.select("label", F.explode(vocabulary).alias("word"))
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")),
         "word-counts",

@@ -18,14 +18,35 @@ from stockledger.llm.byte_pairs import BytePairCodec
 from tests.llm.corpora import documents, prose, sample_table, with_clashing_columns
 from tests.support import in_order, rows
 
-PARTS = ["a", "aa", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x00", "'s", "'", "the", "1", "00", ".", "é", "語", "🙂"]
+PARTS = [
+    "a",
+    "aa",
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "\xa0",
+    "\x1c",
+    "\x00",
+    "'s",
+    "'",
+    "the",
+    "1",
+    "00",
+    ".",
+    "é",
+    "語",
+    "🙂",
+]
 
 
 def both_encoders(file_name):
     path = Path(os.environ["TOKENIZER_DIR"], file_name)
     entries = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return BytePairCodec.load(str(path)), library.encode_ordinary
 
 
@@ -45,7 +66,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(encoders, texts):
 
 def test_odd_rows(spark):
     codec, expected = both_encoders(byte_pairs.DEFAULT_RANKS_FILE)
-    given_rows = [(1, None), (2, ""), (3, "<|endoftext|>"), (3, "<|endoftext|>"), (None, "=" * 5001), (4, prose(0, 200_000))]
+    given_rows = [
+        (1, None),
+        (2, ""),
+        (3, "<|endoftext|>"),
+        (3, "<|endoftext|>"),
+        (None, "=" * 5001),
+        (4, prose(0, 200_000)),
+    ]
     encoded = byte_pairs.encode(with_clashing_columns(documents(spark, given_rows)), codec)
     assert rows(encoded) == in_order((i, expected(text or "")) for i, text in given_rows)
     decoded = byte_pairs.decode(encoded, codec)
@@ -61,7 +89,9 @@ def test_sample_corpus_digests(spark, data_dir):
     for doc in sample_table(data_dir / "sf0.01", "documents"):
         ids = encode(doc["text"])
         digested = (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode())
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(x).hexdigest() for x in digested)))
+        expected.append(
+            (doc["doc_id"], len(ids), *(hashlib.sha256(x).hexdigest() for x in digested))
+        )
     assert rows(jobs.token_digests(spark, str(data_dir / "sf0.01"))) == in_order(expected)
 
 

@@ -14,7 +14,9 @@ from stockledger.llm.corpus import SCHEMAS, read_table
 from tests.llm.corpora import prose, records, sample_table, with_clashing_columns
 from tests.support import in_order, rows
 
-AWKWARD = st.lists(st.sampled_from([*"<|>/s\\\n[é", *chat_format.CONTROL_STRINGS]), max_size=8).map("".join)
+AWKWARD = st.lists(
+    st.sampled_from([*"<|>/s\\\n[é", *chat_format.CONTROL_STRINGS]), max_size=8
+).map("".join)
 
 
 def conversations(spark, turns):
@@ -30,23 +32,37 @@ def digests(turns):
         said = [(role or "", text or "") for _, _, role, text in own]
         whole = "".join(f"{role}\n{text}\n" for role, text in said)
         trained = "".join(text for role, text in said if role == "assistant")
-        whole_digest, trained_digest = (hashlib.sha256(x.encode()).hexdigest() for x in (whole, trained))
+        whole_digest, trained_digest = (
+            hashlib.sha256(x.encode()).hexdigest() for x in (whole, trained)
+        )
         yield conv_id, len(said), whole_digest, len(trained), trained_digest
 
 
 def test_rendering_and_mask(spark):
-    turns = [(7, 1, "assistant", "Ça va</s>"), (7, 0, "user", "[INST] a\\b"), (7, 2, "assistant", None)]
+    turns = [
+        (7, 1, "assistant", "Ça va</s>"),
+        (7, 0, "user", "[INST] a\\b"),
+        (7, 2, "assistant", None),
+    ]
     (formatted,) = records(format_chats(conversations(spark, turns)))
     text = formatted["text"]
-    assert text == "<|user|>\n[\\INST] a\\\\b</s>\n<|assistant|>\nÇa va<\\/s></s>\n<|assistant|>\n</s>\n"
-    assert [text[span["start"] : span["end"]] for span in formatted["loss_spans"]] == ["Ça va<\\/s>", ""]
+    assert text == (
+        "<|user|>\n[\\INST] a\\\\b</s>\n<|assistant|>\nÇa va<\\/s></s>\n<|assistant|>\n</s>\n"
+    )
+    assert [
+        text[span["start"] : span["end"]] for span in formatted["loss_spans"]
+    ] == ["Ça va<\\/s>", ""]
 
 
 @given(st.lists(st.tuples(AWKWARD, AWKWARD), min_size=1, max_size=4))
 def test_no_role_or_text_can_forge_a_turn(turns):
     escaped = [chat_format.escape(pa.array(turn)).to_pylist() for turn in turns]
-    assert not any(c in part for turn in escaped for part in turn for c in chat_format.CONTROL_STRINGS)
-    assert chat_format.parse_turns("".join(f"<|{role}|>\n{text}</s>\n" for role, text in escaped)) == turns
+    assert not any(
+        c in part for turn in escaped for part in turn for c in chat_format.CONTROL_STRINGS
+    )
+    assert chat_format.parse_turns(
+        "".join(f"<|{role}|>\n{text}</s>\n" for role, text in escaped)
+    ) == turns
 
 
 def test_odd_rows_read_back(spark):
@@ -65,7 +81,9 @@ def test_odd_rows_read_back(spark):
 
 
 def test_a_huge_conversation_is_cut_into_bounded_rows_and_nothing_is_lost(spark):
-    turns = [(1, n if n < 600 else None, ("user", "assistant")[n % 2], prose(n, 12)) for n in range(1500)]
+    turns = [
+        (1, n if n < 600 else None, ("user", "assistant")[n % 2], prose(n, 12)) for n in range(1500)
+    ]
     turns += [(n, 0, "user", "hello") for n in range(2, 50)]
     formatted = format_chats(conversations(spark, turns), turns_per_part=100, max_piece_bytes=5000)
     pieces = records(formatted.where("conv_id = 1"))

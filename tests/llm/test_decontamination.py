@@ -41,7 +41,17 @@ def benchmark(spark, items):
 def test_odd_rows_equal_brute_force(spark):
     question = prose("question", 20).split()
     quoted = " ".join(question)
-    items = [(1, quoted), (1, quoted), (10, " ".join(question[5:])), (2, "Été, 42!"), (3, None), (4, "?!"), (None, "no id"), (5, "la " * 14), (6, "never seen")]
+    items = [
+        (1, quoted),
+        (1, quoted),
+        (10, " ".join(question[5:])),
+        (2, "Été, 42!"),
+        (3, None),
+        (4, "?!"),
+        (None, "no id"),
+        (5, "la " * 14),
+        (6, "never seen"),
+    ]
     given_rows = [
         (1, None),
         (2, ""),
@@ -54,7 +64,9 @@ def test_odd_rows_equal_brute_force(spark):
         (6, "la " * 40 + "x " + "la " * 12),
         (7, f"{prose(0, 100_000)} {quoted}"),
     ]
-    docs, tests = with_clashing_columns(documents(spark, given_rows)), with_clashing_columns(benchmark(spark, items))
+    docs, tests = with_clashing_columns(
+        documents(spark, given_rows)
+    ), with_clashing_columns(benchmark(spark, items))
     expected = list(brute_force(given_rows, items))
     assert rows(decontamination.measure_contamination(docs, tests), *MEASURED) == in_order(expected)
     kept = decontamination.drop_contaminated(docs, tests)
@@ -74,13 +86,17 @@ def test_a_full_index_answers_any_benchmark_also_an_empty_one(spark):
 
 
 def test_proximity_matches_allow_a_word_to_drift(spark):
-    docs = documents(spark, ["so rare is the gem", "rare is all the gem", "rare is by far the gem", "is the gem"])
+    docs = documents(
+        spark, ["so rare is the gem", "rare is all the gem", "rare is by far the gem", "is the gem"]
+    )
     found = decontamination.find_passages(docs, benchmark(spark, [(9, "rare is the gem")]), slop=1)
     assert rows(found) == [(0, 9, 1, 4, True), (1, 9, 0, 4, False)]
 
 
 def test_no_documents(spark):
-    assert decontamination.drop_contaminated(documents(spark, []), benchmark(spark, [(1, "x")])).isEmpty()
+    assert decontamination.drop_contaminated(
+        documents(spark, []), benchmark(spark, [(1, "x")])
+    ).isEmpty()
 
 
 def test_sample_corpus_equals_brute_force(spark, data_dir):
@@ -88,7 +104,12 @@ def test_sample_corpus_equals_brute_force(spark, data_dir):
     docs = [(doc["doc_id"], doc["text"]) for doc in sample_table(folder, "documents")]
     items = [(item["item_id"], item["text"]) for item in sample_table(folder, "benchmark")]
     expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), verdict)
+        (
+            *counts,
+            len(ids),
+            hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(),
+            verdict,
+        )
         for *counts, ids, verdict in brute_force(docs, items)
     ]
     assert any(row[-1] for row in expected)

@@ -43,21 +43,28 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
 )
 def test_furniture_is_left_out_before_inside_and_after_the_story(furniture):
     noise = furniture.format(NOISE)
-    page = f"<head><title>t</title><body class=sidebar>{noise}<p>{STORY}</p>{noise}<p>{SEQUEL}</p>{noise}"
+    body = f"{noise}<p>{STORY}</p>{noise}<p>{SEQUEL}</p>{noise}"
+    page = f"<head><title>t</title><body class=sidebar>{body}"
     assert TokenWeights().main_texts([page]) == [f"{STORY}\n{SEQUEL}"]
 
 
 def test_references_white_space_and_inline_markup():
-    page = f"<h1 title='a>b'> Fish &amp;amp;\n chips&#33;</h1><p>un<b>even</b> 1 < 2 &lt;p&gt;<br>{STORY}<p>End"
-    assert TokenWeights().main_texts([page]) == [f"Fish &amp; chips!\nuneven 1 < 2 <p>\n{STORY}\nEnd"]
+    heading = "<h1 title='a>b'> Fish &amp;amp;\n chips&#33;</h1>"
+    page = f"{heading}<p>un<b>even</b> 1 < 2 &lt;p&gt;<br>{STORY}<p>End"
+    assert TokenWeights().main_texts([page]) == [
+        f"Fish &amp; chips!\nuneven 1 < 2 <p>\n{STORY}\nEnd"
+    ]
 
 
 def test_an_article_counts_inside_a_wrapper_that_sounds_like_furniture():
-    page = f"<form><div class='sidebar-layout'>{NOISE}<article><header><h1>Big news</h1></header><p>{STORY}</article></div></form>"
+    article = f"<article><header><h1>Big news</h1></header><p>{STORY}</article>"
+    page = f"<form><div class='sidebar-layout'>{NOISE}{article}</div></form>"
     assert TokenWeights({("header", None): (9, 9)}).main_texts([page]) == [f"Big news\n{STORY}"]
 
 
-@pytest.mark.parametrize("part", ["<", "<a ", "<a b='", "<div>", "</div>", "<!--", "<script>", "&#"])
+@pytest.mark.parametrize(
+    "part", ["<", "<a ", "<a b='", "<div>", "</div>", "<!--", "<script>", "&#"]
+)
 def test_broken_markup_takes_linear_time(part):
     began = time.process_time()
     TokenWeights().main_texts([part * 100_000])
@@ -66,17 +73,34 @@ def test_broken_markup_takes_linear_time(part):
 
 def test_labelled_pages_teach_a_layout_that_no_rule_knows(spark):
     def page(n):
-        return f"<div class=x1><p>{prose(n, 50)}</p></div><div class=y{n}><p>{prose(-n, 30)}</p><p>Bye</p></div>"
+        teaser = f"<div class=x1><p>{prose(n, 50)}</p></div>"
+        return f"{teaser}<div class=y{n}><p>{prose(-n, 30)}</p><p>Bye</p></div>"
 
-    labelled = [(page(n), f"{prose(-n, 30)}\nBye") for n in range(1, 60)] + [(None, "x"), ("<p>x", None), ("<p>x", "y")]
-    weights = html_content.learn_weights(literal_rows(spark, labelled, "html string, main_text string"))
-    assert weights.main_texts([page(99)]) == [f"{prose(-99, 30)}\nBye"] != TokenWeights().main_texts([page(99)])
+    labelled = [(page(n), f"{prose(-n, 30)}\nBye") for n in range(1, 60)] + [
+        (None, "x"),
+        ("<p>x", None),
+        ("<p>x", "y"),
+    ]
+    weights = html_content.learn_weights(
+        literal_rows(spark, labelled, "html string, main_text string")
+    )
+    assert weights.main_texts([page(99)]) == [
+        f"{prose(-99, 30)}\nBye"
+    ] != TokenWeights().main_texts([page(99)])
 
 
 def test_odd_rows(spark):
     long_text = "\n".join(prose(n, 10) for n in range(20_000))
     long_page = "<main><p>" + long_text.replace("\n", "<p>")
-    given_rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>menu</nav>"), (4, "u", "🙂 plain"), (4, "u", "🙂 plain"), (None, "u", long_page), (5, "u", f"&#{'9' * 5000};")]
+    given_rows = [
+        (1, None, None),
+        (2, "u", ""),
+        (3, "u", "<nav>menu</nav>"),
+        (4, "u", "🙂 plain"),
+        (4, "u", "🙂 plain"),
+        (None, "u", long_page),
+        (5, "u", f"&#{'9' * 5000};"),
+    ]
     table = pages(spark, given_rows)
     weights = html_content.learn_weights(html_content.label_by_markup(table))
     assert rows(html_content.extract_main_text(table, weights)) == [
@@ -86,7 +110,7 @@ def test_odd_rows(spark):
         (3, "u", "", 0),
         (4, "u", "🙂 plain", 7),
         (4, "u", "🙂 plain", 7),
-        (5, "u", "�", 1),
+        (5, "u", "\ufffd", 1),
     ]
 
 
@@ -112,4 +136,6 @@ def test_unseen_pages_need_no_article_tag(spark, data_dir):
     weights = html_content.learn_weights(html_content.label_by_markup(training))
     unseen = [page["html"] for page in sample_table(data_dir / "sf0.1", "pages")]
     found = weights.main_texts(page.replace("article>", "div>") for page in unseen)
-    assert sum(text == article_of(page) for text, page in zip(found, unseen, strict=True)) >= 0.99 * len(unseen)
+    assert sum(
+        text == article_of(page) for text, page in zip(found, unseen, strict=True)
+    ) >= 0.99 * len(unseen)

@@ -19,7 +19,9 @@ from tests.support import in_order, rows
 
 def shingles(text, width):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words)
+    return frozenset(
+        tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words
+    )
 
 
 def all_links(texts: dict, similarity: Similarity):
@@ -47,19 +49,35 @@ def all_classes(texts: dict, similarity: Similarity):
 @pytest.fixture(scope="module")
 def texts():
     """Copies on both sides of the threshold, a crowd, a chain, a shared passage and odd texts."""
-    made = [None, "", " \n\t", "one", "ONE", "one two", "one\ntwo", "É", "é", "la " * 500, "la " * 9]
+    made = [
+        None,
+        "",
+        " \n\t",
+        "one",
+        "ONE",
+        "one two",
+        "one\ntwo",
+        "É",
+        "é",
+        "la " * 500,
+        "la " * 9,
+    ]
     for family in range(25):
         original = prose(family, 30 + 12 * family)
         made += [original, *(edited(original, f"{family}/{n}", n) for n in range(7))]
     made += [edited(prose("crowd", 150), n, n % 6) for n in range(400)]
-    made += itertools.accumulate(range(25), lambda text, n: edited(text, n, 2), initial=prose("chain", 200))
+    made += itertools.accumulate(
+        range(25), lambda text, n: edited(text, n, 2), initial=prose("chain", 200)
+    )
     made += [f"{prose('passage', 120)} {prose(f'tail{n}', n)}" for n in range(60)]
     made += [prose("long", 60_000), edited(prose("long", 60_000), 0, 300)]
     random.Random(0).shuffle(made)
     return dict(enumerate(made, start=-5))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(3, 90), Similarity(2, 50)], ids=str)
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(3, 90), Similarity(2, 50)], ids=str
+)
 def test_classes_equal_brute_force(spark, texts, similarity):
     docs = with_clashing_columns(documents(spark, texts.items()))
     classes = jaccard_join.similarity_classes(docs, similarity)
@@ -68,7 +86,9 @@ def test_classes_equal_brute_force(spark, texts, similarity):
 
 def test_pairs_equal_brute_force(spark, texts):
     firsts = {shingles(text, 5): doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
-    expected = in_order(all_links({doc_id: texts[doc_id] for doc_id in firsts.values()}, Similarity()))
+    expected = in_order(
+        all_links({doc_id: texts[doc_id] for doc_id in firsts.values()}, Similarity())
+    )
     assert rows(jaccard_join.similar_pairs(documents(spark, texts.items()))) == expected
 
 
@@ -82,11 +102,22 @@ def test_sample_corpus_equals_brute_force(spark, data_dir):
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     words = prose("exactly at the threshold", 14).split()
     ten, eight, other, lone = " ".join(words), " ".join(words[:12]), prose(1, 30), prose(2, 30)
-    given_rows = [(5, ten), (5, ten), (6, eight), (None, ten), (5, other), (None, lone), (7, None), (8, "")]
+    given_rows = [
+        (5, ten),
+        (5, ten),
+        (6, eight),
+        (None, ten),
+        (5, other),
+        (None, lone),
+        (7, None),
+        (8, ""),
+    ]
     docs = with_clashing_columns(documents(spark, given_rows))
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text") == in_order([(5, ten), (5, other), (None, lone), (7, None), (8, "")])
+    assert rows(kept, "doc_id", "text") == in_order(
+        [(5, ten), (5, other), (None, lone), (7, None), (8, "")]
+    )
 
 
 def test_empty_table(spark):
@@ -108,9 +139,14 @@ def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
     assert compared == [0]
 
 
-@given(st.lists(st.text("abAÉé \n\t\x0b\x1c\xa0", max_size=30), min_size=1, max_size=5), st.integers(1, 4))
+@given(
+    st.lists(st.text("abAÉé \n\t\x0b\x1c\xa0", max_size=30), min_size=1, max_size=5),
+    st.integers(1, 4),
+)
 def test_hashed_shingles_overlap_like_the_real_ones(some, width):
-    hashed = [set(tokens.tolist()) for tokens in shingle_sets(pa.array(["cut off", *some])[1:], width)]
+    hashed = [
+        set(tokens.tolist()) for tokens in shingle_sets(pa.array(["cut off", *some])[1:], width)
+    ]
     real = [shingles(text, width) for text in some]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 

@@ -12,7 +12,12 @@ from stockledger.llm.batches import offsets_of
 from tests.llm.corpora import by_id, documents, prose, sample_table, with_clashing_columns
 from tests.support import rows
 
-SYLLABLES = {"aa": "ba lo mi na ru ta", "bb": "sch tz ök ver ung ig", "cc": "ка ло ми ну ре", "dd": "山 川 の は 人"}
+SYLLABLES = {
+    "aa": "ba lo mi na ru ta",
+    "bb": "sch tz ök ver ung ig",
+    "cc": "ка ло ми ну ре",
+    "dd": "山 川 の は 人",
+}
 
 
 def speak(lang, n_words, seed=0):
@@ -22,12 +27,21 @@ def speak(lang, n_words, seed=0):
 @pytest.fixture(scope="module")
 def model(spark):
     training = [(n, speak(lang, 80, n + 1), lang, "web") for lang in SYLLABLES for n in range(10)]
-    training += [(None, None, "aa", None), (50, speak("aa", 80), None, "web"), (51, "123", "digits", "web")]
+    training += [
+        (None, None, "aa", None),
+        (50, speak("aa", 80), None, "web"),
+        (51, "123", "digits", "web"),
+    ]
     return languages.train_languages(with_clashing_columns(documents(spark, training)))
 
 
 def test_spans_follow_the_language_but_not_a_single_borrowed_word(spark, model):
-    parts = [("aa", f"{speak('aa', 15)} {speak('bb', 1)} {speak('aa', 15)}"), ("bb", speak("bb", 10)), ("cc", speak("cc", 1)), ("dd", speak("dd", 3))]
+    parts = [
+        ("aa", f"{speak('aa', 15)} {speak('bb', 1)} {speak('aa', 15)}"),
+        ("bb", speak("bb", 10)),
+        ("cc", speak("cc", 1)),
+        ("dd", speak("dd", 3)),
+    ]
     text = "🙂 " + ", ".join(part for _, part in parts) + "."
     found = by_id(languages.identify_languages(documents(spark, [text]), model))[0]
     assert [(span["lang"], text[span["start"] : span["end"]]) for span in found["spans"]] == parts
@@ -36,18 +50,38 @@ def test_spans_follow_the_language_but_not_a_single_borrowed_word(spark, model):
 
 
 def test_odd_rows(spark, model):
-    given_rows = [(1, None), (2, ""), (3, "12 + 3 ́"), (4, "αβγ"), (5, "SCHTZUNG VERÖK"), (5, "SCHTZUNG VERÖK"), (None, speak("cc", 50_000))]
+    given_rows = [
+        (1, None),
+        (2, ""),
+        (3, "12 + 3 \u0301"),
+        (4, "αβγ"),
+        (5, "SCHTZUNG VERÖK"),
+        (5, "SCHTZUNG VERÖK"),
+        (None, speak("cc", 50_000)),
+    ]
     found = languages.identify_languages(with_clashing_columns(documents(spark, given_rows)), model)
     sure = pytest.approx(1, abs=0.01)
     assert model.languages == tuple(SYLLABLES)
-    assert rows(found, "doc_id", "lang_pred", "score") == [(None, "cc", sure), (1, "und", 0), (2, "und", 0), (3, "und", 0), (4, "aa", 0), (5, "bb", sure), (5, "bb", sure)]
-    assert rows(languages.identify_languages(documents(spark, [None]), model), "lang_pred") == [("und",)]
+    assert rows(found, "doc_id", "lang_pred", "score") == [
+        (None, "cc", sure),
+        (1, "und", 0),
+        (2, "und", 0),
+        (3, "und", 0),
+        (4, "aa", 0),
+        (5, "bb", sure),
+        (5, "bb", sure),
+    ]
+    assert rows(
+        languages.identify_languages(documents(spark, [None]), model), "lang_pred"
+    ) == [("und",)]
 
 
 def test_empty_tables(spark, model):
     assert languages.identify_languages(documents(spark, []), model).isEmpty()
     untrained = languages.train_languages(documents(spark, []))
-    assert rows(languages.identify_languages(documents(spark, ["text"]), untrained)) == [(0, "und", 0, [])]
+    assert rows(
+        languages.identify_languages(documents(spark, ["text"]), untrained)
+    ) == [(0, "und", 0, [])]
 
 
 @given(st.lists(st.integers(0, 5), min_size=1, max_size=4), st.integers(0, 1000), st.integers(0, 6))

@@ -38,17 +38,36 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
 
 
 def test_copies_of_a_text_and_repeats_within_it_count_once(spark):
-    texts = ["Read more\n" * 9 + prose(0, 10)] * 9 + [f"Read more\n{prose(n, 10)}" for n in (1, 2, 3)]
-    assert set(rows(line_templates.remove_boilerplate(documents(spark, texts)), "n_dropped")) == {(0,)}
+    texts = ["Read more\n" * 9 + prose(0, 10)] * 9 + [
+        f"Read more\n{prose(n, 10)}" for n in (1, 2, 3)
+    ]
+    assert set(
+        rows(line_templates.remove_boilerplate(documents(spark, texts)), "n_dropped")
+    ) == {(0,)}
 
 
 def test_odd_rows(spark):
     tree = TemplateTree(min_docs=2, keep_first=False)
     long_text = "\n".join(f"Menu\n{prose(n, 3)} end{n}" for n in range(20_000))
-    given_rows = [(1, None), (2, ""), (3, "Menu\nx"), (3, "Menu\nx"), (3, "y\nMenu"), (None, "Menu\n "), (4, long_text)]
+    given_rows = [
+        (1, None),
+        (2, ""),
+        (3, "Menu\nx"),
+        (3, "Menu\nx"),
+        (3, "y\nMenu"),
+        (None, "Menu\n "),
+        (4, long_text),
+    ]
     docs = with_clashing_columns(documents(spark, given_rows))
     shortened = long_text.replace("Menu\n", "")
-    kept = [(1, None, 0, 0), (2, "", 1, 0), (3, "x", 2, 1), (3, "x", 2, 1), (3, "y", 2, 1), (4, shortened, 40_000, 20_000)]
+    kept = [
+        (1, None, 0, 0),
+        (2, "", 1, 0),
+        (3, "x", 2, 1),
+        (3, "x", 2, 1),
+        (3, "y", 2, 1),
+        (4, shortened, 40_000, 20_000),
+    ]
     assert rows(line_templates.remove_boilerplate(docs, tree)) == [(None, " ", 2, 1), *kept]
     filtered = line_templates.without_boilerplate(docs, tree)
     assert filtered.columns == docs.columns
@@ -65,22 +84,30 @@ def plain_templates(texts):
     def leaf(line):
         return len(line), *("<*>" if re.search("[0-9]", token) else token for token in line[:2])
 
-    n_texts = Counter(line for text in texts for line in {tuple(x.split()) for x in text.split("\n")} if line)
+    n_texts = Counter(
+        line for text in texts for line in {tuple(x.split()) for x in text.split("\n")} if line
+    )
     votes = Counter()
     for line, n in n_texts.items():
         votes.update({(leaf(line), *cell): n for cell in enumerate(line)})
     templates = {}
     for line in n_texts:
         cast = [votes[leaf(line), *cell] for cell in enumerate(line)]
-        words = sum(1 if k < 2 else 0.5 for k, token in enumerate(line) if not re.search("[0-9]", token))
+        words = sum(
+            1 if k < 2 else 0.5 for k, token in enumerate(line) if not re.search("[0-9]", token)
+        )
         support = sorted(cast)[-math.ceil(max(words, len(line) / 3))]
         if support >= 5:
-            templates[line] = tuple(t if 2 * v > support else "<*>" for t, v in zip(line, cast, strict=True))
+            templates[line] = tuple(
+                t if 2 * v > support else "<*>" for t, v in zip(line, cast, strict=True)
+            )
     return templates
 
 
 def test_sample_corpus_equals_the_plain_version(spark, data_dir):
-    docs = sorted((doc["doc_id"], doc["text"]) for doc in sample_table(data_dir / "sf0.01", "documents"))
+    docs = sorted(
+        (doc["doc_id"], doc["text"]) for doc in sample_table(data_dir / "sf0.01", "documents")
+    )
     templates, holders = plain_templates({text for _, text in docs}), defaultdict(dict)
     for doc_id, text in docs:
         for line in text.split("\n"):

@@ -17,7 +17,9 @@ STAGES = dict(corpus_pipeline.STAGES)
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    literal_rows(spark, [(1, QUESTION)], SCHEMAS["benchmark"]).write.parquet(f"{path}/benchmark.parquet")
+    literal_rows(spark, [(1, QUESTION)], SCHEMAS["benchmark"]).write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     return str(path)
 
 
@@ -50,7 +52,14 @@ def test_each_stage_removes_its_own_fault_and_clean_documents_arrive_whole(spark
     ],
 )
 def test_odd_rows_and_empty_tables(spark, folder, stage, kept_ids):
-    given_rows = [(1, None, None, None), (2, ""), (3, prose(3, 30)), (3, prose(3, 30)), (4, prose(4, 50_000)), (None, prose(5, 30), None, None)]
+    given_rows = [
+        (1, None, None, None),
+        (2, ""),
+        (3, prose(3, 30)),
+        (3, prose(3, 30)),
+        (4, prose(4, 50_000)),
+        (None, prose(5, 30), None, None),
+    ]
     docs = with_clashing_columns(documents(spark, given_rows))
     result = STAGES[stage](spark, docs, folder)
     assert rows(result, "doc_id") == in_order((doc_id,) for doc_id in kept_ids)

@@ -19,7 +19,9 @@ def test_the_weights_behind_noisy_preferences_are_recovered():
     chance, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     first, second = chance.normal(size=(2, 20_000, 3))
     first_wins = (chance.random(20_000) < sigmoid((first - second) @ weights))[:, None]
-    ranker = Ranker.from_pairs(np.where(first_wins, first, second), np.where(first_wins, second, first))
+    ranker = Ranker.from_pairs(
+        np.where(first_wins, first, second), np.where(first_wins, second, first)
+    )
     assert ranker.weights == pytest.approx(weights, abs=0.08)
 
 
@@ -38,10 +40,21 @@ def test_scores_cut_and_odd_rows(spark):
     texts = [prose(n, 50) if n % 2 else shouted(n) for n in range(40)]
     preferences = [(n + 1, n) for n in range(0, 40, 2)] + [(None, 0), (999, 0), (1, 0), (1, 40)]
     docs = with_clashing_columns(documents(spark, [*texts, None]))
-    ranker = quality_ranking.fit_ranker(docs, literal_rows(spark, preferences, "winner_id bigint, loser_id bigint"))
+    ranker = quality_ranking.fit_ranker(
+        docs, literal_rows(spark, preferences, "winner_id bigint, loser_id bigint")
+    )
     good = prose("new", 50)
-    given_rows = [(1, None), (2, ""), (3, good), (3, good), (4, shouted("new")), (None, prose(0, 200_000))]
-    scored = quality_ranking.score_quality(with_clashing_columns(documents(spark, given_rows)), ranker)
+    given_rows = [
+        (1, None),
+        (2, ""),
+        (3, good),
+        (3, good),
+        (4, shouted("new")),
+        (None, prose(0, 200_000)),
+    ]
+    scored = quality_ranking.score_quality(
+        with_clashing_columns(documents(spark, given_rows)), ranker
+    )
     long, null, empty, first, again, poor = (score for _, score in rows(scored, "doc_id", "score"))
     assert 0 <= long <= 1 and 0 <= null == empty <= 1 and first == again > 0.8 and poor < 0.2
     cut = quality_ranking.cut_at_quantile(scored.where("doc_id >= 3"), 0.9)
@@ -50,16 +63,22 @@ def test_scores_cut_and_odd_rows(spark):
 
 def test_empty_tables(spark):
     nothing = documents(spark, [])
-    ranker = quality_ranking.fit_ranker(nothing, quality_ranking.preferences_from_labels(literal_rows(spark, [], LABELS)))
+    ranker = quality_ranking.fit_ranker(
+        nothing, quality_ranking.preferences_from_labels(literal_rows(spark, [], LABELS))
+    )
     assert rows(quality_ranking.score_quality(documents(spark, ["text"]), ranker)) == [(0, 0, 0.5)]
-    assert quality_ranking.cut_at_quantile(quality_ranking.score_quality(nothing, ranker), 0.5).isEmpty()
+    assert quality_ranking.cut_at_quantile(
+        quality_ranking.score_quality(nothing, ranker), 0.5
+    ).isEmpty()
 
 
 def test_held_out_accuracy(spark, data_dir):
     folder = data_dir / "sf0.1"
     scored = by_id(jobs.quality_scores(spark, str(folder)))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % i) % 5 == 0) for i, row in scored.items())
-    labels = [label for label in sample_table(folder, "labels") if scored[label["doc_id"]]["held_out"]]
+    labels = [
+        label for label in sample_table(folder, "labels") if scored[label["doc_id"]]["held_out"]
+    ]
     for quality in (0, 1):
         of_class = [scored[label["doc_id"]] for label in labels if label["quality"] == quality]
         assert np.mean([row["predicted"] == quality for row in of_class]) >= 0.95

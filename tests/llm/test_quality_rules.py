@@ -11,7 +11,15 @@ from stockledger.llm import jobs, quality_rules
 from tests.llm.corpora import by_id, documents, prose, sample_table, with_clashing_columns
 from tests.support import in_order, rows
 
-COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+COUNTS = (
+    "doc_id",
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "base_failed",
+)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -20,18 +28,35 @@ def plain_counts(doc_id, text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
-    symbols, failed = sum(map(text.count, "#*$%&|<>")), len(words) < 20 or 100 * repeated > 30 * len(words)
-    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
+    repeated = len(
+        {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
+    )
+    symbols, failed = sum(
+        map(text.count, "#*$%&|<>")
+    ), len(words) < 20 or 100 * repeated > 30 * len(words)
+    return doc_id, len(words), sum(
+        map(len, words)
+    ), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_odd_rows_equal_plain_python(spark):
     chance, refrain = random.Random(0), prose("refrain", 15)
     parts = ["a", "b", "a ", "b ", "a ", "b ", "\n", "\r\n", "\x0b", "\xa0", "#", "🙂", "v", "\x00"]
-    texts = [None, "", " \n \n", "a " * 8, "a " * 9, prose(0, 19), prose(0, 20), prose(1, 100_000) * 2]
+    texts = [
+        None,
+        "",
+        " \n \n",
+        "a " * 8,
+        "a " * 9,
+        prose(0, 19),
+        prose(0, 20),
+        prose(1, 100_000) * 2,
+    ]
     texts += [f"{refrain} {prose(2, n)} {refrain}" for n in (69, 70)]
     texts += ["".join(chance.choices(parts[: chance.randint(3, 14)], k=200)) for _ in range(100)]
-    given_rows = [(n, text, "en", "web") for n, text in enumerate(texts)] + [(None, prose(3, 40), None, None)] * 50
+    given_rows = [(n, text, "en", "web") for n, text in enumerate(texts)] + [
+        (None, prose(3, 40), None, None)
+    ] * 50
     docs = with_clashing_columns(documents(spark, given_rows))
     judged = quality_rules.judge(docs)
     assert rows(judged, *COUNTS) == in_order(plain_counts(*row[:2]) for row in given_rows)
@@ -51,7 +76,10 @@ def test_a_text_is_judged_by_its_own_source_or_else_by_its_language(spark):
     probe = with_symbols("probe")
     given_rows += [(-1, probe, "en", "forum"), (-2, probe, "en", "news"), (-3, probe, "en", "tiny")]
     rejected = quality_rules.judge(documents(spark, given_rows)).where("NOT kept")
-    assert rows(rejected, "doc_id", "reasons") == [(-3, ["symbols_per_word"]), (-2, ["symbols_per_word"])]
+    assert rows(rejected, "doc_id", "reasons") == [
+        (-3, ["symbols_per_word"]),
+        (-2, ["symbols_per_word"]),
+    ]
 
 
 def test_sketches_merge_and_give_quartiles_within_one_percent(spark):
@@ -61,7 +89,11 @@ def test_sketches_merge_and_give_quartiles_within_one_percent(spark):
     halves = [quality_rules.sketch(measured.where(f"doc_id % 2 = {half}")) for half in (0, 1)]
     merged = by_id(quality_rules.quartiles(halves[0].union(halves[1]), []), "signal")
     first, third = np.quantile(lengths + 2, [0.25, 0.75], method="inverted_cdf")
-    expected = {"n_docs": 201, "first": pytest.approx(first, 0.01), "third": pytest.approx(third, 0.01)}
+    expected = {
+        "n_docs": 201,
+        "first": pytest.approx(first, 0.01),
+        "third": pytest.approx(third, 0.01),
+    }
     assert merged["word_length"]["quartiles"] == expected
 
 
@@ -80,7 +112,9 @@ def test_sample_corpus_keeps_good_documents_and_rejects_poor_ones(spark, data_di
     folder = data_dir / "sf0.01"
     verdicts = jobs.quality_verdicts(spark, str(folder))
     docs = sample_table(folder, "documents")
-    assert rows(verdicts, *COUNTS) == in_order(plain_counts(doc["doc_id"], doc["text"]) for doc in docs)
+    assert rows(verdicts, *COUNTS) == in_order(
+        plain_counts(doc["doc_id"], doc["text"]) for doc in docs
+    )
     judged, kept = by_id(verdicts.where("NOT base_failed")), {0: [], 1: []}
     for label in sample_table(folder, "labels"):
         if label["doc_id"] in judged:
