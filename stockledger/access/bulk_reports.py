@@ -117,7 +117,8 @@ def _needed_corrections(request_stores: DataFrame, astray: DataFrame, first_day:
 
     No list matters before a group's first transfer, or once each of them is settled even if only
     the destination's own receipts and the negative ones count. Groups that were settled before any
-    requested day are dropped, and the others meet each distinct list once, however often it is used.
+    requested day are dropped, and the others meet each distinct list once, however often it is
+    used.
     """
     groups = (
         astray.where("booked_at = store_code OR received_qty < 0")

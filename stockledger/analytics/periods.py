@@ -95,7 +95,8 @@ def rolled_forward_stock(release: Release, history: DataFrame, as_of: date) -> D
         start = max(earlier)
         day = date.fromisoformat(start)
         known_at = datetime.fromisoformat(snapshot_times(release)[start])
-        lacking = is_current() & (~dated_through(day) | (F.col("entered_at") > wall_clock(known_at)))
+        entered_since = F.col("entered_at") > wall_clock(known_at)
+        lacking = is_current() & (~dated_through(day) | entered_since)
         withdrawn = ~is_current() & dated_through(day) & is_visible_at(known_at)
         changes = lines.where(lacking | withdrawn).withColumn(
             "net_qty", F.expr("if(removed_at IS NULL, net_qty, -net_qty)")

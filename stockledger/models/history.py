@@ -1,8 +1,8 @@
 """Turning a ledger into training examples by looking at it from the end of every past period.
 
 Time is cut into four-week periods that count back from the forecast date, period 0 being the
-latest. Seen from the end of period ``p``, periods ``p`` and up are the past, and period ``p - 1`` is
-the outcome. Period 0 has no outcome yet and is the one to score. Features are window sums over a
+latest. Seen from the end of period ``p``, periods ``p`` and up are the past, and period ``p - 1``
+is the outcome. Period 0 has no outcome yet and is the one to score. Features are window sums over a
 key's period totals, so the whole history costs one row per key and period.
 """
 

@@ -89,7 +89,7 @@ def _fitted_risk(training: DataFrame, features: list[str]) -> Column:
 
 
 def stock_out_examples(ledger: DataFrame, as_of: date) -> DataFrame:
-    """The features of every key and period that ends in stock, and if it ran out next, ``label``."""
+    """The features of every key and period that ends in stock; ``label`` 1 if it ran out next."""
     sums = [F.sum(name).alias(name) for name in ("net_qty", "in_qty", "out_qty", "dispatched_qty")]
     days = (
         movements(ledger, as_of)

@@ -72,7 +72,7 @@ def start_refreshes(
 
 
 def _notices_from(spark: SparkSession, inbox: str, moment: datetime | None) -> list[Row]:
-    """The notices from about a given time on, in order. Older ones are told by name and not read."""
+    """The notices from about a given time on, in order. Older ones are not even read."""
     files, first = SharedFolder(spark, inbox), _name_prefix(moment) if moment else ""
     paths = [files.location(name) for name in files.matching("*.json") if name >= first]
     notices = spark.read.json(paths, NOTICE_SCHEMA, mode="FAILFAST").collect() if paths else []

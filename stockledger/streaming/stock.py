@@ -97,7 +97,8 @@ def start_stock_out_alerts(
     """Keep ``STOCK_OUT_ALERTS``: every day on which a store ran out of a lot.
 
     A backdated line shifts all later balances of its key, and may add, move or disprove alerts. So
-    each batch derives the alerts of the keys it touches anew, from the daily movements in their state.
+    each batch derives the alerts of the keys it touches anew, from the daily movements in their
+    state.
     """
     states = track_days(movements(stock_ledger(load_tables(arrivals))))
     apply = derive_into(STOCK_OUT_ALERTS, lambda touched: stock_outs(day_rows(touched)))

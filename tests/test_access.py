@@ -129,6 +129,8 @@ def test_replaying_a_log_after_its_latest_author_is_deleted_lifts_no_limit(spark
             ("user_category_access", "u", "Toys"),
             ("user_store_access", "u", "S2"),
         ]
-    change = partial(set_one_users_grants, warehouse, users, load_tables(source), grants.STORE_GRANTS)
+    change = partial(
+        set_one_users_grants, warehouse, users, load_tables(source), grants.STORE_GRANTS
+    )
     with pytest.raises(ValueError, match="superseded"):
         change(caller_id="b", user_id="u", items=[], requested_at=at(31))

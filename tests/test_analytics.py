@@ -70,7 +70,9 @@ def test_writing_a_snapshot_again_replaces_only_that_date(spark, shop, tmp_path)
 def test_a_reused_snapshot_is_corrected_for_backdated_inserts_edits_and_deletes(spark, tmp_path):
     def source(name, changed_at):
         shop = Shop(tmp_path / name).purchase(-9, "S", "P-A", 10).purchase(-9, "S", "Q-A", 10)
-        shop.sale(-8, "S", "Q-A", 5, removed_at=at(-7)).sale(-5, "S", "Q-A", 1, removed_at=changed_at)
+        shop.sale(-8, "S", "Q-A", 5, removed_at=at(-7)).sale(
+            -5, "S", "Q-A", 1, removed_at=changed_at
+        )
         return shop.purchase(-5, "S", "R-A", 3, removed_at=changed_at)
 
     def stock(shop):

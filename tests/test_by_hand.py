@@ -18,9 +18,13 @@ NEW_YEAR = -150
 
 @pytest.fixture(scope="module")
 def chain(tmp_path_factory):
-    shop = Shop(tmp_path_factory.mktemp("chain")).store(HUB, "Hub").store("S1", "One").store("S2", "Two")
+    shop = Shop(
+        tmp_path_factory.mktemp("chain")
+    ).store(HUB, "Hub").store("S1", "One").store("S2", "Two")
     shop.product("P", "Toys", "Cars").product("R", None, "Odd", entered_at=at(3))
-    shop.product("Q", "Home", "Mugs", removed_at=at(3)).product("Q", "Home", "Cups", entered_at=at(3))
+    shop.product("Q", "Home", "Mugs", removed_at=at(3)).product(
+        "Q", "Home", "Cups", entered_at=at(3)
+    )
     shop.price("P-A", 2, 3).price("P-A", 2, 3).price("Q-A", 10, None).price("Q-A", None, 20)
 
     # The hub buys 20 of P, returns 2, and sends 10 to S1 and 3 to S2. It keeps 5.
@@ -28,7 +32,9 @@ def chain(tmp_path_factory):
     shop.supplier_return(-9, HUB, "P-A", 2, status="rejeted")
     shop.dispatch(-8, HUB, "S1", "P-A", 10, doc="T1").dispatch(28, HUB, "S2", "P-A", 3, doc="T2")
     # S1 gets 8, sells 3 that are entered late and a net 6, and finds 3 in a count. It keeps 2.
-    shop.receipt(-5, HUB, "S1", "P-A", 8, doc="T1").sale(-1, "S1", "P-A", 3, mrp=3, entered_at=at(2))
+    shop.receipt(-5, HUB, "S1", "P-A", 8, doc="T1").sale(
+        -1, "S1", "P-A", 3, mrp=3, entered_at=at(2)
+    )
     shop.sale(5, "S1", "P-A", 7, returned=1, mrp=4).count(9, "S1", "P-A", 3)
     # S2 has had 4 of Q all year. One broke on 1 April, which was entered only in June.
     shop.purchase(NEW_YEAR, "S2", "Q-A", 4).damage(-60, "S2", "Q-A", 1, entered_at=at(10))
@@ -87,7 +93,12 @@ EXPECTED = {
     ),
     "user_store_reports": (
         "user_id store_name on_hand_stock_qty pending_stock_qty lt_sale_qty",
-        [(ADMIN, "Hub", 5, 0, 0), (ADMIN, "One", 2, 2, 9), (ADMIN, "Two", 3, 0, 0), (MANAGER, "One", 2, 2, 9)],
+        [
+            (ADMIN, "Hub", 5, 0, 0),
+            (ADMIN, "One", 2, 2, 9),
+            (ADMIN, "Two", 3, 0, 0),
+            (MANAGER, "One", 2, 2, 9),
+        ],
     ),
     "product_master": (
         "barcode sub_category change_kind",
@@ -144,17 +155,28 @@ EXPECTED = {
     "transit_ageing": ("", [("S1", "31-90", 1, 2, 4), ("S2", "0-7", 1, 3, 6)]),
     "receipt_exceptions": (
         "",
-        [("T1", "S1", "P", "P-A", 10, 8, "short"), ("T2", "S2", "P", "P-A", 3, None, "not_received")],
+        [
+            ("T1", "S1", "P", "P-A", 10, 8, "short"),
+            ("T2", "S2", "P", "P-A", 3, None, "not_received"),
+        ],
     ),
     "route_lead_times": ("", [(HUB, "S1", 1, 1, 3.0, 3, 3), (HUB, "S2", 1, 0, None, None, None)]),
     "negative_stock_spells": (
         "",
-        [("S1", "P", "P-A", june(5), june(8), -1, False), ("s1", "X", "X-A", june(29), june(30), -1, True)],
+        [
+            ("S1", "P", "P-A", june(5), june(8), -1, False),
+            ("s1", "X", "X-A", june(29), june(30), -1, True),
+        ],
     ),
     "dead_stock": ("", [("S2", "Q", 3, None, 30)]),
     "rolled_forward_stock": (
         "",
-        [(HUB, "P", "P-A", 5), ("S1", "P", "P-A", 2), ("S2", "Q", "Q-A", 3), ("s1", "X", "X-A", -1)],
+        [
+            (HUB, "P", "P-A", 5),
+            ("S1", "P", "P-A", 2),
+            ("S2", "Q", "Q-A", 3),
+            ("s1", "X", "X-A", -1),
+        ],
     ),
     "monthly_stock_statement": (
         "",

@@ -139,7 +139,9 @@ def test_backdated_lines_move_and_withdraw_alerts_also_across_a_rewrite(shop, de
 
 
 @pytest.mark.parametrize("job", [stock.start_transfer_matching, stock.start_stock_out_alerts])
-def test_a_small_batch_touches_one_key_and_reads_no_stored_table(spark, shop, folder, job, monkeypatch):
+def test_a_small_batch_touches_one_key_and_reads_no_stored_table(
+    spark, shop, folder, job, monkeypatch
+):
     def catch_up():
         query = job(FolderSource(spark, shop.write()).streaming(), folder)
         query.awaitTermination()
