@@ -10,6 +10,7 @@ from stockledger.analytics import (
     costs,
     estimates,
     periods,
+    prices,
     replenishment,
     sales,
     tracing,
@@ -21,6 +22,7 @@ from stockledger.plans.inputs import ledger_of, tables_of, warehouse_at
 from stockledger.quality.constraints import unchecked_masters
 from stockledger.sources.feeds import PRICES, PRODUCTS, SALES, STORES
 from stockledger.sources.folder import FolderSource
+from stockledger.sources.scratch import materialize
 
 
 def transit_ageing(spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -155,6 +157,20 @@ def moving_average_cost(
     return costs.moving_average_cost(tables_of(spark, source_dir), as_of)
 
 
+def price_history(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the periods in which each lot's prices were valid, which every refresh overwrites."""
+    source = FolderSource(spark, source_dir)
+    return prices.write_price_history(source, warehouse_at(spark, warehouse_dir))
+
+
+def stock_revaluation(spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Split each store's monthly change in stock value into goods moved and stock repriced."""
+    history = materialize(prices.price_history(FolderSource(spark, source_dir)), "price-history")
+    return prices.stock_revaluation(ledger_of(spark, source_dir), history, as_of)
+
+
 def lot_trace(spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Trace every lot from the stores that bought it through all its transfers."""
     return tracing.lot_trace(tables_of(spark, source_dir), as_of)

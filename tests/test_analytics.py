@@ -85,3 +85,26 @@ def test_a_reused_snapshot_is_corrected_for_backdated_inserts_edits_and_deletes(
     now.sale(-5, "S", "P-A", 7, entered_at=at(2), removed_at=at(3))
     assert stock(now) == [("P", 6), ("Q", 7)]
     assert Warehouse(spark, tmp_path / "w").current().number == 1
+
+
+def test_price_periods_follow_the_closing_hour_and_revalue_the_stock_held(spark, shop):
+    shop.price("P-A", 2, 5, entered_at=at(-60, 23), removed_at=at(10, 23))
+    shop.price("P-A", 1, 4, entered_at=at(-50), removed_at=at(-40))
+    shop.price("P-A", 9, 9, entered_at=at(-20, 8), removed_at=at(-20, 22))
+    shop.price("P-A", 3, None, entered_at=at(-10, 23).replace(minute=1), removed_at=at(20))
+    shop.price("P-A", 3, None, entered_at=at(40)).price("Q-A", 1, 1, barcode=None)
+    shop.purchase(-45, "S", "P-A", 10).sale(15, "S", "P-A", 4)
+    source = shop.purchase(-45, "T", "P-A", 1).sale(-44, "T", "P-A", 1).write()
+    assert rows(jobs.price_history(spark, source), "valid_from", "valid_to", "cpu", "mrp") == [
+        (june(-60), june(-10), 2, 5),
+        (june(-9), june(9), 3, 5),
+        (june(10), june(19), 3, None),
+        (june(40), None, 3, None),
+    ]
+    april, may = june(-60), june(-30)
+    assert rows(jobs.stock_revaluation(spark, source)) == [
+        ("S", april, 0, 20, 0, 20, 0),
+        ("S", may, 20, 0, 10, 30, 0),
+        ("S", june(1), 30, -12, -18, 0, 1),
+        *(("T", month, 0, 0, 0, 0, 0) for month in (april, may, june(1))),
+    ]
