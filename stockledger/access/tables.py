@@ -19,6 +19,7 @@ from stockledger.access.grants import (
     deleted_users,
     grant_rows,
     judge_requests,
+    latest_requests,
     replace_grants,
     winning_requests,
 )
@@ -108,10 +109,18 @@ def delete_users(warehouse: Warehouse, requests: DataFrame, users: DataFrame) ->
     """
     with warehouse.draft() as draft:
         accounts = _accounts(users, draft.base)
-        named = deleted_users(requests, _active(accounts))
-        marked = with_match_flag(accounts, "user_id", named, "named")
-        marked = marked.withColumn("deleted", F.expr("deleted OR named")).drop("named")
-        return _publish(draft, marked)
+        return _publish(draft, _mark_deleted(accounts, deleted_users(requests, _active(accounts))))
+
+
+def apply_judged(warehouse: Warehouse, judged: DataFrame, users: DataFrame) -> Release:
+    """Publish what a log that was judged in time order leaves. Doing so again changes nothing."""
+    accepted = judged.where("outcome = 'accepted'").withColumnRenamed("subject_id", "user_id")
+    named = accepted.where("request_kind = 'delete_user'").select("user_id").dropna().distinct()
+    with warehouse.draft() as draft:
+        accounts = _accounts(users, draft.base)
+        for kind in GRANT_KINDS:
+            accounts = replace_grants(accounts, latest_requests(accepted), kind)
+        return _publish(draft, _mark_deleted(accounts, named))
 
 
 def stored_rights(release: Release) -> DataFrame:
@@ -134,6 +143,11 @@ def _accounts(users: DataFrame, release: Release) -> DataFrame:
     return union_all([known, listed.join(stored, "user_id", "left_anti")])
 
 
+def _mark_deleted(accounts: DataFrame, user_ids: DataFrame) -> DataFrame:
+    marked = with_match_flag(accounts, "user_id", user_ids, "named")
+    return marked.withColumn("deleted", F.expr("deleted OR named")).drop("named")
+
+
 def _active(accounts: DataFrame) -> DataFrame:
     return accounts.where("NOT deleted").drop("deleted", *_STAMPS)
 

@@ -50,3 +50,30 @@ def with_running_totals(
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in an order that has no ties."""
     return with_running_totals(rows, order, {name: F.lit(1)}).drop(f"{name}_overall")
+
+
+def carry_forward(
+    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Fill the nulls in some columns with the latest earlier value of the same ``key``.
+
+    ``order`` must have no ties. As in :func:`with_running_totals`, the rows are cut into ranges,
+    which split a hot key, and each part of a key starts from a row with what the earlier parts
+    left.
+    """
+    ranged = rows.repartitionByRange(key, *order).withColumn("range_id", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    latest = (F.max_by(c, F.when(F.isnotnull(c), F.struct(*order))).alias(c) for c in columns)
+    parts = earlier(Window.partitionBy(key).orderBy("range_id"))
+    carried = (
+        ranged.groupBy(key, "range_id")
+        .agg(*latest)
+        .withColumns({name: F.last(name, ignorenulls=True).over(parts) for name in columns})
+    )
+    in_part = so_far(Window.partitionBy(key, "range_id").orderBy("is_row", *order))
+    return (
+        union_all([ranged.withColumn("is_row", F.lit(True)), carried])
+        .withColumns({name: F.last(name, ignorenulls=True).over(in_part) for name in columns})
+        .where("is_row")
+        .drop("range_id", "is_row")
+    )

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockledger.access import entitlements, grants, lookups
+from stockledger.access import entitlements, grants, lookups, replay
 from stockledger.access.entitlements import NotAuthorized
 from stockledger.access.grants import CATEGORY_GRANTS, STORE_GRANTS, GrantKind
-from stockledger.access.tables import delete_users, set_grants, stored_rights
+from stockledger.access.tables import apply_judged, delete_users, set_grants, stored_rights
 from stockledger.frames import literal_rows
 from stockledger.plans.defaults import ADMINISTRATOR, AREA_MANAGER
 from stockledger.plans.inputs import warehouse_at
@@ -86,6 +86,17 @@ def cascade_user_delete(
     return stored_rights(delete_users(warehouse, source.requests(), source.users()))
 
 
+def request_log_replay(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Apply the request log in time order, and give the subject's pick lists after each step."""
+    source = FolderSource(spark, source_dir)
+    users, masters = source.users(), load_tables(source)
+    judged = replay.judge_in_order(source.requests(), users, masters)
+    apply_judged(warehouse_at(spark, warehouse_dir), judged, users)
+    return replay.with_pick_lists(judged, users, masters)
+
+
 def access_listing(
     spark: SparkSession, source_dir: str, viewer_ids: Sequence[str] = (ADMINISTRATOR, AREA_MANAGER)
 ) -> DataFrame:

@@ -134,3 +134,35 @@ def test_replaying_a_log_after_its_latest_author_is_deleted_lifts_no_limit(spark
     )
     with pytest.raises(ValueError, match="superseded"):
         change(caller_id="b", user_id="u", items=[], requested_at=at(31))
+
+
+def test_a_replay_judges_each_request_by_the_rights_left_at_its_time(spark, tmp_path):
+    shop = Shop(tmp_path / "source").store("S1", "One").store("S2", "Two")
+    shop.product("P", "Toys", "Cars").product("Q", None, "Odd").user("u", ["S1"])
+    for admin in "abcde":
+        shop.user(admin, ["S9"], ["Toys"], admin=True)
+    # Each administrator tries to delete the next, so every second one is gone before their turn.
+    shop.request("set_stores", "b", "u", store_codes=["S2"])
+    for caller, subject in zip("abcd", "bcde", strict=True):
+        shop.request("delete_user", caller, subject, copies=2)
+    shop.request("set_stores", "d", "u").request("set_stores", "e", "d", store_codes=["S1"])
+    shop.request("delete_user", "e", "e").request("report", "e").request("report", "u", day=30)
+    source, folder = shop.request("other", "a").write(), str(tmp_path / "warehouse")
+    gone, stale = (None, None, None), ([], ["Toys"], ["Cars"])
+    expected = [
+        (1, "u", "accepted", ["S2"], ["Toys"], ["Cars", "Odd"]),
+        (2, "b", "accepted", *gone),
+        (3, "c", "not_authorized", *stale),
+        (4, "d", "accepted", *gone),
+        (5, "e", "not_authorized", *stale),
+        (6, "u", "not_authorized", ["S2"], ["Toys"], ["Cars", "Odd"]),
+        (7, "d", "unknown_user", *gone),
+        (8, "e", "accepted", *gone),
+        (9, "e", "not_authorized", *gone),
+        (10, "u", "accepted", ["S1"], ["Toys"], ["Cars", "Odd"]),
+    ]
+    for _ in range(2):
+        assert rows(jobs.request_log_replay(spark, source, folder).drop("request_kind")) == expected
+        release = Warehouse(spark, folder).current()
+        assert rows(release.read("user_store_access")) == [("a", "S9"), ("c", "S9"), ("u", "S2")]
+        assert rows(release.read("admin_users")) == [("a",), ("c",)]

@@ -11,7 +11,7 @@ from stockledger.frames import literal_rows
 from stockledger.operators.cycles import product_stock_age
 from stockledger.operators.graphs import connected_components, nearest_origins
 from stockledger.operators.intervals import join_as_of, merge_intervals
-from stockledger.operators.ranking import with_running_totals
+from stockledger.operators.ranking import carry_forward, with_running_totals
 from tests.support import in_order, june, rows
 
 # Each example is a Spark job, so there are few of them, with many keys each.
@@ -111,3 +111,22 @@ def test_search_finds_the_nearest_origin_and_survives_loops(spark):
         (1, "f", 1, "z"),
         (1, "g", 2, "z"),
     ]
+
+
+def test_values_are_carried_across_the_ranges_of_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    events = session.range(400).selectExpr(
+        "id",
+        "nullif(id % 10 = 0, true) AS key",
+        "if(id % 130 = 50, id, if(id = 7, 7, NULL)) AS value",
+    )
+    expected = [
+        (n, False, 7 if n >= 7 else None) if n % 10 else (
+            n,
+            None,
+            max(range(50, n + 1, 130), default=None),
+        )
+        for n in range(400)
+    ]
+    assert rows(carry_forward(events, "key", ["id"], ["value"])) == expected
