@@ -36,6 +36,7 @@ from stockledger.refresh.bookmarks import (
     MIN_OVERLAP_DAYS,
     read_sync_log,
 )
+from stockledger.refresh.delivery import ReportingDatabase, refresh_database
 from stockledger.refresh.job import refresh, refreshed_at
 from stockledger.refresh.layout import published_tables
 from stockledger.session import build_session
@@ -102,6 +103,16 @@ def run_refresh(spark: SparkSession, args: Arguments) -> None:
         print(f"{feed.table}: {rows} rows{since}")
 
 
+def run_deliver(spark: SparkSession, args: Arguments) -> None:
+    """Bring a reporting database up to date from a source: all ten tables, or none."""
+    database = ReportingDatabase(spark, **json.loads(args.into.read_text()))
+    database.create_missing_tables()
+    run_at = args.at or datetime.now()
+    staged = refresh_database(_source(spark, args), database, run_at, args.overlap_days)
+    for feed, rows in staged.items():
+        print(f"{feed.table}: {rows} rows")
+
+
 def run_status(spark: SparkSession, args: Arguments) -> None:
     """Show when a warehouse was last refreshed, its bookmarks, and its unused folders."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -253,16 +264,11 @@ def _parser() -> argparse.ArgumentParser:
             add_options(added)
         return added
 
-    add = command("refresh", run_refresh, _source_options).add_argument
+    add = command("refresh", run_refresh, _source_options, _overlap_option).add_argument
     add("--warehouse", required=True, help="the warehouse folder")
-    add(
-        "--overlap-days",
-        type=int,
-        choices=range(MIN_OVERLAP_DAYS, MAX_OVERLAP_DAYS + 1),
-        default=DEFAULT_OVERLAP_DAYS,
-        metavar="DAYS",
-        help="how far before the last run to read again (default: %(default)s)",
-    )
+
+    add = command("deliver", run_deliver, _source_options, _overlap_option).add_argument
+    add("--into", type=Path, required=True, help="a JSON file with the database's url and options")
 
     add = command("status", run_status).add_argument
     add("--warehouse", required=True, help="the warehouse folder")
@@ -321,6 +327,17 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _overlap_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--overlap-days",
+        type=int,
+        choices=range(MIN_OVERLAP_DAYS, MAX_OVERLAP_DAYS + 1),
+        default=DEFAULT_OVERLAP_DAYS,
+        metavar="DAYS",
+        help="how far before the last run to read again (default: %(default)s)",
+    )
+
+
 def _scope_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--warehouse", required=True, help="the warehouse folder")

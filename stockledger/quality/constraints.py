@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.frames import union_all
-from stockledger.sources.extract import Source, Tables, conform, extract_fact, extract_master
+from stockledger.sources.extract import (
+    GroupingSource,
+    Source,
+    Tables,
+    conform,
+    extract_fact,
+    extract_master,
+)
 from stockledger.sources.feeds import FACTS, MASTERS, Fact, Feed, Master
 
 
@@ -32,8 +39,13 @@ def duplicate_keys(rows: DataFrame, master: Master) -> DataFrame:
 
 def source_duplicate_keys(source: Source) -> DataFrame:
     """Repeated store codes and product barcodes, which would multiply report quantities."""
-    masters = unchecked_masters(source)
-    return union_all(duplicate_keys(masters[m], m) for m in MASTERS if not m.may_repeat)
+
+    def repeated(master: Master) -> DataFrame:
+        if isinstance(source, GroupingSource):
+            return source.repeated_keys(master).selectExpr(f"'{master.table}' AS table_name", "*")
+        return duplicate_keys(unchecked_masters(source)[master], master)
+
+    return union_all(repeated(master) for master in MASTERS if not master.may_repeat)
 
 
 def require_no_duplicates(duplicates: DataFrame) -> None:

@@ -38,6 +38,14 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("stockledger").config(map=settings).getOrCreate()
 
 
+def apply_settings(spark: SparkSession) -> SparkSession:
+    """Give a session that was started elsewhere those of the settings that can still be changed."""
+    for name, value in SETTINGS.items():
+        if spark.conf.isModifiable(name):
+            spark.conf.set(name, value)
+    return spark
+
+
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,17 @@ class Source(Protocol):
         """The lines with a business time on or after a day; never those without one."""
 
 
+@runtime_checkable
+class GroupingSource(Protocol):
+    """A source that can group a master's rows itself, which spares fetching them."""
+
+    def repeated_keys(self, master: Master) -> DataFrame:
+        """Each non-null ``key_value`` that repeats, and its ``row_count``."""
+
+    def folded_rows(self, master: Master) -> DataFrame:
+        """What :func:`fold_keys` would make of the master, under its source column names."""
+
+
 class Tables:
     """The ten warehouse tables, looked up by feed, as in ``tables[SALES]``.
 
@@ -48,6 +59,8 @@ def fold_keys(rows: DataFrame, master: Master) -> DataFrame:
 
 def extract_master(source: Source, master: Master) -> DataFrame:
     """A whole master as a refresh stages it: only the price list has its repeats folded."""
+    if master.may_repeat and isinstance(source, GroupingSource):
+        return conform(source.folded_rows(master), master)
     rows = conform(source.rows(master), master)
     return fold_keys(rows, master) if master.may_repeat else rows
 

@@ -27,6 +27,10 @@ class SharedFolder:
         found = self._glob(pattern)
         return self._name(found[len(found) - 1], pattern) if found else None
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -2,7 +2,8 @@
 
 Each table is a file or folder named ``<table>.parquet``. A feed row carries ``entered_at`` and,
 once it has been deleted or edited away, ``removed_at``, so the folder can be read as it stood at
-any earlier time.
+any earlier time. A fact table may be partitioned into folders such as
+``business_month=2025-06-01``, and a refresh then opens only the months from its cutoff on.
 """
 
 from collections.abc import Mapping
@@ -18,6 +19,7 @@ from stockledger.sources.feeds import Fact, Feed
 
 HISTORY_COLUMNS = ("entered_at", "removed_at")
 HISTORY_SCHEMA = "entered_at timestamp_ntz, removed_at timestamp_ntz"
+MONTH_PARTITION = "business_month"
 
 # By default a stream would skip a file whose time is a week older than the newest one it has seen.
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
@@ -77,7 +79,10 @@ class FolderSource:
 
     def rows_since(self, fact: Fact, cutoff: date) -> DataFrame:
         """The lines with a business time on or after a day."""
-        return self.rows(fact).where(f"{fact.source_time} >= TIMESTAMP_NTZ '{cutoff:%Y-%m-%d}'")
+        rows = self.rows(fact)
+        if MONTH_PARTITION in rows.columns:
+            rows = rows.where(F.col(MONTH_PARTITION) >= cutoff.replace(day=1))
+        return rows.where(f"{fact.source_time} >= TIMESTAMP_NTZ '{cutoff:%Y-%m-%d}'")
 
     def users(self) -> DataFrame:
         """One row per user, with their grants as lists."""

@@ -185,3 +185,13 @@ def test_published_files_are_sorted_by_store_and_lot(spark, tmp_path):
     for file in published_tables(release)[SALES].inputFiles():
         keys = spark.read.parquet(file).select("store_code", "sal_barcode").collect()
         assert keys == sorted(keys)
+
+
+def test_a_source_that_is_partitioned_by_month_is_read_from_the_cutoffs_month_on(source, tmp_path):
+    monthly = source.with_history().rows(SALES).withColumn(
+        "business_month", F.trunc("invoice_dt", "month")
+    )
+    monthly.write.partitionBy("business_month").parquet(f"{tmp_path}/erp_sale.parquet")
+    lines = FolderSource(source.spark, str(tmp_path)).rows_since(SALES, june(CUTOFF_DAY))
+    assert rows(lines.drop("business_month")) == rows(source.rows_since(SALES, june(CUTOFF_DAY)))
+    assert "PartitionFilters: [isnotnull(business_month" in lines._jdf.queryExecution().toString()
