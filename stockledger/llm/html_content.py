@@ -5,9 +5,14 @@ scores above zero and every tag below, and one linear scan finds the contiguous
 total. If labelled pages have a kind of token inside their content with probability ``p``, such a
 word scores ``-log(1 - p)`` and such a tag ``log(p)``. So the words of link lists earn next to
 nothing, paragraph breaks cost next to nothing, and the tags around an article are dear to cross.
+
+Words come in four kinds: in a link, in a headline, in the page's body of text, or stray. The body
+is whatever is marked as an article, and the smallest section that has most of the page's words.
 """
 
+import itertools
 import math
+import operator
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -20,21 +25,27 @@ from pyspark.sql.types import StructType
 
 from stockledger.llm.batches import BLOCK_BYTES, in_blocks, map_texts
 from stockledger.llm.corpus import store
-from stockledger.llm.html_tokens import INLINE, PROSE, Token, blocks, tokenize
+from stockledger.llm.html_tokens import INLINE, PROSE, Context, Page, Token, blocks, tokenize
 
 # The bounds of the training sample and of the model.
 TRAINING_PAGES = 5_000
 MAX_FEATURES = 50_000
 
-WORD, LINKED_WORD, FURNITURE = "#word", "#link", "#furniture"
+BODY, HEADLINE, STRAY, LINKED, FURNITURE = "#body", "#headline", "#stray", "#link", "#furniture"
 # How likely each kind of token is to be content before any page has been seen.
-PRIORS = {WORD: 0.5, LINKED_WORD: 0.05, FURNITURE: 0.1, **dict.fromkeys(INLINE | PROSE, 0.9)}
+WORD_PRIORS = {BODY: 0.9, HEADLINE: 0.5, STRAY: 0.02, LINKED: 0.02}
+PRIORS = {**WORD_PRIORS, FURNITURE: 0.1, **dict.fromkeys(INLINE | PROSE, 0.9)}
 OTHER_TAG_PRIOR = 0.3
+# The share of a page's unlinked words that makes a section its body.
+BODY_SHARE = 0.6
 # A more general estimate counts as so many observations of a more specific one.
 PRIOR_WEIGHT = 2.0
 # No token is ever taken to be more certain than this.
 LEAST_DOUBT = 1e-3
 
+# A token's kind, and the name of the nearest element around it that has one.
+Feature = tuple[str, str]
+
 _COUNTS = "kind string, container string, inside bigint, seen bigint"
 
 
@@ -55,17 +66,16 @@ class TokenWeights:
             inside, seen = self.counts.get((kind, level), (0, 0))
             chance = (inside + PRIOR_WEIGHT * chance) / (seen + PRIOR_WEIGHT)
         chance = min(max(chance, LEAST_DOUBT), 1 - LEAST_DOUBT)
-        return -math.log(1 - chance) if kind in (WORD, LINKED_WORD) else math.log(chance)
+        return -math.log(1 - chance) if kind in WORD_PRIORS else math.log(chance)
 
     def main_texts(self, pages: Iterable[str]) -> list[str]:
         """The blocks of each page's best region, one to a line."""
         weights, texts = {}, []
-        for page in pages:
-            tokens = tokenize(page)
-            features = list(map(_feature, tokens))
+        for page in map(tokenize, pages):
+            features, sizes = _describe(page)
             weights.update((new, self.weight(*new)) for new in set(features).difference(weights))
-            scores = [weights[f] * _size(token) for f, token in zip(features, tokens, strict=True)]
-            texts.append(_joined(tokens[best_region(scores)]))
+            scores = [weights[feature] * n for feature, n in zip(features, sizes, strict=True)]
+            texts.append(_joined(_whole_blocks(page.tokens, best_region(scores))))
         return texts
 
 
@@ -82,11 +92,14 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
-def _feature(token: Token) -> tuple[str, str]:
-    context = token.context
-    if not token.tag:
-        return LINKED_WORD if context.linked else WORD, context.container
-    return FURNITURE if context.is_skipped else token.tag, context.container
+def _whole_blocks(tokens: list[Token], region: slice) -> list[Token]:
+    """A region's tokens, with the rest of any block that it cuts, such as a closing link."""
+    start, stop = region.start, region.stop
+    while 0 < start < stop and not tokens[start - 1].ends_block:
+        start -= 1
+    while start < stop < len(tokens) and not tokens[stop].ends_block:
+        stop += 1
+    return tokens[start:stop]
 
 
 def _size(token: Token) -> int:
@@ -94,6 +107,32 @@ def _size(token: Token) -> int:
     return 1 if token.tag else max(len(token.text.split()), len(token.text.strip()) // 12)
 
 
+def _body(page: Page, sizes: list[int]) -> range:
+    """The smallest section with most of the words. Links and bars between them don't count."""
+    counts = (not t.context.linked and any(map(str.isalnum, t.text)) for t in page.tokens)
+    words = [0, *itertools.accumulate(map(operator.mul, counts, sizes))]
+    enough = BODY_SHARE * words[-1]
+    return min((s for s in page.sections if words[s.stop] - words[s.start] >= enough), key=len)
+
+
+def _describe(page: Page) -> tuple[list[Feature], list[int]]:
+    """Each token's feature, and how many words or tags it stands for."""
+    sizes = list(map(_size, page.tokens))
+    body = _body(page, sizes)
+
+    def kind(number: int, tag: str, context: Context) -> str:
+        if tag:
+            return FURNITURE if context.is_skipped else tag
+        if context.linked:
+            return LINKED
+        if context.block == "h1":
+            return HEADLINE
+        return BODY if context.in_main or number in body else STRAY
+
+    features = [(kind(k, t.tag, t.context), t.context.container) for k, t in enumerate(page.tokens)]
+    return features, sizes
+
+
 def _joined(tokens: Iterable[Token]) -> str:
     return "\n".join(text for text, _, _ in blocks(tokens))
 
@@ -105,7 +144,7 @@ def label_by_markup(pages: DataFrame, sample_size: int = TRAINING_PAGES) -> Data
     """
 
     def marked(block: pa.Array) -> list:
-        tokenized = map(tokenize, block.to_pylist())
+        tokenized = (tokenize(page).tokens for page in block.to_pylist())
         return [[_joined(t for t in tokens if t.tag or t.context.in_main) for tokens in tokenized]]
 
     draw = F.pmod(F.xxhash64("html"), F.lit(2**40)) / 2**40
@@ -126,8 +165,7 @@ def learn_weights(labelled: DataFrame, max_features: int = MAX_FEATURES) -> Toke
         for block in in_blocks(batches, "html", BLOCK_BYTES):
             inside, seen = Counter(), Counter()
             for page, main_text in zip(*block.to_pydict().values(), strict=True):
-                for token, is_content in _labelled_tokens(page, main_text):
-                    kind, container = _feature(token)
+                for (kind, container), is_content in _examples(tokenize(page), main_text):
                     for feature in ((kind, container), (kind, None)):
                         seen[feature] += 1
                         inside[feature] += is_content
@@ -146,13 +184,13 @@ def learn_weights(labelled: DataFrame, max_features: int = MAX_FEATURES) -> Toke
     return TokenWeights({(r.kind, r.container): (r.inside, r.seen) for r in counted.collect()})
 
 
-def _labelled_tokens(page: str, main_text: str) -> Iterator[tuple[Token, bool]]:
-    tokens = tokenize(page)
+def _examples(page: Page, main_text: str) -> Iterator[tuple[Feature, bool]]:
+    """The feature of each tag and each run of words, and whether it lies in the content."""
     wanted = {" ".join(line.split()) for line in main_text.split("\n")}
-    found = [(first, last) for text, first, last in blocks(tokens) if text in wanted]
-    for number, token in enumerate(tokens if found else ()):
-        if _size(token):
-            yield token, found[0][0] <= number <= found[-1][1]
+    found = [(first, last) for text, first, last in blocks(page.tokens) if text in wanted]
+    for number, (feature, size) in enumerate(zip(*_describe(page), strict=True)):
+        if found and size:
+            yield feature, found[0][0] <= number <= found[-1][1]
 
 
 def extract_main_text(

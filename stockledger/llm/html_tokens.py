@@ -18,6 +18,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = frozenset("blockquote br dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre td th tr ul".split())
 MAIN = frozenset(("article", "main"))
+SECTIONS = MAIN | {"div", "section", "td"}
 FURNITURE = frozenset(
     "aside audio button canvas dialog footer menu nav noscript object select svg template "
     "video".split()
@@ -84,9 +85,20 @@ class Token(NamedTuple):
     text: str
     context: Context
 
+    @property
+    def ends_block(self) -> bool:
+        return bool(self.tag) and self.tag not in INLINE
+
+
+class Page(NamedTuple):
+    """A page's tokens, and the runs of them that its sections, cells and the like enclose."""
 
-def tokenize(page: str) -> list[Token]:
-    """The tokens of a page, in time proportional to its length."""
+    tokens: list[Token]
+    sections: list[range]
+
+
+def tokenize(page: str) -> Page:
+    """Read a page, in time proportional to its length."""
     reader, done = _Reader(), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > done:
@@ -99,7 +111,7 @@ def tokenize(page: str) -> list[Token]:
             reader.start(name.lower(), attributes)
     if done < len(page):
         reader.text(page[done:])
-    return reader.tokens
+    return reader.finish()
 
 
 def blocks(tokens: Iterable[Token]) -> Iterator[tuple[str, int, int]]:
@@ -110,7 +122,7 @@ def blocks(tokens: Iterable[Token]) -> Iterator[tuple[str, int, int]]:
             runs.append(token.text)
             if not token.text.isspace():
                 first, last = number if first is None else first, number
-        elif token.tag not in INLINE and runs:
+        elif token.ends_block and runs:
             if text := " ".join("".join(runs).split()):
                 yield text, first, last
             runs, first = [], None
@@ -123,6 +135,8 @@ class _Reader:
         self.tokens: list[Token] = []
         self._stack = [Context()]
         self._open = Counter()
+        self._opened_at: list[int] = []
+        self._sections: list[range] = []
 
     def text(self, raw: str) -> None:
         if self._stack[-1].element == "head" and not raw.isspace():
@@ -145,20 +159,31 @@ class _Reader:
         if name not in VOID and not (attributes.endswith("/") and name not in INLINE):
             self._stack.append(inner)
             self._open[name] += 1
+            self._opened_at.append(len(self.tokens))
 
     def end(self, name: str) -> None:
         if not self._open[name]:
             if name in ("p", "br") and not self._stack[-1].is_skipped:
                 self.tokens.append(Token(name, "", self._stack[-1]))
             return
-        while True:
-            closed = self._stack.pop()
-            self._open[closed.element] -= 1
-            if closed.element == name:
-                break
+        closed = self._close()
+        while closed.element != name:
+            closed = self._close()
         if not closed.is_skipped:
             self.tokens.append(Token(name, "", closed))
 
+    def finish(self) -> Page:
+        while self._opened_at:
+            self._close()
+        return Page(self.tokens, [*self._sections, range(len(self.tokens))])
+
+    def _close(self) -> Context:
+        closed, start = self._stack.pop(), self._opened_at.pop()
+        self._open[closed.element] -= 1
+        if closed.element in SECTIONS:
+            self._sections.append(range(start, len(self.tokens)))
+        return closed
+
 
 def _enter(outer: Context, name: str, attributes: str) -> Context:
     block = outer.block if name in INLINE else name

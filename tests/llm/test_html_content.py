@@ -48,6 +48,14 @@ def test_furniture_is_left_out_before_inside_and_after_the_story(furniture):
     assert TokenWeights().main_texts([page]) == [f"{STORY}\n{SEQUEL}"]
 
 
+def test_a_page_of_nameless_boxes_gives_its_story_with_the_links_at_its_edges():
+    menu = "<div>" + "<a href=/>Some other page</a> | " * 9 + "</div>"
+    remarks = "".join(f"<div><p>{prose(n, 12)}</p></div>" for n in range(3))
+    story = f"<div><p><a href=/>Paris</a>: {STORY}</p><p>{SEQUEL} <a href=/>more</a></p></div>"
+    page = f"<div>{menu}<div>We use cookies.</div>{story}<div>{remarks}</div></div>"
+    assert TokenWeights().main_texts([page]) == [f"Paris: {STORY}\n{SEQUEL} more"]
+
+
 def test_references_white_space_and_inline_markup():
     heading = "<h1 title='a>b'> Fish &amp;amp;\n chips&#33;</h1>"
     page = f"{heading}<p>un<b>even</b> 1 < 2 &lt;p&gt;<br>{STORY}<p>End"
