@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.sources.files import SharedFolder
 from stockledger.sources.scratch import materialize
 
 SCHEMAS = {
@@ -20,12 +21,22 @@ OTHER_WHITE_SPACE = r"[\x09-\x0D]"
 # A narrow table of up to so many rows, a few tens of megabytes, may be sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
+_TASK_BYTES, _ROW_GROUP_BYTES = 2_000_000, 128 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables of :data:`SCHEMAS`, from ``<folder>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """One of the tables of :data:`SCHEMAS`, from ``<folder>/<name>.parquet``.
+
+    A table that is one file the size of a row group would be read by a single task. Work on text is
+    dear enough for such a table to be dealt out first.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    if len(table.inputFiles()) != 1:
+        return table
+    size = SharedFolder(spark, folder).size(f"{name}.parquet")
+    tasks = size // _TASK_BYTES
+    return table.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else table
 
 
 def or_empty(column: str) -> Column:
@@ -61,8 +72,11 @@ def in_fold(remainder: int, folds: int) -> Column:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not among the rejected."""
-    gone = rejected.select("doc_id", "text_hash").alias("gone")
+    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not among the rejected.
+
+    Those are stored first. Spark then knows their size, and shuffles no text if they are few.
+    """
+    gone = store(rejected.select("doc_id", "text_hash"), "rejected").alias("gone")
     kept = docs.alias("kept")
     same_text = F.xxhash64(or_empty("kept.text")) == F.col("gone.text_hash")
     return kept.join(gone, F.expr("kept.doc_id <=> gone.doc_id") & same_text, "left_anti")

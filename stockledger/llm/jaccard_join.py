@@ -12,7 +12,7 @@ open only the groups that pass. Spark runs it in five steps, none of which can l
    few tokens of each, so only those are entered, and frequent shingles join nothing.
 5. Groups that meet there are compared, by the bound and then exactly (:mod:`.token_groups`).
 
-Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
+Shingles, and the texts of step 1, are told apart by 64-bit hashes, and sets by 128-bit hashes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -118,11 +118,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each class, with all its columns; of its repeated rows, one."""
     first = similarity_classes(docs, similarity).where("doc_id <=> component_id")
-    key = ["doc_id", "text_hash"]
-    keyed = docs.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("doc"))
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(F.to_json("doc"))))
+    # A key without nulls lets the join reuse the window's shuffle, so texts are moved only once.
+    key = ["id_text", "text_hash"]
+    id_text = F.concat_ws("", "doc_id").alias("id_text")
+    keyed = docs.select(id_text, text_hash().alias("text_hash"), F.struct("*").alias("doc"))
+    other_columns = F.to_json(F.col("doc").dropFields("text"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(other_columns))
     single = keyed.withColumn("place", place).where("place = 1")
-    return look_up(single, first.select(*key), key, "left_semi").select("doc.*")
+    return single.join(first.select(id_text, "text_hash"), key, "left_semi").select("doc.*")
 
 
 def _own_shingle_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:

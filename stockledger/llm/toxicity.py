@@ -49,7 +49,7 @@ MAX_DENSITY = 2.0
 
 # The bounds of the training sample and of the learned lexicon.
 DOCS_PER_CLASS = 8_000
-MAX_TERMS = 3_000
+MAX_TERMS = 10_000
 
 MIN_STEM, MAX_STEM = 3, 12
 MIN_TOXIC_DOCS = 2
