@@ -34,7 +34,8 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A replay has a fixed cost for each merge, and a larger block has fewer distinct words per byte.
-REPLAY_BYTES = 8 << 20
+# A task needs about twenty times this much memory.
+REPLAY_BYTES = 4 << 20
 
 _NO_TOKEN = -1
 
