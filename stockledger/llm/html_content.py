@@ -147,8 +147,8 @@ def label_by_markup(pages: DataFrame, sample_size: int = TRAINING_PAGES) -> Data
         tokenized = (tokenize(page).tokens for page in block.to_pylist())
         return [[_joined(t for t in tokens if t.tag or t.context.in_main) for tokens in tokenized]]
 
-    draw = F.pmod(F.xxhash64("html"), F.lit(2**40)) / 2**40
-    sample = pages.select("html").where(draw < sample_size / max(pages.count(), 1))
+    draw = F.pmod(F.xxhash64("page_id", "html"), F.lit(2**40)) / 2**40
+    sample = pages.where(draw < sample_size / max(pages.count(), 1))
     labelled = map_texts(sample, marked, "main_text string", keep=["html"], column="html")
     return store(labelled.where("main_text <> ''"), "labelled-pages")
 

@@ -162,7 +162,9 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
         text_hash().alias("text_hash"),
         or_empty("text").alias("text"),
     )
-    counted = look_up(texts, _own_shingle_counts(texts, similarity), ["text_hash"], "left")
+    # The counts grow with the corpus, so they are never broadcast.
+    own = _own_shingle_counts(texts, similarity).hint("shuffle_hash")
+    counted = look_up(texts, own, ["text_hash"], "left")
     returns = "n_shingles bigint, fingerprint binary, shingles array<bigint>"
     profiles = map_texts(counted, described, returns, ["doc_id", "text_hash", "n_own"])
     may_link = f"100 * (n_shingles - coalesce(n_own, 0)) >= {similarity.percent} * n_shingles"

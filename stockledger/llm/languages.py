@@ -129,17 +129,17 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nda
 def train_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Count n-grams and scripts in the whole texts of about so many documents of each ``lang``.
 
-    The sample is drawn by the hash of the text, and rows without a text or language are left out.
+    The sample is drawn by a hash of id and text, and rows without a text or language are left out.
     With nothing to learn from, the model knows no language and calls every text undetermined.
     """
-    labelled = docs.select("lang", "text").where("lang IS NOT NULL")
+    labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
     rates = F.create_map(
         *(F.lit(x) for lang, size in sizes.items() for x in (lang, docs_per_language / size))
     ).cast("map<string, double>")
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40
     sample = labelled.where(F.isnotnull("text") & (draw < rates[F.col("lang")]))
     alphabet = Alphabet()
 
@@ -156,7 +156,7 @@ def train_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE)
             langs = pa.repeat(lang, len(slots))
             yield pa.record_batch({"lang": langs, "slot": slots, "n": counts[slots]})
 
-    partial = sample.mapInArrow(count, "lang string, slot bigint, n bigint")
+    partial = sample.select("lang", "text").mapInArrow(count, "lang string, slot bigint, n bigint")
     summed = partial.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     languages, numbers = np.unique(summed["lang"].to_numpy(), return_inverse=True)
     counts = np.zeros((N_BUCKETS + N_SCRIPTS, len(languages)))
