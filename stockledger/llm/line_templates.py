@@ -78,7 +78,8 @@ def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     drops = materialize_result(docs.sparkSession, "dropped-lines", lambda: _drops(docs, tree))
     keyed = docs.select(text_hash().alias("text_hash"), F.struct("*").alias("doc"))
     shortened = F.when(F.isnotnull("dropped"), let(F.split("doc.text", "\n"), remaining))
-    return look_up(keyed, drops, ["text_hash"], "left").select(
+    # The drops grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
+    return look_up(keyed, drops.hint("shuffle_hash"), ["text_hash"], "left").select(
         "doc",
         F.coalesce(shortened, "doc.text").alias("text"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
