@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One report generates more classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Python workers hold a batch outside the heap, and a row of text may be large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # No line is ever too late, so streams keep state for every key. This keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,7 +4,7 @@ A streaming aggregate per key and day would give only the days that a batch touc
 need all days of a key. So the state is one list per key, which the calendar bounds.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas
 import pyarrow
@@ -19,21 +19,30 @@ _STATE = f"days array<int>, nets array<{QUANTITY}>"
 _KEY = ", ".join(f"{name} string" for name in STOCK_KEY)
 
 
-def track_days(moves: DataFrame) -> DataFrame:
-    """From a stream of movements, a stream of all ``days`` and ``nets`` of each key they touch.
+def summed_in_place(lines: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Add up the ``amounts`` of neighbouring lines that agree in all else, without a shuffle.
 
-    Lines are netted per day before the shuffle, so a key with a third of them sends few rows.
+    A stream may aggregate only once. This goes before that step, so that a key with a third of all
+    lines brings few rows to it. The amounts' type must be wide enough for their sums.
     """
+    key = [name for name in lines.columns if name not in amounts]
+    sums = [name if name in key else f"{name}_sum" for name in lines.columns]
+
+    def add_up(batches: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            groups = pyarrow.table(batch).group_by(key, use_threads=False)
+            summed = groups.aggregate([(name, "sum") for name in amounts]).select(sums)
+            yield from summed.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+
+    return lines.mapInArrow(add_up, lines.schema)
+
+
+def track_days(moves: DataFrame) -> DataFrame:
+    """From a stream of movements, a stream of all ``days`` and ``nets`` of each key touched."""
     lines = moves.select(
         *STOCK_KEY, F.unix_date("txn_date").alias("day"), quantity("net_qty").alias("net")
     )
-    key_and_day, columns = [*STOCK_KEY, "day"], pandas.Index([*STOCK_KEY, "days", "nets"])
-
-    def net_per_day(batches: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        for batch in batches:
-            sums = pyarrow.table(batch).group_by(key_and_day, False).aggregate([("net", "sum")])
-            named = sums.select([*key_and_day, "net_sum"]).rename_columns(batch.schema.names)
-            yield from named.cast(batch.schema).to_batches()
+    columns = pandas.Index([*STOCK_KEY, "days", "nets"])
 
     def merge(
         key: tuple, arrivals: Iterable[pandas.DataFrame], state: GroupState
@@ -46,7 +55,7 @@ def track_days(moves: DataFrame) -> DataFrame:
         state.update(totals)
         yield pandas.DataFrame([(*key, *totals)], columns=columns, dtype=object)
 
-    netted = lines.mapInArrow(net_per_day, f"{_KEY}, day int, net {QUANTITY}")
+    netted = summed_in_place(lines, ["net"])
     return netted.groupBy(*STOCK_KEY).applyInPandasWithState(
         merge, f"{_KEY}, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout
     )

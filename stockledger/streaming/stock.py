@@ -12,7 +12,7 @@ from stockledger.operators.transfers import DOCUMENT_LOT, TRANSFER_KEY, transfer
 from stockledger.sources.extract import load_tables
 from stockledger.sources.feeds import SALES
 from stockledger.sources.folder import FolderSource, is_current
-from stockledger.streaming.day_totals import day_rows, track_days
+from stockledger.streaming.day_totals import day_rows, summed_in_place, track_days
 from stockledger.streaming.sinks import KeyedTable, derive_into, publish_batches, start
 
 BALANCES = KeyedTable("stock_balances", STOCK_KEY)
@@ -63,7 +63,7 @@ def start_transfer_matching(
     """Keep ``OPEN_TRANSFERS``: the dispatches that have not been fully received.
 
     A receipt may come before its dispatch, and a correction may reopen a transfer, so Spark's state
-    store keeps every document's lot: what was received of it, and its few dispatch lines.
+    store keeps every document's lot: what was received of it, and what was sent where and when.
     """
 
     def still_open(states: DataFrame) -> DataFrame:
@@ -80,8 +80,12 @@ def start_transfer_matching(
         )
 
     dispatch = F.when(F.isnotnull("sent_qty"), F.struct("store_code", "dispatch_date", "sent_qty"))
+    amounts = ("sent_qty", "received_qty")
+    lines = transfer_lines(load_tables(arrivals)).select(
+        *TRANSFER_KEY, "dispatch_date", *(quantity(name).alias(name) for name in amounts)
+    )
     states = (
-        transfer_lines(load_tables(arrivals))
+        summed_in_place(lines, amounts)
         .groupBy(*DOCUMENT_LOT)
         .agg(
             total_quantity("received_qty").alias("received_qty"),
