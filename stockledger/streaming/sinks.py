@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockledger.frames import union_all
+from stockledger.sources.scratch import materialize, scratch_space
 from stockledger.sources.warehouse import Draft, Release, Warehouse
 
 # A batch writes only what it changes. After this many batches a table is rewritten in one piece,
@@ -95,16 +96,15 @@ class KeyedTable:
 def derive_into(result: KeyedTable, derive: Reduce) -> Apply:
     """A batch step for a stream that gives the whole state of each key it touches, as one row.
 
-    The rows of those keys in ``result`` are derived anew. Nothing stored is read for that, so the
+    The rows of those keys in ``result`` are derived anew. No earlier batch is read for that, so the
     cost of a batch follows the batch, not the history.
     """
 
-    def apply(draft: Draft, states: DataFrame) -> None:
-        states.persist()
-        try:
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        # The batch is used twice, and each use would run the stateful step again.
+        with scratch_space(batch.sparkSession):
+            states = materialize(batch, "touched-states")
             result.upsert(draft, derive(states), touched=states.select(*result.key))
-        finally:
-            states.unpersist()
 
     return apply
 

@@ -65,7 +65,9 @@ def test_scratch_space_is_the_clusters_shared_folder():
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster({}), "ranges")
+        scratch_folder(cluster({"spark.sql.warehouse.dir": "file:/home/warehouse"}), "ranges")
+    folder = scratch_folder(cluster({"spark.sql.warehouse.dir": "hdfs:///warehouse"}), "ranges")
+    assert folder.startswith("hdfs:///warehouse/scratch/ranges-")
 
 
 def test_a_scratch_space_takes_only_its_own_tables_with_it(spark):
