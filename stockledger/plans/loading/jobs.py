@@ -110,8 +110,9 @@ def refresh_restart(
         reopened = Warehouse(spark, warehouse.files.folder)
         run_schedule(source_dir, reopened, [stopped_run])
         seen[phase] = reopened.current()
+    shown = ("table_name", "rows_published", "qty_total", "last_synced_date")
     return union_all(
-        totals.table_totals(release).select(F.lit(phase).alias("phase"), "*")
+        totals.table_totals(release).select(F.lit(phase).alias("phase"), *shown)
         for phase, release in seen.items()
     )
 
