@@ -130,7 +130,8 @@ class PositionalIndex:
         Phrases with a term that the corpus lacks cannot occur and are left out.
         """
         listed = self.postings().join(_vocabulary(phrases), "term", "left_semi")
-        frequencies = listed.groupBy("term").agg(F.count("*").alias("frequency"))
+        counted = listed.groupBy("term").agg(F.count("*").alias("frequency"))
+        frequencies = broadcast_if_small(store(counted, "term-frequencies"))
         distinct = phrases.select("phrase", "terms").distinct()
         terms = distinct.selectExpr(
             "phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
