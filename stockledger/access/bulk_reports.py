@@ -2,7 +2,8 @@
 
 The ledger is first summed into cells of store, category and sub-category, with a null wildcard
 cell for "any". A reader then looks up only the few cells that their lists name, so the work grows
-with lines plus readers, not with their product.
+with lines plus readers, not with their product. The exception is transfers received away from their
+destination: within a store, each group of such receivers meets each distinct requested store list.
 """
 
 from datetime import date
