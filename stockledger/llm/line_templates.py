@@ -6,8 +6,9 @@ wildcard branch. The lines of a leaf then form templates such as ``Posted by <*>
 
 A log parser merges a leaf's lines one by one, which needs the leaf in one task and depends on their
 order. Here the documents vote instead: a token is constant if about as many documents have it at
-that position as have the rest of the line, and variable if far fewer do. That takes only sums and
-joins, so a leaf may hold any share of the corpus and the result is the same for any partitioning.
+that position as have the rest of the line, and variable if far fewer do. Lines that are left with a
+rare template then merge into the commonest of their leaf, if they are like it. That takes only sums
+and joins, so a leaf may hold any share of the corpus, and partitioning cannot change the result.
 """
 
 from dataclasses import dataclass
@@ -123,7 +124,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     variants = candidates.groupBy("line_key", "leaf", "line").agg(
         F.count_distinct("text_hash").alias("n_texts")
     )
-    templates = store(_generalise(variants, tree), "line-templates")
+    voted = store(_generalise(variants, tree), "voted-templates")
+    templates = _merge_strays(voted, tree).withColumn("template_key", F.xxhash64("template"))
     occurrences = look_up(
         candidates.select("doc_id", "text_hash", "line_no", "line_key"),
         templates.select("line_key", "template_key"),
@@ -170,7 +172,7 @@ def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     word_demand = F.round(F.sum(F.when(~_has_digit(F.col("token")), demand)), 6)
     voted = (
         look_up(cells, votes, cell)
-        .groupBy("line_key")
+        .groupBy("line_key", "leaf", "n_texts")
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "token", "votes"))).alias("cells"),
             F.ceil(F.greatest(word_demand, F.count("*") / 3)).cast("int").alias("n_constant"),
@@ -185,5 +187,26 @@ def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
 
     support = F.element_at(F.sort_array("cells.votes", asc=False), F.col("n_constant"))
     supported = voted.where(support >= tree.min_docs)
-    named = supported.select("line_key", let(support, template).alias("template"))
-    return named.withColumn("template_key", F.xxhash64("template"))
+    return supported.withColumn("template", let(support, template)).drop("cells")
+
+
+def _merge_strays(voted: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Give a line whose template is too rare to recur the commonest of its leaf, if it is alike.
+
+    A field that nearly always has one value is voted constant, which strands the few lines with
+    another value, or with a misprint. Each is compared with one template only.
+    """
+    uses = voted.groupBy("leaf", "template").agg(F.sum("n_texts").alias("n_uses"))
+    common = uses.where(F.col("n_uses") >= tree.min_docs)
+    leaders = common.groupBy("leaf").agg(
+        F.max(F.struct("n_uses", "template"))["template"].alias("leader")
+    )
+    agreeing = F.zip_with(
+        F.split("template", " "),
+        F.split("leader", " "),
+        lambda own, theirs: (own == theirs) & (own != WILDCARD),
+    )
+    is_alike = F.array_size(F.array_remove(agreeing, False)) >= F.col("n_constant")
+    merged = F.when(F.isnull("n_uses") & is_alike, F.col("leader")).otherwise(F.col("template"))
+    counted = look_up(voted, common, ["leaf", "template"], "left")
+    return look_up(counted, leaders, ["leaf"]).select("line_key", merged.alias("template"))

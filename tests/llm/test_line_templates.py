@@ -37,6 +37,18 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
         assert cleaned[n]["text"].split("\n") == [post(n)[k] for k in (1, 2, 4, 5)]
 
 
+def test_a_rare_value_of_a_nearly_constant_field_goes_with_the_rest(spark):
+    footers = ["Sent from my phone using the mail app"] * 12 + [
+        "Sent from my tablet using the mail app",
+        "Sent from my phone using teh mail app",
+        "Sent from Lisbon with love to you all",
+    ]
+    docs = documents(spark, [f"{prose(n, 30)}\n{footer}" for n, footer in enumerate(footers)])
+    assert rows(line_templates.recurring_templates(docs)) == [(footers[0], 14)]
+    untouched = line_templates.remove_boilerplate(docs).where("n_dropped = 0")
+    assert rows(untouched, "doc_id") == [(0,), (14,)]
+
+
 def test_copies_of_a_text_and_repeats_within_it_count_once(spark):
     texts = ["Read more\n" * 9 + prose(0, 10)] * 9 + [
         f"Read more\n{prose(n, 10)}" for n in (1, 2, 3)
@@ -90,17 +102,25 @@ def plain_templates(texts):
     votes = Counter()
     for line, n in n_texts.items():
         votes.update({(leaf(line), *cell): n for cell in enumerate(line)})
-    templates = {}
+    templates, n_constant, uses = {}, {}, defaultdict(Counter)
     for line in n_texts:
         cast = [votes[leaf(line), *cell] for cell in enumerate(line)]
         words = sum(
             1 if k < 2 else 0.5 for k, token in enumerate(line) if not re.search("[0-9]", token)
         )
-        support = sorted(cast)[-math.ceil(max(words, len(line) / 3))]
+        n_constant[line] = math.ceil(max(words, len(line) / 3))
+        support = sorted(cast)[-n_constant[line]]
         if support >= 5:
             templates[line] = tuple(
                 t if 2 * v > support else "<*>" for t, v in zip(line, cast, strict=True)
             )
+            uses[leaf(line)][templates[line]] += n_texts[line]
+    for line, own in templates.items():
+        in_leaf = uses[leaf(line)]
+        leader = max(in_leaf, key=lambda template: (in_leaf[template], " ".join(template)))
+        agreeing = sum(a == b != "<*>" for a, b in zip(own, leader, strict=True))
+        if in_leaf[own] < 5 <= in_leaf[leader] and agreeing >= n_constant[line]:
+            templates[line] = leader
     return templates
 
 
