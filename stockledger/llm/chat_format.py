@@ -24,6 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockledger.llm.batches import BLOCK_BYTES, byte_lengths, flat_bytes, in_blocks, offsets_of
+from stockledger.llm.corpus import broadcast_if_small, or_empty, store
+from stockledger.operators.matching import look_up
 
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own markers, and those that common tokenizers read as special tokens.
@@ -33,7 +35,7 @@ TURNS_PER_PART = 1024
 MAX_PIECE_BYTES = 16 << 20
 
 FORMATTED = (
-    "conv_id bigint, part bigint, piece int, text string, "
+    "conv_id bigint, part bigint, piece int, whole boolean, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>"
 )
 AUDIT = (
@@ -55,23 +57,27 @@ def format_chats(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, in order of turn.
 
     Returns the rendered ``text`` and its ``loss_spans``: the half-open ranges of code points that
-    hold what the ``trained_roles`` said. An ordinary conversation is one row. A huge one is spread
-    over tasks in a ``part`` for every ``turns_per_part`` turn numbers, and a part that outgrows
-    ``max_piece_bytes`` continues in the next ``piece``. Joined in that order they are the whole.
+    hold what the ``trained_roles`` said. An ordinary conversation is one row, marked ``whole``. A
+    huge one is spread over tasks in a ``part`` for every ``turns_per_part`` turn numbers, and a
+    part that outgrows ``max_piece_bytes`` continues in the next ``piece``. Join them in that order.
 
     A null role or text is empty. Null turns come last, and turns that tie are ordered by role and
     text; repeated rows are all rendered. Rows without a ``conv_id`` form one conversation. Other
     columns are not read, and an empty table gives an empty result.
     """
     part = F.floor(F.col("turn").cast("decimal(20,0)") / turns_per_part).cast("bigint")
+    keyed = turns.select(
+        F.col("conv_id").cast("bigint"),
+        F.coalesce(part, F.lit(np.iinfo(np.int64).max)).alias("part"),
+        "turn",
+        or_empty("role").alias("role"),
+        or_empty("text").alias("text"),
+    )
+    extents = keyed.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("spread"))
+    spread = broadcast_if_small(store(extents.where("spread"), "spread-conversations"))
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("bigint"),
-            F.coalesce(part, F.lit(np.iinfo(np.int64).max)).alias("part"),
-            "turn",
-            F.coalesce("role", F.lit("")).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
+        look_up(keyed, spread, ["conv_id"], "left")
+        .fillna({"spread": False})
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
     )
@@ -87,7 +93,7 @@ def format_chats(
                 yield _assemble(block.slice(0, last_start), trained, piece)
                 block, piece = block.slice(last_start), 0
             if block.nbytes > max_piece_bytes and block.num_rows > 1:
-                yield _assemble(block.slice(0, block.num_rows - 1), trained, piece)
+                yield _assemble(block.slice(0, block.num_rows - 1), trained, piece, goes_on=True)
                 block, piece = block.slice(block.num_rows - 1), piece + 1
             unfinished = [block]
         for block in unfinished:
@@ -104,8 +110,10 @@ def _part_starts(turns: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], changes)))
 
 
-def _assemble(turns: pa.RecordBatch, trained: pa.Array, first_piece: int) -> pa.RecordBatch:
-    """One output row for each part among some sorted turns."""
+def _assemble(
+    turns: pa.RecordBatch, trained: pa.Array, first_piece: int, goes_on: bool = False
+) -> pa.RecordBatch:
+    """One output row for each part among some sorted turns, of which the last may go on."""
     count = turns.num_rows
     roles, texts = escape(turns["role"]), escape(turns["text"])
     opening, closing, ending = (pa.repeat(m, count) for m in (ROLE_OPEN, ROLE_CLOSE, TURN_END))
@@ -131,11 +139,15 @@ def _assemble(turns: pa.RecordBatch, trained: pa.Array, first_piece: int) -> pa.
     origins = np.repeat(characters[starts * width], np.diff(bounds))
     edges = [(characters[text_segment + side : -1 : width] - origins)[masked] for side in (0, 1)]
     spans = pa.StructArray.from_arrays(edges, ["start", "end"])
+    pieces = np.where(starts == 0, first_piece, 0)
+    whole = (pieces == 0) & ~turns["spread"].to_numpy(zero_copy_only=False)[starts]
+    whole[-1] &= not goes_on
     return pa.record_batch(
         {
             "conv_id": turns["conv_id"].take(starts),
             "part": turns["part"].take(starts),
-            "piece": pa.array(np.where(starts == 0, first_piece, 0), pa.int32()),
+            "piece": pa.array(pieces, pa.int32()),
+            "whole": whole,
             "text": rendered.cast(pa.string()),
             "loss_spans": pa.ListArray.from_arrays(offsets_of(masked)[bounds], spans),
         }
@@ -165,8 +177,27 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of role, newline, text, newline for each turn;
     ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``. A
-    digest is sequential, so a conversation streams through one task, one piece at a time.
+    ``whole`` conversation is digested where it lies, and only the pieces of the others are moved.
     """
+    returns = f"audit struct<{AUDIT}>, piece struct<{FORMATTED}>"
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, "text", BLOCK_BYTES):
+            outcomes = [
+                {"audit": _audit(row["conv_id"], [row])} if row["whole"] else {"piece": row}
+                for row in block.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(outcomes, schema)
+
+    rendered = formatted.select(*StructType.fromDDL(FORMATTED).names)
+    outcomes = store(rendered.mapInArrow(run, returns), "chat-audits")
+    audits, pieces = (outcomes.where(F.isnotnull(c)).select(f"{c}.*") for c in outcomes.columns)
+    return audits.union(_read_back_pieces(pieces))
+
+
+def _read_back_pieces(formatted: DataFrame) -> DataFrame:
+    """A digest is sequential, so a conversation streams through one task, one piece at a time."""
     schema = to_arrow_schema(StructType.fromDDL(AUDIT))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

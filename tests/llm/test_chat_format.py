@@ -93,6 +93,21 @@ def test_a_huge_conversation_is_cut_into_bounded_rows_and_nothing_is_lost(spark)
     assert rows(read_back(formatted).drop("formatted_chars")) == in_order(digests(turns))
 
 
+def test_only_a_conversation_of_one_row_is_marked_whole(spark):
+    turns = [
+        *((1, n, "user", "short") for n in range(3)),
+        *((2, n, "user", "in two parts") for n in (9, 10)),
+        *((3, n, "assistant", prose(n, 200)) for n in range(6)),
+        (4, None, "user", "unnumbered"),
+        (5, 0, "assistant", prose(5, 2000)),
+        *((None, n, "user", "no id, two parts") for n in (0, None)),
+    ]
+    formatted = format_chats(conversations(spark, turns), turns_per_part=10, max_piece_bytes=2000)
+    assert rows(formatted.where("whole"), "conv_id") == [(1,), (4,), (5,)]
+    assert set(rows(formatted.where("NOT whole"), "conv_id")) == {(None,), (2,), (3,)}
+    assert rows(read_back(formatted).drop("formatted_chars")) == in_order(digests(turns))
+
+
 def test_empty_table(spark):
     assert read_back(format_chats(conversations(spark, []))).isEmpty()
 
