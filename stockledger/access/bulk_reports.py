@@ -2,8 +2,8 @@
 
 The ledger is first summed into cells of store, category and sub-category, with a null wildcard
 cell for "any". A reader then looks up only the few cells that their lists name, so the work grows
-with lines plus readers, not with their product. The exception is transfers received away from their
-destination: within a store, each group of such receivers meets each distinct requested store list.
+with lines plus readers, not with their product. Transfers received away from their destination are
+looked up in the same way, by the receiving stores that a list names.
 """
 
 from datetime import date
@@ -38,7 +38,7 @@ from stockledger.sources.feeds import FIRST_BUSINESS_DAY, PRODUCTS, STORES
 from stockledger.sources.scratch import materialize
 
 # Tells corrections to pending stock from each other, and is null on the plain figures.
-_CORRECTION = ("other_receivers", "unlisted")
+_CORRECTION = ("other_receivers", "listed")
 _CELL = ("store_code", *_CORRECTION, "category", "sub_category")
 _DAY_CHANGES = {"day_qty": "qty", "day_cost_value": "cost_value", "day_sal_value": "sal_value"}
 
@@ -67,9 +67,9 @@ def requested_store_reports(
 
     Cells hold daily changes, so that any date is a running sum. One thing is not a sum of cells: a
     request's store list makes receipts at unlisted stores stop counting. That only matters for
-    transfers received away from their destination. These are grouped by their other receivers and
-    worked out once more for each subset of them that some request leaves out. The differences go
-    into correction cells, which those requests look up as well.
+    transfers received away from their destination. A request with a list therefore also looks up a
+    correction cell that takes all such receipts out, and cells that put back those it names. For
+    these, transfers are grouped by their other receivers and worked out for each subset named.
     """
     asked = report_requests(requests, user_entitlements(users, tables[PRODUCTS]))
     asked = asked.where(F.col("as_of_date") >= FIRST_BUSINESS_DAY).select(
@@ -92,12 +92,13 @@ def requested_store_reports(
 
     events = materialize(transfer_events(tables, last_day), "transfer-events")
     astray = events.where("size(other_receivers) > 0")
-    corrected = _needed_corrections(request_stores, astray, first_day)
+    with_list = request_stores.where("store_codes IS NOT NULL")
+    corrected = materialize(_named_receivers(with_list, astray, first_day), "named-receivers")
     pending = union_all([events.drop("other_receivers"), _corrections(astray, corrected)])
     changes = report_changes(tables, pending, first_day, last_day, hub, apart=_CORRECTION)
 
     lookups = (
-        union_all([request_stores, corrected])
+        union_all([request_stores, with_list.withColumn("listed", _no_stores()), corrected])
         .withColumn("category", F.explode(wanted_keys("categories")))
         .withColumn("sub_category", F.explode(wanted_keys("sub_categories")))
     )
@@ -113,13 +114,17 @@ def requested_store_reports(
     )
 
 
-def _needed_corrections(request_stores: DataFrame, astray: DataFrame, first_day: date) -> DataFrame:
-    """For each request and store, the groups of other receivers that its store list cuts into.
+def _no_stores() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _named_receivers(request_stores: DataFrame, astray: DataFrame, first_day: date) -> DataFrame:
+    """For each request and store, the groups of other receivers of which it has ``listed`` some.
 
     No list matters before a group's first transfer, or once each of them is settled even if only
     the destination's own receipts and the negative ones count. Groups that were settled before any
-    requested day are dropped, and the others meet each distinct list once, however often it is
-    used.
+    requested day are dropped. A distinct list finds the others through the stores it names, so it
+    never meets a group that it has nothing to do with.
     """
     groups = (
         astray.where("booked_at = store_code OR received_qty < 0")
@@ -139,32 +144,39 @@ def _needed_corrections(request_stores: DataFrame, astray: DataFrame, first_day:
     )
     listing = ["store_code", "store_codes"]
     lists = request_stores.select(*listing).dropna().distinct()
-    cut_into = (
-        look_up(lists, groups, ["store_code"])
-        .withColumn("unlisted", F.array_except("other_receivers", "store_codes"))
-        .where("size(unlisted) > 0")
+    named = lists.withColumn("receiver", F.explode(F.array_distinct("store_codes")))
+    members = groups.withColumn("receiver", F.explode("other_receivers"))
+    met = (
+        look_up(named, members, ["store_code", "receiver"])
+        .withColumn("listed", F.sort_array(F.array_intersect("other_receivers", "store_codes")))
+        .where("receiver = array_min(listed)")
+        .drop("receiver")
     )
-    return look_up(request_stores, cut_into, listing).where(
+    return look_up(request_stores, met, listing).where(
         "txn_date >= first_day AND (stays_open OR txn_date < last_day)"
     )
 
 
 def _corrections(astray: DataFrame, needed: DataFrame) -> DataFrame:
-    """How each event's change in pending stock differs once the unlisted receipts are ignored."""
+    """What it does to each event to take all other receivers out, and to put the listed back."""
     cases = needed.select("store_code", *_CORRECTION).distinct()
-    replayed = (
-        astray.withColumnRenamed("pending_qty", "usual_qty")
-        .join(cases, ["store_code", "other_receivers"])
-        .withColumn("ignored", F.array_contains("unlisted", F.col("booked_at")))
-        .withColumn("received_qty", F.expr("if(ignored, NULL, received_qty)"))
-    )
+    booked = astray.withColumn("booked_qty", F.col("received_qty"))
+    taken_out = _replayed(booked.withColumn("listed", _no_stores()))
+    put_back = _replayed(taken_out.drop("listed").join(cases, ["store_code", "other_receivers"]))
     return (
-        with_pending_change(replayed, apart=["unlisted"])
-        .withColumn("pending_qty", quantity("pending_qty - usual_qty"))
+        union_all([taken_out.drop("other_receivers"), put_back])
+        .withColumn("pending_qty", quantity("pending_qty - former_qty"))
         .where("pending_qty <> 0")
     )
 
 
+def _replayed(events: DataFrame) -> DataFrame:
+    """Work transfers out again from the receipts of the destination and the ``listed`` stores."""
+    counted = "if(booked_at = store_code OR array_contains(listed, booked_at), booked_qty, NULL)"
+    changed = {"former_qty": F.col("pending_qty"), "received_qty": F.expr(counted)}
+    return with_pending_change(events.withColumns(changed), apart=["listed"])
+
+
 def _running_figures(changes: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each wanted cell's totals through its date, and that date's own change of stock on hand.
 

@@ -89,6 +89,28 @@ def test_requests_follow_the_same_rule_and_do_not_affect_each_other(spark, sourc
     ]
 
 
+def test_a_request_counts_the_receipts_of_exactly_the_stores_it_lists(spark, tmp_path):
+    shop = Shop(tmp_path).product("P").user("boss").store("S1", "One")
+    shop.purchase(1, "S1", "P-A", 1).dispatch(2, HUB, "S1", "P-A", 10)
+    for day, store, qty in ((3, "S1", 1), (4, "S2", 2), (5, "S3", 4), (6, "S4", 8)):
+        shop.receipt(day, HUB, store, "P-A", qty)
+    asked = [
+        (10, None, 0),
+        (10, ["S1"], 9),
+        (10, ["S1", "S9"], 9),
+        (10, ["S1", "S3"], 5),
+        (10, ["S3", "S2", None, "S2", "S1"], 3),
+        (10, ["S1", "S3", "S4"], 0),
+        (4, ["S1", "S2", "S3"], 7),
+        (1, ["S1", "S2"], 0),
+    ]
+    for day, stores, _ in asked:
+        shop.request("report", "boss", as_of_date=june(day), store_codes=stores)
+    answers = requested_store_reports(spark, shop.write())
+    expected = [(number, pending) for number, (*_, pending) in enumerate(asked, start=1)]
+    assert rows(answers, "request_id", "pending_stock_qty") == expected
+
+
 def test_search_keeps_a_lot_whose_history_comes_from_a_lot_it_removes(tables):
     found = reports.lot_report(tables, AS_OF, search="sibling-b")
     assert rows(found, "sal_barcode", "pending_stock_qty") == [("SIBLING-B", 2)]
