@@ -64,6 +64,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(encoders, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_token_of_the_vocabulary_is_encoded_as_by_the_library(encoders):
+    codec, expected = encoders
+    tokens = codec.decode(pa.array([[rank] for rank in range(50_256)]))
+    texts = [token.decode(errors="ignore") for token in tokens.to_pylist()]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+
+
 def test_odd_rows(spark):
     codec, expected = both_encoders(byte_pairs.DEFAULT_RANKS_FILE)
     given_rows = [
