@@ -26,10 +26,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines whose template recurs across documents, and documents with no other line."""
-    return line_templates.without_boilerplate(docs).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    """Drop the lines whose template recurs across documents, and documents with no other line.
+
+    Near copies of whole texts go here too: once a copy or its original has lost a long line, the
+    next stage would not link them. That stage finds the texts that are alike in what remains.
+    """
+    cleaned = line_templates.without_boilerplate(docs, copies=jaccard_join.near_copy_texts(docs))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

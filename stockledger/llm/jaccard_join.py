@@ -128,6 +128,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.join(first.select(id_text, "text_hash"), key, "left_semi").select("doc.*")
 
 
+def near_copy_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The ``text_hash`` of each text of which :func:`drop_near_duplicates` keeps no row."""
+    is_first = F.bool_or(F.expr("doc_id <=> component_id")).alias("is_first")
+    texts = similarity_classes(docs, similarity).groupBy("text_hash").agg(is_first)
+    return store(texts.where("NOT is_first").select("text_hash"), "near-copy-texts")
+
+
 def _own_shingle_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``text_hash``, a lower bound ``n_own`` of its shingles that no other text has."""
     width = similarity.shingle_words

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm.corpus import broadcast_if_small, let, split_words, store, text_hash
-from stockledger.operators.matching import look_up
+from stockledger.operators.matching import look_up, with_match_flag
 from stockledger.sources.scratch import materialize_result
 
 WILDCARD = "<*>"
+# A leaf of up to so many lines is voted on in one row. This changes the cost, never the votes.
+SMALL_LEAF = 32
 
 
 @dataclass(frozen=True)
@@ -29,15 +31,17 @@ class TemplateTree:
 
     Of the words after the ``leading_tokens``, a share of ``similarity`` must stay constant. Tokens
     with a digit may all vary, as long as a third of the line is constant, so rows of figures match
-    only their exact repeats. A template recurs if ``min_docs`` different texts have it; copies of a
-    text count once. With ``keep_first`` the text with the least id keeps its lines, so that a crowd
-    of near copies is not erased altogether.
+    only their exact repeats. A template of up to ``short_tokens`` recurs if ``min_docs`` different
+    texts have it. A longer one is not shared by chance, and recurs if two do. Copies of a text
+    count once. With ``keep_first`` the text with the least id keeps its lines, so that a crowd of
+    near copies is not erased altogether.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.5
     min_docs: int = 5
     keep_first: bool = True
+    short_tokens: int = 50
 
 
 def remove_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -55,11 +59,17 @@ def remove_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     )
 
 
-def without_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """The rows with all their columns and the remaining ``text``, but for those it leaves blank."""
+def without_boilerplate(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), copies: DataFrame | None = None
+) -> DataFrame:
+    """The rows with all their columns and the remaining ``text``, but for those it leaves blank.
+
+    ``copies`` holds the distinct ``text_hash`` of texts to leave out altogether. They count towards
+    a template, but are never the text that keeps it, so a shared line is not lost with them.
+    """
     emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
     rewritten = F.col("doc").withField("text", F.col("text")).alias("doc")
-    return _cleaned(docs, tree).where(~emptied).select(rewritten).select("doc.*")
+    return _cleaned(docs, tree, copies).where(~emptied).select(rewritten).select("doc.*")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -69,69 +79,82 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return _recurring(occurrences, tree).join(names, "template_key").select("template", "n_texts")
 
 
-def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+def _cleaned(docs: DataFrame, tree: TemplateTree, copies: DataFrame | None = None) -> DataFrame:
     """Each row as a struct ``doc``, beside its remaining ``text`` and ``n_dropped``."""
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         return F.concat_ws("\n", F.transform(kept, lambda line_no: lines[line_no]))
 
-    drops = materialize_result(docs.sparkSession, "dropped-lines", lambda: _drops(docs, tree))
+    drops = materialize_result(
+        docs.sparkSession, "dropped-lines", lambda: _drops(docs, tree, copies)
+    )
     keyed = docs.select(text_hash().alias("text_hash"), F.struct("*").alias("doc"))
     shortened = F.when(F.isnotnull("dropped"), let(F.split("doc.text", "\n"), remaining))
     # The drops grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
-    return look_up(keyed, drops.hint("shuffle_hash"), ["text_hash"], "left").select(
+    marked = look_up(keyed, drops.hint("shuffle_hash"), ["text_hash"], "left")
+    return marked.where("is_copy IS NOT TRUE").select(
         "doc",
         F.coalesce(shortened, "doc.text").alias("text"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 
-def _drops(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The numbers of the ``dropped`` lines of each ``text_hash`` that loses any."""
+def _drops(docs: DataFrame, tree: TemplateTree, copies: DataFrame | None) -> DataFrame:
+    """Each ``text_hash`` that ``is_copy`` or loses lines, with the ``dropped`` line numbers."""
     occurrences, _ = _parse(docs, tree)
+    if copies is not None:
+        occurrences = with_match_flag(occurrences.drop("is_copy"), "text_hash", copies, "is_copy")
     dropped = look_up(occurrences, _recurring(occurrences, tree), ["template_key"])
     if tree.keep_first:
         dropped = dropped.where("text_hash <> first_text")
-    return dropped.groupBy("text_hash").agg(F.collect_list("line_no").alias("dropped"))
+    by_text = dropped.where("NOT is_copy").groupBy("text_hash", "is_copy")
+    drops = by_text.agg(F.collect_list("line_no").alias("dropped"))
+    if copies is None:
+        return drops
+    return drops.unionByName(copies.withColumn("is_copy", F.lit(True)), allowMissingColumns=True)
+
+
+def _texts_needed(tree: TemplateTree) -> Column:
+    """How many different texts make a line recur, by whether it ``is_long``."""
+    return F.when(F.col("is_long"), min(2, tree.min_docs)).otherwise(tree.min_docs)
 
 
 def _recurring(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
-    texts = occurrences.select("template_key", "text_hash", "doc_id").distinct()
-    first = F.min_by("text_hash", F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))
-    counted = texts.groupBy("template_key").agg(
+    texts = occurrences.drop("line_no").distinct()
+    first = F.min_by("text_hash", F.struct("is_copy", F.isnull("doc_id"), "doc_id", "text_hash"))
+    counted = texts.groupBy("template_key", "is_long").agg(
         F.count("*").alias("n_texts"), first.alias("first_text")
     )
-    return counted.where(F.col("n_texts") >= tree.min_docs)
+    return counted.where(F.col("n_texts") >= _texts_needed(tree)).drop("is_long")
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The ``template_key`` of each line of each distinct text, and the templates.
 
-    A leaf that too few texts reach can hold no recurring template. That is nearly every leaf, so
-    only hashes of those lines are ever shuffled.
+    A leaf that too few texts reach can hold no recurring template, so only hashes of its lines are
+    ever shuffled. The lines of a leaf have one length, and thus need the same number of texts.
     """
     lines = _routed_lines(docs, tree)
-    reached = lines.groupBy("leaf").agg(F.count_distinct("text_hash").alias("n_texts"))
-    busy = store(reached.where(F.col("n_texts") >= tree.min_docs).select("leaf"), "busy-leaves")
+    reached = lines.groupBy("leaf", "is_long").agg(F.count_distinct("text_hash").alias("n_texts"))
+    is_busy = F.col("n_texts") >= _texts_needed(tree)
+    busy = store(reached.where(is_busy).select("leaf"), "busy-leaves")
     candidates = store(
         lines.join(broadcast_if_small(busy), "leaf", "left_semi")
-        .groupBy("text_hash", "line_no", "leaf", F.concat_ws(" ", "tokens").alias("line"))
+        .groupBy("text_hash", "line_no", "leaf", "is_long", F.concat_ws(" ", "tokens").alias("line"))
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("line_key", F.xxhash64("line")),
         "candidate-lines",
     )
-    variants = candidates.groupBy("line_key", "leaf", "line").agg(
-        F.count_distinct("text_hash").alias("n_texts")
-    )
-    voted = store(_generalise(variants, tree), "voted-templates")
+    voted = store(_generalise(_votes(candidates), tree), "voted-templates")
     templates = _merge_strays(voted, tree).withColumn("template_key", F.xxhash64("template"))
     occurrences = look_up(
-        candidates.select("doc_id", "text_hash", "line_no", "line_key"),
+        candidates.select("doc_id", "text_hash", "line_no", "is_long", "line_key"),
         templates.select("line_key", "template_key"),
         ["line_key"],
     )
-    return store(occurrences.drop("line_key"), "template-lines"), templates
+    stored = store(occurrences.drop("line_key"), "template-lines")
+    return stored.withColumn("is_copy", F.lit(False)), templates
 
 
 def _has_digit(token: Column) -> Column:
@@ -153,30 +176,71 @@ def _routed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("*", F.inline(F.transform(F.array(split_words(F.col("line"))), route)))
         .where("size(tokens) > 0")
+        .withColumn("is_long", F.size("tokens") > tree.short_tokens)
         .drop("line")
     )
 
 
-def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct line that has enough in common with others in its leaf.
+def _votes(candidates: DataFrame) -> DataFrame:
+    """Each distinct line's ``cells``: its tokens in order, each with its votes in the leaf."""
 
-    The line's support is the vote of the weakest among as many tokens as must stay constant. Tokens
-    with at most half that vote are its variable fields.
-    """
+    def variants(lines: DataFrame) -> DataFrame:
+        n_texts = F.count_distinct("text_hash").alias("n_texts")
+        return lines.groupBy("line_key", "leaf", "line").agg(n_texts)
+
+    large = candidates.groupBy("leaf").count().where(F.col("count") > SMALL_LEAF)
+    crowded = broadcast_if_small(store(large.select("leaf"), "crowded-leaves"))
+    few = candidates.join(crowded, "leaf", "left_anti").repartition("leaf")
+    many = candidates.join(crowded, "leaf", "left_semi")
+    return _votes_by_leaf(variants(few)).unionByName(_votes_by_token(variants(many)))
+
+
+def _votes_by_leaf(variants: DataFrame) -> DataFrame:
+    """Gather each leaf in one row and count there, which spares shuffling its tokens."""
+
+    def cell(token: Column, position: Column) -> Column:
+        def add(total: Column, other: Column) -> Column:
+            return total + F.when(other["tokens"][position] == token, other["n_texts"]).otherwise(0)
+
+        votes = F.aggregate("members", F.lit(0).cast("long"), add)
+        return F.struct(position.alias("position"), token.alias("token"), votes.alias("votes"))
+
+    def voted(line: Column) -> Column:
+        kept = (line[name].alias(name) for name in ("line_key", "n_texts"))
+        return F.struct(*kept, F.transform(line["tokens"], cell).alias("cells"))
+
+    member = F.struct("line_key", "n_texts", F.split("line", " ").alias("tokens"))
+    leaves = variants.groupBy("leaf").agg(F.collect_list(member).alias("members"))
+    return leaves.select("leaf", F.inline(F.transform("members", voted)))
+
+
+def _votes_by_token(variants: DataFrame) -> DataFrame:
+    """Count by sums and joins, which spread a leaf of any size over many tasks."""
     cells = variants.select(
         "line_key", "leaf", "n_texts", F.posexplode(F.split("line", " ")).alias("position", "token")
     )
     cell = ["leaf", "position", "token"]
     votes = cells.groupBy(*cell).agg(F.sum("n_texts").alias("votes"))
-    demand = F.when(F.col("position") < tree.leading_tokens, 1.0).otherwise(tree.similarity)
-    word_demand = F.round(F.sum(F.when(~_has_digit(F.col("token")), demand)), 6)
-    voted = (
-        look_up(cells, votes, cell)
-        .groupBy("line_key", "leaf", "n_texts")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "token", "votes"))).alias("cells"),
-            F.ceil(F.greatest(word_demand, F.count("*") / 3)).cast("int").alias("n_constant"),
-        )
+    ordered = F.sort_array(F.collect_list(F.struct("position", "token", "votes"))).alias("cells")
+    return look_up(cells, votes, cell).groupBy("line_key", "leaf", "n_texts").agg(ordered)
+
+
+def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` of each distinct line that has enough in common with others in its leaf.
+
+    The line's support is the vote of the weakest among as many tokens as must stay constant. Tokens
+    with at most half that vote are its variable fields.
+    """
+
+    def add_demand(total: Column, cell: Column) -> Column:
+        demand = F.when(cell["position"] < tree.leading_tokens, 1.0).otherwise(tree.similarity)
+        return total + F.when(_has_digit(cell["token"]), 0.0).otherwise(demand)
+
+    word_demand = F.round(F.aggregate("cells", F.lit(0.0), add_demand), 6)
+    voted = lines.select(
+        "*",
+        F.ceil(F.greatest(word_demand, F.size("cells") / 3)).cast("int").alias("n_constant"),
+        (F.size("cells") > tree.short_tokens).alias("is_long"),
     )
 
     def template(support: Column) -> Column:
@@ -186,19 +250,22 @@ def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
         return F.concat_ws(" ", fields)
 
     support = F.element_at(F.sort_array("cells.votes", asc=False), F.col("n_constant"))
-    supported = voted.where(support >= tree.min_docs)
+    supported = voted.where(support >= _texts_needed(tree))
     return supported.withColumn("template", let(support, template)).drop("cells")
 
 
 def _merge_strays(voted: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Give a line whose template is too rare to recur the commonest of its leaf, if it is alike.
+    """Give a line whose template is rare the commonest of its leaf, if it is alike.
 
     A field that nearly always has one value is voted constant, which strands the few lines with
-    another value, or with a misprint. Each is compared with one template only.
+    another value, or with a misprint. Each is compared with one template only. A long template may
+    lead however rare it is, since one line that joins it can make it recur.
     """
-    uses = voted.groupBy("leaf", "template").agg(F.sum("n_texts").alias("n_uses"))
-    common = uses.where(F.col("n_uses") >= tree.min_docs)
-    leaders = common.groupBy("leaf").agg(
+    uses = voted.groupBy("leaf", "is_long", "template").agg(F.sum("n_texts").alias("n_uses"))
+    is_common = F.col("n_uses") >= tree.min_docs
+    common = uses.where(is_common).drop("is_long")
+    eligible = uses.where(is_common | F.col("is_long"))
+    leaders = eligible.groupBy("leaf").agg(
         F.max(F.struct("n_uses", "template"))["template"].alias("leader")
     )
     agreeing = F.zip_with(

@@ -58,6 +58,33 @@ def test_copies_of_a_text_and_repeats_within_it_count_once(spark):
     ) == {(0,)}
 
 
+def test_a_long_line_recurs_in_two_texts_and_a_short_one_in_five(spark):
+    passage, short, own = prose("passage", 51), prose("short", 50), prose("own", 80)
+    texts = [f"{prose(n, 10)}\n{passage}" for n in (0, 1, 1)]
+    texts += [f"{prose(n, 10)}\n{short}" for n in range(3, 7)] + [f"{own}\n{own}"] * 2
+    expected = [texts[0], prose(1, 10), prose(1, 10), *texts[3:]]
+    cleaned = line_templates.remove_boilerplate(documents(spark, texts))
+    assert rows(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_long_lines_of_few_texts_may_have_variable_fields(spark):
+    dated = [f"{prose('terms', 60)} as of {year}" for year in (2023, 2024)]
+    words = prose("notice", 60).split()
+    reworded = [" ".join([*words[:n], "other", *words[n + 1 :]]) for n in (10, 20, 30)]
+    unrelated = [f"It was {prose(f'opening{n}', 60)}" for n in range(3)]
+    texts = [f"{prose(n, 10)}\n{line}" for n, line in enumerate(dated + reworded + unrelated)]
+    cleaned = line_templates.remove_boilerplate(documents(spark, texts))
+    assert rows(cleaned.where("n_dropped = 1"), "doc_id") == [(1,), (3,), (4,)]
+
+
+def test_small_and_crowded_leaves_vote_alike(spark, monkeypatch):
+    docs = documents(spark, ["\n".join([*post(n), f"{prose(n // 2, 60)} {n}"]) for n in range(8)])
+    by_leaf = rows(line_templates.recurring_templates(docs))
+    monkeypatch.setattr(line_templates, "SMALL_LEAF", 0)
+    assert rows(line_templates.recurring_templates(docs)) == by_leaf
+    assert len(by_leaf) == 7
+
+
 def test_odd_rows(spark):
     tree = TemplateTree(min_docs=2, keep_first=False)
     long_text = "\n".join(f"Menu\n{prose(n, 3)} end{n}" for n in range(20_000))
@@ -90,6 +117,10 @@ def test_empty_table(spark):
     assert line_templates.remove_boilerplate(documents(spark, [])).isEmpty()
 
 
+def texts_needed(tokens):
+    return 2 if len(tokens) > 50 else 5
+
+
 def plain_templates(texts):
     """The template of each line that has one, for the default tree."""
 
@@ -110,7 +141,7 @@ def plain_templates(texts):
         )
         n_constant[line] = math.ceil(max(words, len(line) / 3))
         support = sorted(cast)[-n_constant[line]]
-        if support >= 5:
+        if support >= texts_needed(line):
             templates[line] = tuple(
                 t if 2 * v > support else "<*>" for t, v in zip(line, cast, strict=True)
             )
@@ -119,7 +150,8 @@ def plain_templates(texts):
         in_leaf = uses[leaf(line)]
         leader = max(in_leaf, key=lambda template: (in_leaf[template], " ".join(template)))
         agreeing = sum(a == b != "<*>" for a, b in zip(own, leader, strict=True))
-        if in_leaf[own] < 5 <= in_leaf[leader] and agreeing >= n_constant[line]:
+        may_lead = len(line) > 50 or in_leaf[leader] >= 5
+        if in_leaf[own] < 5 and may_lead and agreeing >= n_constant[line]:
             templates[line] = leader
     return templates
 
@@ -136,7 +168,7 @@ def test_sample_corpus_equals_the_plain_version(spark, data_dir):
 
     def stays(text, line):
         texts = holders.get(templates.get(tuple(line.split())), {})
-        return len(texts) < 5 or text == next(iter(texts))
+        return len(texts) < texts_needed(line.split()) or text == next(iter(texts))
 
     expected = [(i, "\n".join(x for x in text.split("\n") if stays(text, x))) for i, text in docs]
     assert expected != docs

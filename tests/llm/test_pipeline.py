@@ -24,7 +24,7 @@ def folder(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_fault_and_clean_documents_arrive_whole(spark, folder):
-    clean = {n: f"{prose(n, 100)}\n{prose(-n - 1, 100)}" for n in range(30)}
+    clean = {n: f"{prose(n, 100)}\n{prose(n + 100, 100)}" for n in range(30)}
     footed = {n: f"{text}\nPage {n} of 99" if n >= 20 else text for n, text in clean.items()}
     faulty = [
         (40, None),
@@ -41,6 +41,16 @@ def test_each_stage_removes_its_own_fault_and_clean_documents_arrive_whole(spark
     assert rows(corpus_pipeline.run(spark, folder), "doc_id", "decoded_sha256") == digests
 
 
+def test_a_shared_passage_survives_once_and_a_near_copy_leaves_no_remnant(spark, folder):
+    story, quote, passage = prose("story", 600), prose("quote", 60), prose("passage", 60)
+    texts = [story, f"{story}\n{quote}", f"{prose(2, 90)}\n{quote}"]
+    texts += [f"{prose(n, 90)}\n{passage}" for n in (3, 4)]
+    texts.append(edited(texts[4], 0, 1))
+    cleaned = STAGES["line_dedup"](spark, documents(spark, texts), folder)
+    expected = [(0, story), (2, texts[2]), (3, texts[3]), (4, prose(4, 90))]
+    assert rows(cleaned, "doc_id", "text") == expected
+
+
 @pytest.mark.parametrize(
     ("stage", "kept_ids"),
     [
