@@ -6,13 +6,14 @@ total. If labelled pages have a kind of token inside their content with probabil
 word scores ``-log(1 - p)`` and such a tag ``log(p)``. So the words of link lists earn next to
 nothing, paragraph breaks cost next to nothing, and the tags around an article are dear to cross.
 
-Words come in four kinds: in a link, in a headline, in the page's body of text, or stray. The body
-is whatever is marked as an article, and the smallest section that has most of the page's words.
+Words come in five kinds: marked as furniture, in a link, in a headline, in the page's body of text,
+or stray. The body is whatever is marked as an article, and the smallest section that has most of
+the page's words. Furniture may stand in the middle of an article, so its words score their log odds
+if those are positive. Otherwise they score nothing, and are left out of the region's text.
 """
 
 import itertools
 import math
-import operator
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -32,12 +33,15 @@ TRAINING_PAGES = 5_000
 MAX_FEATURES = 50_000
 
 BODY, HEADLINE, STRAY, LINKED, FURNITURE = "#body", "#headline", "#stray", "#link", "#furniture"
+MARKED = "#marked"
 # How likely each kind of token is to be content before any page has been seen.
-WORD_PRIORS = {BODY: 0.9, HEADLINE: 0.5, STRAY: 0.02, LINKED: 0.02}
+WORD_PRIORS = {BODY: 0.9, HEADLINE: 0.5, STRAY: 0.02, LINKED: 0.02, MARKED: 0.02}
 PRIORS = {**WORD_PRIORS, FURNITURE: 0.1, **dict.fromkeys(INLINE | PROSE, 0.9)}
 OTHER_TAG_PRIOR = 0.3
 # The share of a page's unlinked words that makes a section its body.
 BODY_SHARE = 0.6
+# Marked elements wrap the page if they leave fewer words outside them, and a smaller share.
+WRAPPER_WORDS, WRAPPER_SHARE = 25, 0.1
 # A more general estimate counts as so many observations of a more specific one.
 PRIOR_WEIGHT = 2.0
 # No token is ever taken to be more certain than this.
@@ -66,6 +70,8 @@ class TokenWeights:
             inside, seen = self.counts.get((kind, level), (0, 0))
             chance = (inside + PRIOR_WEIGHT * chance) / (seen + PRIOR_WEIGHT)
         chance = min(max(chance, LEAST_DOUBT), 1 - LEAST_DOUBT)
+        if kind == MARKED:
+            return max(math.log(chance / (1 - chance)), 0.0)
         return -math.log(1 - chance) if kind in WORD_PRIORS else math.log(chance)
 
     def main_texts(self, pages: Iterable[str]) -> list[str]:
@@ -75,7 +81,8 @@ class TokenWeights:
             features, sizes = _describe(page)
             weights.update((new, self.weight(*new)) for new in set(features).difference(weights))
             scores = [weights[feature] * n for feature, n in zip(features, sizes, strict=True)]
-            texts.append(_joined(_whole_blocks(page.tokens, best_region(scores))))
+            tokens = _muted(page.tokens, (f[0] == MARKED and not weights[f] for f in features))
+            texts.append(_joined(_whole_blocks(tokens, best_region(scores))))
         return texts
 
 
@@ -107,10 +114,27 @@ def _size(token: Token) -> int:
     return 1 if token.tag else max(len(token.text.split()), len(token.text.strip()) // 12)
 
 
-def _body(page: Page, sizes: list[int]) -> range:
-    """The smallest section with most of the words. Links and bars between them don't count."""
-    counts = (not t.context.linked and any(map(str.isalnum, t.text)) for t in page.tokens)
-    words = [0, *itertools.accumulate(map(operator.mul, counts, sizes))]
+def _muted(tokens: list[Token], flags: Iterable[bool]) -> list[Token]:
+    """The tokens in their places, with an inline tag standing in for each flagged run of words."""
+    pairs = zip(tokens, flags, strict=True)
+    return [Token("span", "", t.context) if flag and not t.tag else t for t, flag in pairs]
+
+
+def _marked(page: Page, counts: list[int]) -> list[bool]:
+    """Whether each token is marked as furniture. Marks that wrap the page set nothing apart."""
+    contexts, by_marks = [token.context for token in page.tokens], Counter({0: 0})
+    for context, n in zip(contexts, counts, strict=True):
+        if n and not context.in_furniture:
+            by_marks[context.n_marks] += n
+    enough, levels = min(WRAPPER_WORDS, WRAPPER_SHARE * by_marks.total()), sorted(by_marks)
+    reached = itertools.accumulate(by_marks[level] for level in levels)
+    wrappers = next(level for level, n in zip(levels, reached, strict=True) if n >= enough)
+    return [c.is_skipped or c.in_furniture or c.n_marks > wrappers for c in contexts]
+
+
+def _body(page: Page, counts: Iterable[int]) -> range:
+    """The smallest section with most of the counted words."""
+    words = [0, *itertools.accumulate(counts)]
     enough = BODY_SHARE * words[-1]
     return min((s for s in page.sections if words[s.stop] - words[s.start] >= enough), key=len)
 
@@ -118,11 +142,23 @@ def _body(page: Page, sizes: list[int]) -> range:
 def _describe(page: Page) -> tuple[list[Feature], list[int]]:
     """Each token's feature, and how many words or tags it stands for."""
     sizes = list(map(_size, page.tokens))
-    body = _body(page, sizes)
+    # Links and the bars between them say nothing of where the text is.
+    counts = [
+        size * (not t.context.linked and any(map(str.isalnum, t.text)))
+        for t, size in zip(page.tokens, sizes, strict=True)
+    ]
+    marked = _marked(page, counts)
+    body = _body(page, (0 if flag else n for n, flag in zip(counts, marked, strict=True)))
+    # Crossing furniture costs one tag, however many it holds.
+    for number, token in enumerate(page.tokens[1:], 1):
+        if token.tag and marked[number] and marked[number - 1]:
+            sizes[number] = 0
 
     def kind(number: int, tag: str, context: Context) -> str:
+        if marked[number]:
+            return FURNITURE if tag else MARKED
         if tag:
-            return FURNITURE if context.is_skipped else tag
+            return tag
         if context.linked:
             return LINKED
         if context.block == "h1":
@@ -143,9 +179,12 @@ def label_by_markup(pages: DataFrame, sample_size: int = TRAINING_PAGES) -> Data
     About ``sample_size`` pages are drawn by their hash, and those without such markup are left out.
     """
 
+    def article(page: Page) -> str:
+        tokens = _muted(page.tokens, (kind == MARKED for kind, _ in _describe(page)[0]))
+        return _joined(t for t in tokens if t.tag or t.context.in_main)
+
     def marked(block: pa.Array) -> list:
-        tokenized = (tokenize(page).tokens for page in block.to_pylist())
-        return [[_joined(t for t in tokens if t.tag or t.context.in_main) for tokens in tokenized]]
+        return [[article(tokenize(page)) for page in block.to_pylist()]]
 
     draw = F.pmod(F.xxhash64("page_id", "html"), F.lit(2**40)) / 2**40
     sample = pages.where(draw < sample_size / max(pages.count(), 1))
@@ -158,6 +197,7 @@ def learn_weights(labelled: DataFrame, max_features: int = MAX_FEATURES) -> Toke
 
     The content runs from the first to the last block that is a line of ``main_text``. Pages where
     none is, or with a null, are left out. The ``max_features`` most frequent features are kept.
+    Words marked as furniture are content only if their own block is such a line.
     """
     schema = to_arrow_schema(StructType.fromDDL(_COUNTS))
 
@@ -187,10 +227,17 @@ def learn_weights(labelled: DataFrame, max_features: int = MAX_FEATURES) -> Toke
 def _examples(page: Page, main_text: str) -> Iterator[tuple[Feature, bool]]:
     """The feature of each tag and each run of words, and whether it lies in the content."""
     wanted = {" ".join(line.split()) for line in main_text.split("\n")}
-    found = [(first, last) for text, first, last in blocks(page.tokens) if text in wanted]
-    for number, (feature, size) in enumerate(zip(*_describe(page), strict=True)):
-        if found and size:
-            yield feature, found[0][0] <= number <= found[-1][1]
+    features, sizes = _describe(page)
+    unmarked = _muted(page.tokens, (kind == MARKED for kind, _ in features))
+    whole, bare = (
+        {k for text, start, end in blocks(tokens) if text in wanted for k in range(start, end + 1)}
+        for tokens in (page.tokens, unmarked)
+    )
+    if found := whole | bare:
+        content = range(min(found), max(found) + 1)
+        for number, (feature, size) in enumerate(zip(features, sizes, strict=True)):
+            if size:
+                yield feature, number in (whole if feature[0] == MARKED else content)
 
 
 def extract_main_text(

@@ -1,7 +1,8 @@
 """Reading a web page, however malformed, as a flat sequence of tags and runs of words.
 
-Elements that declare themselves page furniture, such as menus, adverts, forms and reader comments,
-become a single tag each: what is written inside them is not a word of the page.
+Elements that look like page furniture, such as menus, adverts, forms and reader comments, keep
+their words, and the context says how they are marked. Only what a page never shows as its text is
+left out: its head, hidden elements, scripts, styles, frames, text areas and markup comments.
 """
 
 import html
@@ -17,6 +18,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = frozenset("blockquote br dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre td th tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = frozenset(("article", "main"))
 SECTIONS = MAIN | {"div", "section", "td"}
 FURNITURE = frozenset(
@@ -63,19 +65,24 @@ _NAME_WORD = re.compile(r"[a-z]+")
 
 
 class Context(NamedTuple):
-    """What the open elements say about a place. ``container`` is the nearest named one."""
+    """What the open elements say about a place. ``container`` is the nearest named one.
+
+    ``in_furniture`` goes by their tags. The marks count those that only sound like furniture.
+    """
 
     element: str = ""
     block: str = ""
     container: str = ""
     linked: bool = False
     in_main: bool = False
-    in_layout: bool = False
+    layout_marks: int = 0
+    furniture_marks: int = 0
     in_furniture: bool = False
+    is_skipped: bool = False
 
     @property
-    def is_skipped(self) -> bool:
-        return self.in_layout or self.in_furniture
+    def n_marks(self) -> int:
+        return self.layout_marks + self.furniture_marks
 
 
 class Token(NamedTuple):
@@ -187,24 +194,45 @@ class _Reader:
 
 def _enter(outer: Context, name: str, attributes: str) -> Context:
     block = outer.block if name in INLINE else name
-    if outer.in_furniture:
-        return Context(name, block, in_furniture=True)
+    if outer.is_skipped:
+        return Context(name, block, is_skipped=True)
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
     is_whole_page = name in ("html", "body", "main")
     words = [] if is_whole_page or not names else _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))
     is_main = name in MAIN or values.get("role") in MAIN
+    marks = _marks(name, values, is_main, outer.in_main) if words else set()
     # Inside an article, a header holds its headline.
-    marks = {name, *words} - ({"header"} if outer.in_main else set())
-    is_layout = name in ("head", "form") or not LAYOUT_WORDS.isdisjoint(marks)
+    marks = {name, *marks} - ({"header"} if outer.in_main else set())
+    is_layout = name == "form" or not LAYOUT_WORDS.isdisjoint(marks)
+    is_furniture = not FURNITURE_WORDS.isdisjoint(marks)
     is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    is_container = is_main or (words and name not in INLINE)
+    is_marked = is_layout or is_furniture or name in FURNITURE
+    is_container = is_main or is_marked or (words and name not in INLINE)
     return Context(
         name,
         block,
         ".".join([name, *words]) if is_container else outer.container,
         name == "a" or (outer.linked and name in INLINE),
         is_main or outer.in_main,
-        is_layout or (outer.in_layout and not is_main),
-        bool(name in FURNITURE or is_hidden or not FURNITURE_WORDS.isdisjoint(words)),
+        is_layout + (0 if is_main else outer.layout_marks),
+        is_furniture + outer.furniture_marks,
+        name in FURNITURE or outer.in_furniture,
+        bool(name == "head" or is_hidden),
     )
+
+
+def _marks(name: str, values: dict[str, str], is_main: bool, in_main: bool) -> set[str]:
+    """The words of an element's class, id and role that may mark it as furniture.
+
+    An article's names also tell its state ("comments-open"), and the id of a heading or of an
+    article's section its topic ("related-work"). Such a name counts only if all its words do.
+    """
+    is_anchor = name in HEADINGS or (name == "section" and in_main)
+    marks = set()
+    for key in ("class", "id", "role"):
+        is_free = is_main or (is_anchor and key == "id")
+        for words in map(_NAME_WORD.findall, _DESCRIPTIVE.sub("", values.get(key, "")).split()):
+            if not is_free or all(w in FURNITURE_WORDS or w in LAYOUT_WORDS for w in words):
+                marks.update(words)
+    return marks

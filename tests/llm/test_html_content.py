@@ -70,6 +70,37 @@ def test_an_article_counts_inside_a_wrapper_that_sounds_like_furniture():
     assert TokenWeights({("header", None): (9, 9)}).main_texts([page]) == [f"Big news\n{STORY}"]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><p>{0}</p>{2}<section id=related-work><p>{1}</p></section></article>",
+        "<article><p>{0}</p>{2}<h2 id=social-impact>{1}</h2></article>",
+        "<article class='post comments-open'><p>{0}</p>{2}<p>{1}</p></article>",
+        "<body><form><nav>Home</nav><div><p>{0}</p>{2}<p>{1}</p></div></form></body>",
+        "<main><p>{0}<p>{1}</p><section id=comments>{3}</section></main>",
+        "<article><p>{0}<p>{1}</article><article class=comment>{3}</article>",
+    ],
+)
+def test_text_that_only_sounds_like_furniture_is_kept_and_real_furniture_is_not(layout):
+    page = layout.format(STORY, SEQUEL, f"<div class=ad>{NOISE}</div>", prose(4, 2_000))
+    assert TokenWeights().main_texts([page]) == [f"{STORY}\n{SEQUEL}"]
+
+
+def test_labelled_pages_bring_back_marked_text(spark):
+    def page(n):
+        notes = f"<div class=notice>{prose(n + 100, 20)}</div><aside>{prose(n + 200, 20)}</aside>"
+        return f"<article><p>{prose(n, 20)}</p><div class=ad>{NOISE}</div>{notes}</article>"
+
+    def text(n):
+        return "\n".join(prose(n + k, 20) for k in (0, 100, 200))
+
+    labelled = [(page(n), text(n)) for n in range(30)]
+    weights = html_content.learn_weights(
+        literal_rows(spark, labelled, "html string, main_text string")
+    )
+    assert weights.main_texts([page(99)]) == [text(99)]
+
+
 @pytest.mark.parametrize(
     "part", ["<", "<a ", "<a b='", "<div>", "</div>", "<!--", "<script>", "&#"]
 )
