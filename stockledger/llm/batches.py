@@ -101,5 +101,15 @@ def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     return offsets
 
 
+def list_values(table: pa.Table, column: str) -> np.ndarray:
+    """The values of all lists of a column, one list after another."""
+    return pc.list_flatten(table[column]).to_numpy()
+
+
+def list_owners(table: pa.Table, column: str) -> np.ndarray:
+    """The row that each of the :func:`list_values` comes from."""
+    return np.repeat(np.arange(len(table)), pc.list_value_length(table[column]).to_numpy())
+
+
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

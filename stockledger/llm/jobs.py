@@ -5,20 +5,26 @@ from pyspark.sql import functions as F
 
 from stockledger.llm import (
     byte_pairs,
+    chat_format,
     decontamination,
+    hard_negatives,
     html_content,
     jaccard_join,
     languages,
     line_templates,
+    prefix_trie,
     quality_ranking,
     quality_rules,
+    repeats,
     toxicity,
 )
-from stockledger.llm.corpus import in_fold, read_table
+from stockledger.llm.corpus import in_fold, read_table, split_words
 
 # From these scores on, a document is called good or toxic. Both give it the benefit of the doubt.
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.7
+# One embedding in so many is an anchor for training triples.
+ANCHOR_EVERY = 50
 
 
 def token_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -120,5 +126,42 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return html_content.extract_main_text(pages, weights)
 
 
+def chat_digests(
+    spark: SparkSession, corpus_dir: str, extra_turns: DataFrame | None = None
+) -> DataFrame:
+    """What each conversation, and any made of ``extra_turns``, reads back as once formatted."""
+    turns = read_table(spark, corpus_dir, "conversations")
+    if extra_turns is not None:
+        turns = turns.unionByName(extra_turns)
+    return chat_format.read_back(chat_format.format_chats(turns))
+
+
+def training_triples(
+    spark: SparkSession, corpus_dir: str, embeddings: DataFrame | None = None
+) -> DataFrame:
+    """Hard negatives for every fiftieth of the corpus's embeddings, or of the given ones."""
+    if embeddings is None:
+        embeddings = read_table(spark, corpus_dir, "embeddings")
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def shared_openings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The trie of all conversations' first turns, and the words that each shared prefix saves."""
+    return prefix_trie.build_trie(read_table(spark, corpus_dir, "conversations"))
+
+
+def repeat_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many of each document's words repeat 20 earlier ones, and a digest of the others."""
+    cut = repeats.remove_repeats(read_table(spark, corpus_dir, "documents"))
+    kept = F.array_join(split_words(F.col("text")), " ")
+    return cut.select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(kept, 256).alias("kept_sha256"),
+        F.size("repeats").alias("n_repeats"),
+    )
+
+
 def _labels(spark: SparkSession, corpus_dir: str, column: str) -> DataFrame:
     return read_table(spark, corpus_dir, "labels").select("doc_id", F.col(column).alias("label"))

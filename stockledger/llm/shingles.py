@@ -19,27 +19,33 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words lie between ASCII white space, and A to Z are lower-cased. A text with fewer words is one
     shingle, and a text without words has none.
     """
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = byte_lengths(pieces.values) > 0
-    words = pieces.values.filter(is_word).cast(pa.large_binary()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.indices]
-    runs = _hash_runs(hashes, width)
-    bounds = offsets_of(is_word)[pieces.offsets].tolist()
+    hashes, bounds = word_hashes(pc.ascii_lower(texts))
+    runs = hash_runs(hashes, width)
     return [
         _distinct(runs[start : stop - width + 1])
         if stop - start >= width
-        else _hash_runs(hashes[start:stop], max(stop - start, 1))
-        for start, stop in itertools.pairwise(bounds)
+        else hash_runs(hashes[start:stop], max(stop - start, 1))
+        for start, stop in itertools.pairwise(bounds.tolist())
     ]
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word between ASCII white space, and the bounds of each text's words."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = byte_lengths(pieces.values) > 0
+    words = pieces.values.filter(is_word).cast(pa.large_binary()).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.indices]
+    return hashes, offsets_of(is_word)[pieces.offsets]
+
+
 def as_lists(arrays: list[np.ndarray]) -> pa.Array:
     """One or more numpy arrays as the values of an Arrow list array."""
     return pa.ListArray.from_arrays(offsets_of([len(a) for a in arrays]), np.concatenate(arrays))
 
 
-def _hash_runs(words: np.ndarray, width: int) -> np.ndarray:
+def hash_runs(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the ``width`` words from each place on, wherever so many are left."""
     count = max(len(words) - width + 1, 0)
     mixed = np.zeros(count, np.uint64)
     for offset in range(width):
