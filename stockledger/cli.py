@@ -40,7 +40,8 @@ from stockledger.refresh.delivery import ReportingDatabase, refresh_database
 from stockledger.refresh.job import refresh, refreshed_at
 from stockledger.refresh.layout import published_tables
 from stockledger.session import build_session
-from stockledger.sources.database import DatabaseSource, export_table
+from stockledger.sources.bulk_load import export_table
+from stockledger.sources.database import DatabaseSource
 from stockledger.sources.extract import Source, Tables, load_tables
 from stockledger.sources.feeds import PRODUCTS, STORES
 from stockledger.sources.folder import FolderSource

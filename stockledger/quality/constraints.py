@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.frames import union_all
+from stockledger.session import run_side_by_side
 from stockledger.sources.extract import (
     GroupingSource,
     Source,
@@ -17,6 +18,8 @@ from stockledger.sources.extract import (
 )
 from stockledger.sources.feeds import FACTS, MASTERS, Fact, Feed, Master
 
+_UNIQUE_MASTERS = [master for master in MASTERS if not master.may_repeat]
+
 
 class DataQualityError(ValueError):
     """The data breaks a rule. The message names the table and the rule."""
@@ -39,13 +42,13 @@ def duplicate_keys(rows: DataFrame, master: Master) -> DataFrame:
 
 def source_duplicate_keys(source: Source) -> DataFrame:
     """Repeated store codes and product barcodes, which would multiply report quantities."""
+    return union_all(_repeated_in(source, master) for master in _UNIQUE_MASTERS)
 
-    def repeated(master: Master) -> DataFrame:
-        if isinstance(source, GroupingSource):
-            return source.repeated_keys(master).selectExpr(f"'{master.table}' AS table_name", "*")
-        return duplicate_keys(unchecked_masters(source)[master], master)
 
-    return union_all(repeated(master) for master in MASTERS if not master.may_repeat)
+def _repeated_in(source: Source, master: Master) -> DataFrame:
+    if isinstance(source, GroupingSource):
+        return source.repeated_keys(master).selectExpr(f"'{master.table}' AS table_name", "*")
+    return duplicate_keys(unchecked_masters(source)[master], master)
 
 
 def require_no_duplicates(duplicates: DataFrame) -> None:
@@ -59,7 +62,12 @@ def require_no_duplicates(duplicates: DataFrame) -> None:
 
 def require_unique_source_keys(source: Source) -> None:
     """Stop the caller if a store code or product barcode repeats in the source."""
-    require_no_duplicates(source_duplicate_keys(source))
+    run_side_by_side(
+        source.spark,
+        lambda master: require_no_duplicates(_repeated_in(source, master)),
+        sorted(_UNIQUE_MASTERS, key=lambda master: master.table),
+        source.tables_at_once,
+    )
 
 
 def master_integrity(masters: Tables) -> DataFrame:

@@ -49,13 +49,17 @@ def apply_settings(spark: SparkSession) -> SparkSession:
 
 
 def run_side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Sequence[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
     """Run one Spark job per item at the same time, so that small tables don't wait for large ones.
 
-    Every job has ended by the time this returns or raises. Each inherits the caller's job group
-    and tags, so cancelling the caller cancels them too.
+    With ``at_once``, only so many run together. Every job has ended by the time this returns or
+    raises. Each inherits the caller's job group and tags, so cancelling the caller cancels them
+    too.
     """
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]

@@ -5,7 +5,7 @@ from datetime import date
 from functools import cache
 from typing import Protocol, runtime_checkable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.sources.feeds import FIRST_BUSINESS_DAY, Fact, Feed, Master
@@ -14,6 +14,12 @@ from stockledger.sources.feeds import FIRST_BUSINESS_DAY, Fact, Feed, Master
 class Source(Protocol):
     """Anything that can read the feeds under their source column names."""
 
+    spark: SparkSession
+
+    @property
+    def tables_at_once(self) -> int | None:
+        """How many feeds may be read side by side, if there is a limit."""
+
     def rows(self, feed: Feed) -> DataFrame:
         """A whole feed."""
 

@@ -57,6 +57,7 @@ class FolderSource:
     moment: datetime | None = None
     removed_rows: bool = False
     stream_options: Mapping[str, str] | None = None
+    tables_at_once: int | None = None
 
     def at(self, moment: datetime) -> Self:
         """The same source as it stood at an earlier time."""
