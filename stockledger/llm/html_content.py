@@ -1,22 +1,22 @@
 """Extracting the main text of web pages as a maximum-scoring subsequence.
 
-After Pasternack and Roth, "Extracting Article Text from the Web" (2009). Every word of a page
-scores above zero and every tag below, and one linear scan finds the contiguous region with the best
-total. If labelled pages have a kind of token inside their content with probability ``p``, such a
-word scores ``-log(1 - p)`` and such a tag ``log(p)``. So the words of link lists earn next to
-nothing, paragraph breaks cost next to nothing, and the tags around an article are dear to cross.
-
-Words come in five kinds: marked as furniture, in a link, in a headline, in the page's body of text,
-or stray. The body is whatever is marked as an article, and the smallest section that has most of
-the page's words. Furniture may stand in the middle of an article, so its words score their log odds
-if those are positive. Otherwise they score nothing, and are left out of the region's text.
+After Pasternack and Roth, "Extracting Article Text from the Web" (2009). If labelled pages have a
+kind of token inside their content with probability ``p``, such a word scores its log odds and such
+a tag ``log(p)``. Words of running text thus score above zero, stray words and link lists below, and
+every tag costs something. One linear scan finds the contiguous region with the best total.
+
+A token's kind is its tag, or text, link or headline, within its zone (:mod:`.html_layout`). The
+names of the elements around a word lower its score by their own learned chance. No region crosses
+the edge of an article, or a block that those names make furniture. As an advert may interrupt a
+story, the text goes on with the other regions that the scan finds in the same story.
 """
 
-import itertools
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache, partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,218 +26,270 @@ from pyspark.sql.types import StructType
 
 from stockledger.llm.batches import BLOCK_BYTES, in_blocks, map_texts
 from stockledger.llm.corpus import store
-from stockledger.llm.html_tokens import INLINE, PROSE, Context, Page, Token, blocks, tokenize
-
-# The bounds of the training sample and of the model.
+from stockledger.llm.html_layout import (
+    BODY,
+    RIVAL,
+    STRAY,
+    SUSPECT_NAMES,
+    UNLIKELY,
+    Layout,
+    names_of,
+    survey,
+    totals,
+)
+from stockledger.llm.html_tokens import ARTICLE, HEADINGS, Element, Page, tokenize
+
+# The bound of the training sample, and with it of the model.
 TRAINING_PAGES = 5_000
-MAX_FEATURES = 50_000
-
-BODY, HEADLINE, STRAY, LINKED, FURNITURE = "#body", "#headline", "#stray", "#link", "#furniture"
-MARKED = "#marked"
-# How likely each kind of token is to be content before any page has been seen.
-WORD_PRIORS = {BODY: 0.9, HEADLINE: 0.5, STRAY: 0.02, LINKED: 0.02, MARKED: 0.02}
-PRIORS = {**WORD_PRIORS, FURNITURE: 0.1, **dict.fromkeys(INLINE | PROSE, 0.9)}
-OTHER_TAG_PRIOR = 0.3
-# The share of a page's unlinked words that makes a section its body.
-BODY_SHARE = 0.6
-# Marked elements wrap the page if they leave fewer words outside them, and a smaller share.
-WRAPPER_WORDS, WRAPPER_SHARE = 25, 0.1
-# A more general estimate counts as so many observations of a more specific one.
+
+NAME, TEXT, LINK, HEADLINE, TAG = "name", "#text", "#link", "#headline", "#tag"
+# How likely each kind of token, and each name, is to be content before any page has been seen.
+PRIORS = {
+    ARTICLE: {TEXT: 0.97, HEADLINE: 0.97, LINK: 0.8, TAG: 0.99},
+    BODY: {TEXT: 0.9, HEADLINE: 0.9, LINK: 0.3, TAG: 0.9},
+    RIVAL: {TEXT: 0.85, HEADLINE: 0.85, LINK: 0.3, TAG: 0.9},
+    STRAY: {TEXT: 0.1, HEADLINE: 0.7, LINK: 0.03, TAG: 0.5},
+}
+SUSPECT_PRIOR, OTHER_NAME_PRIOR = 0.01, 1.0
+# A prior counts as so many observations.
 PRIOR_WEIGHT = 2.0
 # No token is ever taken to be more certain than this.
 LEAST_DOUBT = 1e-3
 
-# A token's kind, and the name of the nearest element around it that has one.
+# A zone and a kind of token, or NAME and a word.
 Feature = tuple[str, str]
 
-_COUNTS = "kind string, container string, inside bigint, seen bigint"
-
+_COUNTS = "place string, kind string, inside bigint, seen bigint"
 
-@dataclass(frozen=True)
-class TokenWeights:
-    """How often tokens were seen, and seen inside content, by their kind and container.
 
-    A container of ``None`` holds the totals of a kind. They serve for containers that were seen
-    rarely or never. With no counts at all, the priors alone give a usable extractor.
-    """
+class Region(NamedTuple):
+    total: float
+    tokens: range
 
-    counts: Mapping[tuple[str, str | None], tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, kind: str, container: str) -> float:
-        """The score of one word or tag."""
-        chance = PRIORS.get(kind, OTHER_TAG_PRIOR)
-        for level in (None, container):
-            inside, seen = self.counts.get((kind, level), (0, 0))
-            chance = (inside + PRIOR_WEIGHT * chance) / (seen + PRIOR_WEIGHT)
-        chance = min(max(chance, LEAST_DOUBT), 1 - LEAST_DOUBT)
-        if kind == MARKED:
-            return max(math.log(chance / (1 - chance)), 0.0)
-        return -math.log(1 - chance) if kind in WORD_PRIORS else math.log(chance)
+def scan(scores: Iterable[float]) -> list[Region]:
+    """Kadane's scan: the best run of each stretch over which the total stays above zero.
 
-    def main_texts(self, pages: Iterable[str]) -> list[str]:
-        """The blocks of each page's best region, one to a line."""
-        weights, texts = {}, []
-        for page in map(tokenize, pages):
-            features, sizes = _describe(page)
-            weights.update((new, self.weight(*new)) for new in set(features).difference(weights))
-            scores = [weights[feature] * n for feature, n in zip(features, sizes, strict=True)]
-            tokens = _muted(page.tokens, (f[0] == MARKED and not weights[f] for f in features))
-            texts.append(_joined(_whole_blocks(tokens, best_region(scores))))
-        return texts
-
-
-def best_region(scores: Sequence[float]) -> slice:
-    """The contiguous run with the greatest positive sum; the earliest on ties (Kadane's scan)."""
-    best, best_total = slice(0, 0), 0.0
-    start, total = 0, 0.0
-    for position, score in enumerate(scores):
+    The greatest of them is the best of all contiguous runs. Of runs that tie, it keeps the
+    shortest.
+    """
+    regions, start, total, best = [], 0, 0.0, 0.0
+    for stop, score in enumerate(scores, 1):
         total += score
-        if total > best_total:
-            best, best_total = slice(start, position + 1), total
+        if total > best:
+            if best:
+                regions.pop()
+            best = total
+            regions.append(Region(total, range(start, stop)))
         elif total <= 0:
-            start, total = position + 1, 0.0
-    return best
-
-
-def _whole_blocks(tokens: list[Token], region: slice) -> list[Token]:
-    """A region's tokens, with the rest of any block that it cuts, such as a closing link."""
-    start, stop = region.start, region.stop
-    while 0 < start < stop and not tokens[start - 1].ends_block:
-        start -= 1
-    while start < stop < len(tokens) and not tokens[stop].ends_block:
-        stop += 1
-    return tokens[start:stop]
+            start, total, best = stop, 0.0, 0.0
+    return regions
 
 
-def _size(token: Token) -> int:
-    """One for a tag, else the number of words; by length where a script has no spaces."""
-    return 1 if token.tag else max(len(token.text.split()), len(token.text.strip()) // 12)
-
-
-def _muted(tokens: list[Token], flags: Iterable[bool]) -> list[Token]:
-    """The tokens in their places, with an inline tag standing in for each flagged run of words."""
-    pairs = zip(tokens, flags, strict=True)
-    return [Token("span", "", t.context) if flag and not t.tag else t for t, flag in pairs]
+@dataclass(frozen=True)
+class TokenWeights:
+    """How often each feature was seen inside content, and how often at all.
 
+    Tokens are counted one by one, and names once per page. With no counts, the priors decide.
+    """
 
-def _marked(page: Page, counts: list[int]) -> list[bool]:
-    """Whether each token is marked as furniture. Marks that wrap the page set nothing apart."""
-    contexts, by_marks = [token.context for token in page.tokens], Counter({0: 0})
-    for context, n in zip(contexts, counts, strict=True):
-        if n and not context.in_furniture:
-            by_marks[context.n_marks] += n
-    enough, levels = min(WRAPPER_WORDS, WRAPPER_SHARE * by_marks.total()), sorted(by_marks)
-    reached = itertools.accumulate(by_marks[level] for level in levels)
-    wrappers = next(level for level, n in zip(levels, reached, strict=True) if n >= enough)
-    return [c.is_skipped or c.in_furniture or c.n_marks > wrappers for c in contexts]
+    counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
 
+    def chance(self, place: str, kind: str) -> float:
+        """The probability that a token is content, or that an element of some name holds any."""
+        if place == NAME:
+            prior = SUSPECT_PRIOR if kind in SUSPECT_NAMES else OTHER_NAME_PRIOR
+        else:
+            prior = PRIORS[place].get(kind, PRIORS[place][TAG])
+        inside, seen = self.counts.get((place, kind), (0, 0))
+        chance = (inside + PRIOR_WEIGHT * prior) / (seen + PRIOR_WEIGHT)
+        return min(max(chance, LEAST_DOUBT), 1 - LEAST_DOUBT)
 
-def _body(page: Page, counts: Iterable[int]) -> range:
-    """The smallest section with most of the counted words."""
-    words = [0, *itertools.accumulate(counts)]
-    enough = BODY_SHARE * words[-1]
-    return min((s for s in page.sections if words[s.stop] - words[s.start] >= enough), key=len)
+    def main_texts(self, pages: Iterable[str]) -> list[str]:
+        """The blocks that each page's best region and its continuations touch, one to a line."""
+        chance = cache(self.chance)
+        return [_main_text(tokenize(page), chance) for page in pages]
+
+
+def _main_text(page: Page, chance: Callable[[str, str], float]) -> str:
+    sizes, blocks = _sizes(page), list(page.blocks())
+    layout = survey(page, sizes, partial(chance, NAME))
+    scores = []
+    for token, feature, size in zip(page.tokens, _features(page, layout), sizes, strict=True):
+        p = chance(*feature)
+        odds = layout.chances[token.element] * p / (1 - p)
+        scores.append(size * math.log(p if token.tag else odds))
+    for number in _barriers(page, layout, blocks):
+        scores[number] = -math.inf
+    regions = scan(scores)
+    if not regions:
+        return ""
+
+    def story_of(region: Region) -> int | None:
+        return layout.stories[page.tokens[max(region.tokens, key=scores.__getitem__)].element]
+
+    best = max(regions, key=lambda region: region.total)
+    story = story_of(best)
+    parts = [best] if story is None else [r for r in regions if story_of(r) == story]
+    chosen = {number for region in parts for number in region.tokens}
+    return "\n".join(text for text, runs in blocks if not chosen.isdisjoint(runs))
+
+
+def _sizes(page: Page) -> list[int]:
+    """One for a tag, else the number of words; by length where a script has no spaces."""
+    return [
+        1 if tag else max(len(text.split()), len(text.strip()) // 12)
+        for tag, text, _ in page.tokens
+    ]
 
 
-def _describe(page: Page) -> tuple[list[Feature], list[int]]:
-    """Each token's feature, and how many words or tags it stands for."""
-    sizes = list(map(_size, page.tokens))
-    # Links and the bars between them say nothing of where the text is.
-    counts = [
-        size * (not t.context.linked and any(map(str.isalnum, t.text)))
-        for t, size in zip(page.tokens, sizes, strict=True)
-    ]
-    marked = _marked(page, counts)
-    body = _body(page, (0 if flag else n for n, flag in zip(counts, marked, strict=True)))
-    # Crossing furniture costs one tag, however many it holds.
-    for number, token in enumerate(page.tokens[1:], 1):
-        if token.tag and marked[number] and marked[number - 1]:
-            sizes[number] = 0
-
-    def kind(number: int, tag: str, context: Context) -> str:
-        if marked[number]:
-            return FURNITURE if tag else MARKED
-        if tag:
-            return tag
-        if context.linked:
-            return LINKED
-        if context.block == "h1":
+def _features(page: Page, layout: Layout) -> list[Feature]:
+    def kind_of_words(element: Element) -> str:
+        if element.block == "h1":
             return HEADLINE
-        return BODY if context.in_main or number in body else STRAY
+        is_prose = element.block == "p" or element.block in HEADINGS
+        return LINK if element.linked and not is_prose else TEXT
 
-    features = [(kind(k, t.tag, t.context), t.context.container) for k, t in enumerate(page.tokens)]
-    return features, sizes
+    return [(layout.zones[n], tag or kind_of_words(page.elements[n])) for tag, _, n in page.tokens]
 
 
-def _joined(tokens: Iterable[Token]) -> str:
-    return "\n".join(text for text, _, _ in blocks(tokens))
+def _barriers(page: Page, layout: Layout, blocks: list[tuple[str, list[int]]]) -> Iterator[int]:
+    """The words of the blocks that are furniture throughout, and the tags around each article."""
+    owners = [token.element for token in page.tokens]
+    for _, runs in blocks:
+        if all(layout.chances[owners[number]] < UNLIKELY for number in runs):
+            yield from runs
+    articles = [layout.stories[n] if layout.zones[n] == ARTICLE else None for n in owners]
+    for number in range(1, len(owners)):
+        if articles[number] != articles[number - 1]:
+            yield number if page.tokens[number].tag else number - 1
 
 
 def label_by_markup(pages: DataFrame, sample_size: int = TRAINING_PAGES) -> DataFrame:
-    """Labelled pages at no cost: ``html``, and as ``main_text`` what it puts in an article or main.
+    """Labelled pages at no cost: ``html``, and as ``main_text`` all that its one article holds.
 
-    About ``sample_size`` pages are drawn by their hash, and those without such markup are left out.
+    About ``sample_size`` pages are drawn by their hash, and those with no article or several are
+    left out. An article may have furniture inside, so these labels are marked ``is_rough``.
     """
 
     def article(page: Page) -> str:
-        tokens = _muted(page.tokens, (kind == MARKED for kind, _ in _describe(page)[0]))
-        return _joined(t for t in tokens if t.tag or t.context.in_main)
-
-    def marked(block: pa.Array) -> list:
+        inside = [element.role == ARTICLE for element in page.elements]
+        if sum(inside) != 1:
+            return ""
+        for number, element in enumerate(page.elements):
+            inside[number] |= inside[element.parent]
+        owned = ((text, page.tokens[runs[0]].element) for text, runs in page.blocks())
+        return "\n".join(text for text, element in owned if inside[element])
+
+    def articles(block: pa.Array) -> list:
         return [[article(tokenize(page)) for page in block.to_pylist()]]
 
-    draw = F.pmod(F.xxhash64("page_id", "html"), F.lit(2**40)) / 2**40
-    sample = pages.where(draw < sample_size / max(pages.count(), 1))
-    labelled = map_texts(sample, marked, "main_text string", keep=["html"], column="html")
-    return store(labelled.where("main_text <> ''"), "labelled-pages")
+    sample = _sample(pages.select("html"), sample_size)
+    labelled = map_texts(sample, articles, "main_text string", keep=["html"], column="html")
+    return store(labelled.where("main_text <> ''").selectExpr("*", "true AS is_rough"), "labelled")
 
 
-def learn_weights(labelled: DataFrame, max_features: int = MAX_FEATURES) -> TokenWeights:
-    """Count tokens inside and outside the content of pages with ``html`` and their ``main_text``.
+def learn_weights(labelled: DataFrame, sample_size: int = TRAINING_PAGES) -> TokenWeights:
+    """Learn from about ``sample_size`` pages with ``html``, ``main_text`` and maybe ``is_rough``.
 
-    The content runs from the first to the last block that is a line of ``main_text``. Pages where
-    none is, or with a null, are left out. The ``max_features`` most frequent features are kept.
-    Words marked as furniture are content only if their own block is such a line.
+    A block is content if it is a line of ``main_text``. Pages with no such block, or with a null,
+    are left out. The names are learned first, since they decide the zones of the tokens.
     """
+    is_rough = F.col("is_rough") if "is_rough" in labelled.columns else F.lit(False)
+    sample = _sample(labelled.select("html", "main_text", is_rough).dropna(), sample_size)
+    names = _count(sample, TokenWeights(), _name_examples)
+    return TokenWeights(names | _count(sample, TokenWeights(names), _token_examples))
+
+
+def _sample(pages: DataFrame, size: int) -> DataFrame:
+    """About so many different pages. Copies count once, so a much-copied page teaches no more."""
+    draw = F.pmod(F.xxhash64(*pages.columns), F.lit(2**40)) / 2**40
+    return pages.where(draw < size / max(pages.count(), 1)).distinct()
+
+
+class _Example(NamedTuple):
+    """A labelled page, with the numbers of the runs of words that are its content."""
+
+    page: Page
+    layout: Layout
+    content: set[int]
+    is_rough: bool
+
+
+def _count(
+    sample: DataFrame,
+    weights: TokenWeights,
+    examples: Callable[[_Example], Iterable[tuple[Feature, bool]]],
+) -> dict[Feature, tuple[int, int]]:
+    """Sum the ``examples`` of all pages, each laid out by the weights known so far."""
     schema = to_arrow_schema(StructType.fromDDL(_COUNTS))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance_of = cache(partial(weights.chance, NAME))
         for block in in_blocks(batches, "html", BLOCK_BYTES):
             inside, seen = Counter(), Counter()
-            for page, main_text in zip(*block.to_pydict().values(), strict=True):
-                for (kind, container), is_content in _examples(tokenize(page), main_text):
-                    for feature in ((kind, container), (kind, None)):
+            for html, main_text, is_rough in zip(*block.to_pydict().values(), strict=True):
+                page = tokenize(html)
+                layout = survey(page, _sizes(page), chance_of)
+                if content := _content(page, layout, main_text):
+                    for feature, is_content in examples(_Example(page, layout, content, is_rough)):
                         seen[feature] += 1
                         inside[feature] += is_content
             rows = [(*feature, inside[feature], n) for feature, n in seen.items()]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
-    counted = (
-        labelled.select("html", "main_text")
-        .dropna()
-        .mapInArrow(count, _COUNTS)
-        .groupBy("kind", "container")
-        .agg(F.sum("inside").alias("inside"), F.sum("seen").alias("seen"))
-        .orderBy(F.desc("seen"), "kind", "container")
-        .limit(max_features)
-    )
-    return TokenWeights({(r.kind, r.container): (r.inside, r.seen) for r in counted.collect()})
+    counted = sample.mapInArrow(count, _COUNTS).groupBy("place", "kind").sum("inside", "seen")
+    return {(place, kind): (inside, seen) for place, kind, inside, seen in counted.collect()}
 
 
-def _examples(page: Page, main_text: str) -> Iterator[tuple[Feature, bool]]:
-    """The feature of each tag and each run of words, and whether it lies in the content."""
-    wanted = {" ".join(line.split()) for line in main_text.split("\n")}
-    features, sizes = _describe(page)
-    unmarked = _muted(page.tokens, (kind == MARKED for kind, _ in features))
-    whole, bare = (
-        {k for text, start, end in blocks(tokens) if text in wanted for k in range(start, end + 1)}
-        for tokens in (page.tokens, unmarked)
-    )
-    if found := whole | bare:
-        content = range(min(found), max(found) + 1)
-        for number, (feature, size) in enumerate(zip(features, sizes, strict=True)):
-            if size:
-                yield feature, number in (whole if feature[0] == MARKED else content)
+def _content(page: Page, layout: Layout, main_text: str) -> set[int]:
+    """The runs of words that a label names. If a menu repeats a line, the likelier block has it."""
+    wanted, content = Counter(" ".join(line.split()) for line in main_text.split("\n")), set()
+
+    def doubt(block: tuple[str, list[int]]) -> tuple[bool, float]:
+        element = page.tokens[block[1][0]].element
+        return layout.zones[element] == STRAY, -layout.chances[element]
+
+    for text, runs in sorted(page.blocks(), key=doubt):
+        if wanted[text] > 0:
+            wanted[text] -= 1
+            content.update(runs)
+    return content
+
+
+def _name_examples(example: _Example) -> Iterable[tuple[Feature, bool]]:
+    """Each word that names an element with text, and whether any such element holds content.
+
+    A suspect word is not cleared by a wrapper, by a free name, or by a rough label, all of which
+    leave open what the word means on an element of its own.
+    """
+    page, layout, content, is_rough = example
+    worded, wanted = [0] * len(page.elements), [0] * len(page.elements)
+    for number, (_, text, element) in enumerate(page.tokens):
+        worded[element] += bool(text.strip())
+        wanted[element] += number in content
+    worded, wanted = totals(page.elements, worded), totals(page.elements, wanted)
+    holds = {}
+    for number, element in enumerate(page.elements):
+        for words, is_free in names_of(element) if worded[number] else ():
+            is_open = wanted[number] and (is_rough or is_free or number in layout.wrappers)
+            for word in set(words) - SUSPECT_NAMES if is_open else words:
+                holds[NAME, word] = holds.get((NAME, word)) or wanted[number] > 0
+    return holds.items()
+
+
+def _token_examples(example: _Example) -> Iterator[tuple[Feature, bool]]:
+    """Each tag and run of words outside furniture, and whether it lies in the content."""
+    page, layout, content, _ = example
+    extent, features = range(min(content), max(content)), _features(page, layout)
+    stories = {layout.stories[page.tokens[number].element] for number in content} - {None}
+    for number, (tag, text, element) in enumerate(page.tokens):
+        if layout.chances[element] < UNLIKELY:
+            continue
+        if tag:
+            yield features[number], number in extent or layout.stories[element] in stories
+        elif text.strip():
+            yield features[number], number in content
 
 
 def extract_main_text(
@@ -246,8 +298,9 @@ def extract_main_text(
     """The ``keep`` columns, the main ``text`` of each row's whole ``html``, and its ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by a newline. A page that is null, empty or all furniture has an empty text. Repeated
-    rows stay repeated, other columns are not read, and an empty table gives an empty result.
+    joined by a newline. Pages of any length are read whole. Of regions that tie, the earliest wins.
+    A page that is null, empty or all furniture has an empty text. Repeated rows stay repeated,
+    other columns are not read, and an empty table gives an empty result.
     """
     extracted = map_texts(
         pages, lambda block: [weights.main_texts(block.to_pylist())], "text string", keep, "html"

@@ -1,14 +1,14 @@
 """Reading a web page, however malformed, as a flat sequence of tags and runs of words.
 
-Elements that look like page furniture, such as menus, adverts, forms and reader comments, keep
-their words, and the context says how they are marked. Only what a page never shows as its text is
-left out: its head, hidden elements, scripts, styles, frames, text areas and markup comments.
+Nothing is judged here. Only what a page never shows as its text is left out: its head, hidden
+elements, scripts, styles, frames, text areas and markup comments.
 """
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # The names of HTML elements, by how they behave.
@@ -17,14 +17,9 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PROSE = frozenset("blockquote br dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre td th tr ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-MAIN = frozenset(("article", "main"))
-SECTIONS = MAIN | {"div", "section", "td"}
-FURNITURE = frozenset(
-    "aside audio button canvas dialog footer menu nav noscript object select svg template "
-    "video".split()
-)
+ARTICLE, MAIN = "article", "main"
+_FIELDS = frozenset(("button", "input", "select"))
 _HEAD_CONTENT = frozenset("base link meta noscript template".split())
 # An element that a new one ends by implication, if no other block has been opened since.
 _SIBLINGS = {
@@ -35,18 +30,6 @@ _SIBLINGS = {
     "th": ("td", "th"),
 }
 
-# Words in a class, id or role that mark furniture. Those of the second list are also given to
-# wrappers of a whole page, so an article inside such an element still counts.
-FURNITURE_WORDS = frozenset(
-    "comment comments complementary contentinfo disqus navigation recommended related replies "
-    "sponsor sponsored".split()
-)
-LAYOUT_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies "
-    "footer header masthead menu modal nav navbar newsletter notice pagination popup promo share "
-    "sidebar social subscribe toolbar widget".split()
-)
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -64,44 +47,61 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
-class Context(NamedTuple):
-    """What the open elements say about a place. ``container`` is the nearest named one.
+class Name(NamedTuple):
+    """The words of one class, id or role.
+
+    An article's names may also tell its state ("comments-open"), and the id of a heading or of an
+    article's section its topic ("related-work"). Such a name ``is_free``.
+    """
+
+    words: tuple[str, ...]
+    is_free: bool
+
+
+@dataclass(slots=True)
+class Element:
+    """An element, with the number of its ``parent`` and the tag of the ``block`` it is or is in.
 
-    ``in_furniture`` goes by their tags. The marks count those that only sound like furniture.
+    ``role`` is set on an article or a page's main part, and ``in_role`` inside either.
     """
 
-    element: str = ""
+    tag: str = ""
+    parent: int = 0
     block: str = ""
-    container: str = ""
+    names: tuple[Name, ...] = ()
+    role: str = ""
+    in_role: bool = False
     linked: bool = False
-    in_main: bool = False
-    layout_marks: int = 0
-    furniture_marks: int = 0
-    in_furniture: bool = False
+    is_field: bool = False
     is_skipped: bool = False
 
-    @property
-    def n_marks(self) -> int:
-        return self.layout_marks + self.furniture_marks
-
 
 class Token(NamedTuple):
-    """A ``tag``, with the context inside its element, or else a run of ``text``."""
+    """A ``tag`` of the numbered ``element``, or else a run of ``text`` right inside it."""
 
     tag: str
     text: str
-    context: Context
-
-    @property
-    def ends_block(self) -> bool:
-        return bool(self.tag) and self.tag not in INLINE
+    element: int
 
 
 class Page(NamedTuple):
-    """A page's tokens, and the runs of them that its sections, cells and the like enclose."""
+    """A page's tokens, and its elements in the order they open. Element 0 is the page itself."""
 
     tokens: list[Token]
-    sections: list[range]
+    elements: list[Element]
+
+    def blocks(self) -> Iterator[tuple[str, list[int]]]:
+        """The text of each block that has any, and the numbers of its runs of words."""
+        runs, worded = [], []
+        for number, (tag, text, _) in enumerate([*self.tokens, Token("html", "", 0)]):
+            if not tag:
+                runs.append(text)
+                if text.strip():
+                    worded.append(number)
+            elif runs and tag not in INLINE:
+                if worded:
+                    yield " ".join("".join(runs).split()), worded
+                runs, worded = [], []
 
 
 def tokenize(page: str) -> Page:
@@ -118,121 +118,83 @@ def tokenize(page: str) -> Page:
             reader.start(name.lower(), attributes)
     if done < len(page):
         reader.text(page[done:])
-    return reader.finish()
-
-
-def blocks(tokens: Iterable[Token]) -> Iterator[tuple[str, int, int]]:
-    """The text of each block that has any, with the numbers of its first and last run of words."""
-    runs, first, last = [], None, None
-    for number, token in enumerate([*tokens, Token("html", "", Context())]):
-        if not token.tag:
-            runs.append(token.text)
-            if not token.text.isspace():
-                first, last = number if first is None else first, number
-        elif token.ends_block and runs:
-            if text := " ".join("".join(runs).split()):
-                yield text, first, last
-            runs, first = [], None
+    return reader.page
 
 
 class _Reader:
     """Keeps the stack of open elements, closing those that a page forgets to."""
 
     def __init__(self):
-        self.tokens: list[Token] = []
-        self._stack = [Context()]
+        self.page = Page([], [Element()])
+        self._stack = [0]
+        self._inside = self.page.elements[0]
         self._open = Counter()
-        self._opened_at: list[int] = []
-        self._sections: list[range] = []
 
     def text(self, raw: str) -> None:
-        if self._stack[-1].element == "head" and not raw.isspace():
+        if self._inside.tag == "head" and not raw.isspace():
             self.end("head")
-        if not self._stack[-1].is_skipped:
+        if not self._inside.is_skipped:
             decoded = html.unescape(_HUGE_REFERENCE.sub("\ufffd", raw))
-            self.tokens.append(Token("", decoded, self._stack[-1]))
+            self.page.tokens.append(Token("", decoded, self._stack[-1]))
 
-    def start(self, name: str, attributes: str) -> None:
-        if self._stack[-1].element == "head" and name not in _HEAD_CONTENT:
+    def start(self, tag: str, attributes: str) -> None:
+        if self._inside.tag == "head" and tag not in _HEAD_CONTENT:
             self.end("head")
-        if name not in INLINE and self._stack[-1].block == "p":
+        if tag not in INLINE and self._inside.block == "p":
             self.end("p")
-        if self._stack[-1].block in _SIBLINGS.get(name, ()):
-            self.end(self._stack[-1].block)
-        outer = self._stack[-1]
-        inner = _enter(outer, name, attributes)
-        if not (outer.is_skipped and inner.is_skipped):
-            self.tokens.append(Token(name, "", inner))
-        if name not in VOID and not (attributes.endswith("/") and name not in INLINE):
-            self._stack.append(inner)
-            self._open[name] += 1
-            self._opened_at.append(len(self.tokens))
-
-    def end(self, name: str) -> None:
-        if not self._open[name]:
-            if name in ("p", "br") and not self._stack[-1].is_skipped:
-                self.tokens.append(Token(name, "", self._stack[-1]))
+        if self._inside.block in _SIBLINGS.get(tag, ()):
+            self.end(self._inside.block)
+        number = len(self.page.elements)
+        element = _element(tag, attributes, self._inside, self._stack[-1])
+        self.page.elements.append(element)
+        if not self._inside.is_skipped:
+            self.page.tokens.append(Token(tag, "", number))
+        if tag not in VOID and not (attributes.endswith("/") and tag not in INLINE):
+            self._stack.append(number)
+            self._inside = element
+            self._open[tag] += 1
+
+    def end(self, tag: str) -> None:
+        if not self._open[tag]:
+            if tag in ("p", "br") and not self._inside.is_skipped:
+                self.page.tokens.append(Token(tag, "", self._stack[-1]))
             return
-        closed = self._close()
-        while closed.element != name:
-            closed = self._close()
+        while True:
+            closed, number = self._inside, self._stack.pop()
+            self._inside = self.page.elements[self._stack[-1]]
+            self._open[closed.tag] -= 1
+            if closed.tag == tag:
+                break
         if not closed.is_skipped:
-            self.tokens.append(Token(name, "", closed))
+            self.page.tokens.append(Token(tag, "", number))
 
-    def finish(self) -> Page:
-        while self._opened_at:
-            self._close()
-        return Page(self.tokens, [*self._sections, range(len(self.tokens))])
 
-    def _close(self) -> Context:
-        closed, start = self._stack.pop(), self._opened_at.pop()
-        self._open[closed.element] -= 1
-        if closed.element in SECTIONS:
-            self._sections.append(range(start, len(self.tokens)))
-        return closed
-
-
-def _enter(outer: Context, name: str, attributes: str) -> Context:
-    block = outer.block if name in INLINE else name
+def _element(tag: str, attributes: str, outer: Element, parent: int) -> Element:
+    block = outer.block if tag in INLINE else tag
     if outer.is_skipped:
-        return Context(name, block, is_skipped=True)
+        return Element(tag, parent, block, is_skipped=True)
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
-    is_whole_page = name in ("html", "body", "main")
-    words = [] if is_whole_page or not names else _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))
-    is_main = name in MAIN or values.get("role") in MAIN
-    marks = _marks(name, values, is_main, outer.in_main) if words else set()
-    # Inside an article, a header holds its headline.
-    marks = {name, *marks} - ({"header"} if outer.in_main else set())
-    is_layout = name == "form" or not LAYOUT_WORDS.isdisjoint(marks)
-    is_furniture = not FURNITURE_WORDS.isdisjoint(marks)
+    role = next((name for name in (tag, values.get("role")) if name in (ARTICLE, MAIN)), "")
     is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    is_marked = is_layout or is_furniture or name in FURNITURE
-    is_container = is_main or is_marked or (words and name not in INLINE)
-    return Context(
-        name,
+    return Element(
+        tag,
+        parent,
         block,
-        ".".join([name, *words]) if is_container else outer.container,
-        name == "a" or (outer.linked and name in INLINE),
-        is_main or outer.in_main,
-        is_layout + (0 if is_main else outer.layout_marks),
-        is_furniture + outer.furniture_marks,
-        name in FURNITURE or outer.in_furniture,
-        bool(name == "head" or is_hidden),
+        names=tuple(_names(tag, values, role, outer)) if values else (),
+        role=role,
+        in_role=bool(role) or outer.in_role,
+        linked=tag == "a" or (outer.linked and tag in INLINE),
+        is_field=tag in _FIELDS and values.get("type") != "hidden",
+        is_skipped=bool(tag == "head" or is_hidden),
     )
 
 
-def _marks(name: str, values: dict[str, str], is_main: bool, in_main: bool) -> set[str]:
-    """The words of an element's class, id and role that may mark it as furniture.
-
-    An article's names also tell its state ("comments-open"), and the id of a heading or of an
-    article's section its topic ("related-work"). Such a name counts only if all its words do.
-    """
-    is_anchor = name in HEADINGS or (name == "section" and in_main)
-    marks = set()
+def _names(tag: str, values: dict[str, str], role: str, outer: Element) -> Iterator[Name]:
+    """An element's names. Those of the whole page say nothing of any part of it."""
+    if tag in ("html", "body", MAIN):
+        return
+    is_anchor = tag in HEADINGS or (tag == "section" and outer.in_role)
     for key in ("class", "id", "role"):
-        is_free = is_main or (is_anchor and key == "id")
-        for words in map(_NAME_WORD.findall, _DESCRIPTIVE.sub("", values.get(key, "")).split()):
-            if not is_free or all(w in FURNITURE_WORDS or w in LAYOUT_WORDS for w in words):
-                marks.update(words)
-    return marks
+        for name in _DESCRIPTIVE.sub("", values.get(key, "")).split():
+            if words := tuple(_NAME_WORD.findall(name)):
+                yield Name(words, is_free=bool(role) or (is_anchor and key == "id"))

@@ -25,7 +25,14 @@ def pages(spark, given_rows):
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_scan_finds_the_best_of_all_regions(scores):
     totals = [sum(scores[a:b]) for a in range(len(scores) + 1) for b in range(a, len(scores) + 1)]
-    assert sum(scores[html_content.best_region(scores)]) == max(totals)
+    regions = html_content.scan(scores)
+    assert all(total == sum(scores[k] for k in tokens) > 0 for total, tokens in regions)
+    assert max((region.total for region in regions), default=0) == max(totals)
+
+
+def test_of_two_equal_articles_the_earlier_wins():
+    page = "<article><p>one two</p></article><article><p>six ten</p></article>"
+    assert TokenWeights().main_texts([page]) == ["one two"]
 
 
 @pytest.mark.parametrize(
@@ -67,7 +74,7 @@ def test_references_white_space_and_inline_markup():
 def test_an_article_counts_inside_a_wrapper_that_sounds_like_furniture():
     article = f"<article><header><h1>Big news</h1></header><p>{STORY}</article>"
     page = f"<form><div class='sidebar-layout'>{NOISE}{article}</div></form>"
-    assert TokenWeights({("header", None): (9, 9)}).main_texts([page]) == [f"Big news\n{STORY}"]
+    assert TokenWeights().main_texts([page]) == [f"Big news\n{STORY}"]
 
 
 @pytest.mark.parametrize(
@@ -178,3 +185,85 @@ def test_unseen_pages_need_no_article_tag(spark, data_dir):
     assert sum(
         text == article_of(page) for text, page in zip(found, unseen, strict=True)
     ) >= 0.99 * len(unseen)
+
+
+@pytest.fixture(scope="module", params=["priors", "learned"])
+def weights(request, spark, data_dir):
+    if request.param == "priors":
+        return TokenWeights()
+    training = spark.read.parquet(str(data_dir / "sf0.1" / "pages.parquet"))
+    return html_content.learn_weights(html_content.label_by_markup(training))
+
+
+REMARKS = "".join(f"<div class=comment><p>{prose(n, 60)}</p></div>" for n in range(10, 15))
+FURNITURE = [
+    f"<div id=comments>{REMARKS}</div>",
+    f"<div class=sidebar><article><p>{NOISE}</p></article></div>",
+    f"<div class=ad><article><h1>Buy</h1><p>{NOISE}</p></article></div>",
+    f"<div class=cookie-bar><div><p>{NOISE}</p><button>Agree</button></div></div>",
+    f"<form><h1>Log in</h1><p>{NOISE}</p><div><input type=password></div></form>",
+    f"<header><h1>The site</h1><p>{NOISE}</p></header>",
+    "<p><a class=share-link>Share this</a></p>",
+]
+
+
+@pytest.mark.parametrize("furniture", FURNITURE, ids=range(len(FURNITURE)))
+def test_furniture_stays_out_however_short_the_article_is(weights, furniture):
+    stories = [prose(1, n_words) for n_words in (1, 24, 25, 400)]
+    for frame in ("<article><p>{0}</p></article>{1}", "{1}<div><p>{0}</p></div>"):
+        assert weights.main_texts(frame.format(story, furniture) for story in stories) == stories
+    assert weights.main_texts([furniture, "".join(FURNITURE)]) == ["", ""]
+
+
+def test_nameless_remarks_beside_a_short_article_stay_out(weights):
+    page = f"<article><p>Closed today.</p></article><div>{REMARKS.replace('comment', 'c')}</div>"
+    assert weights.main_texts([page]) == ["Closed today."]
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_no_word_of_an_article_is_lost_to_an_inline_name_or_a_link(weights, frame):
+    parts = {
+        "It rose to 42 dollars.": "<p>It rose to <span class=share-price>42 dollars</span>.</p>",
+        "x = 1 # the start": "<pre>x = 1 <span class=hljs-comment># the start</span></pre>",
+        "one\ntwo": "<ul><li>one<li>two</ul>",
+        "See the report": "<p><a href=/>See the report</a></p>",
+    }
+    assert weights.main_texts([frame.format("".join(parts.values()))]) == ["\n".join(parts)]
+
+
+@pytest.fixture(scope="module")
+def site(spark, tmp_path_factory):
+    """Pages in four layouts, with names that no list has. Only two layouts mark their article."""
+    layouts = [
+        "<div class=kopf>{menu}</div><article>{story}</article><div class=leser>{noise}</div>",
+        "<main><div class=reklame>{noise}</div><article>{story}</article></main>{menu}",
+        "<div class=kopf>{menu}</div><div>{story}</div><div class=leser>{noise}</div>",
+        "<table><tr><td>{menu}<td>{story}<div class=reklame>{noise}</div>{menu}</table>",
+    ]
+    menu = "<ul>" + "<li><a href=/>Another page</a>" * 5 + "</ul>"
+    made, texts = [], []
+    for n in range(240):
+        lines = [prose(n, 5), prose(n + 1000, 30), prose(n + 2000, 1 + n % 20)]
+        story = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*lines)
+        page = layouts[n % 4].format(menu=menu, story=story, noise=f"<p>{prose(n + 3000, 90)}</p>")
+        made.append((n, "u", page))
+        texts.append((n, "\n".join(lines)))
+    folder = tmp_path_factory.mktemp("site")
+    literal_rows(spark, made, SCHEMAS["pages"]).write.parquet(f"{folder}/pages.parquet")
+    return str(folder), texts
+
+
+def everything(scores):
+    return [html_content.Region(1, range(len(scores)))]
+
+
+@pytest.mark.parametrize(
+    ("step", "stand_in", "n_right"),
+    [(None, None, 240), ("learn_weights", lambda _: TokenWeights(), 120), ("scan", everything, 0)],
+)
+def test_the_job_needs_its_training_and_its_scan(spark, site, monkeypatch, step, stand_in, n_right):
+    if step:
+        monkeypatch.setattr(html_content, step, stand_in)
+    folder, texts = site
+    found = rows(jobs.page_texts(spark, folder), "page_id", "text")
+    assert len(set(found) & set(texts)) == n_right
