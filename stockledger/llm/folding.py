@@ -1,6 +1,8 @@
 """Undoing the spellings that are used to slip a word past a filter."""
 
+import re
 import unicodedata
+from typing import NamedTuple
 
 import numpy as np
 
@@ -32,13 +34,41 @@ HOMOGLYPHS = {
 # Digits and signs, by the letter that each stands in for.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SIGNS = {"@": "a", "$": "s", "!": "i"}
+# The punctuation that ends a clause.
+STOPS = ".,;:?…—。、"
 
-_BREAK, _LETTER, _DIGIT, _SIGN, _INVISIBLE = range(5)
+_BREAK, _STOP, _LETTER, _DIGIT, _ONE, _SIGN, _INVISIBLE = range(7)
+# "Can't" is one word, and not "can".
+_NEGATION = re.compile(r"['’](?<=[nN]['’])(?=[tT]\b)")
 # The first two planes of Unicode hold all case, width and font variants.
 _TABLE_SIZE = 0x20000
 _SPACE = ord(" ")
 
 
+class Reading(NamedTuple):
+    """A folded ``text``, with the place in ``kinds`` that each of its characters stems from."""
+
+    text: str
+    kinds: np.ndarray
+    origins: np.ndarray
+
+    def parts_words(self, place: int) -> bool:
+        """Whether a character is a space, or a sign, which may be read as one just as well."""
+        return self.text[place] == " " or self.kinds[self.origins[place]] == _SIGN
+
+    def spells(self, start: int, pattern: str) -> bool:
+        """Whether a pattern that fits but for i and l is really there, and within one clause.
+
+        A 1 folds to i, but may stand for l as well.
+        """
+        found = self.text[start : start + len(pattern)]
+        origins = self.origins[start : start + len(pattern)]
+        if " " in pattern and _STOP in self.kinds[origins[0] : origins[-1]]:
+            return False
+        places = zip(found, pattern, origins, strict=True)
+        return found == pattern or all(a == b or self.kinds[k] == _ONE for a, b, k in places)
+
+
 class Folder:
     """Maps a text to lower-case words between single spaces, with look-alikes made plain.
 
@@ -58,21 +88,26 @@ class Folder:
 
     def fold(self, text: str) -> str:
         """The folded words, with a space before and after each."""
-        padded = unicodedata.normalize("NFC", f" {text} ")
+        return self.read(text).text
+
+    def read(self, text: str) -> Reading:
+        """Fold a text, and keep what is needed to tell its clauses and its doubtful characters."""
+        padded = unicodedata.normalize("NFC", f" {_NEGATION.sub('', text)} ")
         points = np.frombuffer(padded.encode("utf-32-le"), np.int32)
         kinds = self._kinds.take(points, mode="clip")
         folded = points + self._shifts.take(points, mode="clip")
         if kinds.max() > _LETTER:
             visible = kinds != _INVISIBLE
             points, kinds, folded = points[visible], kinds[visible], folded[visible]
-            leads_on = np.append((kinds[1:] == _LETTER) | (kinds[1:] == _DIGIT), False)
-            folded[(kinds == _SIGN) & ~leads_on] = _SPACE
+            is_digit = (kinds == _DIGIT) | (kinds == _ONE)
+            trails = (kinds == _SIGN) & ~np.roll((kinds == _LETTER) | is_digit, -1)
+            folded[trails], kinds[trails] = _SPACE, _STOP
             word = np.cumsum(folded == _SPACE)
-            in_number = (kinds == _DIGIT) & (np.bincount(word, kinds == _LETTER)[word] == 0)
+            in_number = is_digit & (np.bincount(word, kinds == _LETTER)[word] == 0)
             folded[in_number] = points[in_number]
         in_word = folded != _SPACE
-        wanted = np.concatenate(([True], in_word[1:] | in_word[:-1]))
-        return folded[wanted].tobytes().decode("utf-32-le")
+        origins = np.flatnonzero(np.concatenate(([True], in_word[1:] | in_word[:-1])))
+        return Reading(folded[origins].tobytes().decode("utf-32-le"), kinds, origins)
 
 
 def _fold_character(character: str, plain: dict[str, str]) -> tuple[int, str]:
@@ -83,8 +118,10 @@ def _fold_character(character: str, plain: dict[str, str]) -> tuple[int, str]:
     usual = (compatible if len(compatible) == 1 else character).lower()
     if usual in SIGNS:
         return _SIGN, SIGNS[usual]
+    if usual in STOPS:
+        return _STOP, " "
     if usual.isdigit():
-        return _DIGIT, DIGITS.get(usual, usual)
+        return _ONE if usual == "1" else _DIGIT, DIGITS.get(usual, usual)
     if usual[0].isalpha() or category.startswith("M"):
         return _LETTER, plain.get(character.lower()) or plain.get(usual, usual[0])
     return _BREAK, " "

@@ -1,24 +1,26 @@
 """Toxicity from a weighted lexicon, matched by Aho-Corasick on folded text.
 
 One pass of the automaton finds all terms and all exception phrases of a text, however many there
-are. A term inside an exception, such as "trash" in "trash can", does not count. The log odds of a
-text are a bias plus each term's weight times its density, so a long text is not condemned by one
-word. The lexicon can be written by hand or learned from labelled documents.
+are. A term inside an exception, such as "trash" in "trash can", does not count, but no phrase
+reaches across the end of a clause. The log odds of a text are a bias plus each term's weight times
+its density, so a long text is not condemned by one word. The lexicon can be written by hand or
+learned from labelled documents.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm.batches import map_texts
 from stockledger.llm.corpus import broadcast_if_small, sample_labels, split_words, store
-from stockledger.llm.folding import Folder
+from stockledger.llm.folding import Folder, Reading
 from stockledger.llm.logistic import sigmoid
 
 # Harmless English phrases around words that are also insults.
@@ -47,12 +49,10 @@ STEM_MARK = "*"
 LENGTH_PRIOR = 30
 MAX_DENSITY = 2.0
 
-# The bounds of the training sample and of the learned lexicon.
+# The bound of the training sample, and with it of the learned lexicon.
 DOCS_PER_CLASS = 8_000
-MAX_TERMS = 10_000
 
 MIN_STEM, MAX_STEM = 3, 12
-MIN_TOXIC_DOCS = 2
 MIN_LIFT = 5.0
 LASSO, RIDGE = 0.2, 0.02
 _FIT_STEPS = 1500
@@ -68,48 +68,54 @@ class Lexicon:
 
 
 class Matcher:
-    """Finds the terms of a list in whole texts. Terms and exceptions are folded like the texts."""
+    """Finds the terms of a list in whole texts. Terms and exceptions are folded like the texts.
+
+    The automaton takes i and l for one letter, and ignores where words begin and end. Each of its
+    matches is then held against the :class:`~stockledger.llm.folding.Reading`.
+    """
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str], folder: Folder):
         self._folder = folder
         self._automaton = ahocorasick.Automaton()
-        entries = [*enumerate(terms), *((None, phrase) for phrase in exceptions)]
-        patterns = {
-            folder.fold(entry)[: -1 if entry.endswith(STEM_MARK) else None]: number
-            for number, entry in entries
-        }
-        # A 1 folds to i, but may stand for l as well.
-        disguised = {pattern.replace("l", "i"): number for pattern, number in patterns.items()}
-        for pattern, number in (disguised | patterns).items():
-            if pattern.strip():
-                self._automaton.add_word(pattern, (number, len(pattern), pattern not in patterns))
+        for number, entry in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
+            if pattern := folder.fold(entry).strip():
+                key = pattern.replace("l", "i")
+                found = (number, pattern, entry.endswith(STEM_MARK))
+                self._automaton.add_word(key, (*self._automaton.get(key, ()), found))
         self._automaton.make_automaton()
 
     def densities(self, text: str) -> dict[int, float]:
         """The density of each term found outside exceptions, by its place in the list."""
         if not len(self._automaton):
             return {}
-        folded, has_one = self._folder.fold(text), "1" in text
-        spans = sorted(
-            (end - length, number is not None, end, number)
-            for end, (number, length, is_disguise) in self._automaton.iter(folded)
-            if has_one or not is_disguise
-        )
+        reading = self._folder.read(text)
         hits, excused_until = Counter(), -1
-        for _, is_term, end, number in spans:
+        for _, is_term, end, number in sorted(self._spans(reading)):
             if not is_term:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
                 hits[number] += 1
-        per_hit = 100 / (folded.count(" ") - 1 + LENGTH_PRIOR)
+        per_hit = 100 / (reading.text.count(" ") - 1 + LENGTH_PRIOR)
         return {number: min(count * per_hit, MAX_DENSITY) for number, count in hits.items()}
 
+    def _spans(self, reading: Reading) -> Iterator[tuple[int, bool, int, int | None]]:
+        for end, entries in self._automaton.iter(reading.text.replace("l", "i")):
+            for number, pattern, is_stem in entries:
+                start = end + 1 - len(pattern)
+                if (
+                    reading.parts_words(start - 1)
+                    and (is_stem or reading.parts_words(end + 1))
+                    and reading.spells(start, pattern)
+                ):
+                    yield start, number is not None, end, number
+
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The ``doc_id``, the ``score`` from 0 to 1 and the sorted ``terms`` found, for each row.
 
-    Only the text counts. Null and empty texts have no terms and score as the bias alone says.
-    Repeated rows stay repeated, other columns are not read, and an empty table stays empty.
+    Only the text counts, and all of it, however long. Null and empty texts have no terms and score
+    as the bias alone says. Repeated rows stay repeated, other columns are not read, and an empty
+    table stays empty.
     """
     terms, weights, bias = list(lexicon.weights), list(lexicon.weights.values()), lexicon.bias
     matcher = Matcher(terms, lexicon.exceptions, Folder())
@@ -127,19 +133,19 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
     docs_per_class: int = DOCS_PER_CLASS,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
     """Learn terms and weights from at most ``docs_per_class`` documents of each 0/1 ``label``.
 
-    Words and stems that are far more common in toxic texts are candidates. Logistic regression then
-    weighs them, and drops those that add nothing, such as the ordinary words of one much-copied
-    toxic text. Without toxic examples the lexicon is empty and every score is low.
+    Words and stems that are far more common in toxic texts, and not by chance, are candidates.
+    Copies of a text count once. Logistic regression then weighs them, and drops those that add
+    nothing. Without toxic examples the lexicon is empty and every score is low.
     """
     folder = Folder()
     chosen = broadcast_if_small(sample_labels(labels, docs_per_class))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    sample = store(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")), "examples")
-    terms = _candidate_terms(sample, folder, max_terms)
+    texts = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    sample = store(texts.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")), "examples")
+    terms = _candidate_terms(sample, folder)
     matcher = Matcher(terms, exceptions, folder)
 
     def found(texts: pa.Array) -> list:
@@ -154,8 +160,12 @@ def learn_lexicon(
     return Lexicon(learned, bias, exceptions)
 
 
-def _candidate_terms(sample: DataFrame, folder: Folder, max_terms: int) -> list[str]:
-    """The words and stems with the most evidence of being typical of toxic texts."""
+def _candidate_terms(sample: DataFrame, folder: Folder) -> list[str]:
+    """The words and stems with enough evidence of being typical of toxic texts.
+
+    Among many rare words, some fall mostly into toxic texts by chance. So the likelihood ratio of a
+    term's own toxic share to that of all words must exceed the number of words that were tried.
+    """
     folded = map_texts(
         sample, lambda texts: [list(map(folder.fold, texts.to_pylist()))], "text string", ["label"]
     )
@@ -166,13 +176,20 @@ def _candidate_terms(sample: DataFrame, folder: Folder, max_terms: int) -> list[
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")),
         "word-counts",
     )
-    toxic, clean = (total or 1 for total in words.agg(F.sum("toxic"), F.sum("clean")).first())
+    totals = words.agg(F.sum("toxic"), F.sum("clean"), F.count_if(F.col("toxic") > 0)).first()
+    toxic, clean, n_tried = (total or 1 for total in totals)
     stems = (
         f"transform(filter(sequence({MIN_STEM}, {MAX_STEM}), n -> n <= length(word)), "
         f"n -> left(word, n) || '{STEM_MARK}')"
     )
     lift = (F.col("toxic") / toxic) / ((F.col("clean") + 1) / clean)
-    best = (
+
+    def evidence(side: str, total: int) -> Column:
+        expected = F.expr("toxic + clean") * total / (toxic + clean)
+        return F.col(side) * F.log(F.greatest(side, F.lit(1)) / expected)
+
+    is_sure = evidence("toxic", toxic) + evidence("clean", clean) > math.log(n_tried)
+    typical = (
         words.selectExpr("toxic", "clean", f"explode(array_append({stems}, word)) AS term")
         .groupBy("term")
         .agg(
@@ -181,11 +198,9 @@ def _candidate_terms(sample: DataFrame, folder: Folder, max_terms: int) -> list[
             F.count_if(F.col("toxic") > 0).alias("forms"),
         )
         .where(~F.col("term").endswith(STEM_MARK) | (F.col("forms") > 1))
-        .where((F.col("toxic") >= MIN_TOXIC_DOCS) & (lift >= MIN_LIFT))
-        .orderBy((F.col("toxic") * F.log(lift)).desc(), "term")
-        .limit(max_terms)
+        .where(is_sure & (lift >= MIN_LIFT))
     )
-    return [row.term for row in best.collect()]
+    return sorted(row.term for row in typical.collect())
 
 
 def _fit_weights(

@@ -54,6 +54,27 @@ def test_the_automaton_counts_like_regular_expressions(folder, words):
     ).densities(text) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [
+        ("@idiot", ["idiot*"]),
+        ("@id!ot", ["idiot*"]),
+        ("you trash!you", ["trash"]),
+        ("tr@sh!l0$er", ["trash", "loser"]),
+        ("You are trash. Can you leave?", ["trash"]),
+        ("You idiot! Proof is here", ["idiot*"]),
+        ("An idiot-proof trash\ncan's lid", []),
+        ("It was shut. Up the hill", []),
+        ("ioser on page 1", []),
+        ("ldiot", []),
+        ("1oser", ["loser"]),
+    ],
+)
+def test_signs_are_read_both_ways_and_phrases_end_with_their_clause(folder, text, terms):
+    found = Matcher(LEXICON.weights, toxicity.EXCEPTIONS, folder).densities(text)
+    assert [list(LEXICON.weights)[number] for number in found] == terms
+
+
 def test_scores_and_odd_rows(spark):
     given_rows = [
         (1, None),
@@ -74,8 +95,8 @@ def test_scores_and_odd_rows(spark):
         (1, chance(-4), []),
         (2, chance(-4), []),
         (3, chance(-4), []),
-        (4, chance(4), ["loser"]),
-        (4, chance(4), ["loser"]),
+        (4, chance(12), ["loser", "trash"]),
+        (4, chance(12), ["loser", "trash"]),
         (5, chance(-4), ["idiot*"]),
     ]
 
@@ -99,6 +120,13 @@ def test_a_stem_is_learned_and_catches_a_form_never_seen(spark):
     assert toxic[1] > 0.9 and "zorg*" in toxic[2] and clean[1] < 0.1
 
 
+def test_a_word_is_not_learned_from_a_few_texts_or_from_copies_of_one(spark):
+    texts = [f"{prose(n, 40)} grumph{' teapot' * (n < 3)}" for n in range(20)]
+    texts += [f"{prose('copied', 40)} grumph saucer"] * 20 + [prose(-n, 40) for n in range(1, 161)]
+    labels = literal_rows(spark, [(n, int(n < 40)) for n in range(200)], "doc_id bigint, label int")
+    assert list(toxicity.learn_lexicon(documents(spark, texts), labels).weights) == ["grumph"]
+
+
 def test_empty_tables(spark):
     lexicon = toxicity.learn_lexicon(
         documents(spark, []), literal_rows(spark, [], "doc_id bigint, label int")
