@@ -6,9 +6,10 @@ algorithm finds the labelling of the whole text with the best total after a pena
 of language. A document's language is the one with the most letters.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm.batches import BLOCK_BYTES, in_blocks, map_texts, offsets_of
+from stockledger.llm.corpus import broadcast_if_small, store
 from stockledger.llm.scripts import MAX_ORDER, N_BUCKETS, N_SCRIPTS, Alphabet
 
 UNDETERMINED = "und"
 
-# The bounds of the training sample and of the model, which takes half a megabyte per language.
+# The bound of the training sample. The model takes up to half a megabyte per language.
 DOCS_PER_LANGUAGE = 5_000
-MAX_LANGUAGES = 256
 
 # A language is a candidate for the scripts that hold this share of its training letters.
 MIN_SCRIPT_SHARE = 0.02
@@ -41,9 +42,13 @@ _IDENTIFIED = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language: the log probability of each n-gram bucket, and the scripts it is written in."""
+    """Per language: the log probability of each n-gram bucket, and the scripts it is written in.
+
+    ``gram_rows`` gives each bucket its row of ``gram_scores``. Those never seen share the last.
+    """
 
     languages: tuple[str, ...]
+    gram_rows: np.ndarray
     gram_scores: np.ndarray
     written_in: np.ndarray
     alphabet: Alphabet
@@ -51,7 +56,8 @@ class LanguageModel:
     def word_scores(self, text: str) -> tuple[np.ndarray, ...]:
         """Each word's start, end and script, and its log probability in each language."""
         words = self.alphabet.read(text)
-        per_letter = sum(self.gram_scores.take(buckets, axis=0) for buckets in words.grams)
+        rows = map(self.gram_rows.take, words.grams)
+        per_letter = sum(self.gram_scores.take(some, axis=0) for some in rows)
         scores = np.add.reduceat(per_letter, words.first_grams) / MAX_ORDER
         scores[~self.written_in.any(axis=1)[words.scripts]] = 0
         return words.starts, words.ends, words.scripts, scores
@@ -133,39 +139,46 @@ def train_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE)
     With nothing to learn from, the model knows no language and calls every text undetermined.
     """
     labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL")
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
-    rates = F.create_map(
-        *(F.lit(x) for lang, size in sizes.items() for x in (lang, docs_per_language / size))
-    ).cast("map<string, double>")
+    sizes = broadcast_if_small(store(labelled.groupBy("lang").count(), "language-sizes"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40
-    sample = labelled.where(F.isnotnull("text") & (draw < rates[F.col("lang")]))
+    is_drawn = F.isnotnull("text") & (draw < docs_per_language / F.col("count"))
+    sample = labelled.join(sizes, "lang").where(is_drawn)
     alphabet = Alphabet()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The counts of the scripts follow those of the n-gram buckets.
-        totals = defaultdict(lambda: np.zeros(N_BUCKETS + N_SCRIPTS, np.int64))
-        for block in in_blocks(batches, "text", BLOCK_BYTES):
-            for lang, text in zip(*block.to_pydict().values(), strict=True):
-                words = alphabet.read(text)
-                np.add.at(totals[lang], np.concatenate(words.grams), 1)
-                np.add.at(totals[lang][N_BUCKETS:], words.scripts, words.ends - words.starts)
-        for lang, counts in totals.items():
+        blocks = in_blocks(batches, "text", BLOCK_BYTES)
+        rows = (row for block in blocks for row in block.to_pylist())
+        for lang, some in groupby(rows, itemgetter("lang")):
+            # The counts of the scripts follow those of the n-gram buckets.
+            counts = np.zeros(N_BUCKETS + N_SCRIPTS, np.int64)
+            for row in some:
+                words = alphabet.read(row["text"])
+                np.add.at(counts, np.concatenate(words.grams), 1)
+                np.add.at(counts[N_BUCKETS:], words.scripts, words.ends - words.starts)
             slots = np.flatnonzero(counts)
             langs = pa.repeat(lang, len(slots))
             yield pa.record_batch({"lang": langs, "slot": slots, "n": counts[slots]})
 
-    partial = sample.select("lang", "text").mapInArrow(count, "lang string, slot bigint, n bigint")
-    summed = partial.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
-    languages, numbers = np.unique(summed["lang"].to_numpy(), return_inverse=True)
-    counts = np.zeros((N_BUCKETS + N_SCRIPTS, len(languages)))
-    counts[summed["slot"].to_numpy(), numbers] = summed["n"].to_numpy()
-    grams, letters = counts[:N_BUCKETS], counts[N_BUCKETS:]
+    by_language = sample.select("lang", "text").sortWithinPartitions("lang")
+    partial = by_language.mapInArrow(count, "lang string, slot bigint, n bigint")
+    return _model(partial.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow(), alphabet)
+
+
+def _model(summed: pa.Table, alphabet: Alphabet) -> LanguageModel:
+    langs, slots, counts = (column.to_numpy() for column in summed.columns)
+    languages, columns = np.unique(langs, return_inverse=True)
+    seen = np.unique(slots[slots < N_BUCKETS])
+    rows = np.full(N_BUCKETS + N_SCRIPTS, len(seen))
+    rows[seen] = np.arange(len(seen))
+    rows[N_BUCKETS:] += 1 + np.arange(N_SCRIPTS)
+    table = np.zeros((rows[-1] + 1, len(languages)), np.float32)
+    table[rows[slots], columns] = counts
+    grams, letters = table[:-N_SCRIPTS], table[-N_SCRIPTS:]
     # Mixing in a uniform share makes an unseen n-gram equally unlikely in every language.
-    shares = (1 - SMOOTHING) * grams / grams.sum(axis=0) + SMOOTHING / N_BUCKETS
+    grams *= (1 - SMOOTHING) / grams.sum(axis=0, dtype=float)
+    grams += SMOOTHING / N_BUCKETS
     written_in = letters >= MIN_SCRIPT_SHARE * letters.sum(axis=0)
-    return LanguageModel(tuple(languages), np.log(shares).astype(np.float32), written_in, alphabet)
+    return LanguageModel(tuple(languages), rows, np.log(grams, out=grams), written_in, alphabet)
 
 
 def identify_languages(
@@ -173,11 +186,11 @@ def identify_languages(
 ) -> DataFrame:
     """The ``doc_id``, ``lang_pred``, ``score`` and ``spans`` of each row, from its ``text`` alone.
 
-    Spans are half-open ranges of code points. The score is the main language's share of the
-    letters, times its probability on them. A text that is null or has no letter is ``und``, with
-    score 0 and no spans; one in unknown scripts gets the first language and score 0. Languages that
-    tie go by name. Repeated rows stay repeated, other columns are not read, and an empty table
-    stays empty.
+    Texts of any length are labelled whole. Spans are half-open ranges of code points. The score is
+    the main language's share of the letters, times its probability on them. A text that is null or
+    has no letter is ``und``, with score 0 and no spans; one in unknown scripts gets the first
+    language and score 0. Languages that tie go by name. Repeated rows stay repeated, other columns
+    are not read, and an empty table stays empty.
     """
     return map_texts(
         docs,

@@ -76,6 +76,14 @@ def test_odd_rows(spark, model):
     ) == [("und",)]
 
 
+def test_languages_that_tie_go_by_name_however_many_there_are(spark):
+    training = [(n, speak("aa", 20, n // 2), f"l{n:03}", "web") for n in range(300)]
+    model = languages.train_languages(documents(spark, training))
+    found = languages.identify_languages(documents(spark, training[-2:]), model)
+    assert len(model.languages) == 300
+    assert rows(found, "lang_pred", "score") == [("l298", pytest.approx(0.5))] * 2
+
+
 def test_empty_tables(spark, model):
     assert languages.identify_languages(documents(spark, []), model).isEmpty()
     untrained = languages.train_languages(documents(spark, []))
