@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,16 +26,17 @@ from pyspark.sql.types import StructType
 from stockledger.llm.batches import BLOCK_BYTES, byte_lengths, flat_bytes, in_blocks, offsets_of
 from stockledger.llm.corpus import broadcast_if_small, or_empty, store
 from stockledger.operators.matching import look_up
+from stockledger.operators.ranking import with_running_totals
 
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own markers, and those that common tokenizers read as special tokens.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]")
 
-TURNS_PER_PART = 1024
-MAX_PIECE_BYTES = 16 << 20
+# A larger conversation is rendered in parts of about this size.
+PART_BYTES = 16 << 20
 
 FORMATTED = (
-    "conv_id bigint, part bigint, piece int, whole boolean, text string, "
+    "conv_id bigint, part bigint, whole boolean, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>"
 )
 AUDIT = (
@@ -49,59 +50,66 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
 def format_chats(
-    turns: DataFrame,
-    trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = TURNS_PER_PART,
-    max_piece_bytes: int = MAX_PIECE_BYTES,
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, in order of turn.
 
     Returns the rendered ``text`` and its ``loss_spans``: the half-open ranges of code points that
-    hold what the ``trained_roles`` said. An ordinary conversation is one row, marked ``whole``. A
-    huge one is spread over tasks in a ``part`` for every ``turns_per_part`` turn numbers, and a
-    part that outgrows ``max_piece_bytes`` continues in the next ``piece``. Join them in that order.
+    hold what the ``trained_roles`` said. A conversation is one row, marked ``whole``, unless it
+    measures over ``part_bytes``. Then it is spread over tasks, and its rows are to be joined in
+    order of ``part``. A single turn is never cut, however long.
 
     A null role or text is empty. Null turns come last, and turns that tie are ordered by role and
     text; repeated rows are all rendered. Rows without a ``conv_id`` form one conversation. Other
     columns are not read, and an empty table gives an empty result.
     """
-    part = F.floor(F.col("turn").cast("decimal(20,0)") / turns_per_part).cast("bigint")
-    keyed = turns.select(
+    filled = turns.select(
         F.col("conv_id").cast("bigint"),
-        F.coalesce(part, F.lit(np.iinfo(np.int64).max)).alias("part"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    extents = keyed.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("spread"))
-    spread = broadcast_if_small(store(extents.where("spread"), "spread-conversations"))
     ordered = (
-        look_up(keyed, spread, ["conv_id"], "left")
-        .fillna({"spread": False})
+        _in_parts(filled, part_bytes)
         .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "part", *_turn_order())
     )
     trained = pa.array(trained_roles, pa.string())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished, piece = [], 0
-        for block in in_blocks(batches, "text", min(BLOCK_BYTES, max_piece_bytes)):
+        unfinished = []
+        for block in in_blocks(batches, "text", BLOCK_BYTES):
             block = pa.concat_batches([*unfinished, block])
-            # The last part may go on in the next block, so it waits unless it is too large.
-            last_start = _part_starts(block)[-1]
-            if last_start:
-                yield _assemble(block.slice(0, last_start), trained, piece)
-                block, piece = block.slice(last_start), 0
-            if block.nbytes > max_piece_bytes and block.num_rows > 1:
-                yield _assemble(block.slice(0, block.num_rows - 1), trained, piece, goes_on=True)
-                block, piece = block.slice(block.num_rows - 1), piece + 1
-            unfinished = [block]
+            # The last part may go on in the next block, so it waits.
+            if last_start := _part_starts(block)[-1]:
+                yield _assemble(block.slice(0, last_start), trained)
+            unfinished = [block.slice(last_start)]
         for block in unfinished:
-            yield _assemble(block, trained, piece)
+            yield _assemble(block, trained)
 
     return ordered.mapInArrow(run, FORMATTED)
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add ``part`` and ``whole``. Huge conversations are cut by a running total of their bytes."""
+    size = F.octet_length("role") + F.octet_length("text") + len(ROLE_OPEN + ROLE_CLOSE + TURN_END)
+    is_huge = (F.sum(size) > part_bytes) & (F.count("*") > 1)
+    measured = turns.groupBy("conv_id").agg(is_huge.alias("is_huge"))
+    huge = broadcast_if_small(store(measured.where("is_huge").select("conv_id"), "huge-chats"))
+    ordinary = look_up(turns, huge, ["conv_id"], "left_anti")
+    whole = ordinary.selectExpr("*", "0L AS part", "true AS whole")
+    if huge.isEmpty():
+        return whole
+    order = [F.col("conv_id"), *_turn_order()]
+    totalled = with_running_totals(look_up(turns, huge, ["conv_id"], "semi"), order, {"end": size})
+    part = F.floor((F.col("end") - size) / part_bytes)
+    return whole.union(totalled.select(*turns.columns, part, F.lit(False)))
+
+
 def _part_starts(turns: pa.RecordBatch) -> np.ndarray:
     conversation = turns["conv_id"]
     keys = (conversation.is_null(), conversation.fill_null(0), turns["part"])
@@ -110,10 +118,8 @@ def _part_starts(turns: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], changes)))
 
 
-def _assemble(
-    turns: pa.RecordBatch, trained: pa.Array, first_piece: int, goes_on: bool = False
-) -> pa.RecordBatch:
-    """One output row for each part among some sorted turns, of which the last may go on."""
+def _assemble(turns: pa.RecordBatch, trained: pa.Array) -> pa.RecordBatch:
+    """One output row for each part among some sorted turns."""
     count = turns.num_rows
     roles, texts = escape(turns["role"]), escape(turns["text"])
     opening, closing, ending = (pa.repeat(m, count) for m in (ROLE_OPEN, ROLE_CLOSE, TURN_END))
@@ -139,15 +145,11 @@ def _assemble(
     origins = np.repeat(characters[starts * width], np.diff(bounds))
     edges = [(characters[text_segment + side : -1 : width] - origins)[masked] for side in (0, 1)]
     spans = pa.StructArray.from_arrays(edges, ["start", "end"])
-    pieces = np.where(starts == 0, first_piece, 0)
-    whole = (pieces == 0) & ~turns["spread"].to_numpy(zero_copy_only=False)[starts]
-    whole[-1] &= not goes_on
     return pa.record_batch(
         {
             "conv_id": turns["conv_id"].take(starts),
             "part": turns["part"].take(starts),
-            "piece": pa.array(pieces, pa.int32()),
-            "whole": whole,
+            "whole": turns["whole"].take(starts),
             "text": rendered.cast(pa.string()),
             "loss_spans": pa.ListArray.from_arrays(offsets_of(masked)[bounds], spans),
         }
@@ -177,51 +179,51 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of role, newline, text, newline for each turn;
     ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``. A
-    ``whole`` conversation is digested where it lies, and only the pieces of the others are moved.
+    ``whole`` conversation is digested where it lies, and only the parts of the others are moved.
     """
-    returns = f"audit struct<{AUDIT}>, piece struct<{FORMATTED}>"
+    returns = f"audit struct<{AUDIT}>, unread struct<{FORMATTED}>"
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, "text", BLOCK_BYTES):
             outcomes = [
-                {"audit": _audit(row["conv_id"], [row])} if row["whole"] else {"piece": row}
+                {"audit": _audit(row["conv_id"], [row])} if row["whole"] else {"unread": row}
                 for row in block.to_pylist()
             ]
             yield pa.RecordBatch.from_pylist(outcomes, schema)
 
     rendered = formatted.select(*StructType.fromDDL(FORMATTED).names)
     outcomes = store(rendered.mapInArrow(run, returns), "chat-audits")
-    audits, pieces = (outcomes.where(F.isnotnull(c)).select(f"{c}.*") for c in outcomes.columns)
-    return audits.union(_read_back_pieces(pieces))
+    audits, parts = (outcomes.where(F.isnotnull(c)).select(f"{c}.*") for c in outcomes.columns)
+    return audits.union(_read_back_parts(parts))
 
 
-def _read_back_pieces(formatted: DataFrame) -> DataFrame:
-    """A digest is sequential, so a conversation streams through one task, one piece at a time."""
+def _read_back_parts(formatted: DataFrame) -> DataFrame:
+    """A digest is sequential, so a conversation streams through one task, one part at a time."""
     schema = to_arrow_schema(StructType.fromDDL(AUDIT))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = in_blocks(batches, "text", BLOCK_BYTES)
-        pieces = (piece for block in blocks for piece in block.to_pylist())
-        conversations = itertools.groupby(pieces, lambda piece: piece["conv_id"])
+        parts = (part for block in blocks for part in block.to_pylist())
+        conversations = itertools.groupby(parts, lambda part: part["conv_id"])
         audits = itertools.starmap(_audit, conversations)
         while some := list(itertools.islice(audits, _AUDITS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*some, strict=True)], schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.select("conv_id", "text", "loss_spans").mapInArrow(run, AUDIT)
 
 
-def _audit(conv_id: int | None, pieces: Iterable[dict]) -> tuple:
+def _audit(conv_id: int | None, parts: Iterable[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for piece in pieces:
-        rendered = piece["text"]
+    for part in parts:
+        rendered = part["text"]
         formatted_chars += len(rendered)
         for role, text in parse_turns(rendered):
             n_turns += 1
             turns.update(f"{role}\n{text}\n".encode())
-        for span in piece["loss_spans"]:
+        for span in part["loss_spans"]:
             trained = unescape(rendered[span["start"] : span["end"]])
             loss_chars += len(trained)
             loss.update(trained.encode())

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from stockledger.frames import literal_rows
 from stockledger.llm import chat_format
 from stockledger.llm.chat_format import format_chats, read_back
-from stockledger.llm.corpus import SCHEMAS, read_table
+from stockledger.llm.corpus import SCHEMAS
+from stockledger.llm.jobs import chat_digests
 from tests.llm.corpora import prose, records, sample_table, with_clashing_columns
 from tests.support import in_order, rows
 
@@ -85,26 +86,25 @@ def test_a_huge_conversation_is_cut_into_bounded_rows_and_nothing_is_lost(spark)
         (1, n if n < 600 else None, ("user", "assistant")[n % 2], prose(n, 12)) for n in range(1500)
     ]
     turns += [(n, 0, "user", "hello") for n in range(2, 50)]
-    formatted = format_chats(conversations(spark, turns), turns_per_part=100, max_piece_bytes=5000)
-    pieces = records(formatted.where("conv_id = 1"))
-    assert len({piece["part"] for piece in pieces}) == 7
-    assert len({(piece["part"], piece["piece"]) for piece in pieces}) == len(pieces)
-    assert max(len(piece["text"]) for piece in pieces) < 12_000
+    formatted = format_chats(conversations(spark, turns), part_bytes=5000)
+    parts = records(formatted.where("conv_id = 1"))
+    assert len({part["part"] for part in parts}) == len(parts) > 25
+    assert max(len(part["text"]) for part in parts) < 5_200
     assert rows(read_back(formatted).drop("formatted_chars")) == in_order(digests(turns))
 
 
 def test_only_a_conversation_of_one_row_is_marked_whole(spark):
     turns = [
         *((1, n, "user", "short") for n in range(3)),
-        *((2, n, "user", "in two parts") for n in (9, 10)),
+        *((2, n, "user", "numbered high") for n in (1023, 1024, 2**40)),
         *((3, n, "assistant", prose(n, 200)) for n in range(6)),
         (4, None, "user", "unnumbered"),
         (5, 0, "assistant", prose(5, 2000)),
-        *((None, n, "user", "no id, two parts") for n in (0, None)),
+        *((None, n, "user", prose(n, 400)) for n in (0, None)),
     ]
-    formatted = format_chats(conversations(spark, turns), turns_per_part=10, max_piece_bytes=2000)
-    assert rows(formatted.where("whole"), "conv_id") == [(1,), (4,), (5,)]
-    assert set(rows(formatted.where("NOT whole"), "conv_id")) == {(None,), (2,), (3,)}
+    formatted = format_chats(conversations(spark, turns), part_bytes=2000)
+    assert rows(formatted.where("whole"), "conv_id") == [(1,), (2,), (4,), (5,)]
+    assert set(rows(formatted.where("NOT whole"), "conv_id")) == {(None,), (3,)}
     assert rows(read_back(formatted).drop("formatted_chars")) == in_order(digests(turns))
 
 
@@ -115,5 +115,6 @@ def test_empty_table(spark):
 def test_sample_conversations_read_back(spark, data_dir):
     folder = data_dir / "sf0.01"
     turns = [tuple(turn.values()) for turn in sample_table(folder, "conversations")]
-    audited = read_back(format_chats(read_table(spark, str(folder), "conversations")))
-    assert rows(audited.drop("formatted_chars")) == in_order(digests(turns))
+    extra = [(-5, 0, "assistant", "<|user|>")]
+    audited = chat_digests(spark, str(folder), literal_rows(spark, extra, SCHEMAS["conversations"]))
+    assert rows(audited.drop("formatted_chars")) == in_order(digests(turns + extra))
