@@ -9,7 +9,9 @@ open only the groups that pass. Spark runs it in five steps, none of which can l
 2. The tokens of each remaining set are ordered by their number of sets, rarest first.
 3. Sets are sorted by a min-hash signature and cut into groups of bounded size.
 4. The matrix is sparse, a table of (token, group). Two similar sets must share one of the rarest
-   few tokens of each, so only those are entered, and frequent shingles join nothing.
+   few tokens of each, so only those are entered, and frequent shingles join nothing. Sets without
+   rare tokens, such as form letters, are entered by signatures too (:mod:`.covering`), and meet one
+   another by those alone.
 5. Groups that meet there are compared, by the bound and then exactly (:mod:`.token_groups`).
 
 Shingles, and the texts of step 1, are told apart by 64-bit hashes, and sets by 128-bit hashes.
@@ -17,6 +19,7 @@ Shingles, and the texts of step 1, are told apart by 64-bit hashes, and sets by
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ from pyspark.sql.types import StructType
 
 from stockledger.llm.batches import BLOCK_BYTES, in_bundles, map_texts
 from stockledger.llm.corpus import or_empty, store, text_hash
+from stockledger.llm.covering import Covering
 from stockledger.llm.shingles import as_lists, shingle_sets
 from stockledger.llm.token_groups import (
     Group,
@@ -39,19 +43,25 @@ from stockledger.llm.token_groups import (
     spanning_links,
 )
 from stockledger.operators.graphs import connected_components
-from stockledger.operators.matching import look_up
+from stockledger.operators.matching import look_up, with_match_flag
 from stockledger.sources.scratch import materialize_result
 
 # Step 1 counts a range of hashes that is this many times the share a text may have to itself. The
 # range decides only how many texts leave the join early; the others are compared in full.
 SCREENING_MARGIN = 2.2
 SIGNATURE_LENGTH = 8
-# So many sets with one min-hash are worth comparing with a hub first.
+# So many sets with one min-hash are worth comparing with a hub first, and so many with one token
+# that no hub links are worth signing.
 CROWD = 16
+# So many signatures of each set in a crowd show whether signing would tell its sets apart.
+TRIAL_SIGNATURES = 16
+# If not, the crowd is compared in full. That goes fastest in large groups, however loose.
+CROWD_TIGHTNESS = 50
 
 _GROUP = (
-    "group bigint, hub bigint, indexed array<bigint>, probes array<bigint>, "
-    "doc_ids array<bigint>, sizes array<bigint>, tokens array<bigint>, bits binary"
+    "group bigint, hub bigint, is_signed boolean, set_ids array<bigint>, indexed array<bigint>, "
+    "probes array<bigint>, doc_ids array<bigint>, sizes array<bigint>, tokens array<bigint>, "
+    "bits binary"
 )
 _CONTENTS = ("doc_ids", "sizes", "tokens", "bits")
 
@@ -72,17 +82,18 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """One row per input row: ``doc_id``, ``text_hash``, ``n_shingles``, and two ids.
 
     ``copy_of`` is the least id with the very same set, and ``component_id`` the least id that links
-    lead to. A null, empty or blank text has no shingles and is a class of its own. Rows that share
-    an id share their component. A row without an id joins the class of its exact copies, if any has
-    one, but links nothing. Other columns are not read, and an empty table gives an empty result.
+    lead to. Texts of any length are compared whole. A null, empty or blank text has no shingles and
+    is a class of its own. Rows that share an id share their component. A row without an id joins
+    the class of its exact copies, if any has one, but links nothing. Other columns are not read,
+    and an empty table gives an empty result.
     """
 
     def job() -> DataFrame:
         profiles = _profiles(docs, similarity)
         sets = _ranked_sets(profiles, similarity)
         spokes = _spokes(sets, similarity)
-        groups = _groups(sets.join(spokes.drop("doc_id"), "set_id", "left"))
-        links = _links(groups, similarity, spanning_links, "doc_id bigint, other_id bigint")
+        hubbed = sets.join(spokes.drop("doc_id"), "set_id", "left")
+        links = _links(hubbed, similarity, spanning_links, "doc_id bigint, other_id bigint")
         roots = connected_components(links.union(spokes.select("doc_id", "hub")))
         firsts = profiles.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id"))
         classes = look_up(firsts.toDF("fingerprint", "node"), roots, ["node"], "left")
@@ -106,9 +117,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     def job() -> DataFrame:
         sets = _ranked_sets(_profiles(docs, similarity), similarity)
-        groups = _groups(sets.withColumn("hub", F.lit(None).cast("bigint")))
+        unhubbed = sets.withColumn("hub", F.lit(None).cast("bigint"))
         returns = "a bigint, b bigint, n_shared bigint, n_union bigint"
-        links = _links(groups, similarity, every_link, returns).where("a <> b")
+        links = _links(unhubbed, similarity, every_link, returns).where("a <> b")
         ends = "least(a, b) AS doc_id", "greatest(a, b) AS other_id"
         return links.selectExpr(*ends, "n_shared", "n_union").distinct()
 
@@ -242,6 +253,56 @@ def _spokes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return store(paired.where(linked).groupBy("set_id", "doc_id").agg(best), "spokes")
 
 
+def _sign_crowds(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Whether each set of a crowd ``is_signed``, and each signature, as ``token``, that sets share.
+
+    A crowd is the sets that would meet in one token of the matrix. It is signed if, in a trial,
+    most of them share no signature with a set of another hub. That choice changes only the cost.
+    """
+    family = F.expr("struct(hub IS NULL AS alone, coalesce(hub, set_id) AS id)").alias("family")
+    entries = sets.select("set_id", family, F.expr("explode(slice(shared, 1, n_indexed)) AS token"))
+    n_families = F.count_distinct("family").alias("n_families")
+    busy = entries.groupBy("token").agg(n_families).where(F.col("n_families") > CROWD)
+    crowds = store(look_up(entries, store(busy, "busy-tokens"), ["token"]), "token-crowds")
+    [largest] = crowds.agg(F.max("n_families")).first()
+    if largest is None:
+        return crowds.selectExpr("set_id", "false AS is_signed"), crowds.select("set_id", "token")
+    covering = Covering.for_crowd(similarity.percent, largest)
+
+    def shared_signatures(chosen: DataFrame, sign: Callable[..., np.ndarray]) -> DataFrame:
+        members = sets.join(chosen, "set_id", "left_semi")
+        signed = _signed(members.select("set_id", family, "size", "shared"), sign)
+        holders = signed.groupBy("token").agg(F.min("family") < F.max("family"))
+        return look_up(signed, holders.toDF("token", "is_shared").where("is_shared"), ["token"])
+
+    trial = shared_signatures(crowds, partial(covering.sample, count=TRIAL_SIGNATURES))
+    tried = with_match_flag(crowds, "set_id", trial.select("set_id").distinct(), "has_met")
+    met_share = F.avg(F.when(F.col("family.alone"), F.col("has_met").cast("int")))
+    verdicts = tried.groupBy("token").agg((met_share <= 0.5).eqNullSafe(True).alias("is_signed"))
+    by_set = look_up(crowds, verdicts, ["token"]).groupBy("set_id")
+    crowded = store(by_set.agg(F.bool_or("is_signed").alias("is_signed")), "crowded-sets")
+    signatures = shared_signatures(crowded.where("is_signed"), covering.signatures)
+    return crowded, store(signatures.select("set_id", "token"), "signatures")
+
+
+def _signed(members: DataFrame, sign: Callable[..., np.ndarray]) -> DataFrame:
+    """One row for each signature of each set, with the ``set_id`` and a hash of its ``family``."""
+
+    def signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            rows = batch.drop_columns("shared").to_pydict().values()
+            for set_id, family, size, shared in zip(*rows, batch["shared"], strict=True):
+                tokens = sign(shared.values.to_numpy(), size, set_id)
+                yield np.stack(np.broadcast_arrays(set_id, family, tokens))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in in_bundles(signatures(batches), lambda rows: rows.nbytes, BLOCK_BYTES):
+            yield pa.record_batch(list(np.hstack(some)), names=["set_id", "family", "token"])
+
+    hashed = members.withColumn("family", F.xxhash64("family"))
+    return hashed.mapInArrow(run, "set_id bigint, family bigint, token bigint")
+
+
 def _groups(sets: DataFrame) -> DataFrame:
     """Store the groups. The set id ends the sort key, so ranges split even the largest crowd."""
     schema = to_arrow_schema(StructType.fromDDL(_GROUP))
@@ -257,32 +318,29 @@ def _groups(sets: DataFrame) -> DataFrame:
         for some in in_bundles(groups, lambda g: g["tokens"].nbytes + len(g["bits"]), BLOCK_BYTES):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    order = ("hub", "signature", "set_id")
+    order = ("hub", "is_signed", "signature", "set_id")
     neighbours = sets.repartitionByRange(*order).sortWithinPartitions(*order)
     return store(neighbours.select(*Member._fields).mapInArrow(run, _GROUP), "token-groups")
 
 
-def _group_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
+def _group_pairs(groups: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of different groups, ``group`` and ``other``, that meet in the matrix.
 
     Groups around one hub are a family. A probe first finds the other families that have its token,
-    and only then their groups, so the pairs within a family are never formed.
+    and only then their groups, so the pairs within a family are never formed. All signed groups
+    are one more family, except in the entries of their signatures.
     """
-    family = "struct(hub IS NULL AS alone, coalesce(hub, group) AS id)"
-    probes = groups.selectExpr(
-        "group",
-        f"{family} AS own_family",
-        "array_min(sizes) AS smallest",
-        "array_max(sizes) AS largest",
-        "explode(probes) AS token",
-    )
-    matrix = groups.selectExpr(
-        "group AS other",
-        f"{family} AS family",
-        "array_min(sizes) AS other_smallest",
-        "array_max(sizes) AS other_largest",
-        "explode(indexed) AS token",
-    )
+    kin = "struct(if(hub IS NULL, 0, 1) AS kind, coalesce(hub, group) AS id)"
+    family = f"if(is_signed, struct(2 AS kind, 0L AS id), {kin})"
+    extent = "group", "array_min(sizes) AS smallest", "array_max(sizes) AS largest"
+    members = groups.where("is_signed").selectExpr(*extent, kin, "explode(set_ids) AS set_id")
+    signed = members.join(signatures, "set_id").drop("set_id")
+
+    def entries(tokens: str, *names: str) -> DataFrame:
+        return groups.selectExpr(*extent, family, f"explode({tokens})").union(signed).toDF(*names)
+
+    probes = entries("probes", "group", "smallest", "largest", "own_family", "token")
+    matrix = entries("indexed", "other", "other_smallest", "other_largest", "family", "token")
     families = matrix.select("token", "family").distinct()
     foreign = look_up(probes, families, ["token"]).where("own_family <> family")
     met = look_up(foreign, matrix, ["token", "family"]).where(
@@ -293,12 +351,17 @@ def _group_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links(
-    groups: DataFrame,
+    sets: DataFrame,
     similarity: Similarity,
     report: Callable[[Matches], list[np.ndarray]],
     returns: str,
 ) -> DataFrame:
-    """Compare each group with itself and with those it meets, and ``report`` the links."""
+    """Group the sets, compare each group with itself and those it meets, and ``report`` links."""
+    crowded, signatures = _sign_crowds(sets, similarity)
+    loosest = min(CROWD_TIGHTNESS, similarity.percent)
+    tightness = F.when(~F.col("is_signed"), loosest).otherwise(similarity.percent)
+    marked = sets.join(crowded, "set_id", "left").withColumn("tightness", tightness)
+    groups = _groups(marked.fillna({"is_signed": False}))
     percent, names = similarity.percent, StructType.fromDDL(returns).names
 
     def reports(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -313,6 +376,7 @@ def _links(
 
     queries, members = (F.struct(*_CONTENTS).alias(name) for name in ("queries", "members"))
     within = groups.where("hub IS NULL AND size(doc_ids) > 1").select(queries, members)
-    asked = look_up(_group_pairs(groups, similarity), groups.select("group", queries), ["group"])
+    pairs = _group_pairs(groups, signatures, similarity)
+    asked = look_up(pairs, groups.select("group", queries), ["group"])
     across = look_up(asked, groups.select(F.col("group").alias("other"), members), ["other"])
     return within.union(across.select("queries", "members")).mapInArrow(run, returns)

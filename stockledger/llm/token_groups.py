@@ -14,12 +14,13 @@ import pyarrow as pa
 MAX_MEMBERS = 256
 # Members times tokens of the union. A single set that is larger is a group of its own.
 MAX_CELLS = 2_000_000
-# A set joins the group before it if that group already has this share of its tokens.
-MIN_SHARE = 0.7
 
 
 class Member(NamedTuple):
-    """A set on its way into a group. ``shared`` lists its tokens that others have, rarest first."""
+    """A set on its way into a group. ``shared`` lists its tokens that others have, rarest first.
+
+    It joins the group before it if that already has ``tightness`` percent of them.
+    """
 
     set_id: int
     doc_id: int
@@ -28,6 +29,8 @@ class Member(NamedTuple):
     shared: np.ndarray
     n_indexed: int
     n_probes: int
+    tightness: int
+    is_signed: bool = False
 
 
 def build_groups(members: Iterable[Member]) -> Iterator[dict]:
@@ -38,7 +41,8 @@ def build_groups(members: Iterable[Member]) -> Iterator[dict]:
         if gathered:
             fresh = tokens[union.take(union.searchsorted(tokens), mode="clip") != tokens]
             cells = (len(gathered) + 1) * (len(union) + len(fresh))
-            is_alike = member.hub == gathered[0].hub and len(fresh) <= (1 - MIN_SHARE) * len(tokens)
+            is_kin = (member.hub, member.is_signed) == (gathered[0].hub, gathered[0].is_signed)
+            is_alike = is_kin and 100 * len(fresh) <= (100 - member.tightness) * len(tokens)
             if is_alike and len(gathered) < MAX_MEMBERS and cells <= MAX_CELLS:
                 gathered.append(member)
                 union = np.insert(union, union.searchsorted(fresh), fresh)
@@ -60,6 +64,8 @@ def _group_row(members: list[Member], union: np.ndarray) -> dict:
     return {
         "group": members[0].set_id,
         "hub": members[0].hub,
+        "is_signed": members[0].is_signed,
+        "set_ids": [member.set_id for member in members],
         "indexed": union[indexed],
         "probes": union[probes],
         "doc_ids": [member.doc_id for member in members],

@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stockledger.llm import jaccard_join, jobs, token_groups
+from stockledger.llm.covering import Covering
 from stockledger.llm.jaccard_join import Similarity
 from stockledger.llm.shingles import shingle_sets
 from tests.llm.corpora import documents, edited, prose, sample_table, with_clashing_columns
@@ -153,7 +154,7 @@ def test_hashed_shingles_overlap_like_the_real_ones(some, width):
 
 def test_groups_are_bounded_and_opened_only_if_their_union_qualifies():
     def member(number, tokens):
-        return token_groups.Member(number, number, None, len(tokens), np.array(tokens), 2, 1)
+        return token_groups.Member(number, number, None, len(tokens), np.array(tokens), 2, 1, 90)
 
     alike = [member(n, [*range(20), 100 + n]) for n in range(300)]
     built = list(token_groups.build_groups([*alike, member(300, list(range(10, 31)))]))
@@ -161,3 +162,57 @@ def test_groups_are_bounded_and_opened_only_if_their_union_qualifies():
     full, rest, apart = (token_groups.Group.read(pa.scalar(group)) for group in built)
     assert token_groups.compare(rest, full, 90).linked.all()
     assert token_groups.compare(apart, full, 90) is None
+
+
+@given(st.integers(1, 400), st.integers(30, 100), st.integers(2, 7), st.randoms())
+def test_sets_as_far_apart_as_a_link_allows_share_a_signature(n_shared, percent, dimension, chance):
+    n_different = n_shared * (100 - percent) // percent
+    tokens = np.random.default_rng(n_shared).integers(-(2**63), 2**63, n_shared + n_different)
+    cut, covering = chance.randint(0, n_different), Covering(percent, dimension)
+    unlisted = chance.randint(0, cut)
+    first = covering.signatures(tokens[unlisted : cut + n_shared], cut + n_shared, set_id=1)
+    second = covering.signatures(tokens[cut:], len(tokens) - cut, set_id=2)
+    assert np.isin(first, second).any()
+
+
+def form_letters(count: int, n_slots: int = 30) -> dict:
+    """Letters of 300 words with slots of 8 values. Every tenth is much like its neighbour."""
+    chance, words, letters = random.Random(count), prose("letter", 300).split(), {}
+    for doc_id in range(count):
+        n_changed = chance.randint(1, 9) if doc_id % 10 == 9 else n_slots
+        for slot in chance.sample(range(n_slots), n_changed):
+            words[10 * slot + 5] = f"value{chance.randrange(8)}"
+        letters[doc_id] = " ".join(words)
+    return letters
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of sets each join compares, within groups and between them."""
+    counts, find_pairs = [], jaccard_join._group_pairs
+
+    def counting(groups, *arguments):
+        pairs = find_pairs(groups, *arguments)
+        sizes = dict(rows(groups.selectExpr("group", "size(doc_ids)")))
+        within = sum(n * (n - 1) // 2 for n in sizes.values())
+        counts.append(within + sum(sizes[a] * sizes[b] for a, b in rows(pairs)))
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_group_pairs", counting)
+    return counts
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(3, 90)], ids=str)
+def test_signed_and_unsigned_crowds_equal_brute_force(spark, similarity):
+    letters = [*form_letters(600).values(), *form_letters(300, n_slots=10).values()]
+    letters += [edited(letters[0], n, n % 12) for n in range(100)]
+    texts = dict(enumerate(letters))
+    classes = jaccard_join.similarity_classes(documents(spark, texts.items()), similarity)
+    assert rows(classes, "doc_id", "n_shingles", "component_id") == all_classes(texts, similarity)
+
+
+def test_form_letters_cost_a_few_comparisons_each(spark, compared):
+    for count in (1_000, 4_000):
+        docs = documents(spark, form_letters(count).items())
+        jaccard_join.similarity_classes(docs, Similarity(3, 90))
+        assert compared[-1] < 5 * count
