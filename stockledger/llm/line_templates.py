@@ -11,30 +11,38 @@ rare template then merge into the commonest of their leaf, if they are like it.
 and joins, so a leaf may hold any share of the corpus, and partitioning cannot change the result.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.frames import union_all
 from stockledger.llm.corpus import broadcast_if_small, let, split_words, store, text_hash
-from stockledger.operators.matching import look_up, with_match_flag
+from stockledger.operators.matching import look_up
 from stockledger.sources.scratch import materialize_result
 
 WILDCARD = "<*>"
+PASSAGE_DOCS = 2
 # A leaf of up to so many lines is voted on in one row. This changes the cost, never the votes.
 SMALL_LEAF = 32
 
+Screen = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are generalised, and which templates count as boilerplate.
 
-    Of the words after the ``leading_tokens``, a share of ``similarity`` must stay constant. Tokens
-    with a digit may all vary, as long as a third of the line is constant, so rows of figures match
-    only their exact repeats. A template of up to ``short_tokens`` recurs if ``min_docs`` different
-    texts have it. A longer one is not shared by chance, and recurs if two do. Copies of a text
-    count once. With ``keep_first`` the text with the least id keeps its lines, so that a crowd of
-    near copies is not erased altogether.
+    The fewer texts share a template, the more of it must be constant. If ``min_docs`` different
+    texts do, that is a share of ``similarity`` of the words after the ``leading_tokens``. Tokens
+    with a digit may then all vary, as long as a third of the line is constant, so rows of figures
+    match only their exact repeats. A line of over ``short_tokens`` is not shared by chance. It
+    recurs in two texts already, but only if a share of ``passage_similarity`` of all its tokens is
+    constant.
+
+    Copies of a text count once. With ``keep_first`` the text with the least id keeps its lines, so
+    that a crowd of near copies is not erased altogether.
     """
 
     leading_tokens: int = 2
@@ -42,14 +50,16 @@ class TemplateTree:
     min_docs: int = 5
     keep_first: bool = True
     short_tokens: int = 50
+    passage_similarity: float = 0.9
 
 
 def remove_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_dropped``.
 
-    The remaining lines keep their order and spacing, and blank lines always stay. A null text stays
-    null and has no lines. Rows with equal texts get equal results, whatever their ids, which may be
-    null or repeated. Other columns are not read, and an empty table gives an empty result.
+    Texts and lines of any length are read whole. The remaining lines keep their order and spacing,
+    and blank lines always stay. A null text stays null and has no lines. Rows with equal texts get
+    equal results, whatever their ids, which may be null or repeated. Other columns are not read,
+    and an empty table gives an empty result.
     """
     return _cleaned(docs.select("doc_id", "text"), tree).select(
         "doc.doc_id",
@@ -60,26 +70,33 @@ def remove_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 
 def without_boilerplate(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), copies: DataFrame | None = None
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    screen: Screen | None = None,
+    is_ruined: Callable[[Column], Column] = lambda text: ~text.rlike(r"\S"),
 ) -> DataFrame:
-    """The rows with all their columns and the remaining ``text``, but for those it leaves blank.
+    """The rows with all their columns and the remaining ``text``.
 
-    ``copies`` holds the distinct ``text_hash`` of texts to leave out altogether. They count towards
-    a template, but are never the text that keeps it, so a shared line is not lost with them.
+    A row that has lost lines goes altogether if what remains ``is_ruined``: by default, blank.
+
+    ``screen`` is shown the ``doc_id`` and ``text`` of the rows whose recurring lines add up to a
+    passage. It names the texts that must not be the one to keep it, by distinct ``text_hash``, as
+    they may not last. Those that it marks ``is_copy`` are left out here, and leave no remnant.
     """
-    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    ruined = F.when(F.col("n_dropped") > 0, is_ruined(F.col("text"))).otherwise(False)
     rewritten = F.col("doc").withField("text", F.col("text")).alias("doc")
-    return _cleaned(docs, tree, copies).where(~emptied).select(rewritten).select("doc.*")
+    return _cleaned(docs, tree, screen).where(~ruined).select(rewritten).select("doc.*")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each ``template`` that counts as boilerplate and its ``n_texts``, for inspection."""
     occurrences, templates = _parse(docs, tree)
     names = templates.select("template_key", "template").distinct()
-    return _recurring(occurrences, tree).join(names, "template_key").select("template", "n_texts")
+    named = _recurring(occurrences).join(names, "template_key")
+    return named.groupBy("template").agg(F.max("n_texts").alias("n_texts"))
 
 
-def _cleaned(docs: DataFrame, tree: TemplateTree, copies: DataFrame | None = None) -> DataFrame:
+def _cleaned(docs: DataFrame, tree: TemplateTree, screen: Screen | None = None) -> DataFrame:
     """Each row as a struct ``doc``, beside its remaining ``text`` and ``n_dropped``."""
 
     def remaining(lines: Column) -> Column:
@@ -87,46 +104,60 @@ def _cleaned(docs: DataFrame, tree: TemplateTree, copies: DataFrame | None = Non
         return F.concat_ws("\n", F.transform(kept, lambda line_no: lines[line_no]))
 
     drops = materialize_result(
-        docs.sparkSession, "dropped-lines", lambda: _drops(docs, tree, copies)
+        docs.sparkSession, "dropped-lines", lambda: _drops(docs, tree, screen)
     )
     keyed = docs.select(text_hash().alias("text_hash"), F.struct("*").alias("doc"))
     shortened = F.when(F.isnotnull("dropped"), let(F.split("doc.text", "\n"), remaining))
     # The drops grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
     marked = look_up(keyed, drops.hint("shuffle_hash"), ["text_hash"], "left")
+    # As the output of a generator the text is computed once, however often filters use it.
     return marked.where("is_copy IS NOT TRUE").select(
         "doc",
-        F.coalesce(shortened, "doc.text").alias("text"),
+        F.explode(F.array(F.coalesce(shortened, "doc.text"))).alias("text"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 
-def _drops(docs: DataFrame, tree: TemplateTree, copies: DataFrame | None) -> DataFrame:
+def _drops(docs: DataFrame, tree: TemplateTree, screen: Screen | None) -> DataFrame:
     """Each ``text_hash`` that ``is_copy`` or loses lines, with the ``dropped`` line numbers."""
     occurrences, _ = _parse(docs, tree)
-    if copies is not None:
-        occurrences = with_match_flag(occurrences.drop("is_copy"), "text_hash", copies, "is_copy")
-    dropped = look_up(occurrences, _recurring(occurrences, tree), ["template_key"])
+    copies = []
+    if screen is not None:
+        unfit = materialize_result(
+            docs.sparkSession, "screened", lambda: screen(_passage_holders(docs, occurrences, tree))
+        )
+        occurrences = look_up(occurrences.drop("is_copy"), unfit, ["text_hash"], "left")
+        copies.append(unfit.where("is_copy"))
+    dropped = look_up(occurrences, _recurring(occurrences), ["template_key"])
     if tree.keep_first:
         dropped = dropped.where("text_hash <> first_text")
-    by_text = dropped.where("NOT is_copy").groupBy("text_hash", "is_copy")
-    drops = by_text.agg(F.collect_list("line_no").alias("dropped"))
-    if copies is None:
-        return drops
-    return drops.unionByName(copies.withColumn("is_copy", F.lit(True)), allowMissingColumns=True)
+    by_text = dropped.where("is_copy IS NOT TRUE").groupBy("text_hash", "is_copy")
+    return union_all([by_text.agg(F.collect_set("line_no").alias("dropped")), *copies])
 
 
-def _texts_needed(tree: TemplateTree) -> Column:
-    """How many different texts make a line recur, by whether it ``is_long``."""
-    return F.when(F.col("is_long"), min(2, tree.min_docs)).otherwise(tree.min_docs)
+def _passage_holders(docs: DataFrame, occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Store the rows that have more tokens in recurring lines than a short line has."""
+    shared = look_up(occurrences, _recurring(occurrences), ["template_key"])
+    lines = shared.select("text_hash", "line_no", "n_tokens").distinct()
+    totals = lines.groupBy("text_hash").agg(F.sum("n_tokens").alias("n_tokens"))
+    holders = store(totals.where(_is_long(tree)).select("text_hash"), "passage-holders")
+    texts = docs.select("doc_id", "text", text_hash().alias("text_hash"))
+    held = texts.join(broadcast_if_small(holders), "text_hash", "left_semi")
+    return store(held.drop("text_hash"), "passage-texts")
 
 
-def _recurring(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
+def _is_long(tree: TemplateTree) -> Column:
+    return F.col("n_tokens") > tree.short_tokens
+
+
+def _recurring(occurrences: DataFrame) -> DataFrame:
+    """The templates with enough texts. The first is one that was not screened, or else no copy."""
     texts = occurrences.drop("line_no").distinct()
     first = F.min_by("text_hash", F.struct("is_copy", F.isnull("doc_id"), "doc_id", "text_hash"))
-    counted = texts.groupBy("template_key", "is_long").agg(
+    counted = texts.groupBy("template_key", "n_needed").agg(
         F.count("*").alias("n_texts"), first.alias("first_text")
     )
-    return counted.where(F.col("n_texts") >= _texts_needed(tree)).drop("is_long")
+    return counted.where("n_texts >= n_needed").drop("n_needed")
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
@@ -136,25 +167,27 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     ever shuffled. The lines of a leaf have one length, and thus need the same number of texts.
     """
     lines = _routed_lines(docs, tree)
-    reached = lines.groupBy("leaf", "is_long").agg(F.count_distinct("text_hash").alias("n_texts"))
-    is_busy = F.col("n_texts") >= _texts_needed(tree)
-    busy = store(reached.where(is_busy).select("leaf"), "busy-leaves")
+    reached = lines.groupBy("leaf", "n_tokens").agg(F.count_distinct("text_hash").alias("n_texts"))
+    fewest = F.when(_is_long(tree), min(PASSAGE_DOCS, tree.min_docs)).otherwise(tree.min_docs)
+    busy = store(reached.where(F.col("n_texts") >= fewest).select("leaf"), "busy-leaves")
+    line = F.concat_ws(" ", "tokens").alias("line")
     candidates = store(
         lines.join(broadcast_if_small(busy), "leaf", "left_semi")
-        .groupBy("text_hash", "line_no", "leaf", "is_long", F.concat_ws(" ", "tokens").alias("line"))
+        .groupBy("text_hash", "line_no", "leaf", "n_tokens", line)
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("line_key", F.xxhash64("line")),
         "candidate-lines",
     )
     voted = store(_generalise(_votes(candidates), tree), "voted-templates")
-    templates = _merge_strays(voted, tree).withColumn("template_key", F.xxhash64("template"))
+    key = F.xxhash64("n_needed", "template")
+    templates = _merge_strays(voted, tree).withColumn("template_key", key)
     occurrences = look_up(
-        candidates.select("doc_id", "text_hash", "line_no", "is_long", "line_key"),
-        templates.select("line_key", "template_key"),
+        candidates.select("doc_id", "text_hash", "line_no", "n_tokens", "line_key"),
+        templates.select("line_key", "template_key", "n_needed"),
         ["line_key"],
     )
     stored = store(occurrences.drop("line_key"), "template-lines")
-    return stored.withColumn("is_copy", F.lit(False)), templates
+    return stored.withColumn("is_copy", F.lit(None).cast("boolean")), templates
 
 
 def _has_digit(token: Column) -> Column:
@@ -176,7 +209,7 @@ def _routed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("*", F.inline(F.transform(F.array(split_words(F.col("line"))), route)))
         .where("size(tokens) > 0")
-        .withColumn("is_long", F.size("tokens") > tree.short_tokens)
+        .withColumn("n_tokens", F.size("tokens"))
         .drop("line")
     )
 
@@ -228,20 +261,18 @@ def _votes_by_token(variants: DataFrame) -> DataFrame:
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each distinct line that has enough in common with others in its leaf.
 
-    The line's support is the vote of the weakest among as many tokens as must stay constant. Tokens
-    with at most half that vote are its variable fields.
+    A long line is tried twice, as boilerplate and as a passage, each with its own ``n_needed``
+    texts and ``n_constant`` tokens. Its support is the vote of the weakest among that many tokens.
+    Those with at most half that vote are its variable fields.
     """
 
     def add_demand(total: Column, cell: Column) -> Column:
         demand = F.when(cell["position"] < tree.leading_tokens, 1.0).otherwise(tree.similarity)
         return total + F.when(_has_digit(cell["token"]), 0.0).otherwise(demand)
 
-    word_demand = F.round(F.aggregate("cells", F.lit(0.0), add_demand), 6)
-    voted = lines.select(
-        "*",
-        F.ceil(F.greatest(word_demand, F.size("cells") / 3)).cast("int").alias("n_constant"),
-        (F.size("cells") > tree.short_tokens).alias("is_long"),
-    )
+    def trial(n_needed: int, constant: Column) -> Column:
+        n_constant = F.ceil(F.round(constant, 6)).cast("int")
+        return F.struct(F.lit(n_needed).alias("n_needed"), n_constant.alias("n_constant"))
 
     def template(support: Column) -> Column:
         fields = F.transform(
@@ -249,23 +280,28 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         )
         return F.concat_ws(" ", fields)
 
+    size = F.size("cells")
+    loose = trial(tree.min_docs, F.greatest(F.aggregate("cells", F.lit(0.0), add_demand), size / 3))
+    strict = trial(PASSAGE_DOCS, size * tree.passage_similarity)
+    may_be_passage = (size > tree.short_tokens) & F.lit(PASSAGE_DOCS < tree.min_docs)
+    trials = F.when(may_be_passage, F.array(loose, strict)).otherwise(F.array(loose))
     support = F.element_at(F.sort_array("cells.votes", asc=False), F.col("n_constant"))
-    supported = voted.where(support >= _texts_needed(tree))
+    supported = lines.select("*", F.inline(trials)).where(support >= F.col("n_needed"))
     return supported.withColumn("template", let(support, template)).drop("cells")
 
 
 def _merge_strays(voted: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Give a line whose template is rare the commonest of its leaf, if it is alike.
+    """Give a line whose template is rare the commonest of its leaf and trial, if it is alike.
 
     A field that nearly always has one value is voted constant, which strands the few lines with
-    another value, or with a misprint. Each is compared with one template only. A long template may
-    lead however rare it is, since one line that joins it can make it recur.
+    another value, or with a misprint. Each is compared with one template only. A passage may lead
+    however rare it is, since one line that joins it can make it recur.
     """
-    uses = voted.groupBy("leaf", "is_long", "template").agg(F.sum("n_texts").alias("n_uses"))
+    trial = ["leaf", "n_needed"]
+    uses = voted.groupBy(*trial, "template").agg(F.sum("n_texts").alias("n_uses"))
     is_common = F.col("n_uses") >= tree.min_docs
-    common = uses.where(is_common).drop("is_long")
-    eligible = uses.where(is_common | F.col("is_long"))
-    leaders = eligible.groupBy("leaf").agg(
+    eligible = uses.where(is_common | (F.col("n_needed") < tree.min_docs))
+    leaders = eligible.groupBy(*trial).agg(
         F.max(F.struct("n_uses", "template"))["template"].alias("leader")
     )
     agreeing = F.zip_with(
@@ -275,5 +311,5 @@ def _merge_strays(voted: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     is_alike = F.array_size(F.array_remove(agreeing, False)) >= F.col("n_constant")
     merged = F.when(F.isnull("n_uses") & is_alike, F.col("leader")).otherwise(F.col("template"))
-    counted = look_up(voted, common, ["leaf", "template"], "left")
-    return look_up(counted, leaders, ["leaf"]).select("line_key", merged.alias("template"))
+    counted = look_up(voted, uses.where(is_common), [*trial, "template"], "left")
+    return look_up(counted, leaders, trial).select("line_key", "n_needed", merged.alias("template"))

@@ -77,6 +77,15 @@ def test_long_lines_of_few_texts_may_have_variable_fields(spark):
     assert rows(cleaned.where("n_dropped = 1"), "doc_id") == [(1,), (3,), (4,)]
 
 
+def test_half_shared_paragraphs_stay_until_five_texts_have_them(spark):
+    opening = prose("opening", 32)
+    halves = [f"{prose(n, 10)}\n{opening} {prose(f'own{n}', 28)}" for n in range(5)]
+    quoting = halves[0].replace(prose(0, 10), "Quote:")
+    for texts, losers in (([*halves[:3], quoting], [(3,)]), (halves, [(1,), (2,), (3,), (4,)])):
+        cleaned = line_templates.remove_boilerplate(documents(spark, texts))
+        assert rows(cleaned.where("n_dropped > 0"), "doc_id") == losers
+
+
 def test_small_and_crowded_leaves_vote_alike(spark, monkeypatch):
     docs = documents(spark, ["\n".join([*post(n), f"{prose(n // 2, 60)} {n}"]) for n in range(8)])
     by_leaf = rows(line_templates.recurring_templates(docs))
@@ -117,31 +126,26 @@ def test_empty_table(spark):
     assert line_templates.remove_boilerplate(documents(spark, [])).isEmpty()
 
 
-def texts_needed(tokens):
-    return 2 if len(tokens) > 50 else 5
-
-
-def plain_templates(texts):
-    """The template of each line that has one, for the default tree."""
+def plain_templates(texts, n_needed):
+    """The template of each line that has one, as boilerplate of five texts or a passage of two."""
 
     def leaf(line):
         return len(line), *("<*>" if re.search("[0-9]", token) else token for token in line[:2])
 
-    n_texts = Counter(
-        line for text in texts for line in {tuple(x.split()) for x in text.split("\n")} if line
-    )
+    def demand(line):
+        words = (1 if k < 2 else 0.5 for k, t in enumerate(line) if not re.search("[0-9]", t))
+        return max(sum(words), len(line) / 3) if n_needed == 5 else 9 * len(line) / 10
+
+    lines = (line for text in texts for line in {tuple(x.split()) for x in text.split("\n")})
+    n_texts = Counter(line for line in lines if len(line) > (0 if n_needed == 5 else 50))
     votes = Counter()
     for line, n in n_texts.items():
         votes.update({(leaf(line), *cell): n for cell in enumerate(line)})
-    templates, n_constant, uses = {}, {}, defaultdict(Counter)
+    templates, uses = {}, defaultdict(Counter)
     for line in n_texts:
         cast = [votes[leaf(line), *cell] for cell in enumerate(line)]
-        words = sum(
-            1 if k < 2 else 0.5 for k, token in enumerate(line) if not re.search("[0-9]", token)
-        )
-        n_constant[line] = math.ceil(max(words, len(line) / 3))
-        support = sorted(cast)[-n_constant[line]]
-        if support >= texts_needed(line):
+        support = sorted(cast)[-math.ceil(demand(line))]
+        if support >= n_needed:
             templates[line] = tuple(
                 t if 2 * v > support else "<*>" for t, v in zip(line, cast, strict=True)
             )
@@ -150,8 +154,8 @@ def plain_templates(texts):
         in_leaf = uses[leaf(line)]
         leader = max(in_leaf, key=lambda template: (in_leaf[template], " ".join(template)))
         agreeing = sum(a == b != "<*>" for a, b in zip(own, leader, strict=True))
-        may_lead = len(line) > 50 or in_leaf[leader] >= 5
-        if in_leaf[own] < 5 and may_lead and agreeing >= n_constant[line]:
+        may_lead = n_needed == 2 or in_leaf[leader] >= 5
+        if in_leaf[own] < 5 and may_lead and agreeing >= demand(line):
             templates[line] = leader
     return templates
 
@@ -160,17 +164,20 @@ def test_sample_corpus_equals_the_plain_version(spark, data_dir):
     docs = sorted(
         (doc["doc_id"], doc["text"]) for doc in sample_table(data_dir / "sf0.01", "documents")
     )
-    templates, holders = plain_templates({text for _, text in docs}), defaultdict(dict)
-    for doc_id, text in docs:
-        for line in text.split("\n"):
-            if template := templates.get(tuple(line.split())):
-                holders[template].setdefault(text, doc_id)
-
-    def stays(text, line):
-        texts = holders.get(templates.get(tuple(line.split())), {})
-        return len(texts) < texts_needed(line.split()) or text == next(iter(texts))
-
-    expected = [(i, "\n".join(x for x in text.split("\n") if stays(text, x))) for i, text in docs]
+    gone = set()
+    for n_needed in (2, 5):
+        templates = plain_templates({text for _, text in docs}, n_needed)
+        holders = defaultdict(list)
+        for _, text in docs:
+            for line in text.split("\n"):
+                if template := templates.get(tuple(line.split())):
+                    holders[template].append((text, line))
+        for found in holders.values():
+            if len({text for text, _ in found}) >= n_needed:
+                gone.update((text, line) for text, line in found if text != found[0][0])
+    expected = [
+        (i, "\n".join(x for x in text.split("\n") if (text, x) not in gone)) for i, text in docs
+    ]
     assert expected != docs
     cleaned = jobs.texts_without_boilerplate(spark, str(data_dir / "sf0.01"))
     assert rows(cleaned, "doc_id", "text") == in_order(expected)
