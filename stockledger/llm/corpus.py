@@ -1,12 +1,14 @@
 """The corpus tables, and the DataFrame steps that several operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.operators.matching import look_up
 from stockledger.sources.files import SharedFolder
-from stockledger.sources.scratch import materialize
+from stockledger.sources.scratch import materialize, materialize_result
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -72,15 +74,17 @@ def in_fold(remainder: int, folds: int) -> Column:
     return (checksum % folds).eqNullSafe(remainder)
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def without(docs: DataFrame, rejected: DataFrame, hashed: Column | None = None) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not among the rejected.
 
-    Those are stored first. Spark then knows their size, and shuffles no text if they are few.
+    Those are stored and counted first, and no text is shuffled if they are few. ``hashed`` says how
+    their hash was made, if not by :func:`text_hash`.
     """
-    gone = store(rejected.select("doc_id", "text_hash"), "rejected").alias("gone")
-    kept = docs.alias("kept")
-    same_text = F.xxhash64(or_empty("kept.text")) == F.col("gone.text_hash")
-    return kept.join(gone, F.expr("kept.doc_id <=> gone.doc_id") & same_text, "left_anti")
+    key = ["doc_id", "text_hash"]
+    gone = broadcast_if_small(store(rejected.select(*key), "rejected"))
+    own_hash = text_hash() if hashed is None else hashed
+    keyed = docs.select("doc_id", own_hash.alias("text_hash"), F.struct("*").alias("doc"))
+    return look_up(keyed, gone, key, "left_anti").select("doc.*")
 
 
 def sample_labels(labels: DataFrame, per_class: int) -> DataFrame:
@@ -108,13 +112,24 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 
     The next step reads the table, so a lost executor never sends the job further back than here.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
+
+
+def store_result(spark: SparkSession, purpose: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`store` for the result of a whole job, whose own stored steps are removed."""
+    with _freeing_shuffles(spark):
+        return materialize_result(spark, purpose, job)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -229,9 +229,10 @@ def measure_contamination(
 ) -> DataFrame:
     """The :func:`contamination` of every row of ``docs``, through an index that is removed again.
 
-    Null and empty texts have no words. Rows that repeat or lack a ``doc_id`` are each judged by
-    their own text. An item without an id hits words but is not listed, and a repeated item is
-    listed once. Other columns are not read. No documents give no rows, and no items give no hits.
+    Texts of any length are indexed whole, and null and empty ones have no words. Rows that repeat
+    or lack a ``doc_id`` are each judged by their own text. An item without an id hits words but is
+    not listed, and a repeated item is listed once. Other columns are not read. No documents give no
+    rows, and no items give no hits.
     """
 
     def job() -> DataFrame:

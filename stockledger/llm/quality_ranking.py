@@ -104,8 +104,8 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
 def score_quality(docs: DataFrame, ranker: Ranker) -> DataFrame:
     """The ``doc_id``, ``strength`` and ``score`` from 0 to 1 of each row, from its ``text`` alone.
 
-    A null text is scored as an empty one, and equal texts score the same. Other columns are not
-    read, and an empty table gives an empty result.
+    A text of any length is scored whole, a null text as an empty one, and equal texts score the
+    same. Other columns are not read, and an empty table gives an empty result.
     """
     return map_texts(docs, ranker.rate, "strength double, score double")
 

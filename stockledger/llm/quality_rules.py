@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.llm.corpus import let, or_empty, split_words, store
+from stockledger.llm.corpus import let, or_empty, split_words, store, without
 from stockledger.operators.matching import look_up
 
 GROUP = ("lang", "source")
@@ -83,11 +83,23 @@ def judge(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
 def keep_passing(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """The rows that :func:`judge` keeps, with all their columns, whatever these are called.
 
-    The texts are read twice, to learn the limits and to apply them, but never copied or shuffled.
+    The texts are measured once. Only those narrow counts are stored, and the rejected rows are then
+    left out by their id and the hash of their text and group.
     """
-    limits = thresholds(sketch(measure(docs, [])), fences)
-    measured = measure(docs, [F.struct("*").alias("doc")])
-    return apply_thresholds(measured, limits).where("kept").select("doc.*")
+    identity = F.xxhash64(or_empty("text"), *(F.isnull(name) for name in GROUP), *GROUP)
+    measured = store(measure(docs, ["doc_id", identity.alias("text_hash")]), "text-measures")
+    judged = apply_thresholds(measured, thresholds(sketch(measured), fences))
+    return without(docs, judged.where("NOT kept"), identity)
+
+
+def fails_base_rule(text: Column) -> Column:
+    """Whether a text has under 20 words, or over 30 % of them in repeated windows."""
+    return let(split_words(text), lambda words: _is_failure(F.size(words), _repeated_words(words)))
+
+
+def _is_failure(n_words: Column, n_repeated: Column) -> Column:
+    too_many = 100 * n_repeated.cast("long") > MAX_REPEAT_PERCENT * n_words.cast("long")
+    return (n_words < MIN_WORDS) | too_many
 
 
 def measure(docs: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
@@ -118,8 +130,7 @@ def measure(docs: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
     # As the output of a generator the counts are computed once, however often filters use them.
     parts = F.struct(split_words(text).alias("words"), lines.alias("lines"))
     counted = docs.select(*keep, *GROUP, F.inline(F.transform(F.array(parts), counts)))
-    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return counted.withColumn("base_failed", F.expr(failed))
+    return counted.withColumn("base_failed", _is_failure(F.col("n_words"), F.col("n_repeat_words")))
 
 
 def _repeated_words(words: Column) -> Column:

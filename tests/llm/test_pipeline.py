@@ -1,6 +1,8 @@
 """The corpus pipeline, stage by stage, on a made-up corpus with planted faults."""
 
 import hashlib
+import shutil
+from pathlib import Path
 
 import pytest
 
@@ -51,6 +53,28 @@ def test_a_shared_passage_survives_once_and_a_near_copy_leaves_no_remnant(spark,
     assert rows(cleaned, "doc_id", "text") == expected
 
 
+def test_a_passage_outlives_its_contaminated_first_holder_and_no_stub_is_encoded(
+    spark, folder, tmp_path
+):
+    passage = prose("passage", 60)
+    texts = [f"{prose(0, 40)} {QUESTION}", prose(1, 40), prose(2, 40), "Read this:"]
+    docs = documents(spark, [f"{text}\n{passage}" for text in texts])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    shutil.copytree(f"{folder}/benchmark.parquet", tmp_path / "benchmark.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    expected = {1: f"{texts[1]}\n{passage}", 2: texts[2]}
+    digests = [(n, hashlib.sha256(text.encode()).hexdigest()) for n, text in expected.items()]
+    assert rows(encoded, "doc_id", "decoded_sha256") == digests
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_no_stage_adds_a_column(spark, folder):
+    docs = documents(spark, [prose(0, 30)]).drop("n_chars")
+    assert STAGES["line_dedup"](spark, docs, folder).columns == docs.columns
+
+
 @pytest.mark.parametrize(
     ("stage", "kept_ids"),
     [

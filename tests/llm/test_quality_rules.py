@@ -97,11 +97,10 @@ def test_sketches_merge_and_give_quartiles_within_one_percent(spark):
     assert merged["word_length"]["quartiles"] == expected
 
 
-def test_filtering_splits_each_text_once_and_shuffles_none(spark, data_dir):
+def test_filtering_measures_no_text_again_and_shuffles_none(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     plan = quality_rules.keep_passing(docs)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("regexp_replace") == 1
-    assert not re.search("Python|Arrow|hashpartitioning", plan)
+    assert not re.search("regexp_replace|Python|Arrow|hashpartitioning", plan)
 
 
 def test_empty_table(spark):
