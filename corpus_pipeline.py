@@ -6,7 +6,8 @@ executor never costs more than part of one stage.
 
 Null and empty texts fail the first stage. Later stages pass them on as they are if they meet any.
 Long texts are processed whole, repeated rows leave the third stage once, and an empty table stays
-empty. All stages but the last return the columns they were given, whatever these are called.
+empty. All stages but the last return the columns they were given, whatever these are called, with
+``n_chars`` kept in step with the text.
 """
 
 import argparse
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm import byte_pairs, decontamination, jaccard_join, line_templates, quality_rules
-from stockledger.llm.corpus import read_table, store
+from stockledger.llm.corpus import read_table, store_result
 from stockledger.session import build_session
 from stockledger.sources.scratch import scratch_space
 
@@ -26,13 +27,26 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines whose template recurs across documents, and documents with no other line.
+    """Drop the lines whose template recurs, and the documents that then fail the base rule.
 
-    Near copies of whole texts go here too: once a copy or its original has lost a long line, the
-    next stage would not link them. That stage finds the texts that are alike in what remains.
+    One text keeps a shared passage, so it must be one that the later stages will keep. Holders of a
+    passage that quote the benchmark are therefore passed over. Near copies of whole texts go here
+    already: once a copy or its original has lost a passage, the next stage would not link them.
     """
-    cleaned = line_templates.without_boilerplate(docs, copies=jaccard_join.near_copy_texts(docs))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+
+    def screen(holders: DataFrame) -> DataFrame:
+        benchmark = read_table(spark, sf_dir, "benchmark")
+        quoting = decontamination.measure_contamination(holders, benchmark).where("n_hit > 0")
+        copies = jaccard_join.near_copy_texts(docs).selectExpr("text_hash", "true AS is_copy")
+        unfit = copies.union(quoting.selectExpr("text_hash", "false"))
+        return unfit.groupBy("text_hash").agg(F.max("is_copy").alias("is_copy"))
+
+    cleaned = line_templates.without_boilerplate(
+        docs, screen=screen, is_ruined=quality_rules.fails_base_rule
+    )
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +75,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a corpus folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the ``documents`` of a corpus folder.
+
+    A stage's table and its working tables are removed as soon as the next stage's is written.
+    """
+
+    def through(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        return store_result(spark, name, lambda: stage(spark, through(n_stages - 1), sf_dir))
+
+    return through(len(STAGES))
 
 
 def main() -> None:
