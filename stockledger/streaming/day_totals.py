@@ -1,26 +1,27 @@
 """Each stock key's net movement per day, kept in Spark's state store.
 
 A streaming aggregate per key and day would give only the days that a batch touches, and balances
-need all days of a key. So the state is one list per key, which the calendar bounds.
+need all days of a key. So the state is one list per key, gathered by a built-in aggregate. A
+batch's lines are summed first, and it adds one entry for each day that it touches, however many
+they are.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 
-import pandas
 import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stockledger.functions.amounts import QUANTITY, quantity
+from stockledger.functions.amounts import quantity
+from stockledger.operators.balances import net_by_day
 from stockledger.operators.ledger import STOCK_KEY
 
-_STATE = f"days array<int>, nets array<{QUANTITY}>"
-_KEY = ", ".join(f"{name} string" for name in STOCK_KEY)
+# A task sums so many lines at a time, and hands its sums on if they are not far fewer.
+_HELD_ROWS = 500_000
 
 
 def summed_in_place(lines: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Add up the ``amounts`` of neighbouring lines that agree in all else, without a shuffle.
+    """Add up the ``amounts`` of a task's lines that agree in all else, without a shuffle.
 
     A stream may aggregate only once. This goes before that step, so that a key with a third of all
     lines brings few rows to it. The amounts' type must be wide enough for their sums.
@@ -28,40 +29,36 @@ def summed_in_place(lines: DataFrame, amounts: Sequence[str]) -> DataFrame:
     key = [name for name in lines.columns if name not in amounts]
     sums = [name if name in key else f"{name}_sum" for name in lines.columns]
 
+    def summed(batches: list[pyarrow.RecordBatch]) -> list[pyarrow.RecordBatch]:
+        table = pyarrow.Table.from_batches(batches)
+        groups = table.group_by(key, use_threads=False)
+        totals = groups.aggregate([(name, "sum") for name in amounts]).select(sums)
+        return totals.rename_columns(table.schema.names).cast(table.schema).to_batches()
+
     def add_up(batches: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        held = []
         for batch in batches:
-            groups = pyarrow.table(batch).group_by(key, use_threads=False)
-            summed = groups.aggregate([(name, "sum") for name in amounts]).select(sums)
-            yield from summed.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+            held.append(batch)
+            if sum(map(len, held)) >= _HELD_ROWS:
+                held = summed(held)
+                if sum(map(len, held)) >= _HELD_ROWS // 2:
+                    yield from held
+                    held = []
+        if held:
+            yield from summed(held)
 
     return lines.mapInArrow(add_up, lines.schema)
 
 
 def track_days(moves: DataFrame) -> DataFrame:
-    """From a stream of movements, a stream of all ``days`` and ``nets`` of each key touched."""
-    lines = moves.select(
-        *STOCK_KEY, F.unix_date("txn_date").alias("day"), quantity("net_qty").alias("net")
-    )
-    columns = pandas.Index([*STOCK_KEY, "days", "nets"])
-
-    def merge(
-        key: tuple, arrivals: Iterable[pandas.DataFrame], state: GroupState
-    ) -> Iterator[pandas.DataFrame]:
-        nets = dict(zip(*state.get, strict=True)) if state.exists else {}
-        for arrived in arrivals:
-            for day, net in zip(arrived["day"].tolist(), arrived["net"].tolist(), strict=True):
-                nets[day] = nets.get(day, 0) + net
-        totals = list(nets), list(nets.values())
-        state.update(totals)
-        yield pandas.DataFrame([(*key, *totals)], columns=columns, dtype=object)
-
-    netted = summed_in_place(lines, ["net"])
-    return netted.groupBy(*STOCK_KEY).applyInPandasWithState(
-        merge, f"{_KEY}, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    """From a stream of movements, a stream of all the ``days`` of each key touched."""
+    lines = moves.select(*STOCK_KEY, "txn_date", quantity("net_qty").alias("net_qty"))
+    by_task = summed_in_place(lines, ["net_qty"])
+    by_batch = summed_in_place(by_task.repartition(*STOCK_KEY, "txn_date"), ["net_qty"])
+    days = F.collect_list(F.struct("txn_date", "net_qty")).alias("days")
+    return by_batch.groupBy(*STOCK_KEY).agg(days)
 
 
 def day_rows(states: DataFrame) -> DataFrame:
     """A batch of :func:`track_days` as one row per stock key and ``txn_date``, with ``net_qty``."""
-    days = states.select(*STOCK_KEY, F.inline(F.arrays_zip("days", "nets")))
-    return days.selectExpr(*STOCK_KEY, "date_from_unix_date(days) AS txn_date", "nets AS net_qty")
+    return net_by_day(states.select(*STOCK_KEY, F.inline("days")))
