@@ -14,6 +14,14 @@ MAY_CLOSE = datetime(2025, 5, 31, 23)
 JUNE_CLOSE = datetime(2025, 6, 30, 23)
 MONTHLY_RUNS = (MAY_CLOSE, JUNE_CLOSE)
 TEN_DAILY_RUNS = (MAY_CLOSE, datetime(2025, 6, 10, 23), datetime(2025, 6, 20, 23), JUNE_CLOSE)
+# Run times with their days of overlap: a quarter of routine runs, closed by a backfill.
+QUARTER_WITH_BACKFILL = (
+    (APRIL_CLOSE, 30),
+    (MAY_CLOSE, 30),
+    (datetime(2025, 6, 20, 23), 30),
+    (JUNE_CLOSE, 30),
+    (JUNE_CLOSE, 365),
+)
 
 ADMINISTRATOR = "00000000-0000-4000-8000-000000000001"
 AREA_MANAGER = "00000000-0000-4000-8000-000000000002"

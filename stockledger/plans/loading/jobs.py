@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from stockledger.frames import union_all
 from stockledger.operators import reports
 from stockledger.operators.documents import document_lines
-from stockledger.plans.defaults import APRIL_CLOSE, MAY_CLOSE, MONTHLY_RUNS, TEN_DAILY_RUNS
+from stockledger.plans.defaults import (
+    APRIL_CLOSE,
+    MAY_CLOSE,
+    MONTHLY_RUNS,
+    QUARTER_WITH_BACKFILL,
+    TEN_DAILY_RUNS,
+)
 from stockledger.plans.inputs import tables_of, warehouse_at
 from stockledger.quality.constraints import DataQualityError
-from stockledger.refresh import loads, totals
+from stockledger.refresh import loads, snapshots, totals
 from stockledger.refresh.bookmarks import DEFAULT_OVERLAP_DAYS, MAX_OVERLAP_DAYS, next_cutoffs
 from stockledger.refresh.job import RefreshOutcome, refresh, stage_refresh
 from stockledger.refresh.layout import published_tables
@@ -66,6 +72,19 @@ def refresh_incremental(
     return document_lines(published_tables(warehouse.current()))
 
 
+def refresh_snapshot_upkeep(
+    spark: SparkSession,
+    source_dir: str,
+    runs: Sequence[tuple[datetime, int]] = QUARTER_WITH_BACKFILL,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Refresh with month-end snapshots, and give the log of the balances that each run changed."""
+    source, warehouse = FolderSource(spark, source_dir), warehouse_at(spark, warehouse_dir)
+    for run_no, (time, overlap_days) in enumerate(runs, start=1):
+        refresh(source.at(time), warehouse, time, overlap_days, snapshots=True, run_no=run_no)
+    return snapshots.snapshot_changes(warehouse.current())
+
+
 def refresh_all_or_nothing(
     spark: SparkSession,
     source_dir: str,

@@ -11,5 +11,10 @@ FROM (VALUES
     ('from_april', 1, '2025-04-30', 30),
     ('from_april', 2, '2025-05-31', 30),
     ('from_april', 3, '2025-06-20', 30),
-    ('from_april', 4, '2025-06-30', 30)
+    ('from_april', 4, '2025-06-30', 30),
+    ('with_backfill', 1, '2025-04-30', 30),
+    ('with_backfill', 2, '2025-05-31', 30),
+    ('with_backfill', 3, '2025-06-20', 30),
+    ('with_backfill', 4, '2025-06-30', 30),
+    ('with_backfill', 5, '2025-06-30', 365)
 ) AS runs(schedule, run_no, run_day, overlap_days)
