@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.amounts import ratio, total_quantity, total_value, valued
 from stockledger.functions.windows import by_day, so_far
+from stockledger.operators.itemsets import association_rules
 from stockledger.operators.ledger import LOT, movements, stock_ledger
 from stockledger.operators.ranking import with_running_totals
 from stockledger.sources.extract import Tables
@@ -93,3 +94,12 @@ def abc_classes(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
         ratio("earned", "earned_overall").alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
+
+
+def basket_rules(sales: DataFrame, min_baskets: int) -> DataFrame:
+    """The association rules among the products that ``min_baskets`` or more baskets hold together.
+
+    A basket is what one invoice of one store and day sells. Returns and lots play no part.
+    """
+    basket = ("store_code", "txn_date", "invoice_no")
+    return association_rules(sales.where("sale_qty > 0"), basket, "barcode", min_baskets)

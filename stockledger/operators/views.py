@@ -19,7 +19,8 @@ def register_views(
     """Define all the relations, or the named ones, as temporary views of the session.
 
     ``stock_ledger`` holds every line. The stock figures follow the date and the requested stores,
-    and the reports the whole scope. Nothing is computed until a view is queried.
+    and the reports the whole scope. Nothing is computed until a view is queried, except that a
+    report with a product filter or a search first stores the codes that it selects.
     """
     ledger = stock_ledger(tables)
     asked = (as_of, scope.stores)

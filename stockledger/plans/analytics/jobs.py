@@ -9,10 +9,12 @@ from stockledger.analytics import (
     availability,
     costs,
     estimates,
+    orders,
     periods,
     prices,
     replenishment,
     sales,
+    strays,
     tracing,
     transit,
 )
@@ -20,6 +22,7 @@ from stockledger.functions.dates import month_ends
 from stockledger.plans.defaults import HALF_YEAR_START, REPORT_DATE, TRADING_YEAR_START
 from stockledger.plans.inputs import ledger_of, tables_of, warehouse_at
 from stockledger.quality.constraints import unchecked_masters
+from stockledger.refresh import snapshots
 from stockledger.sources.feeds import PRICES, PRODUCTS, SALES, STORES
 from stockledger.sources.folder import FolderSource
 from stockledger.sources.scratch import materialize
@@ -37,6 +40,13 @@ def receipt_exceptions(
     return transit.receipt_exceptions(tables_of(spark, source_dir), as_of)
 
 
+def stray_receipt_matching(
+    spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Pair receipts under a wrong number or at a wrong store with their likely dispatches."""
+    return strays.match_stray_receipts(tables_of(spark, source_dir), as_of)
+
+
 def route_lead_times(spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Measure how long transfers take on each route."""
     return transit.route_lead_times(tables_of(spark, source_dir), as_of)
@@ -84,9 +94,15 @@ def rolled_forward_stock(
     as_of: date = REPORT_DATE,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Give a day's stock from the previous month end's snapshot, storing that if it is missing."""
-    history = periods.ledger_history(FolderSource(spark, source_dir))
+    """Give a day's stock from a month end's snapshot, storing that first if it is missing.
+
+    A warehouse whose refreshes keep the snapshots answers from its published months after the
+    snapshot alone. Otherwise the whole source has to be searched for backdated changes.
+    """
     warehouse = warehouse_at(spark, warehouse_dir)
+    if snapshots.keeps_snapshots(release := warehouse.current()):
+        return snapshots.stock_on(release, as_of)
+    history = periods.ledger_history(FolderSource(spark, source_dir))
     (month_before,) = month_ends(as_of.replace(day=1), 1)
     if month_before.isoformat() not in periods.snapshot_times(warehouse.current()):
         periods.write_snapshots(warehouse, history, [month_before])
@@ -123,6 +139,18 @@ def rebalancing_plan(spark: SparkSession, source_dir: str, as_of: date = REPORT_
     return replenishment.rebalancing_plan(cover, tables[STORES])
 
 
+def replenishment_orders(
+    spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Work out each store's orders from its demand, its delivery time and a safety stock."""
+    return orders.replenishment_orders(tables_of(spark, source_dir), as_of)
+
+
+def basket_rules(spark: SparkSession, source_dir: str, min_baskets: int = 5) -> DataFrame:
+    """Find the products that sell together, and how strongly each follows from the others."""
+    return sales.basket_rules(tables_of(spark, source_dir)[SALES], min_baskets)
+
+
 def sell_through(spark: SparkSession, source_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Show how much of each purchased lot has been sold, and when half of it was gone."""
     return sales.sell_through(tables_of(spark, source_dir), as_of)

@@ -1,10 +1,11 @@
 """The Spark session that the command line uses, and running independent jobs side by side."""
 
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -48,6 +49,11 @@ def apply_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ship_with_tasks(module: str) -> None:
+    """Let tasks carry a module's code with them, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def run_side_by_side(
     spark: SparkSession,
     job: Callable[[Item], Result],
