@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stockledger.access import lookups
 from stockledger.access.entitlements import NotAuthorized, require_user, scope_for_user
 from stockledger.access.grants import CATEGORY_GRANTS, STORE_GRANTS
+from stockledger.access.replay import judge_in_order
 from stockledger.access.tables import (
     GrantRefused,
-    delete_users,
-    set_grants,
+    apply_judged,
     set_one_users_grants,
     stored_rights,
     with_stored_grants,
@@ -39,6 +39,7 @@ from stockledger.refresh.bookmarks import (
 from stockledger.refresh.delivery import ReportingDatabase, refresh_database
 from stockledger.refresh.job import refresh, refreshed_at
 from stockledger.refresh.layout import published_tables
+from stockledger.refresh.snapshots import keeps_snapshots, month_end_stock, snapshot_changes
 from stockledger.session import build_session
 from stockledger.sources.bulk_load import export_table
 from stockledger.sources.database import DatabaseSource
@@ -96,7 +97,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def run_refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring a warehouse up to date from a source: all ten tables, or none."""
     source, warehouse = _source(spark, args), Warehouse(spark, args.warehouse)
-    outcome = refresh(source, warehouse, args.at or datetime.now(), args.overlap_days)
+    run_at = args.at or datetime.now()
+    outcome = refresh(source, warehouse, run_at, args.overlap_days, args.snapshots)
     if not outcome.succeeded:
         raise constraints.DataQualityError(outcome.error)
     for feed, rows in outcome.rows_staged.items():
@@ -104,6 +106,14 @@ def run_refresh(spark: SparkSession, args: Arguments) -> None:
         print(f"{feed.table}: {rows} rows{since}")
 
 
+def run_snapshots(spark: SparkSession, args: Arguments) -> None:
+    """Show the month-end stock that a warehouse's refreshes keep, or the log of its changes."""
+    release = Warehouse(spark, args.warehouse).current()
+    if not keeps_snapshots(release):
+        raise UsageError(f"{args.warehouse} has no snapshots: refresh it once with --snapshots")
+    _deliver(snapshot_changes(release) if args.changes else month_end_stock(release), args)
+
+
 def run_deliver(spark: SparkSession, args: Arguments) -> None:
     """Bring a reporting database up to date from a source: all ten tables, or none."""
     database = ReportingDatabase(spark, **json.loads(args.into.read_text()))
@@ -154,11 +164,12 @@ def run_sql(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_grants(spark: SparkSession, args: Arguments) -> None:
-    """Apply a log of grant and deletion requests to a warehouse's grant tables."""
+    """Apply a log of grant and deletion requests in time order, under the rights then in force."""
     accounts, warehouse = FolderSource(spark, args.accounts), Warehouse(spark, args.warehouse)
-    masters = published_tables(_loaded_release(warehouse))
-    set_grants(warehouse, accounts.requests(), accounts.users(), masters)
-    _deliver(stored_rights(delete_users(warehouse, accounts.requests(), accounts.users())), args)
+    release = _loaded_release(warehouse)
+    users = with_stored_grants(accounts.users(), release)
+    judged = judge_in_order(accounts.requests(), users, published_tables(release))
+    _deliver(stored_rights(apply_judged(warehouse, judged, accounts.users())), args)
 
 
 def run_grant(spark: SparkSession, args: Arguments) -> None:
@@ -267,6 +278,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("refresh", run_refresh, _source_options, _overlap_option).add_argument
     add("--warehouse", required=True, help="the warehouse folder")
+    add("--snapshots", action="store_true", help="keep month-end stock from this run on")
+
+    add = command("snapshots", run_snapshots, _output_options).add_argument
+    add("--warehouse", required=True, help="the warehouse folder")
+    add("--changes", action="store_true", help="show what each refresh changed instead")
 
     add = command("deliver", run_deliver, _source_options, _overlap_option).add_argument
     add("--into", type=Path, required=True, help="a JSON file with the database's url and options")

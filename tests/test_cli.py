@@ -77,6 +77,27 @@ def test_faulty_data_gives_a_failing_exit_code(run):
     assert run("refresh --source {source} --warehouse {warehouse} --at", at(25)) == 1
 
 
+def test_a_deleted_administrators_later_request_is_refused(spark, run, tmp_path):
+    shop = Shop(tmp_path / "source").store("S1", "One").store("S2", "Two").user("clerk")
+    shop.user("old", admin=True).request("set_stores", "old", "clerk", store_codes=["S1"])
+    shop.user("new", admin=True).request("delete_user", "new", "old")
+    source = shop.request("set_stores", "old", "clerk", store_codes=["S2"]).write()
+    assert run("refresh --source", source, "--warehouse", tmp_path) == 0
+    for output in (tmp_path / "first", tmp_path / "again"):
+        assert run("grants --accounts", source, "--warehouse", tmp_path, "--output", output) == 0
+        rights = rows(spark.read.parquet(str(output)), "user_id", "granted")
+        assert rights == [("clerk", "S1"), ("new", "")]
+
+
+def test_a_refresh_keeps_snapshots_on_request(run, tmp_path, capsys):
+    source = Shop(tmp_path / "source").purchase(1, "S1", "P-A", 5).write()
+    assert run("refresh --snapshots --source", source, "--warehouse", tmp_path, "--at", at(31)) == 0
+    for option, column in (("", "stock_qty"), ("--changes", "qty_after")):
+        assert run(f"snapshots {option} --warehouse", tmp_path) == 0
+        printed = capsys.readouterr().out
+        assert column in printed and "2025-06-30" in printed and "5.0000" in printed
+
+
 def test_any_job_runs_by_name(run, capsys):
     assert run("run stock_qty --source {source} --as-of 2025-06-01 --stores S2") == 0
     printed = capsys.readouterr().out
@@ -100,6 +121,7 @@ def test_a_stream_catches_up_and_stops(run, tmp_path, capsys):
         "refresh --source {source} --warehouse {warehouse} --overlap-days 366",
         "run price_master --source {source} --as-of 2025-06-01",
         "report store --warehouse {source}",
+        "snapshots --warehouse {warehouse}",
     ],
 )
 def test_wrong_options_are_refused(run, command):
