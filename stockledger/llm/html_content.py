@@ -33,8 +33,8 @@ from stockledger.llm.html_layout import (
     SUSPECT_NAMES,
     UNLIKELY,
     Layout,
+    lay_out,
     names_of,
-    survey,
     totals,
 )
 from stockledger.llm.html_tokens import ARTICLE, HEADINGS, Element, Page, tokenize
@@ -113,7 +113,7 @@ class TokenWeights:
 
 def _main_text(page: Page, chance: Callable[[str, str], float]) -> str:
     sizes, blocks = _sizes(page), list(page.blocks())
-    layout = survey(page, sizes, partial(chance, NAME))
+    layout = lay_out(page, sizes, partial(chance, NAME))
     scores = []
     for token, feature, size in zip(page.tokens, _features(page, layout), sizes, strict=True):
         p = chance(*feature)
@@ -230,7 +230,7 @@ def _count(
             inside, seen = Counter(), Counter()
             for html, main_text, is_rough in zip(*block.to_pydict().values(), strict=True):
                 page = tokenize(html)
-                layout = survey(page, _sizes(page), chance_of)
+                layout = lay_out(page, _sizes(page), chance_of)
                 if content := _content(page, layout, main_text):
                     for feature, is_content in examples(_Example(page, layout, content, is_rough)):
                         seen[feature] += 1

@@ -55,7 +55,7 @@ def names_of(element: Element) -> Iterator[Name]:
             yield name
 
 
-def survey(page: Page, sizes: list[int], chance_of: Callable[[str], float]) -> Layout:
+def lay_out(page: Page, sizes: list[int], chance_of: Callable[[str], float]) -> Layout:
     """Lay out a page, given the words in each token and the chance of each word of a name.
 
     An element is as likely to hold content as its least likely word, or that of an element around
