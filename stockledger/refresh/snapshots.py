@@ -43,7 +43,7 @@ def snapshot_changes(release: Release) -> DataFrame:
     return release.read(SNAPSHOT_CHANGES, _CHANGES_SCHEMA)
 
 
-def stage_snapshots(draft: Draft, cutoff: date, run_day: date, run_no: int) -> None:
+def stage_snapshots(draft: Draft, cutoff: date, run_day: date, run_no: int | None = None) -> None:
     """Bring the snapshots in line with a draft's lines, which have changed from a cutoff on."""
     changed_from = cutoff if keeps_snapshots(draft.base) else FIRST_BUSINESS_DAY
     [settled], [closed] = month_ends(changed_from - timedelta(1), 1), month_ends(run_day, 1)
@@ -58,8 +58,10 @@ def stage_snapshots(draft: Draft, cutoff: date, run_day: date, run_no: int) -> N
     by_date = in_parts(fresh, F.col("snapshot_date").cast("string"), STOCK_KEY)
     draft.replace_parts(MONTH_END_STOCK, by_date, is_open)
     before, after = (month_end_stock(release, is_open) for release in (draft.base, draft.preview()))
-    changes = _differences(before, after).select(F.lit(run_no).cast("bigint").alias("run_no"), "*")
-    own_part = F.lit(f"release_{draft.preview().number}")
+    release_no = draft.preview().number
+    number = release_no if run_no is None else run_no
+    changes = _differences(before, after).selectExpr(f"{number}L AS run_no", "*")
+    own_part = F.lit(f"release_{release_no}")
     draft.replace_parts(SNAPSHOT_CHANGES, in_parts(changes, own_part, _KEY), lambda part: False)
 
 
