@@ -1,8 +1,8 @@
 """The trie of the turns that conversations start with, and what sharing those prefixes saves.
 
-Each turn gets a 128-bit id from its role and text, and a conversation's key is the sequence of its
-ids, big-endian and of fixed width. The keys go into adaptive radix trees (:mod:`.radix_tree`),
-which branch on bytes. Only the depths at which a whole turn ends are nodes of the trie.
+A conversation's key is the sequence of its turn ids (:mod:`.turn_keys`). The keys go into adaptive
+radix trees (:mod:`.radix_tree`), which branch on bytes. Only the depths at which a whole turn ends
+are nodes of the trie.
 
 To spread that over tasks, the keys are sorted and cut into ranges of about equally many turns, so
 an opening or a whole conversation that most others share is cut like anything else. Each range's
@@ -18,32 +18,36 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockledger.frames import union_all
 from stockledger.llm.batches import BLOCK_BYTES, in_bundles
-from stockledger.llm.corpus import broadcast_if_small, or_empty, split_words, store
+from stockledger.llm.corpus import broadcast_if_small, store
 from stockledger.llm.radix_tree import RadixTree
+from stockledger.llm.turn_keys import SEGMENT, TURN_BYTES, conversation_keys
 from stockledger.operators.matching import look_up
 from stockledger.operators.ranking import with_running_totals
 
-TURN_BYTES = 16
-# The turns in one tree. This changes the cost, never the result.
+# The turns in one tree, and in one key. They change the cost, never the result.
 RANGE_TURNS = 20_000
+SEGMENT_TURNS = 2_000
 
-_SUMS = ("n_convs", "n_children", "n_forks", "saved_tokens")
-_NODES = (
-    "range bigint, open_id binary, open_parent binary, conv_id bigint, depth bigint, "
-    f"parent_conv_id bigint, {', '.join(f'{name} bigint' for name in _SUMS)}, n_words bigint, "
-    "ends string"
+_SUBTREE_SUMS = ("n_forks", "saved_tokens")
+_PIECES = (
+    "range bigint, is_top boolean, open_id binary, open_parent binary, conv_id bigint, "
+    "depth bigint, parent_conv_id bigint, n_convs bigint, n_children bigint, n_forks bigint, "
+    "saved_tokens bigint, n_words bigint, ends string"
 )
 
 
 def build_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, range_turns: int = RANGE_TURNS
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    range_turns: int = RANGE_TURNS,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """One row for each distinct sequence of first turns, from the textless root at ``depth`` 0.
 
@@ -59,16 +63,11 @@ def build_trie(
 
     Null turn numbers come first, and ties go by role and then by turn id. A repeated row is one
     more turn, a null role or text is empty, and rows without a ``conv_id`` are left out. Texts of
-    any length are read whole but never shuffled: a conversation takes 20 bytes a turn, in one row.
+    any length are read whole but never shuffled, and a conversation may have any number of turns.
     Other columns are not read. Without any conversation there is no node, not even a root.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_NODES))
-
-    def build(keys: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([vars(node) for node in _range_nodes(keys)], schema)
-
-    ranges = _in_ranges(_keys(turns, conversations), range_turns).groupBy("range")
-    pieces = store(ranges.applyInArrow(build, _NODES), "trie-pieces")
+    keys = conversation_keys(turns, conversations, segment_turns)
+    pieces = store(_pieces(_with_tails(keys, range_turns), range_turns), "trie-pieces")
     merged = store(_merged(pieces.where("open_id IS NOT NULL")), "open-nodes")
     closed = pieces.where("open_id IS NULL").withColumn("ends_sha256", F.sha2("ends", 256))
     nodes = merged.unionByName(closed.select(*merged.columns))
@@ -88,30 +87,31 @@ def build_trie(
     )
 
 
-def _keys(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conversation's ``key``, and the number of ``words`` of each of its turns."""
-    role, text = or_empty("role"), or_empty("text")
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
-    described = F.struct(
-        F.col("turn"),
-        role.alias("role"),
-        F.substring(digest, 1, TURN_BYTES).alias("id"),
-        F.size(split_words(text)).alias("n_words"),
-    )
-    rows = turns.select("conv_id", described.alias("described"))
-    if conversations is not None:
-        rows = union_all([rows, conversations.select("conv_id")])
-    keys = (
-        rows.where("conv_id IS NOT NULL")
-        .groupBy(F.col("conv_id").cast("bigint").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list("described")).alias("turns"))
-        .selectExpr(
-            "conv_id",
-            "unhex(array_join(transform(turns.id, id -> hex(id)), '')) AS key",
-            "turns.n_words AS words",
-        )
-    )
-    return store(keys, "conversation-keys")
+def _with_tails(keys: DataFrame, range_turns: int) -> DataFrame:
+    """Give each segment of a very long conversation the sums that its later segments add.
+
+    Those are built once beforehand. What a tree adds is booked to its least member, who passes
+    through every node above it.
+    """
+    bare = keys.withColumns(dict.fromkeys(_SUBTREE_SUMS, F.lit(0).cast("bigint")))
+    if bare.where("depth > 0").isEmpty():
+        return bare
+    tops = _pieces(bare.where("depth > 0"), range_turns).where("is_top")
+    booked = union_all([bare.where("onward IS NOT NULL"), tops]).select(*SEGMENT, *_SUBTREE_SUMS)
+    later = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
+    later = later.rangeBetween(Window.unboundedPreceding, -1)
+    tails = booked.withColumns({name: F.sum(name).over(later) for name in _SUBTREE_SUMS})
+    return keys.join(tails.distinct(), SEGMENT, "left").fillna(0, _SUBTREE_SUMS)
+
+
+def _pieces(keys: DataFrame, range_turns: int) -> DataFrame:
+    """What each range's tree knows of each of its nodes."""
+    schema = to_arrow_schema(StructType.fromDDL(_PIECES))
+
+    def build(some: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([vars(node) for node in _range_nodes(some)], schema)
+
+    return _in_ranges(keys, range_turns).groupBy("range").applyInArrow(build, _PIECES)
 
 
 def _in_ranges(keys: DataFrame, range_turns: int) -> DataFrame:
@@ -120,14 +120,16 @@ def _in_ranges(keys: DataFrame, range_turns: int) -> DataFrame:
     placed = with_running_totals(keys, [F.col("key"), F.col("conv_id")], {"through": size})
     own = F.expr(f"(through - size(words) - 1) DIV {range_turns}")
     ranges = F.array_distinct(F.array(own, F.expr(f"through DIV {range_turns}")))
-    return placed.withColumn("range", F.explode(ranges)).select(
-        "range", "key", "words", F.when(F.col("range") == own, F.col("conv_id")).alias("conv_id")
-    )
+    copied = placed.withColumn("range", F.explode(ranges))
+    return copied.withColumn("conv_id", F.when(F.col("range") == own, F.col("conv_id")))
 
 
 @dataclass
 class _Prefix:
-    """What one range knows of a node. A subtree has one leaf more than it has ``n_forks``."""
+    """What one range knows of a node. A subtree has one leaf more than it has ``n_forks``.
+
+    The node ``is_known`` if an earlier range has counted it, and ``is_top`` if keys start from it.
+    """
 
     range: int
     parent: "_Prefix | None" = None
@@ -135,6 +137,7 @@ class _Prefix:
     depth: int = 0
     n_words: int = 0
     ending: list[int] = field(default_factory=list)
+    is_top: bool = False
     is_known: bool = False
     is_open: bool = False
     conv_id: int | None = None
@@ -148,10 +151,29 @@ class _Prefix:
     open_parent: bytes | None = None
     parent_conv_id: int | None = None
 
+    @classmethod
+    def at(cls, row: dict, place: int, parent: "_Prefix | None") -> "_Prefix":
+        """The node that a key reaches with the id at some place, the first being its context."""
+        own_id = row["key"][place * TURN_BYTES : (place + 1) * TURN_BYTES]
+        if parent is None:
+            return cls(row["range"], depth=row["depth"], is_top=True, open_id=own_id)
+        return cls(row["range"], parent, own_id, parent.depth + 1, row["words"][place - 1])
+
+    def receive(self, row: dict, is_last: bool) -> None:
+        """Take in a key that ends here. Its conversation ends too, unless it has a way onward."""
+        self.open_id = self.open_id or row["onward"]
+        self.is_known |= row["conv_id"] is None
+        self.is_open = self.is_known or is_last
+        if row["conv_id"] is not None:
+            self._add_members(1, row["conv_id"])
+            self.n_forks += row["n_forks"]
+            self.saved_tokens += row["saved_tokens"]
+            if not row["onward"]:
+                self.ending.append(row["conv_id"])
+
     def close(self) -> None:
         """Add a node's own part to that of its children, and hand the sums to its parent."""
         self.ends = ",".join(map(str, sorted(self.ending)))
-        self._add_members(len(self.ending), min(self.ending, default=None))
         self.n_forks += max(self.n_branches - 1, 0)
         self.saved_tokens += (self.n_convs - (not self.is_known)) * self.n_words
         if parent := self.parent:
@@ -167,8 +189,8 @@ class _Prefix:
         """Name an open node alike in every range, and point to the parent, once that is named."""
         if self.parent:
             self.open_parent, self.parent_conv_id = self.parent.open_id, self.parent.conv_id
-        if self.is_open:
-            self.open_id = hashlib.sha256((self.open_parent or b"") + self.turn_id).digest()
+        if self.is_open and not self.open_id:
+            self.open_id = hashlib.sha256(self.open_parent + self.turn_id).digest()
 
     def _add_members(self, count: int, least: int | None) -> None:
         if count:
@@ -178,24 +200,21 @@ class _Prefix:
 
 def _range_nodes(keys: pa.Table) -> list[_Prefix]:
     """Build one range's tree, and sum it up at the depths where a turn ends."""
-    tree, words, ending = RadixTree(), {}, {}
+    tree, by_key, arriving = RadixTree(), {}, {}
     for row in keys.to_pylist():
-        words[row["key"]] = row["words"]
-        ending.setdefault(tree.insert(row["key"]), []).append(row["conv_id"])
-    last = tree.insert(max(words))
-    prefixes = [_Prefix(keys["range"][0].as_py())]
-    waiting = [(tree.root, prefixes[0])]
+        by_key[row["key"]] = row
+        arriving.setdefault(tree.insert(row["key"]), []).append(row)
+    last = tree.insert(max(by_key))
+    prefixes, waiting = [], [(tree.root, 0, None)]
     while waiting:
-        node, prefix = waiting.pop()
-        for turn in range(prefix.depth, node.depth // TURN_BYTES):
-            turn_id = node.key[turn * TURN_BYTES : (turn + 1) * TURN_BYTES]
-            prefix = _Prefix(prefix.range, prefix, turn_id, turn + 1, words[node.key][turn])
+        node, n_passed, prefix = waiting.pop()
+        n_ids = node.depth // TURN_BYTES
+        for place in range(n_passed, n_ids):
+            prefix = _Prefix.at(by_key[node.key], place, prefix)
             prefixes.append(prefix)
-        if ids := ending.get(node):
-            prefix.ending = [conv_id for conv_id in ids if conv_id is not None]
-            prefix.is_known = None in ids
-            prefix.is_open = prefix.is_known or node is last
-        waiting += [(child, prefix) for child in node.children()]
+        for row in arriving.get(node, ()):
+            prefix.receive(row, is_last=node is last)
+        waiting += [(child, n_ids, prefix) for child in node.children()]
     for prefix in reversed(prefixes):
         prefix.close()
     for prefix in prefixes:
@@ -204,11 +223,16 @@ def _range_nodes(keys: pa.Table) -> list[_Prefix]:
 
 
 def _merged(pieces: DataFrame) -> DataFrame:
-    """Sum the pieces of each open node, and digest their ends."""
-    sums = pieces.groupBy("open_id", "open_parent", "depth", "n_words").agg(
-        F.min("conv_id").alias("conv_id"),
-        F.min("parent_conv_id").alias("parent_conv_id"),
-        *(F.sum(name).alias(name) for name in _SUMS),
+    """Sum the pieces of each open node, and digest their ends.
+
+    Where one segment ends and the next begins, only children and ends come from the latter.
+    """
+    summed = ("n_convs", *_SUBTREE_SUMS)
+    sums = pieces.groupBy("open_id", "depth").agg(
+        *(F.min(name).alias(name) for name in ("open_parent", "conv_id", "parent_conv_id")),
+        *(F.expr(f"sum(if(is_top AND depth > 0, 0, {name})) AS {name}") for name in summed),
+        F.sum("n_children").alias("n_children"),
+        F.max("n_words").alias("n_words"),
     )
     digests = _digests(pieces.where("ends <> ''"))
     digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))

@@ -87,8 +87,8 @@ def test_a_node_grows_through_its_layouts():
     assert len(list(nodes_below(tree.root))) == 1 + 3 * 256
 
 
-@pytest.mark.parametrize("range_turns", [1, 7, 60, 10**6])
-def test_any_cut_into_ranges_gives_the_same_trie(spark, range_turns):
+@pytest.mark.parametrize("range_turns, segment_turns", [(1, 3), (7, 99), (60, 2), (10**6, 1)])
+def test_any_cut_into_ranges_and_segments_gives_the_same_trie(spark, range_turns, segment_turns):
     chance = random.Random(range_turns)
     turns = [("user", "hi"), ("assistant", "hi"), ("user", "tell me\nmore"), ("", "")]
     conversations = {
@@ -96,7 +96,8 @@ def test_any_cut_into_ranges_gives_the_same_trie(spark, range_turns):
         for conv_id in chance.sample(range(-20, 2000), 150)
     }
     conversations |= dict.fromkeys(range(9_950, 10_050), turns[:3])
-    assert trie_of(spark, conversations, range_turns=range_turns) == plain_trie(conversations)
+    found = trie_of(spark, conversations, range_turns=range_turns, segment_turns=segment_turns)
+    assert found == plain_trie(conversations)
 
 
 def test_very_long_conversations_and_texts(spark):
@@ -107,13 +108,15 @@ def test_very_long_conversations_and_texts(spark):
     assert (found[-1][:3], found[-1][-1]) == ((2, 3_001, 1), 200_000)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("segment_turns", [2, 99])
+def test_odd_rows(spark, segment_turns):
     turns = [
         *((1, 5, "user", "b"), (1, None, None, None), (1, 5, "user", "b")),
         *((2, 0, "", ""), (2, 1, "user", "b"), (2, 1, "assistant", "z")),
         *((3, 0, "a", "b:c"), (4, 0, "a:b", "c"), (None, 0, "user", "lost")),
     ]
-    assert rows(build_trie(with_clashing_columns(turns_of(spark, turns)))) == plain_trie(
+    table = with_clashing_columns(turns_of(spark, turns))
+    assert rows(build_trie(table, segment_turns=segment_turns)) == plain_trie(
         {
             1: [("", ""), ("user", "b"), ("user", "b")],
             2: [("", ""), ("assistant", "z"), ("user", "b")],
@@ -121,6 +124,9 @@ def test_odd_rows(spark):
             4: [("a:b", "c")],
         }
     )
+
+
+def test_no_turns(spark):
     assert build_trie(turns_of(spark, [])).isEmpty()
     assert trie_of(spark, {5: []}) == plain_trie({5: []})
 
