@@ -257,7 +257,7 @@ def _sign_crowds(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     """Whether each set of a crowd ``is_signed``, and each signature, as ``token``, that sets share.
 
     A crowd is the sets that would meet in one token of the matrix. It is signed if, in a trial,
-    most of them share no signature with a set of another hub. That choice changes only the cost.
+    most of them have no hub and share no signature. That choice changes only the cost.
     """
     family = F.expr("struct(hub IS NULL AS alone, coalesce(hub, set_id) AS id)").alias("family")
     entries = sets.select("set_id", family, F.expr("explode(slice(shared, 1, n_indexed)) AS token"))
@@ -277,8 +277,8 @@ def _sign_crowds(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
 
     trial = shared_signatures(crowds, partial(covering.sample, count=TRIAL_SIGNATURES))
     tried = with_match_flag(crowds, "set_id", trial.select("set_id").distinct(), "has_met")
-    met_share = F.avg(F.when(F.col("family.alone"), F.col("has_met").cast("int")))
-    verdicts = tried.groupBy("token").agg((met_share <= 0.5).eqNullSafe(True).alias("is_signed"))
+    is_told_apart = "2 * count_if(family.alone AND NOT has_met) > count(*)"
+    verdicts = tried.groupBy("token").agg(F.expr(f"{is_told_apart} AS is_signed"))
     by_set = look_up(crowds, verdicts, ["token"]).groupBy("set_id")
     crowded = store(by_set.agg(F.bool_or("is_signed").alias("is_signed")), "crowded-sets")
     signatures = shared_signatures(crowded.where("is_signed"), covering.signatures)
