@@ -248,14 +248,40 @@ def _votes_by_leaf(variants: DataFrame) -> DataFrame:
 
 
 def _votes_by_token(variants: DataFrame) -> DataFrame:
-    """Count by sums and joins, which spread a leaf of any size over many tasks."""
-    cells = variants.select(
-        "line_key", "leaf", "n_texts", F.posexplode(F.split("line", " ")).alias("position", "token")
+    """Count by sums and joins, which spread a leaf of any size over many tasks.
+
+    A crowded leaf is mostly variants of one line. So its commonest line is the base and starts with
+    all votes, and the others send only the tokens in which they differ, each taking its votes
+    along.
+    """
+    commonest = F.max(F.struct("n_texts", "line"))["line"].alias("base")
+    bases = variants.groupBy("leaf").agg(commonest, F.sum("n_texts").alias("n_all"))
+    line = ["line_key", "leaf", "n_texts"]
+    sent = store(
+        look_up(variants, bases, ["leaf"])
+        .withColumns({"token": F.split("line", " "), "usual": F.split("base", " ")})
+        .selectExpr(*line, "n_all", "line = base AS is_base", "arrays_zip(token, usual) AS pairs")
+        .selectExpr(*line, "n_all", "is_base", "posexplode(pairs) AS (position, pair)")
+        .where("is_base OR pair.token <> pair.usual"),
+        "differing-tokens",
     )
+    moved = "pair.token, if(is_base, n_all, n_texts), pair.usual, if(is_base, 0, -n_texts)"
+    ballots = sent.selectExpr("leaf", "position", f"stack(2, {moved}) AS (token, votes)")
     cell = ["leaf", "position", "token"]
-    votes = cells.groupBy(*cell).agg(F.sum("n_texts").alias("votes"))
-    ordered = F.sort_array(F.collect_list(F.struct("position", "token", "votes"))).alias("cells")
-    return look_up(cells, votes, cell).groupBy("line_key", "leaf", "n_texts").agg(ordered)
+    votes = ballots.groupBy(*cell).agg(F.sum("votes").alias("votes"))
+    counted = (
+        look_up(sent.withColumn("token", F.col("pair.token")), votes, cell)
+        .groupBy(*line)
+        .agg(F.collect_list(F.struct("position", "is_base", "token", "votes")).alias("own"))
+    )
+    usual = counted.where("own[0].is_base").selectExpr("leaf", "own AS usual")
+
+    def own_or_usual(both: Column) -> Column:
+        firsts = F.filter(both, lambda c, k: ~c.position.eqNullSafe(F.get(both, k - 1).position))
+        return F.transform(firsts, lambda c: c.dropFields("is_base"))
+
+    cells = let(F.sort_array(F.concat("own", "usual")), own_or_usual)
+    return look_up(counted, usual, ["leaf"]).select(*line, cells.alias("cells"))
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
