@@ -76,12 +76,14 @@ class Shard:
         is_hit[blocks] = _find(self._addresses(blocks), list_values(hits, "addresses")) >= 0
         hits_before, starts = offsets_of(is_hit), self._starts(window)
         starts = starts[hits_before[starts + window - block + 1] > hits_before[starts]]
-        starts = starts[_firsts(self._keys(starts), *self._positions(starts))]
+        keys, (ids, places) = self._keys(starts), self._positions(starts)
+        n_found = np.bincount(_earliest(keys, ids, places))
+        firsts = np.flatnonzero(n_found)
         # The bucket comes from other bits than the key, so together they outgrow any corpus.
-        buckets = self._anchoring.bucket_of(self._blocks[starts] + self._keys(starts))
-        order = np.lexsort((starts, buckets))
-        ids, places = self._positions(starts[order])
-        return self._sent(buckets[order], keys=self._keys(starts[order]), ids=ids, starts=places)
+        buckets = self._anchoring.bucket_of(self._blocks[starts] + keys)
+        sent = firsts[buckets[firsts].argsort(kind="stable")]
+        lists = {"keys": keys, "ids": ids, "starts": places, "is_repeated": n_found > 1}
+        return self._sent(buckets[sent], **{name: values[sent] for name, values in lists.items()})
 
     def without_repeats(self, sources: pa.Table) -> pa.Table:
         """The texts without the windows that have an earlier source, and those as repeats."""
@@ -161,12 +163,12 @@ def probe_anchors(received: pa.Table) -> pa.Table:
 
 
 def settle_extensions(received: pa.Table) -> pa.Table:
-    """Tell each shard the first place in the corpus of each of its extensions in a bucket."""
+    """Tell each shard where the corpus first has the extensions that the shard has later."""
     keys, ids, starts = (list_values(received, name) for name in ("keys", "ids", "starts"))
-    firsts = _firsts(keys, ids, starts)
-    source = firsts[_find(keys, keys[firsts])]
-    lists = {"keys": keys, "ids": ids[source], "starts": starts[source]}
-    return _packed("shard", _senders(received, "keys"), lists)
+    source = _earliest(keys, ids, starts)
+    later = (source != np.arange(len(keys))) | list_values(received, "is_repeated")
+    lists = {"keys": keys[later], "ids": ids[source[later]], "starts": starts[source[later]]}
+    return _packed("shard", _senders(received, "keys")[later], lists)
 
 
 def _senders(received: pa.Table, column: str) -> np.ndarray:
@@ -187,10 +189,10 @@ def _run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _firsts(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each distinct key, the entry with the least id and start."""
-    order = np.lexsort((starts, ids, keys))
-    return order[_run_bounds(keys[order])[:-1]]
+def _earliest(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each entry, the one with the same key that has the least id and start."""
+    order = np.lexsort((starts, ids))
+    return order[_find(keys, keys[order])]
 
 
 def _find(values: np.ndarray, index: np.ndarray) -> np.ndarray:

@@ -64,7 +64,7 @@ def remove_repeats(
     hits = _hits(shards, anchoring, shard_bytes)
     extensions = texts.cogroup(hits.groupBy("shard")).applyInArrow(
         lambda rows, found: Shard(rows, anchoring).extensions(found),
-        f"bucket bigint, {_PLACES}, shard bigint",
+        f"bucket bigint, {_PLACES}, is_repeated array<boolean>, shard bigint",
     )
     sources = extensions.groupBy("bucket").applyInArrow(
         settle_extensions, f"shard bigint, {_PLACES}"
