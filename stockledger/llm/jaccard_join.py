@@ -5,7 +5,8 @@ group's token union, bound a query's overlap with all members by its overlap wit
 open only the groups that pass. Spark runs it in five steps, none of which can lose a link:
 
 1. The coarsest group is the rest of the corpus. A text with too many shingles that no other text
-   has is similar to none, and leaves the join. So do all but one of a set's exact copies.
+   has is similar to none, and leaves the join (:mod:`.screening`). So do all but one of a set's
+   exact copies.
 2. The tokens of each remaining set are ordered by their number of sets, rarest first.
 3. Sets are sorted by a min-hash signature and cut into groups of bounded size.
 4. The matrix is sparse, a table of (token, group). Two similar sets must share one of the rarest
@@ -30,8 +31,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockledger.llm.batches import BLOCK_BYTES, in_bundles, map_texts
-from stockledger.llm.corpus import or_empty, store, text_hash
+from stockledger.llm.corpus import broadcast_if_small, or_empty, store, text_hash
 from stockledger.llm.covering import Covering
+from stockledger.llm.screening import own_shingle_counts, screened
 from stockledger.llm.shingles import as_lists, shingle_sets
 from stockledger.llm.token_groups import (
     Group,
@@ -46,9 +48,6 @@ from stockledger.operators.graphs import connected_components
 from stockledger.operators.matching import look_up, with_match_flag
 from stockledger.sources.scratch import materialize_result
 
-# Step 1 counts a range of hashes that is this many times the share a text may have to itself. The
-# range decides only how many texts leave the join early; the others are compared in full.
-SCREENING_MARGIN = 2.2
 SIGNATURE_LENGTH = 8
 # So many sets with one min-hash are worth comparing with a hub first, and so many with one token
 # that no hub links are worth signing.
@@ -90,14 +89,14 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     def job() -> DataFrame:
         profiles = _profiles(docs, similarity)
-        sets = _ranked_sets(profiles, similarity)
+        sets = _ranked_sets(_linkable_sets(docs, profiles, similarity), similarity)
         spokes = _spokes(sets, similarity)
         hubbed = sets.join(spokes.drop("doc_id"), "set_id", "left")
         links = _links(hubbed, similarity, spanning_links, "doc_id bigint, other_id bigint")
         roots = connected_components(links.union(spokes.select("doc_id", "hub")))
         firsts = profiles.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id"))
         classes = look_up(firsts.toDF("fingerprint", "node"), roots, ["node"], "left")
-        return look_up(profiles.drop("shingles"), classes, ["fingerprint"], "left").select(
+        return look_up(profiles.drop("screened"), classes, ["fingerprint"], "left").select(
             "doc_id",
             "text_hash",
             "n_shingles",
@@ -116,7 +115,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
 
     def job() -> DataFrame:
-        sets = _ranked_sets(_profiles(docs, similarity), similarity)
+        profiles = _profiles(docs, similarity)
+        sets = _ranked_sets(_linkable_sets(docs, profiles, similarity), similarity)
         unhubbed = sets.withColumn("hub", F.lit(None).cast("bigint"))
         returns = "a bigint, b bigint, n_shared bigint, n_union bigint"
         links = _links(unhubbed, similarity, every_link, returns).where("a <> b")
@@ -146,64 +146,61 @@ def near_copy_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     return store(texts.where("NOT is_first").select("text_hash"), "near-copy-texts")
 
 
-def _own_shingle_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``text_hash``, a lower bound ``n_own`` of its shingles that no other text has."""
-    width = similarity.shingle_words
-    share = min(SCREENING_MARGIN * (100 - similarity.percent) / 100, 1)
-    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
-
-    def screened(block: pa.Array) -> list:
-        return [as_lists([tokens[tokens <= highest] for tokens in shingle_sets(block, width)])]
-
-    counts = (
-        map_texts(texts, screened, "tokens array<bigint>", ["text_hash"])
-        .select("text_hash", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.min("text_hash").alias("text_hash"), F.max("text_hash").alias("last_owner"))
-        .where("text_hash = last_owner")
-        .groupBy("text_hash")
-        .agg(F.count("*").alias("n_own"))
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        F.col("doc_id").cast("bigint"),
+        text_hash().alias("text_hash"),
+        or_empty("text").alias("text"),
     )
-    return store(counts, "own-shingles")
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set size and fingerprint, and its ``shingles`` unless it can have no link."""
-    width = similarity.shingle_words
+    """Store each row's set size and fingerprint, and its ``screened`` shingles."""
+    width, percent = similarity.shingle_words, similarity.percent
 
     def described(block: pa.Array) -> list:
         sets = shingle_sets(block, width)
-        return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), as_lists(sets)]
+        counted = [screened(shingles, percent) for shingles in sets]
+        return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), counted]
+
+    returns = "n_shingles bigint, fingerprint binary, screened binary"
+    profiles = map_texts(_texts(docs), described, returns, ["doc_id", "text_hash"])
+    return store(profiles, "shingle-profiles")
+
+
+def _linkable_sets(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Store the ``shingles`` of each distinct set that may have a link, under its least id.
+
+    Only those texts are cut into shingles again. If they are few, no other is shuffled.
+    """
+    width, key = similarity.shingle_words, ["doc_id", "text_hash"]
+
+    def described(block: pa.Array) -> list:
+        sets = shingle_sets(block, width)
+        return [list(map(len, sets)), as_lists(sets)]
 
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"),
-        text_hash().alias("text_hash"),
-        or_empty("text").alias("text"),
-    )
     # The counts grow with the corpus, so they are never broadcast.
-    own = _own_shingle_counts(texts, similarity).hint("shuffle_hash")
-    counted = look_up(texts, own, ["text_hash"], "left")
-    returns = "n_shingles bigint, fingerprint binary, shingles array<bigint>"
-    profiles = map_texts(counted, described, returns, ["doc_id", "text_hash", "n_own"])
-    may_link = f"100 * (n_shingles - coalesce(n_own, 0)) >= {similarity.percent} * n_shingles"
-    shingles = F.when(F.expr(f"n_shingles > 0 AND {may_link}"), F.col("shingles"))
-    return store(profiles.withColumn("shingles", shingles).drop("n_own"), "shingle-profiles")
+    own = own_shingle_counts(profiles, similarity.percent).hint("shuffle_hash")
+    linkable = (
+        profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        .groupBy("fingerprint", "n_shingles")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"))
+        .join(own, "text_hash", "left")
+        .where(f"100 * (n_shingles - coalesce(n_own, 0)) >= {similarity.percent} * n_shingles")
+    )
+    wanted = broadcast_if_small(store(linkable.select(*key), "linkable"))
+    texts = _texts(docs).join(wanted, key, "left_semi").select("doc_id", "text").distinct()
+    sets = map_texts(texts, described, "size bigint, shingles array<bigint>")
+    return store(sets.withColumn("set_id", F.monotonically_increasing_id()), "shingle-sets")
 
 
-def _ranked_sets(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct sets that may have a link, as :class:`Member` columns and a ``signature``.
+def _ranked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share enough tokens for a link, as :class:`Member` columns and a ``signature``.
 
     A set shares at least ``percent`` of its tokens with any partner, so their rarest common token
     is among its first ``n_indexed``. With a partner that is no smaller it shares more, and that
     token is among its first ``n_probes``.
     """
-    sets = store(
-        profiles.where("shingles IS NOT NULL AND doc_id IS NOT NULL")
-        .groupBy("fingerprint", F.col("n_shingles").alias("size"))
-        .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
-        .select(F.monotonically_increasing_id().alias("set_id"), "doc_id", "size", "shingles"),
-        "shingle-sets",
-    )
     tokens = sets.select("set_id", F.explode("shingles").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "token"))).alias("by_rarity")
