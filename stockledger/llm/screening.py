@@ -3,7 +3,7 @@
 Only one range of the hash space is counted. A task packs the shingles of many texts into one row
 per bucket of that range, as a 32-bit print and the hash of the text that owns it. It names a
 shingle once, however many of its texts have it, so a common passage costs its buckets one entry per
-block of texts.
+block of texts. Buckets pack their counts likewise, and each text's are summed in one place.
 
 Every count is a lower bound: prints that agree by chance only make a shingle look shared, and its
 text is then compared in full. Buckets are of bounded size, so that stays rare in any corpus.
@@ -50,13 +50,16 @@ def own_shingle_counts(
         for block in in_blocks(batches, "screened", _HASH_BYTES * bucket_shingles):
             yield _by_bucket(block, n_buckets)
 
+    def count(received: pa.Table) -> pa.Table:
+        return pa.table(_count_owned(received, n_buckets))
+
     return (
         profiles.select("text_hash", "screened")
         .mapInArrow(pack, "bucket bigint, prints binary, owners binary")
         .groupBy("bucket")
-        .applyInArrow(_count_owned, "text_hash bigint, n_own bigint")
-        .groupBy("text_hash")
-        .agg(F.sum("n_own").alias("n_own"))
+        .applyInArrow(count, "bucket bigint, owners binary, counts binary")
+        .groupBy("bucket")
+        .applyInArrow(_sum_counts, "text_hash bigint, n_own bigint")
     )
 
 
@@ -71,17 +74,24 @@ def _by_bucket(block: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     addresses = (shingles >> 32) % n_buckets << 32 | shingles & 0xFFFFFFFF
     addresses, owners = _sole_owners(addresses, block["text_hash"].to_numpy().repeat(counts))
     buckets = addresses >> 32
-    order, heads = np.lexsort((owners, buckets)), _run_heads(buckets)
-    prints = addresses[order].astype(np.uint32)
-    columns = [buckets[heads], _cut_at(heads, prints), _cut_at(heads, owners[order])]
-    return pa.record_batch(columns, names=["bucket", "prints", "owners"])
+    order = np.lexsort((owners, buckets))
+    return _packed(buckets, prints=addresses[order].astype(np.uint32), owners=owners[order])
+
+
+def _count_owned(received: pa.Table, n_buckets: int) -> pa.RecordBatch:
+    """How many of a bucket's prints each text has to itself, for the bucket of the text's hash."""
+    prints = _unpacked(received, "prints", np.uint32)
+    _, owners = _sole_owners(prints, _unpacked(received, "owners"))
+    owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
+    order = np.argsort(owners % n_buckets)
+    owners, counts = owners[order], counts[order].astype(np.uint32)
+    return _packed(owners % n_buckets, owners=owners, counts=counts)
 
 
-def _count_owned(received: pa.Table) -> pa.Table:
-    prints, owners = (flat_bytes(received[name].combine_chunks()) for name in ("prints", "owners"))
-    _, owners = _sole_owners(prints.view(np.uint32), owners.view(np.int64))
-    text_hashes, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-    return pa.table({"text_hash": text_hashes, "n_own": counts})
+def _sum_counts(received: pa.Table) -> pa.Table:
+    owners, places = np.unique(_unpacked(received, "owners"), return_inverse=True)
+    totals = np.bincount(places, _unpacked(received, "counts", np.uint32))
+    return pa.table({"text_hash": owners, "n_own": totals.astype(np.int64)})
 
 
 def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +109,17 @@ def _run_heads(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_head)
 
 
-def _cut_at(heads: np.ndarray, values: np.ndarray) -> pa.Array:
-    """The bytes of the values from each head up to the next."""
-    offsets = (np.append(heads, len(values)) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(heads), buffers)
+def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal buckets, with the bytes of that run of each column."""
+    heads = _run_heads(buckets)
+
+    def cut(values: np.ndarray) -> pa.Array:
+        offsets = (np.append(heads, len(values)) * values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(heads), buffers)
+
+    return pa.record_batch([buckets[heads], *map(cut, columns.values())], ["bucket", *columns])
+
+
+def _unpacked(rows: pa.Table, column: str, kind: type = np.int64) -> np.ndarray:
+    return flat_bytes(rows[column].combine_chunks()).view(kind)
