@@ -3,7 +3,8 @@
 The ledger is first summed into cells of store, category and sub-category, with a null wildcard
 cell for "any". A reader then looks up only the few cells that their lists name, so the work grows
 with lines plus readers, not with their product. Transfers received away from their destination are
-looked up in the same way, by the receiving stores that a list names.
+looked up in the same way, by the receiving stores that a list names. What grows with the requests
+is joined by shuffles only.
 """
 
 from datetime import date
@@ -16,7 +17,7 @@ from stockledger.frames import literal_rows, union_all
 from stockledger.functions.amounts import QUANTITY, VALUE, add_values, quantity, subtract_values
 from stockledger.functions.lists import narrowed, offered_keys, wanted_keys
 from stockledger.functions.windows import by_day, so_far
-from stockledger.operators.matching import join_listed, look_up
+from stockledger.operators.matching import join_listed, look_up, never_broadcast
 from stockledger.operators.positions import HUB_STORE
 from stockledger.operators.reports import Scope, reported_products
 from stockledger.operators.timeline import (
@@ -71,7 +72,7 @@ def requested_store_reports(
     correction cell that takes all such receipts out, and cells that put back those it names. For
     these, transfers are grouped by their other receivers and worked out for each subset named.
     """
-    asked = report_requests(requests, user_entitlements(users, tables[PRODUCTS]))
+    asked = report_requests(requests, never_broadcast(user_entitlements(users, tables[PRODUCTS])))
     asked = asked.where(F.col("as_of_date") >= FIRST_BUSINESS_DAY).select(
         "request_id",
         F.col("as_of_date").alias("txn_date"),
@@ -105,7 +106,7 @@ def requested_store_reports(
     dated_cell = (*_CELL, "txn_date")
     figures = _running_figures(changes, lookups.select(*dated_cell))
     return (
-        look_up(lookups, figures, dated_cell)
+        look_up(lookups, never_broadcast(figures), dated_cell)
         .groupBy("request_id", "store_name")
         .agg(*_sums(*TOTALS, *_DAY_CHANGES))
         .withColumns(_summed_measures())
@@ -147,19 +148,19 @@ def _named_receivers(request_stores: DataFrame, astray: DataFrame, first_day: da
     named = lists.withColumn("receiver", F.explode(F.array_distinct("store_codes")))
     members = groups.withColumn("receiver", F.explode("other_receivers"))
     met = (
-        look_up(named, members, ["store_code", "receiver"])
+        look_up(named, never_broadcast(members), ["store_code", "receiver"])
         .withColumn("listed", F.sort_array(F.array_intersect("other_receivers", "store_codes")))
         .where("receiver = array_min(listed)")
         .drop("receiver")
     )
-    return look_up(request_stores, met, listing).where(
+    return look_up(request_stores, never_broadcast(met), listing).where(
         "txn_date >= first_day AND (stays_open OR txn_date < last_day)"
     )
 
 
 def _corrections(astray: DataFrame, needed: DataFrame) -> DataFrame:
     """What it does to each event to take all other receivers out, and to put the listed back."""
-    cases = needed.select("store_code", *_CORRECTION).distinct()
+    cases = never_broadcast(needed.select("store_code", *_CORRECTION).distinct())
     booked = astray.withColumn("booked_qty", F.col("received_qty"))
     taken_out = _replayed(booked.withColumn("listed", _no_stores()))
     put_back = _replayed(taken_out.drop("listed").join(cases, ["store_code", "other_receivers"]))
@@ -193,7 +194,8 @@ def _running_figures(changes: DataFrame, wanted: DataFrame) -> DataFrame:
         F.expr(f"sum({change}) FILTER (WHERE kind <> 'transit') AS {name}")
         for name, change in _DAY_CHANGES.items()
     )
-    of_wanted_cells = look_up(cell_days, wanted.select(*_CELL).distinct(), _CELL, "left_semi")
+    wanted_cells = never_broadcast(wanted.select(*_CELL).distinct())
+    of_wanted_cells = look_up(cell_days, wanted_cells, _CELL, "left_semi")
     history = so_far(by_day(_CELL))
     return (
         union_all([of_wanted_cells, wanted.withColumn("is_wanted", F.lit(True))])

@@ -24,6 +24,15 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Make the join with this table a sort-merge join, so that neither side meets the driver.
+
+    Spark judges a side by the size of its files, and takes no account of exploded lists. Stored
+    rows that repeat each other may thus look small and take hundreds of times as much in memory.
+    """
+    return table.hint("merge")
+
+
 def with_match_flag(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Add a flag that says whether ``column`` is one of the distinct, non-null ``known``."""
     marked = known.toDF(column).withColumn(flag, F.lit(True))
