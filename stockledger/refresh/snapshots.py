@@ -10,11 +10,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.frames import union_all
-from stockledger.functions.amounts import QUANTITY, total_quantity
+from stockledger.functions.amounts import QUANTITY, quantity, total_quantity
 from stockledger.functions.dates import month_ends
 from stockledger.operators.balances import key_by_day, net_by_day, with_running_balance
 from stockledger.operators.ledger import STOCK_KEY, movements, stock_ledger
+from stockledger.operators.partitions import spread_alike
 from stockledger.refresh.layout import published_tables
 from stockledger.sources.feeds import FIRST_BUSINESS_DAY
 from stockledger.sources.warehouse import Draft, PartFilter, Release, in_parts
@@ -27,6 +27,9 @@ _KEY_SCHEMA = "snapshot_date date, store_code string, barcode string, sal_barcod
 _SNAPSHOT_SCHEMA = f"{_KEY_SCHEMA}, stock_qty {QUANTITY}"
 _CHANGES_SCHEMA = f"run_no bigint, {_KEY_SCHEMA}, qty_before {QUANTITY}, qty_after {QUANTITY}"
 
+# Sorted balances are stored in far fewer bytes a row than fact lines.
+_SNAPSHOT_EXPANSION = 2
+
 
 def keeps_snapshots(release: Release) -> bool:
     """Whether a warehouse has the snapshots. Once it has, every refresh keeps them up."""
@@ -57,12 +60,7 @@ def stage_snapshots(draft: Draft, cutoff: date, run_day: date, run_no: int | Non
     fresh = balances.where(F.col("snapshot_date") > settled)
     by_date = in_parts(fresh, F.col("snapshot_date").cast("string"), STOCK_KEY)
     draft.replace_parts(MONTH_END_STOCK, by_date, is_open)
-    before, after = (month_end_stock(release, is_open) for release in (draft.base, draft.preview()))
-    release_no = draft.preview().number
-    number = release_no if run_no is None else run_no
-    changes = _differences(before, after).selectExpr(f"{number}L AS run_no", "*")
-    own_part = F.lit(f"release_{release_no}")
-    draft.replace_parts(SNAPSHOT_CHANGES, in_parts(changes, own_part, _KEY), lambda part: False)
+    _log_changes(draft, is_open, run_no)
 
 
 def stock_on(release: Release, as_of: date) -> DataFrame:
@@ -95,8 +93,30 @@ def _closing_balances(moves: DataFrame, last_month_end: date) -> DataFrame:
     )
 
 
+def _log_changes(draft: Draft, rewritten: PartFilter, run_no: int | None) -> None:
+    """Log what the draft changed. A month end that is new is copied to the log, not compared."""
+    staged, stored = draft.preview(), set(draft.base.parts(MONTH_END_STOCK))
+    number = staged.number if run_no is None else run_no
+    before = month_end_stock(draft.base, rewritten)
+    after = month_end_stock(staged, lambda day: rewritten(day) and day in stored)
+    added = month_end_stock(staged, lambda day: day not in stored).select(
+        *_KEY, quantity("0").alias("qty_before"), F.col("stock_qty").alias("qty_after")
+    )
+    corrected = _differences(before, after).hint("rebalance").sortWithinPartitions(*_KEY)
+    changes = corrected.unionByName(added).selectExpr(f"{number}L AS run_no", "*")
+    draft.append(SNAPSHOT_CHANGES, changes)
+
+
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    sides = {"qty_before": before, "qty_after": after}
-    stacked = union_all(rows.withColumnRenamed("stock_qty", name) for name, rows in sides.items())
-    compared = stacked.groupBy(*_KEY).agg(*(total_quantity(name).alias(name) for name in sides))
-    return compared.where("qty_before <> qty_after")
+    """The balances that differ. A snapshot holds each key once, with no null and no 0."""
+    sides = [before.toDF(*_KEY, "was"), after.toDF(*_KEY, "now")]
+    old, new = spread_alike(sides, *_KEY, expansion=_SNAPSHOT_EXPANSION)
+    return (
+        new.join(old.hint("shuffle_hash"), list(_KEY), "full")
+        .where("was IS DISTINCT FROM now")
+        .select(
+            *_KEY,
+            quantity("zeroifnull(was)").alias("qty_before"),
+            quantity("zeroifnull(now)").alias("qty_after"),
+        )
+    )
