@@ -2,13 +2,14 @@
 
 A streaming aggregate per key and day would give only the days that a batch touches, and balances
 need all days of a key. So the state is one list per key, gathered by a built-in aggregate. A
-batch's lines are summed first, and it adds one entry for each day that it touches, however many
+batch's lines are summed first, so it adds few entries for each day that it touches, however many
 they are.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,36 +17,30 @@ from stockledger.functions.amounts import quantity
 from stockledger.operators.balances import net_by_day
 from stockledger.operators.ledger import STOCK_KEY
 
-# A task sums so many lines at a time, and hands its sums on if they are not far fewer.
-_HELD_ROWS = 500_000
-
 
 def summed_in_place(lines: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Add up the ``amounts`` of a task's lines that agree in all else, without a shuffle.
 
     A stream may aggregate only once. This goes before that step, so that a key with a third of all
     lines brings few rows to it. The amounts' type must be wide enough for their sums.
+
+    A sum is held only while each Arrow batch adds to it, and then handed on. A task therefore never
+    holds more than two batches of rows, and lines that lie far apart may stay separate.
     """
     key = [name for name in lines.columns if name not in amounts]
     sums = [name if name in key else f"{name}_sum" for name in lines.columns]
-
-    def summed(batches: list[pyarrow.RecordBatch]) -> list[pyarrow.RecordBatch]:
-        table = pyarrow.Table.from_batches(batches)
-        groups = table.group_by(key, use_threads=False)
-        totals = groups.aggregate([(name, "sum") for name in amounts]).select(sums)
-        return totals.rename_columns(table.schema.names).cast(table.schema).to_batches()
+    totals = [*((name, "sum") for name in amounts), ([], "count_all")]
 
     def add_up(batches: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         held = []
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= _HELD_ROWS:
-                held = summed(held)
-                if sum(map(len, held)) >= _HELD_ROWS // 2:
-                    yield from held
-                    held = []
-        if held:
-            yield from summed(held)
+            table = pyarrow.Table.from_batches([*held, batch])
+            groups = table.group_by(key, use_threads=False).aggregate(totals)
+            summed = groups.select(sums).rename_columns(table.schema.names).cast(table.schema)
+            has_grown = pyarrow.compute.greater(groups["count_all"], 1)
+            yield from summed.filter(pyarrow.compute.invert(has_grown)).to_batches()
+            held = summed.filter(has_grown).to_batches()
+        yield from held
 
     return lines.mapInArrow(add_up, lines.schema)
 
