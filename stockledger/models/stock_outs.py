@@ -19,6 +19,7 @@ from stockledger.models.history import (
 )
 from stockledger.operators.balances import with_running_balance
 from stockledger.operators.ledger import STOCK_KEY, movements
+from stockledger.operators.partitions import spread
 from stockledger.sources.scratch import materialize
 
 _PAST = History(STOCK_KEY)
@@ -92,7 +93,8 @@ def stock_out_examples(ledger: DataFrame, as_of: date) -> DataFrame:
     """The features of every key and period that ends in stock; ``label`` 1 if it ran out next."""
     sums = [F.sum(name).alias(name) for name in ("net_qty", "in_qty", "out_qty", "dispatched_qty")]
     days = (
-        movements(ledger, as_of)
+        # Most days of a key have one line, so summing before the shuffle would hold them all.
+        spread(movements(ledger, as_of), *STOCK_KEY, "txn_date")
         # Only the balance must be exact, and sums of doubles are much cheaper.
         .withColumns({name: F.col(name).cast("double") for name in ("in_qty", "out_qty")})
         .selectExpr("*", "if(source_type = 'DELIVERY_DISPATCH', out_qty, NULL) AS dispatched_qty")

@@ -13,6 +13,7 @@ from stockledger.functions.amounts import quantity, total_quantity
 from stockledger.functions.predicates import Codes
 from stockledger.functions.windows import by_day, so_far
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements
+from stockledger.operators.partitions import spread
 
 
 def gather_keys(days: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def gather_keys(days: DataFrame) -> DataFrame:
     Codes begin alike, which makes them slow to sort by. The added ``key_hash`` goes first and
     settles most comparisons.
     """
-    return days.repartition(*STOCK_KEY).withColumn("key_hash", F.xxhash64(*STOCK_KEY))
+    return spread(days, *STOCK_KEY).withColumn("key_hash", F.xxhash64(*STOCK_KEY))
 
 
 def key_by_day() -> WindowSpec:
