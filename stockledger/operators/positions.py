@@ -23,6 +23,8 @@ from stockledger.operators.ledger import (
     movements,
     stock_ledger,
 )
+from stockledger.operators.matching import SALTS
+from stockledger.operators.partitions import spread
 from stockledger.operators.transfers import pending_stock
 from stockledger.sources.extract import Tables
 
@@ -60,8 +62,7 @@ def stock_position(
     """Each key's opening, on-hand and pending stock, and whether it passes the history gate."""
     ledger = lines_as_of(stock_ledger(tables), None, stores)
     rows = union_all([_balances(ledger, as_of), _in_transit(pending_stock(tables, as_of, stores))])
-    lots = _with_product_rows(rows).where("sal_barcode IS NOT NULL")
-    return lots.select(
+    return _merged_lots(rows).select(
         *STOCK_KEY,
         F.col("opening_stock_qty").alias("opening_qty"),
         F.col("on_hand_stock_qty").alias("on_hand_qty"),
@@ -151,6 +152,31 @@ def _turning_days(ledger: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _merged_lots(rows: DataFrame) -> DataFrame:
+    """Merge each lot's rows into one and set ``has_history``, in tasks of a bounded size.
+
+    A lot that has moved leaves a mark without a lot for its product. Marks are salted, so those of
+    a product with very many lots are merged in several tasks.
+    """
+    marked = (
+        rows.selectExpr("*", "explode(if(moved, array(false, true), array(false))) AS is_mark")
+        .withColumn("salt", F.expr(f"if(is_mark, pmod(hash(sal_barcode), {SALTS}), NULL)"))
+        .withColumn("sal_barcode", F.expr("if(is_mark, NULL, sal_barcode)"))
+        .withColumns({name: F.expr(f"if(is_mark, NULL, {name})") for name in FIGURES})
+    )
+    lots = (
+        spread(marked, *STOCK_KEY, "salt")
+        .groupBy(*STOCK_KEY, "salt")
+        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in FIGURES), has_moved())
+        .withColumn("moved_lot", F.expr("if(moved, sal_barcode, NULL)"))
+    )
+    return (
+        spread(lots, *_PEERS)
+        .withColumn("has_history", F.bool_or("moved").over(Window.partitionBy(*_PEERS)))
+        .where("sal_barcode IS NOT NULL")
+    )
+
+
 def _with_product_rows(rows: DataFrame, *totals: Column, per: tuple[str, ...] = ()) -> DataFrame:
     """Merge each lot's rows into one, add subtotal rows without a lot, and set ``has_history``.
 

@@ -6,8 +6,9 @@ import pytest
 
 from stockledger.models.stock_outs import stock_out_examples
 from stockledger.operators import partitions
+from stockledger.plans.catalog import ready_made_jobs
 from stockledger.plans.inputs import ledger_of
-from tests.support import Shop, june
+from tests.support import Shop, june, rows
 
 
 @pytest.fixture(autouse=True)
@@ -42,3 +43,14 @@ def test_stock_out_examples_sum_and_sort_days_in_sized_tasks(spark, source_dir):
     examples = stock_out_examples(ledger_of(spark, source_dir), june(30))
     key = "store_code, barcode, sal_barcode"
     assert set(sized_shuffles(examples)) == {key, f"{key}, txn_date"}
+
+
+def test_positions_merge_lots_in_sized_tasks(spark, source_dir, monkeypatch):
+    assert len(sized_shuffles(ready_made_jobs()["stock_position"](spark, source_dir))) == 2
+    monkeypatch.setattr(partitions, "TASK_BYTES", 1500)
+    position = ready_made_jobs()["stock_position"](spark, source_dir).where("store_code = 'S'")
+    assert rows(position, "sal_barcode", "on_hand_qty", "pending_qty", "has_history") == [
+        ("P-A", -2, 1, True),
+        ("P-B", 0, 4, True),
+        ("Q-A", 0, 0, False),
+    ]
