@@ -14,6 +14,7 @@ from stockledger.functions.amounts import QUANTITY, VALUE, quantity, valued
 from stockledger.functions.windows import by_day, so_far
 from stockledger.operators.ledger import STOCK_KEY, STORE_PRODUCT, movements, stock_ledger
 from stockledger.operators.matching import look_up
+from stockledger.operators.partitions import spread
 from stockledger.operators.positions import HUB_STORE, passes_gate
 from stockledger.operators.transfers import DOCUMENT_LOT, TRANSFER_KEY, transfer_lines
 from stockledger.operators.valuation import with_prices
@@ -35,6 +36,9 @@ TOTALS = {
     "sal_changes": "count(sal_value)",
 }
 
+# A task holds its transfer events several times over: in two sorts and in the sum that follows.
+_EVENTS_EXPANSION = 4
+
 
 def change_totals() -> list[Column]:
     """Aggregates over :func:`report_changes`, which can in turn be summed over days and cells."""
@@ -53,10 +57,13 @@ def transfer_events(tables: Tables, through: date) -> DataFrame:
     def stores_with(name: str) -> Column:
         return F.collect_set(F.when(F.isnotnull(name), F.col("booked_at"))).over(document)
 
-    events = (
+    days = (
         transfer_lines(tables, through)
         .groupBy(*DOCUMENT_LOT, F.col("store_code").alias("booked_at"), "txn_date")
         .agg(F.sum("sent_qty").alias("sent_qty"), F.sum("received_qty").alias("received_qty"))
+    )
+    events = (
+        spread(days, *DOCUMENT_LOT, expansion=_EVENTS_EXPANSION)
         .withColumns({"targets": stores_with("sent_qty"), "receivers": stores_with("received_qty")})
         .withColumn("store_code", F.explode("targets"))
         .where("booked_at = store_code OR received_qty IS NOT NULL")

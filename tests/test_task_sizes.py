@@ -54,3 +54,8 @@ def test_positions_merge_lots_in_sized_tasks(spark, source_dir, monkeypatch):
         ("P-B", 0, 4, True),
         ("Q-A", 0, 0, False),
     ]
+
+
+def test_daily_valuation_sorts_transfers_in_sized_tasks(spark, source_dir):
+    valuation = ready_made_jobs()["daily_store_valuation"](spark, source_dir)
+    assert "challan_no, barcode, sal_barcode" in sized_shuffles(valuation)
