@@ -59,3 +59,7 @@ def test_positions_merge_lots_in_sized_tasks(spark, source_dir, monkeypatch):
 def test_daily_valuation_sorts_transfers_in_sized_tasks(spark, source_dir):
     valuation = ready_made_jobs()["daily_store_valuation"](spark, source_dir)
     assert "challan_no, barcode, sal_barcode" in sized_shuffles(valuation)
+
+
+def test_unreported_stock_merges_lots_in_sized_tasks(spark, source_dir):
+    assert len(sized_shuffles(ready_made_jobs()["unreported_stock"](spark, source_dir))) == 2
