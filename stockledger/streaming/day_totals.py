@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from stockledger.functions.amounts import quantity
 from stockledger.operators.balances import net_by_day
 from stockledger.operators.ledger import STOCK_KEY
+from stockledger.operators.partitions import spread
+
+# A stored day takes a small share of the bytes of a fact line.
+_DAYS_EXPANSION = 4
 
 
 def summed_in_place(lines: DataFrame, amounts: Sequence[str]) -> DataFrame:
@@ -56,4 +60,5 @@ def track_days(moves: DataFrame) -> DataFrame:
 
 def day_rows(states: DataFrame) -> DataFrame:
     """A batch of :func:`track_days` as one row per stock key and ``txn_date``, with ``net_qty``."""
-    return net_by_day(states.select(*STOCK_KEY, F.inline("days")))
+    keys = spread(states, *STOCK_KEY, expansion=_DAYS_EXPANSION)
+    return net_by_day(keys.select(*STOCK_KEY, F.inline("days")))

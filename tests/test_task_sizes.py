@@ -8,6 +8,8 @@ from stockledger.models.stock_outs import stock_out_examples
 from stockledger.operators import partitions
 from stockledger.plans.catalog import ready_made_jobs
 from stockledger.plans.inputs import ledger_of
+from stockledger.sources.scratch import materialize
+from stockledger.streaming.day_totals import day_rows
 from tests.support import Shop, june, rows
 
 
@@ -63,3 +65,10 @@ def test_daily_valuation_sorts_transfers_in_sized_tasks(spark, source_dir):
 
 def test_unreported_stock_merges_lots_in_sized_tasks(spark, source_dir):
     assert len(sized_shuffles(ready_made_jobs()["unreported_stock"](spark, source_dir))) == 2
+
+
+def test_stored_days_are_dealt_out_before_they_are_unpacked(spark):
+    key = ("'S' AS store_code", "'P' AS barcode", "string(id) AS sal_barcode")
+    days = "array(named_struct('txn_date', DATE '2025-06-01', 'net_qty', 1.0)) AS days"
+    states = materialize(spark.range(2).selectExpr(*key, days), "states")
+    assert set(sized_shuffles(day_rows(states))) == {"store_code, barcode, sal_barcode"}
