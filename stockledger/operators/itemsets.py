@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from stockledger.frames import union_all
 from stockledger.operators.matching import look_up
+from stockledger.operators.partitions import spread
 from stockledger.sources.scratch import materialize, materialize_counting
 
 _MASK_BITS = 63
 
+# Stored baskets give far more pairs a byte than a fact table gives lines.
+_PAIRS_EXPANSION = 8
+
 
 def association_rules(
     lines: DataFrame, basket: Sequence[str], item: str, min_count: int
@@ -31,7 +35,8 @@ def association_rules(
     if min_count < 1:
         raise ValueError(f"a frequent set must be in at least one basket, not {min_count}")
     named = lines.select(F.struct(*basket).alias("basket"), F.col(item).alias("item"))
-    contents = materialize(named.where("item IS NOT NULL").distinct(), "basket-items")
+    listed = spread(named.where("item IS NOT NULL"), "basket", "item")
+    contents = materialize(listed.distinct(), "basket-items")
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     sizes, [n_baskets] = materialize_counting(sizes, "basket-sizes", "size")
     sets = _frequent_sets(_mark_largest(contents, sizes, min_count - 1), min_count)
@@ -77,7 +82,7 @@ def _frequent_sets(contents: DataFrame, min_count: int) -> DataFrame:
         .selectExpr("slice(entries, 1, 0) AS prefix", "entries", "1L AS weight")
     )
     while True:
-        projected = _merged(baskets)
+        projected = spread(_merged(baskets), "projection", expansion=_PAIRS_EXPANSION)
         pairs = (
             projected.selectExpr("*", "posexplode(entries) AS (place, head)")
             .selectExpr("*", "explode(slice(entries, place + 2, size(entries))) AS entry")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from stockledger.models.stock_outs import stock_out_examples
-from stockledger.operators import partitions
+from stockledger.operators import itemsets, partitions
 from stockledger.plans.catalog import ready_made_jobs
 from stockledger.plans.inputs import ledger_of
 from stockledger.sources.scratch import materialize
@@ -72,3 +72,17 @@ def test_stored_days_are_dealt_out_before_they_are_unpacked(spark):
     days = "array(named_struct('txn_date', DATE '2025-06-01', 'net_qty', 1.0)) AS days"
     states = materialize(spark.range(2).selectExpr(*key, days), "states")
     assert set(sized_shuffles(day_rows(states))) == {"store_code, barcode, sal_barcode"}
+
+
+def test_baskets_are_listed_and_paired_in_sized_tasks(spark, monkeypatch):
+    keys = set()
+
+    def noting(frame, *key, **options):
+        keys.update(sized_shuffles(partitions.spread(frame, *key, **options)))
+        return frame.repartition(3, *key)
+
+    monkeypatch.setattr(itemsets, "spread", noting)
+    lines = materialize(spark.range(8).selectExpr("id DIV 2 AS bill", "id % 2 AS code"), "lines")
+    rules = itemsets.association_rules(lines, ["bill"], "code", 2)
+    assert rows(rules, "antecedent", "consequent", "basket_count") == [([0], 1, 4), ([1], 0, 4)]
+    assert keys == {"basket, item", "projection"}
