@@ -11,6 +11,7 @@ from stockledger.functions.dates import txn_month
 from stockledger.operators.balances import daily_net, key_by_day, with_running_balance
 from stockledger.operators.ledger import STOCK_KEY
 from stockledger.operators.matching import look_up
+from stockledger.operators.partitions import spread
 from stockledger.sources.extract import conform
 from stockledger.sources.feeds import PRICES
 from stockledger.sources.folder import HISTORY_COLUMNS, FolderSource
@@ -77,12 +78,14 @@ def stock_revaluation(ledger: DataFrame, history: DataFrame, as_of: date) -> Dat
     ``as_of``.
     """
     last_month = F.lit(as_of.replace(day=1))
-    days = daily_net(ledger, as_of)
+    days = daily_net(spread(ledger, *STOCK_KEY, "txn_date"), as_of)
     moved = _with_cost(days, history).select(
         "store_code", txn_month(), valued("net_qty", "cpu").alias("moved_value")
     )
-    months = days.groupBy(*STOCK_KEY, txn_month().alias("txn_date")).agg(
-        F.sum("net_qty").alias("net_qty")
+    months = (
+        spread(days, *STOCK_KEY)
+        .groupBy(*STOCK_KEY, txn_month().alias("txn_date"))
+        .agg(F.sum("net_qty").alias("net_qty"))
     )
     held_through = F.coalesce(F.add_months(F.lead("txn_date").over(key_by_day()), -1), last_month)
     month_ends = (

@@ -86,3 +86,9 @@ def test_baskets_are_listed_and_paired_in_sized_tasks(spark, monkeypatch):
     rules = itemsets.association_rules(lines, ["bill"], "code", 2)
     assert rows(rules, "antecedent", "consequent", "basket_count") == [([0], 1, 4), ([1], 0, 4)]
     assert keys == {"basket, item", "projection"}
+
+
+def test_revaluation_sums_days_and_months_in_sized_tasks(spark, source_dir):
+    revaluation = ready_made_jobs()["stock_revaluation"](spark, source_dir)
+    key = "store_code, barcode, sal_barcode"
+    assert set(sized_shuffles(revaluation)) == {key, f"{key}, txn_date"}
