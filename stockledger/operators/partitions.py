@@ -34,6 +34,8 @@ def spread_alike(frames: list[DataFrame], *key: str, expansion: int = 1) -> list
 
 
 def _stored_bytes(rows: DataFrame) -> int:
+    if rows.isStreaming:
+        return 0
     paths = [unquote(path).rpartition("/") for path in rows.inputFiles()]
     folders = {name: SharedFolder(rows.sparkSession, name) for name in {path[0] for path in paths}}
     return sum(folders[folder].size(name) for folder, _, name in paths)

@@ -2,6 +2,9 @@
 
 A receipt settles a dispatch of the same document and lot, at whichever store it was booked. So if
 one document sends a lot to two stores, each of them is credited with all its receipts.
+
+A document has few lines of any one lot, so summing before a shuffle would fill a task's memory and
+spare hardly a row. Each step therefore shuffles first, into tasks that are sized by the input.
 """
 
 from datetime import date
@@ -13,6 +16,7 @@ from stockledger.frames import union_all
 from stockledger.functions.amounts import quantity, total_quantity
 from stockledger.functions.predicates import Codes
 from stockledger.operators.ledger import LOT, STOCK_KEY, lines_as_of, posted_lines
+from stockledger.operators.partitions import spread
 from stockledger.sources.extract import Tables
 from stockledger.sources.feeds import DISPATCHES, RECEIPTS
 
@@ -42,7 +46,8 @@ def transfer_totals(lines: DataFrame) -> DataFrame:
 
     Totals can be fed in again in place of the lines they stand for.
     """
-    return lines.groupBy(*TRANSFER_KEY).agg(
+    gathered = spread(lines, *TRANSFER_KEY)
+    return gathered.groupBy(*TRANSFER_KEY).agg(
         quantity("sum(sent_qty)").alias("sent_qty"),
         quantity("sum(received_qty)").alias("received_qty"),
         F.min("dispatch_date").alias("dispatch_date"),
@@ -58,7 +63,8 @@ def reconcile(totals: DataFrame) -> DataFrame:
     """
     received_anywhere = F.sum("received_qty").over(Window.partitionBy(*DOCUMENT_LOT))
     return (
-        totals.withColumn("received_qty", quantity(F.zeroifnull(received_anywhere)))
+        spread(totals, *DOCUMENT_LOT)
+        .withColumn("received_qty", quantity(F.zeroifnull(received_anywhere)))
         .where("sent_qty IS NOT NULL")
         .select(
             *TRANSFER_KEY,
@@ -77,5 +83,5 @@ def reconciled_transfers(tables: Tables, as_of: date, stores: Codes = None) -> D
 
 def pending_stock(tables: Tables, as_of: date, stores: Codes = None) -> DataFrame:
     """The goods in transit to each stock key. Fully received keys stay, with 0."""
-    transfers = reconciled_transfers(tables, as_of, stores)
+    transfers = spread(reconciled_transfers(tables, as_of, stores), *STOCK_KEY)
     return transfers.groupBy(*STOCK_KEY).agg(total_quantity("pending_qty").alias("pending_stock"))

@@ -48,7 +48,7 @@ def test_stock_out_examples_sum_and_sort_days_in_sized_tasks(spark, source_dir):
 
 
 def test_positions_merge_lots_in_sized_tasks(spark, source_dir, monkeypatch):
-    assert len(sized_shuffles(ready_made_jobs()["stock_position"](spark, source_dir))) == 2
+    assert len(sized_shuffles(ready_made_jobs()["stock_position"](spark, source_dir))) == 5
     monkeypatch.setattr(partitions, "TASK_BYTES", 1500)
     position = ready_made_jobs()["stock_position"](spark, source_dir).where("store_code = 'S'")
     assert rows(position, "sal_barcode", "on_hand_qty", "pending_qty", "has_history") == [
@@ -64,7 +64,26 @@ def test_daily_valuation_sorts_transfers_in_sized_tasks(spark, source_dir):
 
 
 def test_unreported_stock_merges_lots_in_sized_tasks(spark, source_dir):
-    assert len(sized_shuffles(ready_made_jobs()["unreported_stock"](spark, source_dir))) == 2
+    assert len(sized_shuffles(ready_made_jobs()["unreported_stock"](spark, source_dir))) == 5
+
+
+def test_transfers_are_matched_and_summed_in_sized_tasks_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_BYTES", 50)
+    shop = Shop(tmp_path).dispatch(1, "T", "S", "P-A", 5).dispatch(1, "T", "S", "P-A", 5)
+    shop.dispatch(1, "T", "U", "P-A", 2).receipt(2, "T", "U", "P-A", 3)
+    shop.dispatch(3, "T", "S", "P-A", 1, doc="D2")
+    pending = ready_made_jobs()["pending_stock"](spark, shop.write())
+    assert set(sized_shuffles(pending)) == {
+        "challan_no, store_code, barcode, sal_barcode",
+        "challan_no, barcode, sal_barcode",
+        "store_code, barcode, sal_barcode",
+    }
+    assert "ENSURE_REQUIREMENTS" not in pending._jdf.queryExecution().executedPlan().toString()
+    assert rows(pending) == [("S", "P", "P-A", 8), ("U", "P", "P-A", 0)]
+
+
+def test_a_stream_has_no_size_and_is_spread_all_the_same(spark):
+    assert partitions.spread(spark.readStream.format("rate").load(), "value").isStreaming
 
 
 def test_stored_days_are_dealt_out_before_they_are_unpacked(spark):
