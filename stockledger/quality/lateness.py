@@ -10,14 +10,15 @@ from stockledger.frames import literal_rows, union_all
 from stockledger.functions.amounts import quantity, total_quantity
 from stockledger.operators.documents import document_lines
 from stockledger.operators.ledger import STOCK_KEY, movements, stock_ledger
+from stockledger.operators.partitions import spread
 from stockledger.sources.extract import Source, Tables, extract_fact, load_tables
 from stockledger.sources.feeds import FACTS
 from stockledger.sources.folder import HISTORY_COLUMNS, FolderSource, is_current, is_visible_at
 
 CANDIDATE_OVERLAPS = (1, 7, 30, 90, 365)
 
-# What makes two lines the same for stock purposes. Prices on lines are not used by any balance.
-_LINE_IDENTITY = ("table_name", "doc_no", "txn_date", *STOCK_KEY, "qty", "status")
+# What makes two lines of a feed the same for stock purposes. No balance uses the prices on lines.
+_LINE_IDENTITY = ("doc_no", "txn_date", *STOCK_KEY, "qty", "status")
 
 
 def missed_changes(source: Source, published: Tables) -> DataFrame:
@@ -28,15 +29,28 @@ def missed_changes(source: Source, published: Tables) -> DataFrame:
     """
     at_source = document_lines(Tables(lambda fact: extract_fact(source, fact)))
     stored = document_lines(published)
+    lines = at_source.withColumn("at_source", F.lit(True)).unionByName(
+        stored.withColumn("at_source", F.lit(False))
+    )
+    return union_all(_unequal_counts(lines, fact.table) for fact in FACTS)
+
+
+def _unequal_counts(lines: DataFrame, table: str) -> DataFrame:
+    """One feed's lines that the two sides hold in different numbers.
+
+    Nearly every line is alone of its kind on its side, so counting before the shuffle would hold a
+    whole file split in memory and spare hardly a row.
+    """
+    own = lines.where(F.col("table_name") == table).select(*_LINE_IDENTITY, "at_source")
     return (
-        at_source.withColumn("at_source", F.lit(True))
-        .unionByName(stored.withColumn("at_source", F.lit(False)))
+        spread(own, *_LINE_IDENTITY)
         .groupBy(*_LINE_IDENTITY)
         .agg(
             F.expr("count_if(at_source) AS source_lines"),
             F.expr("count_if(NOT at_source) AS warehouse_lines"),
         )
         .where("source_lines <> warehouse_lines")
+        .select(F.lit(table).alias("table_name"), "*")
     )
 
 

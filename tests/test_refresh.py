@@ -131,6 +131,16 @@ def test_stored_lines_without_a_date_outlive_every_window(spark, tmp_path):
         assert rows(draft.publish().read(ADJUSTMENTS.table), "txn_date", "adj_qty") == [(None, 9)]
 
 
+def test_months_are_sorted_as_dates_and_stored_under_their_first_day(spark, tmp_path):
+    shop = Shop(tmp_path / "source").count(None, "S", "P-A", 9).count(5, "S", "P-A", 1)
+    source = FolderSource(spark, shop.write())
+    lines = by_month(conform(source.rows(ADJUSTMENTS), ADJUSTMENTS), ADJUSTMENTS)
+    assert ("part", "date") in lines.dtypes
+    with Warehouse(spark, str(tmp_path / "warehouse")).draft() as draft:
+        draft.replace_parts(ADJUSTMENTS.table, lines, lambda part: True)
+        assert sorted(draft.publish().parts(ADJUSTMENTS.table)) == ["0-undated", "2025-06-01"]
+
+
 def test_cutoffs_never_go_before_2000(spark):
     log = literal_rows(
         spark,

@@ -10,7 +10,7 @@ from stockledger.plans.catalog import ready_made_jobs
 from stockledger.plans.inputs import ledger_of
 from stockledger.sources.scratch import materialize
 from stockledger.streaming.day_totals import day_rows
-from tests.support import Shop, june, rows
+from tests.support import Shop, at, june, rows
 
 
 @pytest.fixture(autouse=True)
@@ -86,6 +86,21 @@ def test_a_stream_has_no_size_and_is_spread_all_the_same(spark):
     assert partitions.spread(spark.readStream.format("rate").load(), "value").isStreaming
 
 
+def test_late_changes_are_counted_in_sized_tasks_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_BYTES", 50)
+    shop = Shop(tmp_path).sale(-60, "S", "P-A", 1).sale(-60, "S", "P-A", 1, entered_at=at(9))
+    shop.count(-60, "S", "P-A", 1, doc=None, removed_at=at(9)).count(-60, "S", "P-A", 2, doc=None)
+    shop.damage(-60, "S", "P-A", 1, removed_at=at(9))
+    missed = ready_made_jobs()["late_changes_missed"](spark, shop.write())
+    assert sized_shuffles(missed)
+    assert "ENSURE_REQUIREMENTS" not in missed._jdf.queryExecution().executedPlan().toString()
+    assert rows(missed, "table_name", "doc_no", "qty", "source_lines", "warehouse_lines") == [
+        ("inv_tracking_summary", None, 1, 0, 1),
+        ("sale", "D1", 1, 2, 1),
+        ("store_dml", "D1", 1, 0, 1),
+    ]
+
+
 def test_stored_days_are_dealt_out_before_they_are_unpacked(spark):
     key = ("'S' AS store_code", "'P' AS barcode", "string(id) AS sal_barcode")
     days = "array(named_struct('txn_date', DATE '2025-06-01', 'net_qty', 1.0)) AS days"
