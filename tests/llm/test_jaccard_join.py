@@ -172,7 +172,8 @@ def test_sets_as_far_apart_as_a_link_allows_share_a_signature(n_shared, percent,
     unlisted = chance.randint(0, cut)
     first = covering.signatures(tokens[unlisted : cut + n_shared], cut + n_shared, set_id=1)
     second = covering.signatures(tokens[cut:], len(tokens) - cut, set_id=2)
-    assert np.isin(first, second).any()
+    first, second = np.sort(first), np.sort(second)
+    assert (second.searchsorted(first, "right") > second.searchsorted(first, "left")).any()
 
 
 def form_letters(count: int, n_slots: int = 30) -> dict:
